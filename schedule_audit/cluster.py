@@ -45,6 +45,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, as a Parquet table, so that Spark plans later joins by its true size."""
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few bookkeeping rows as a table. Passed through Arrow, they need no tasks to be read."""
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
@@ -61,8 +68,10 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 def map_concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+) -> dict[Item, Result]:
     """Run one independent Spark action per item side by side, so short ones leave no core idle."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        futures = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        }
+        return {item: future.result() for item, future in futures.items()}

@@ -49,6 +49,12 @@ def floor_area() -> Column:
     return row_sum(*AREA_COLUMNS)
 
 
-def total(amount: Column | str) -> Column:
-    """The exact sum of an amount over a group; 0 if there is nothing to add."""
-    return F.zeroifnull(F.sum(amount)).cast(TOTAL)
+def unit_cost() -> Column:
+    """A building's own value per square foot; null unless both are positive."""
+    value, area = F.col("building_value"), floor_area()
+    return F.when((value > 0) & (area > 0), F.try_divide(value.cast("double"), area.cast("double")))
+
+
+def total(*amounts: Column | str) -> Column:
+    """The exact sum of one or more amounts over a group; 0 if there is nothing to add."""
+    return row_sum(*map(F.sum, amounts)).cast(TOTAL)

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 from schedule_audit.operators.joins import lookup_join
 from schedule_audit.operators.ranking import number_rows
+from schedule_audit.operators.reshape import select_columns
+
+
+def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of `columns` once, with null equal to null."""
+    return select_columns(rows, columns).distinct()
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], position: Column, name: str) -> DataFrame:
@@ -21,6 +27,16 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], position: Column, name:
     )
 
 
+def first_occurrences(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Each key's row with the smallest `row_id`. Null is a key too.
+
+    For keys that seldom repeat: only those that do are looked up, and no rows are sorted.
+    """
+    repeats = repeated_keys(rows, keys, F.col(row_id), "_first")
+    flagged = lookup_join(rows, repeats, keys, match_nulls=True)
+    return flagged.where(F.coalesce("_first", row_id) == F.col(row_id)).drop("_first")
+
+
 def number_occurrences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `occurrence`: 1 for the first row with a key, 2 for the next, and so on."""
     return number_rows(rows, keys, order, "occurrence")

@@ -100,11 +100,19 @@ def group_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         .groupBy(*keys, clipped.alias(value))
         .count()
     )
-    group = Window.partitionBy(*keys)
     return (
-        counts.withColumn("_through", F.sum("count").over(group.orderBy(value)))
-        .withColumn("size", F.sum("count").over(group))
-        .where("size BETWEEN 2 * (_through - count) AND 2 * _through")
-        .groupBy(*keys, "size")
-        .agg(F.avg(value).alias("median"))
+        counts.withColumn("_is_middle", holds_middle(keys, value, "count"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("size"),
+            F.avg(F.when(F.col("_is_middle"), F.col(value))).alias("median"),
+        )
     )
+
+
+def holds_middle(keys: Sequence[str], value: str, count: str) -> Column:
+    """In a histogram with one row per group and value, the one or two values in the middle."""
+    group = Window.partitionBy(*keys).orderBy(value)
+    through = F.sum(count).over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    size = F.sum(count).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return size.between(2 * (through - F.col(count)), 2 * through)

@@ -32,8 +32,9 @@ _RECENT = "inspected_on > DATE '2008-01-01'"
 _VALUED = "building_value IS DISTINCT FROM 0"
 _STRUCTURE = "(building_name RLIKE '(?i)land improvement') IS NOT TRUE"
 
-BASIC_RULES = (
-    Rule(1, "building_scope_missing", "Property-Scope of Service", Required(["scope"])),
+SCOPE_RULE = Rule(1, "building_scope_missing", "Property-Scope of Service", Required(["scope"]))
+
+RANGE_RULES = (
     Rule(
         2,
         "building_year_range",
@@ -125,6 +126,7 @@ ASSET_ID_RULE = Rule(
     15, "building_id_duplicate", "Property-Asset ID Duplicate", Unique(["asset_id"], nulls="fail")
 )
 
+BASIC_RULES = (SCOPE_RULE, *RANGE_RULES)
 COORDINATE_RULES = in_number_order(*MISSING_COORDINATE_RULES, *OUT_OF_STATE_RULES)
 BUILDING_RULES = in_number_order(
     *BASIC_RULES, *INSPECTION_RULES, *ADDRESS_RULES, *COORDINATE_RULES, ASSET_ID_RULE

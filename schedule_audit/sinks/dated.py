@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from schedule_audit.cluster import glob_paths, small_table
+from schedule_audit.operators.reshape import select_columns, union_all, union_labelled
 from schedule_audit.sinks.partitions import replace_partitions
 
 
@@ -33,12 +35,24 @@ class DatedTable:
         """All copies. Given a `schema`, just its columns, and no rows if nothing is stored yet."""
         if schema is None:
             return self.spark.read.parquet(self.path)
-        nothing = small_table(self.spark, [], schema)
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not self.runs():
-            return nothing
-        return self.spark.read.schema(schema).parquet(self.path).to(nothing.schema)
-
-    def row_counts(self) -> dict[date, int]:
-        """The number of rows stored for each run."""
-        counted = self.read("as_of date").groupBy("as_of").count()
-        return dict.fromkeys(self.runs(), 0) | dict(counted.collect())
+            return small_table(self.spark, [], fields)
+        return select_columns(self.spark.read.schema(fields).parquet(self.path), fields.names)
+
+
+def count_stored_rows(tables: Mapping[str, DatedTable], label: str) -> DataFrame:
+    """The `row_count` of every copy, empty ones too, with its table's name in the column `label`."""
+    spark = next(iter(tables.values())).spark
+    copies = [(name, run) for name, table in tables.items() for run in table.runs()]
+    rows = union_labelled(label, {name: table.read("as_of date") for name, table in tables.items()})
+    return (
+        union_all(
+            [
+                rows.withColumn("is_row", F.lit(True)),
+                small_table(spark, copies, f"{label} string, as_of date"),
+            ]
+        )
+        .groupBy("as_of", label)
+        .agg(F.count("is_row").alias("row_count"))
+    )

@@ -14,7 +14,7 @@ from schedule_audit.sources.html_tables import table_records
 _TOTALS_TABLE_NO = 1
 
 
-def control_totals(pages: DataFrame) -> DataFrame:
+def download_controls(pages: DataFrame) -> DataFrame:
     """Six building totals and the vehicle count per download, from the page saved last.
 
     A page is `readable` if its totals table has exactly one row below the header. Otherwise the

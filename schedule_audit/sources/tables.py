@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schedule_audit.lines import AUTO, PROPERTY, Line
+from schedule_audit.lines import AUTO, LINES, PROPERTY, Line
 from schedule_audit.operators.cleaning import clean_rows
+from schedule_audit.operators.reshape import union_all
+from schedule_audit.operators.runs import in_runs_of, run_dates
 
 EXPORT_FILES_SCHEMA = (
     "file_id bigint, as_of date, download_id bigint, file_name string, landed_at timestamp, "
@@ -38,10 +41,22 @@ class Tables:
         """`building_rows` or `vehicle_rows`, as stored."""
         return self._read(f"{line.asset}_rows", archive_schema(line))
 
+    def both_archives(self) -> tuple[DataFrame, DataFrame]:
+        """`building_rows` and `vehicle_rows`, as stored."""
+        return self.archived_rows(PROPERTY), self.archived_rows(AUTO)
+
+    def archived_runs(self) -> list[date]:
+        """The runs that either archive holds, oldest first."""
+        return run_dates(union_all(rows.select("as_of") for rows in self.both_archives()))
+
     def schedule(self, line: Line) -> DataFrame:
         """A line's archived rows with identifiers cleaned and dates parsed."""
         return clean_rows(self.archived_rows(line), line.layout)
 
+    def schedules(self) -> dict[Line, DataFrame]:
+        """The cleaned schedule of each line."""
+        return {line: self.schedule(line) for line in LINES}
+
     def buildings(self) -> DataFrame:
         """The cleaned property schedule."""
         return self.schedule(PROPERTY)
@@ -54,6 +69,14 @@ class Tables:
         """The members with the line's coverage in force, run by run."""
         return self._read(f"{line.name}_roster", ROSTER_SCHEMA)
 
+    def archived_roster(self, line: Line) -> DataFrame:
+        """The roster of just the runs that the line's archive holds."""
+        return in_runs_of(self.roster(line), self.archived_rows(line))
+
+    def rosters(self) -> dict[Line, DataFrame]:
+        """The roster of each line."""
+        return {line: self.roster(line) for line in LINES}
+
     def territory(self) -> DataFrame:
         """Each member's county and wind territory. A member may be missing or listed twice."""
         return self._read("territory", TERRITORY_SCHEMA)
