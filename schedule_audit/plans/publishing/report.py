@@ -81,12 +81,17 @@ def blocked_by_report(
     return {run: policy.blocks(missing[run] > 0, uncovered[run] > 0) for run in runs}
 
 
+def report_on_archive(tables: Tables, out: str) -> Report:
+    """Write the report of every run that the archive holds."""
+    report, runs = Report(tables.spark, out), tables.archived_runs()
+    report.write(tables.schedules(), tables.rosters(), tables.summary_pages(), runs)
+    return report
+
+
 @query
 def error_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the error report of every archived run, and count the rows of its sections."""
-    tables = Tables(spark, folder)
-    report = Report(spark, new_folder(spark, "report"))
-    report.write(tables.schedules(), tables.rosters(), tables.summary_pages(), tables.archived_runs())
+    report = report_on_archive(Tables(spark, folder), new_folder(spark, "report"))
     section_no = F.array_position(F.lit(list(SECTIONS)), F.col("section")).cast("int")
     return count_stored_rows(report.sections, "section").select(
         "as_of", section_no.alias("section_no"), "section", "row_count"

@@ -14,6 +14,11 @@ from schedule_audit.sources.html_tables import table_records
 _TOTALS_TABLE_NO = 1
 
 
+def totals_rows(pages: DataFrame, *, keep_empty: bool = False) -> DataFrame:
+    """The `table_records` of each page's table of building totals."""
+    return table_records(pages, SUMMARY_TABLE, _TOTALS_TABLE_NO, keep_empty=keep_empty)
+
+
 def download_controls(pages: DataFrame) -> DataFrame:
     """Six building totals and the vehicle count per download, from the page saved last.
 
@@ -24,7 +29,7 @@ def download_controls(pages: DataFrame) -> DataFrame:
     documents = current.select(
         *DOWNLOAD, "page_id", parse_count_label("count_label").alias("vehicle_count"), "html"
     )
-    records = table_records(documents, SUMMARY_TABLE, _TOTALS_TABLE_NO, keep_empty=True)
+    records = totals_rows(documents, keep_empty=True)
     readable = F.col("data_rows") == 1
     return records.where("src_row IS NULL OR src_row = 1").select(
         *DOWNLOAD,
