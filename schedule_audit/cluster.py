@@ -49,7 +49,7 @@ def stored(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, as a Parquet table, so that Spark plans later joins by its true size."""
     path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
@@ -59,9 +59,14 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match `pattern`, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would take brackets and stars in it as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def glob_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in `folder` that match `pattern`, on any file system that Spark can read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path(folder)}/{pattern}")
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(status.getPath().toString() for status in matches or ())
 

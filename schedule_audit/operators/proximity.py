@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from schedule_audit.cluster import checkpoint, stored
 from schedule_audit.operators.components import connected_components, with_component
 from schedule_audit.operators.joins import flag_matches, lookup_join, unmatched
-from schedule_audit.operators.reshape import union_all
+from schedule_audit.operators.reshape import union_all, where_computed
 
 EARTH_RADIUS = 6_371_000
 POSITION = ("x", "y", "z")
@@ -36,14 +36,13 @@ Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 def with_position(rows: DataFrame, latitude: str, longitude: str) -> DataFrame:
     """Add `x`, `y` and `z` from columns of degrees, leaving out the rows that lack either."""
     north, east = F.radians(latitude), F.radians(longitude)
-    position = F.struct(
-        (EARTH_RADIUS * F.cos(north) * F.cos(east)).alias("x"),
-        (EARTH_RADIUS * F.cos(north) * F.sin(east)).alias("y"),
-        (EARTH_RADIUS * F.sin(north)).alias("z"),
+    return where_computed(rows, F.isnotnull(latitude) & F.isnotnull(longitude)).withColumns(
+        {
+            "x": EARTH_RADIUS * F.cos(north) * F.cos(east),
+            "y": EARTH_RADIUS * F.cos(north) * F.sin(east),
+            "z": EARTH_RADIUS * F.sin(north),
+        }
     )
-    # A filter would be pushed below the step that reads the degrees, and so read them twice.
-    located = F.when(F.isnotnull(latitude) & F.isnotnull(longitude), F.array(position))
-    return rows.select("*", F.inline(located))
 
 
 def totals_within(

@@ -63,6 +63,15 @@ def bundle_columns(rows: DataFrame, columns: Sequence[str], name: str) -> DataFr
     return rows.withColumn(first, F.array(*columns)).withColumnRenamed(first, name).drop(*rest)
 
 
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that are costly to compute.
+
+    Spark pushes a plain filter below the projection, and then computes a column once for each
+    mention in the condition and once more for the output. It leaves a generator where it stands.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

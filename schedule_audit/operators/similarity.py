@@ -19,12 +19,18 @@ from pyspark.sql import functions as F
 from schedule_audit.cluster import checkpoint
 from schedule_audit.functions.text import trigrams
 from schedule_audit.operators.joins import lookup_join
+from schedule_audit.operators.reshape import where_computed
 
 MAX_TEXTS_IN_BUCKET = 100
 
 # Part counts are taken from the powers of this, so that texts of nearly equal size share one.
 _PART_COUNT_STEP = 1.2
 
+# A text with more parts has too many rare trigrams to combine with each, and goes by those alone.
+_MAX_COMBINED_PARTS = 20
+
+_ENTRY = ("id", "bucket")
+
 
 def similar_texts(
     rows: DataFrame,
@@ -37,29 +43,32 @@ def similar_texts(
 
     That is the number of trigrams found in both texts, divided by the number found in either.
     """
-    texts = rows.select(*keys, F.col(text).alias("text")).where("length(text) >= 3").distinct()
+    different = rows.select(*keys, F.col(text).alias("text")).dropna().distinct()
+    texts = checkpoint(
+        different.where("length(text) >= 3").withColumn("id", F.monotonically_increasing_id())
+    )
     entries = checkpoint(_part_buckets(texts, keys, threshold))
-    sizes = entries.groupBy("bucket").count().where("count > 1")
-    shared = checkpoint(lookup_join(entries, sizes, ["bucket"], "inner"))
+    sizes = checkpoint(entries.groupBy("bucket").count().where("count > 1"))
 
     is_crowded = F.col("count") > max_texts_in_bucket
-    buckets = shared.where(~is_crowded).drop("count")
-    crowded = shared.where(is_crowded).drop("count")
-    if not crowded.isEmpty():
-        buckets = buckets.unionByName(checkpoint(_split_by_rarest(crowded, keys, threshold)))
+    buckets = lookup_join(entries, sizes.where(~is_crowded), ["bucket"], "inner").select(*_ENTRY)
+    if not sizes.where(is_crowded).isEmpty():
+        crowded = lookup_join(entries, sizes.where(is_crowded), ["bucket"], "inner")
+        buckets = buckets.union(checkpoint(_split_by_rarest(crowded, texts, keys, threshold)))
 
-    left, right = (buckets.withColumnRenamed("text", side) for side in ("text_a", "text_b"))
     return (
-        lookup_join(left, right, [*keys, "bucket"], "inner")
-        .where("text_a < text_b")
-        .select(*keys, "text_a", "text_b")
+        lookup_join(buckets.toDF("id_a", "bucket"), buckets.toDF("id_b", "bucket"), ["bucket"], "inner")
+        .where("id_a < id_b")
+        .select("id_a", "id_b")
         .distinct()
+        .transform(lookup_join, texts.toDF(*keys, "text_a", "id_a"), ["id_a"], "inner")
+        .transform(lookup_join, texts.toDF(*keys, "text_b", "id_b"), [*keys, "id_b"], "inner")
         .withColumns({"a": trigrams("text_a"), "b": trigrams("text_b")})
         .withColumn("in_both", F.size(F.array_intersect("a", "b")))
-        .withColumn("share", F.expr("in_both / (size(a) + size(b) - in_both)"))
-        # A filter would be pushed below these steps, and work out the trigrams several times.
-        .withColumn("kept", F.when(F.col("share") >= float(threshold), F.array("share")))
-        .select(*keys, "text_a", "text_b", F.explode("kept").alias("similarity"))
+        .withColumn("similarity", F.expr("in_both / (size(a) + size(b) - in_both)"))
+        .transform(where_computed, F.col("similarity") >= float(threshold))
+        .withColumn("pair", F.sort_array(F.array("text_a", "text_b")))
+        .selectExpr(*keys, "pair[0] AS text_a", "pair[1] AS text_b", "similarity")
     )
 
 
@@ -71,30 +80,33 @@ def _part_buckets(texts: DataFrame, keys: Sequence[str], threshold: Fraction) ->
     in_part = F.filter("hashes", lambda value: F.pmod(value, F.col("parts")) == F.col("part"))
     return (
         texts.withColumn("hashes", F.sort_array(F.transform(trigrams("text"), lambda g: F.hash(g))))
+        .withColumn("group", F.xxhash64(*keys))
         .withColumn("parts", F.explode_outer(part_counts))
         .withColumn("part", F.explode_outer(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(*keys, "text", F.xxhash64(*keys, "parts", "part", in_part).alias("bucket"))
+        .select("id", "parts", F.xxhash64("group", "parts", "part", in_part).alias("bucket"))
     )
 
 
-def _split_by_rarest(entries: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
+def _split_by_rarest(
+    entries: DataFrame, texts: DataFrame, keys: Sequence[str], threshold: Fraction
+) -> DataFrame:
     """Split buckets by each text's rarest trigrams, of which a partner cannot lack them all."""
     grams = (
-        entries.select(*keys, "text")
-        .distinct()
+        texts.join(entries.select("id").distinct(), "id")
         .withColumn("grams", trigrams("text"))
-        .select(*keys, "text", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+        .select(*keys, "id", F.size("grams").alias("size"), F.explode_outer("grams").alias("gram"))
     )
-    rarity = F.row_number().over(Window.partitionBy(*keys, "text").orderBy("count", "gram"))
+    rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "gram"))
     rarest = (
         lookup_join(grams, grams.groupBy(*keys, "gram").count(), [*keys, "gram"])
         .withColumn("rarity", rarity)
         .where(F.col("rarity") <= F.col("size") - _least_overlap(F.col("size"), threshold) + 1)
         .where("count > 1")
-        .select(*keys, "text", "gram")
+        .select("id", F.xxhash64(*keys, "gram").alias("rare"))
     )
-    split = lookup_join(entries, rarest, [*keys, "text"], "inner")
-    return split.withColumn("bucket", F.xxhash64("bucket", "gram")).drop("gram")
+    part = F.when(F.col("parts") <= _MAX_COMBINED_PARTS, F.col("bucket")).alias("bucket")
+    split = entries.select("id", part).distinct().join(rarest, "id")
+    return split.withColumn("bucket", F.xxhash64("bucket", "rare")).select(*_ENTRY)
 
 
 def _least_overlap(size: Column, threshold: Fraction) -> Column:

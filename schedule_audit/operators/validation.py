@@ -6,7 +6,7 @@ needs more: an aggregate of its key columns, of which the repeated keys are join
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from schedule_audit.layouts import ARCHIVE_ORDER
 from schedule_audit.operators.duplicates import repeated_keys
 from schedule_audit.operators.joins import lookup_join
-from schedule_audit.rules.checks import Rule, Unique, in_number_order
+from schedule_audit.rules.checks import FailsWhen, InRange, Rule, Unique, in_number_order
 
 
 def tag_violations(
@@ -82,12 +82,7 @@ def _evaluate(
         if rule.when:
             failure &= F.expr(rule.when)
         outcomes.append(F.when(failure, rule.number))
-    numbers = F.array(*outcomes).cast("array<int>")
-    try:
-        checked.select(numbers)
-    except AnalysisException as error:
-        raise ValueError(f"a rule's expression does not fit: {error.getMessage()}") from error
-    return checked, numbers
+    return checked, F.array(*outcomes).cast("array<int>")
 
 
 def _first_position(rule: Rule) -> str:
@@ -101,3 +96,16 @@ def _refuse_bad_rules(rows: DataFrame, rules: Sequence[Rule]) -> None:
         unknown = sorted(set(rule.check.columns) - set(rows.columns))
         if unknown:
             raise ValueError(f"rule {rule.name!r} names unknown columns: {', '.join(unknown)}")
+        try:
+            for expression in _own_expressions(rule):
+                rows.select(expression)
+        except AnalysisException as error:
+            raise ValueError(f"rule {rule.name!r} does not fit: {error.getMessage()}") from error
+
+
+def _own_expressions(rule: Rule) -> Iterator[Column]:
+    """The parts of a rule that may hold free SQL, and so name columns of their own."""
+    if rule.when:
+        yield F.expr(rule.when)
+    if isinstance(rule.check, InRange | FailsWhen):
+        yield rule.check.failure()

@@ -18,7 +18,8 @@ WITH current AS (
     FROM current
 ), numbers AS (
     SELECT *,
-        [if(readable AND cell ~ '-?\d+(\.\d+)?', cell, NULL) FOR cell IN grid[2]] AS number,
+        [if(readable AND regexp_full_match(cell, '-?\d+(\.\d+)?'), cell, NULL) FOR cell IN grid[2]]
+            AS number,
         number[list_position(grid[1], 'Total Count')] AS stated_count
     FROM grids
 )
@@ -32,5 +33,5 @@ SELECT as_of, download_id, page_id, readable,
     try_cast(number[list_position(grid[1], 'Total Insurable Value')] AS DECIMAL(28, 2))
         AS total_insurable_value,
     try_cast(number[list_position(grid[1], 'Total Sq.Ft.')] AS DECIMAL(28, 2)) AS total_sq_ft,
-    CASE WHEN digits ~ '\d{1,18}' THEN digits::BIGINT END AS vehicle_count
+    CASE WHEN regexp_full_match(digits, '\d{1,18}') THEN digits::BIGINT END AS vehicle_count
 FROM numbers

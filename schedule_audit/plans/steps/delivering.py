@@ -12,6 +12,7 @@ from schedule_audit.operators.runs import run_dates
 from schedule_audit.plans.publishing import feeds
 from schedule_audit.plans.publishing.publisher import Publisher
 from schedule_audit.plans.publishing.report import report_on_archive
+from schedule_audit.plans.reconciliation.totals import METRIC_TYPES
 from schedule_audit.sinks.csv_feed import CurrentCsv
 from schedule_audit.sources.tables import Tables
 
@@ -59,7 +60,8 @@ def place_column(spark: SparkSession, folder: str) -> DataFrame:
 def report_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write the error report of every archived run, and read its first section back."""
     report = report_on_archive(Tables(spark, folder), new_folder(spark, "report"))
-    return reshape.place_column(report.sections["compare"].read(), "as_of", 0)
+    metrics = ", ".join(f"{name} {kind}" for name, kind in METRIC_TYPES.items())
+    return report.sections["compare"].read(f"as_of date, {metrics}")
 
 
 @query

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
-from schedule_audit.cluster import new_folder
+from schedule_audit.cluster import literal_path, new_folder
 from schedule_audit.layouts import MEMBER
 from schedule_audit.lines import PROPERTY
 from schedule_audit.operators.joins import flag_matches
@@ -30,7 +30,7 @@ def split_schedule(rows: DataFrame, roster: DataFrame, rules: Sequence[Rule], ou
     fit = F.col("covered") & (F.size("failed_rules") == 0)
     routed = checked.withColumn("destination", F.when(fit, ACCEPTED).otherwise(QUARANTINE))
     replace_partitions(routed, out, "destination", [ACCEPTED, QUARANTINE])
-    return rows.sparkSession.read.schema(routed.schema).parquet(out)
+    return rows.sparkSession.read.schema(routed.schema).parquet(literal_path(out))
 
 
 @query

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from schedule_audit.cluster import glob_paths, small_table
+from schedule_audit.cluster import glob_paths, literal_path, small_table
 from schedule_audit.sinks.partitions import replace_partitions
 
-# A header row, doubled quotes and untouched text. Naming the line separator keeps the reader from
-# rewriting line breaks inside values.
+# A header row, doubled quotes and untouched text. Left to its defaults, the reader would rewrite
+# line breaks inside values and take a NUL character for an escape.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -47,7 +48,7 @@ class CurrentCsv:
 
         Reading fails if a file's header differs from `schema`.
         """
-        if not glob_paths(self.spark, self.folder):
+        if not glob_paths(self.spark, self.path, "copy=current"):
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).options(**_DIALECT)
-        return reader.csv(self.folder, multiLine=True, enforceSchema=False)
+        return reader.csv(literal_path(self.folder), multiLine=True, enforceSchema=False)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from schedule_audit.cluster import glob_paths, small_table
+from schedule_audit.cluster import glob_paths, literal_path, small_table
 from schedule_audit.operators.reshape import select_columns, union_all, union_labelled
 from schedule_audit.sinks.partitions import replace_partitions
 
@@ -28,17 +28,18 @@ class DatedTable:
 
     def runs(self) -> list[date]:
         """The runs that have a copy, oldest first."""
-        folders = glob_paths(self.spark, f"{self.path}/as_of=*")
+        folders = glob_paths(self.spark, self.path, "as_of=*")
         return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All copies. Given a `schema`, just its columns, and no rows if nothing is stored yet."""
+        path = literal_path(self.path)
         if schema is None:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(path)
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not self.runs():
             return small_table(self.spark, [], fields)
-        return select_columns(self.spark.read.schema(fields).parquet(self.path), fields.names)
+        return select_columns(self.spark.read.schema(fields).parquet(path), fields.names)
 
 
 def count_stored_rows(tables: Mapping[str, DatedTable], label: str) -> DataFrame:

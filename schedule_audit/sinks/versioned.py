@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schedule_audit.cluster import glob_paths, small_table
+from schedule_audit.cluster import glob_paths, literal_path, small_table
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class VersionedTable:
 
     def latest_version(self) -> int:
         """The number of the last complete version, or 0 if there is none."""
-        markers = glob_paths(self.spark, f"{self.path}/version=*/_SUCCESS")
+        markers = glob_paths(self.spark, self.path, "version=*/_SUCCESS")
         numbers = (marker.rpartition("=")[2].removesuffix("/_SUCCESS") for marker in markers)
         return max(map(int, numbers), default=0)
 
@@ -32,7 +32,8 @@ class VersionedTable:
         version = self.latest_version()
         if not version:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={version}")
+        folder = literal_path(f"{self.path}/version={version}")
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def write(self, rows: DataFrame) -> None:
         """Make `rows` the present state."""

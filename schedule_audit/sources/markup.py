@@ -67,7 +67,7 @@ class Grid:
 
     rows: list[str] = field(default_factory=list)
     width: int = 0
-    _from_above: dict[int, tuple[str, int]] = field(default_factory=dict)
+    _from_above: list[tuple[int, str, int]] = field(default_factory=list)
 
     def add_plain_row(self, texts: list[str]) -> None:
         if self._from_above:
@@ -77,17 +77,18 @@ class Grid:
             self.width = max(self.width, len(texts))
 
     def add_row(self, cells: list[_Cell]) -> None:
-        filled, column = self._from_above, 0
+        claims, column = self._from_above, 0
+        taken = {at for at, _, _ in claims}
         for pieces, rowspan, colspan in cells:
-            while column in filled:
+            while column in taken:
                 column += 1
-            for covered in range(column, column + colspan):
-                filled.setdefault(covered, ("".join(pieces), rowspan))
-        width = max(filled, default=-1) + 1
-        texts = (filled[at][0] if at in filled else "" for at in range(width))
-        self.rows.append(CELL_SEPARATOR.join(texts))
+            claims += ((at, "".join(pieces), rowspan) for at in range(column, column + colspan))
+            column += colspan
+        texts = {at: text for at, text, _ in reversed(claims)}
+        width = max(texts, default=-1) + 1
+        self.rows.append(CELL_SEPARATOR.join(texts.get(at, "") for at in range(width)))
         self.width = max(self.width, width)
-        self._from_above = {at: (text, left - 1) for at, (text, left) in filled.items() if left > 1}
+        self._from_above = [(at, text, left - 1) for at, text, left in claims if left > 1]
 
 
 class _Element(NamedTuple):
@@ -159,7 +160,8 @@ class _Walk:
         elif name == "tr":
             row = []
         elif name in ("td", "th") and not hidden:
-            row.append(_Cell([], _span(values.get("rowspan")), _span(values.get("colspan"))))
+            colspan = min(_span(values.get("colspan")), _MAX_COLSPAN)
+            row.append(_Cell([], _span(values.get("rowspan")), colspan))
             cells = (*cells, row[-1])
         return _Element(name, hidden, grid, row, cells)
 

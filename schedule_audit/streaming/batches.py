@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from schedule_audit.cluster import glob_paths, small_table
+from schedule_audit.cluster import glob_paths, literal_path, small_table
 from schedule_audit.operators.ranking import first_rows
 
 
@@ -40,9 +40,9 @@ class BatchLog:
     def read(self) -> DataFrame:
         """The rows of all batches, each with its `batch`."""
         schema = StructType([*self.schema, StructField("batch", LongType())])
-        if not glob_paths(self.spark, self.path):
+        if not glob_paths(self.spark, self.path, "batch=*"):
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).parquet(literal_path(self.path))
 
 
 class LiveTotals:

@@ -13,15 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = (
-    "building_rows",
-    "vehicle_rows",
-    "export_files",
-    "summary_pages",
-    "property_roster",
-    "auto_roster",
-    "territory",
-)
+from tests.records import COLUMNS
 
 
 def read_rows(folder: str | Path, table: str) -> list[dict]:
@@ -31,7 +23,7 @@ def read_rows(folder: str | Path, table: str) -> list[dict]:
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLE_NAMES:
+        for name in COLUMNS:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return pa.table(database.sql(statement))
 
