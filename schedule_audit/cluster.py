@@ -52,6 +52,16 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark assumes for `rows` when it plans, going by the files they come from."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The estimated bytes up to which Spark broadcasts by itself; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few bookkeeping rows as a table. Passed through Arrow, they need no tasks to be read."""
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()

@@ -10,12 +10,8 @@ from pyspark.sql import functions as F
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK_12 = r"(?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M"
 _CLOCK_24 = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_MONTH_FIRST = rf"(\d\d?)/(\d\d?)/({_YEAR})(?: {_CLOCK_12})?"
-_YEAR_FIRST = rf"({_YEAR})-(\d\d)-(\d\d)(?:[T ]{_CLOCK_24})?"
-
-# The last branch swallows any other text, which leaves "--": no date at all.
-_WHOLE_TEXT = rf"(?s)\A(?:{_MONTH_FIRST}|{_YEAR_FIRST}|.*)\z"
-_YEAR_MONTH_DAY = "$3$4-$1$5-$2$6"
+_MONTH_FIRST = rf"\A\d\d?/\d\d?/{_YEAR}(?: {_CLOCK_12})?\z"
+_YEAR_FIRST = rf"\A{_YEAR}-\d\d-\d\d(?:[T ]{_CLOCK_24})?\z"
 
 
 def parse_date(text: Column, formats: Sequence[str] = (), *, strict: bool = False) -> Column:
@@ -24,7 +20,13 @@ def parse_date(text: Column, formats: Sequence[str] = (), *, strict: bool = Fals
     `formats` are further Spark datetime patterns to try. Any other text, and any impossible date
     or time, gives null; with `strict` it fails the query instead.
     """
-    known = F.regexp_replace(text, _WHOLE_TEXT, _YEAR_MONTH_DAY).try_cast("date")
+    year = F.substring_index(text, "/", -1).substr(1, 4)
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    known = (
+        F.when(text.rlike(_MONTH_FIRST), F.concat(year, F.lit("-"), month_and_day))
+        .when(text.rlike(_YEAR_FIRST), text)
+        .try_cast("date")
+    )
     parsed = F.coalesce(known, *(F.try_to_date(text, pattern) for pattern in formats))
     if not strict:
         return parsed

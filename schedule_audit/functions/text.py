@@ -7,13 +7,17 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unlike `\s`, this takes in no-break and thin spaces. A zero-width space is not white space.
-WHITE_SPACE = r"\p{IsWhite_Space}"
+# Unicode white space, for use within the brackets of a pattern. Unlike `\s`, it takes in no-break
+# and thin spaces. A zero-width space is not white space.
+WHITE_SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
 
-def clean_identifier(identifier: Column | str) -> Column:
+def clean_identifier(identifier: Column) -> Column:
     """Drop every `=`, `"` and white space character: `="001 902"` becomes `001902`."""
-    return F.regexp_replace(identifier, f'[="{WHITE_SPACE}]+', "")
+    # Nearly all ids are merely wrapped, and cutting those out is several times faster.
+    unwrapped = F.substring(identifier, 3, F.length(identifier) - 3)
+    scrubbed = F.regexp_replace(identifier, f'[="{WHITE_SPACE}]+', "")
+    return F.when(identifier.rlike(r'\A="\w*"\z'), unwrapped).otherwise(scrubbed)
 
 
 def loose_identifier(identifier: Column | str) -> Column:

@@ -14,7 +14,7 @@ from schedule_audit.layouts import Layout
 
 def clean_identifiers(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Strip spreadsheet wrappers and white space from `columns`."""
-    return rows.withColumns({name: clean_identifier(name) for name in columns})
+    return rows.withColumns({name: clean_identifier(F.col(name)) for name in columns})
 
 
 def parse_dates(
@@ -27,5 +27,7 @@ def parse_dates(
 
 
 def clean_rows(rows: DataFrame, layout: Layout, *, strict: bool = False) -> DataFrame:
-    """Clean the identifiers and parse the dates that `layout` declares."""
-    return parse_dates(clean_identifiers(rows, layout.identifiers), layout.dates, strict=strict)
+    """Clean those of the identifiers and dates declared by `layout` that `rows` has."""
+    present = set(rows.columns)
+    cleaned = clean_identifiers(rows, present.intersection(layout.identifiers))
+    return parse_dates(cleaned, present.intersection(layout.dates), strict=strict)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schedule_audit.operators.joins import lookup_join
+from schedule_audit.cluster import checkpoint
+from schedule_audit.operators.joins import broadcast_if_small, lookup_join
 from schedule_audit.operators.ranking import number_rows
 from schedule_audit.operators.reshape import select_columns
 
@@ -33,7 +34,7 @@ def first_occurrences(rows: DataFrame, keys: Sequence[str], row_id: str) -> Data
     For keys that seldom repeat: only those that do are looked up, and no rows are sorted.
     """
     repeats = repeated_keys(rows, keys, F.col(row_id), "_first")
-    flagged = lookup_join(rows, repeats, keys, match_nulls=True)
+    flagged = lookup_join(rows, broadcast_if_small(repeats), keys, match_nulls=True)
     return flagged.where(F.coalesce("_first", row_id) == F.col(row_id)).drop("_first")
 
 
@@ -54,12 +55,12 @@ def later_occurrences(
     digest = F.sha2(F.to_json(F.struct(*record)), 256)
     repeats = lookup_join(
         rows.select(row_id, *keys, *carry, digest.alias("_digest")),
-        repeated_keys(rows, keys, F.col(row_id), "first_row_id"),
+        broadcast_if_small(repeated_keys(rows, keys, F.col(row_id), "first_row_id")),
         keys,
         "inner",
         match_nulls=True,
     )
-    numbered = number_occurrences(repeats, ["first_row_id"], [row_id])
+    numbered = number_occurrences(checkpoint(repeats), ["first_row_id"], [row_id])
     is_first = F.col(row_id) == F.col("first_row_id")
     firsts = numbered.where(is_first).selectExpr("first_row_id", "_digest AS _first_digest")
     return (

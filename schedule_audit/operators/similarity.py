@@ -74,16 +74,20 @@ def similar_texts(
 
 def _part_buckets(texts: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
     """One `bucket` per part of each text, for every part count that a smaller partner may use."""
-    size = F.size("hashes")
+    size = F.size("grams")
     partner_sizes = F.sequence(_least_overlap(size, threshold), size)
     part_counts = F.array_distinct(F.transform(partner_sizes, lambda n: _part_count(n, threshold)))
-    in_part = F.filter("hashes", lambda value: F.pmod(value, F.col("parts")) == F.col("part"))
+    # Negative places give each part one filler, so that a part without trigrams has a bucket too.
+    place = F.col("place")
+    token = F.when(place < 0, place).otherwise(F.xxhash64(F.get("grams", place)))
     return (
-        texts.withColumn("hashes", F.sort_array(F.transform(trigrams("text"), lambda g: F.hash(g))))
-        .withColumn("group", F.xxhash64(*keys))
-        .withColumn("parts", F.explode_outer(part_counts))
-        .withColumn("part", F.explode_outer(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("id", "parts", F.xxhash64("group", "parts", "part", in_part).alias("bucket"))
+        texts.select("id", F.xxhash64(*keys).alias("group"), trigrams("text").alias("grams"))
+        .withColumn("parts", F.explode(part_counts))
+        .withColumn("place", F.explode(F.sequence(-F.col("parts"), size - 1)))
+        .withColumn("token", token)
+        .groupBy("id", "group", "parts", F.pmod("token", "parts"))
+        .agg(F.xxhash64("group", "parts", F.bit_xor("token")).alias("bucket"))
+        .select("id", "parts", "bucket")
     )
 
 

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from schedule_audit.layouts import ARCHIVE_ORDER
 from schedule_audit.operators.duplicates import repeated_keys
-from schedule_audit.operators.joins import lookup_join
+from schedule_audit.operators.joins import broadcast_if_small, lookup_join
 from schedule_audit.rules.checks import FailsWhen, InRange, Rule, Unique, in_number_order
 
+_PASSED = 0
+
 
 def tag_violations(
     rows: DataFrame, rules: Sequence[Rule], order: Sequence[str] = ARCHIVE_ORDER
@@ -28,7 +30,7 @@ def tag_violations(
     checked, outcomes = _evaluate(rows, rules, order)
     return (
         checked.withColumn("rule_no", F.explode(outcomes))
-        .where("rule_no IS NOT NULL")
+        .where(F.col("rule_no") != _PASSED)
         .drop(*map(_first_position, rules))
         .withColumns(
             {
@@ -44,7 +46,7 @@ def with_failed_rules(
 ) -> DataFrame:
     """Add `failed_rules`: the ascending numbers of the rules that the row fails, perhaps none."""
     checked, outcomes = _evaluate(rows, rules, order)
-    failed = checked.withColumn("failed_rules", F.array_compact(outcomes))
+    failed = checked.withColumn("failed_rules", F.array_remove(outcomes, _PASSED))
     return failed.drop(*map(_first_position, rules))
 
 
@@ -67,7 +69,7 @@ def null_fields(rule: Rule) -> Column:
 def _evaluate(
     rows: DataFrame, rules: Sequence[Rule], order: Sequence[str]
 ) -> tuple[DataFrame, Column]:
-    """`rows` with what the rules need, and an array of each rule's number if it fails, or null."""
+    """`rows` with what the rules need, and an array of each rule's number or `_PASSED`."""
     _refuse_bad_rules(rows, rules)
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     checked, outcomes = rows, []
@@ -75,13 +77,15 @@ def _evaluate(
         if isinstance(rule.check, Unique):
             keys, first = ["as_of", *rule.check.columns], _first_position(rule)
             repeats = repeated_keys(rows.where(rule.when or "true"), keys, position, first)
-            checked = lookup_join(checked, repeats, keys, match_nulls=rule.check.nulls == "match")
+            checked = lookup_join(
+                checked, broadcast_if_small(repeats), keys, match_nulls=rule.check.nulls == "match"
+            )
             failure = rule.check.failure(position > F.col(first))
         else:
             failure = rule.check.failure()
         if rule.when:
             failure &= F.expr(rule.when)
-        outcomes.append(F.when(failure, rule.number))
+        outcomes.append(F.when(failure, rule.number).otherwise(_PASSED))
     return checked, F.array(*outcomes).cast("array<int>")
 
 
@@ -93,6 +97,8 @@ def _refuse_bad_rules(rows: DataFrame, rules: Sequence[Rule]) -> None:
     if not len(rules) == len({rule.number for rule in rules}) == len({rule.name for rule in rules}):
         raise ValueError("every rule needs a number and a name of its own")
     for rule in rules:
+        if rule.number <= _PASSED:
+            raise ValueError(f"rule {rule.name!r} needs a positive number")
         unknown = sorted(set(rule.check.columns) - set(rows.columns))
         if unknown:
             raise ValueError(f"rule {rule.name!r} names unknown columns: {', '.join(unknown)}")

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
-from schedule_audit.cluster import stored
+from schedule_audit.cluster import checkpoint, stored
 from schedule_audit.functions.numbers import floor_area, unit_cost
 from schedule_audit.lines import PROPERTY
 from schedule_audit.operators.joins import lookup_join
 from schedule_audit.operators.ranking import number_rows
+from schedule_audit.operators.reshape import where_computed
 from schedule_audit.operators.validation import with_failed_rules
 from schedule_audit.plans.models.examples import band
 from schedule_audit.sources.tables import Tables
@@ -27,7 +28,7 @@ from schedule_audit.sources.tables import Tables
 CONTEXTS = {
     "unit_cost_band": "occupancy",
     "area_band": "occupancy",
-    "contents_share_band": "occupancy",
+    "contents_percent_band": "occupancy",
     "stories": "occupancy",
     "iso_class": "occupancy",
     "elevators": "stories",
@@ -68,14 +69,15 @@ def score_anomalies(buildings: DataFrame) -> DataFrame:
         F.sqrt(reduce(operator.add, (each * each for each in bits.values()))).alias("anomaly_score"),
         F.when(F.col("most_bits") > 0, F.coalesce(*reasons)).alias("reason"),
     )
-    return number_rows(scores, ["as_of"], [F.desc("anomaly_score"), "row_id"], "anomaly_rank")
+    order = [F.desc("anomaly_score"), "row_id"]
+    return number_rows(checkpoint(scores), ["as_of"], order, "anomaly_rank")
 
 
 def _describe(buildings: DataFrame) -> DataFrame:
     bands = {
         "unit_cost_band": band(unit_cost()),
         "area_band": band(floor_area()),
-        "contents_share_band": band(F.try_divide("contents_value", "building_value")),
+        "contents_percent_band": band(F.expr("try_divide(100D * contents_value, building_value)")),
     }
     texts = (f"string({name}) AS {name}" for name in sorted({*CONTEXTS, *CONTEXTS.values()}))
     return buildings.withColumns(bands).selectExpr(*_IDENTITY, *texts)
@@ -101,4 +103,4 @@ def _surprises(described: DataFrame) -> DataFrame:
 def building_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The buildings that pass every rule, ranked by how unusual their combination of fields is."""
     checked = with_failed_rules(Tables(spark, folder).buildings(), PROPERTY.rules)
-    return score_anomalies(checked.where(F.size("failed_rules") == 0))
+    return score_anomalies(where_computed(checked, F.size("failed_rules") == 0))

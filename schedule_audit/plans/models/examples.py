@@ -35,8 +35,8 @@ def trait_encoder() -> CountVectorizer:
 
 
 def band(amount: Column, per_doubling: int = 1) -> Column:
-    """The lower end of the band, on a scale of ratios, that holds a positive amount; else null."""
-    return F.pow(2, F.floor(F.log2(amount) * per_doubling) / per_doubling)
+    """The whole number at which a positive amount's band starts, on a scale of ratios; else null."""
+    return F.floor(F.pow(2, F.floor(F.log2(amount) * per_doubling) / per_doubling))
 
 
 def decade(year: str) -> Column:

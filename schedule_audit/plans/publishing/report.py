@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,16 +61,16 @@ class Report:
         `order` is the file order of the cleaned `schedules`.
         """
         rows = {line: in_runs(schedules[line], runs) for line in LINES}
-        content = {"compare": variance_by_run(rows[PROPERTY], rows[AUTO], in_runs(pages, runs))}
-        for line in LINES:
+        builders = {"compare": partial(variance_by_run, *rows.values(), in_runs(pages, runs))}
+        for line, assets in rows.items():
             roster = in_runs(rosters[line], runs)
-            content |= {
-                _ERRORS[line]: error_records(rows[line], line, order),
-                _MISSING[line]: members_without_assets(in_runs_of(roster, rows[line]), rows[line]),
-                _UNCOVERED[line]: assets_without_coverage(rows[line], roster, line),
+            builders |= {
+                _ERRORS[line]: partial(error_records, assets, line, order),
+                _MISSING[line]: partial(members_without_assets, in_runs_of(roster, assets), assets),
+                _UNCOVERED[line]: partial(assets_without_coverage, assets, roster, line),
             }
         return map_concurrently(
-            self.spark, lambda name: self.sections[name].replace(content[name], runs), SECTIONS
+            self.spark, lambda name: self.sections[name].replace(builders[name](), runs), SECTIONS
         )
 
 

@@ -30,8 +30,13 @@ def members_without_assets(roster: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def assets_without_coverage(rows: DataFrame, roster: DataFrame, line: Line) -> DataFrame:
-    """The different records, lineage aside, whose member is not in force in the run."""
-    records = distinct_rows(unmatched(rows, roster, MEMBER), ["as_of", *line.layout.names])
+    """The different records, lineage aside, whose member is not in force in the run.
+
+    Those members are found first, from the ids alone. Unlike the roster, they are few.
+    """
+    members = broadcast_if_small(member_gaps(rows, roster).where("uncovered").select(*MEMBER))
+    assets = lookup_join(rows, members, MEMBER, "inner", match_nulls=True)
+    records = distinct_rows(assets, ["as_of", *line.layout.names])
     return records.withColumn("error_type", F.lit(UNCOVERED_LABEL))
 
 

@@ -27,6 +27,8 @@ HOME_ZIP = "^7[0-9]{4}"
 DENIED_LATITUDE = "N (23|(2[0124]|3[7-9]|[14-9]).)"
 DENIED_LONGITUDE = "W (0[0-8]|09[0-2]|10[7-9]|1[1-9]|[2-9])."
 
+# The conditions under which a field is required, and the columns that they read.
+CONDITION_COLUMNS = ("inspected_on", "building_value", "building_name")
 _INSPECTED = "inspected_on IS NOT NULL"
 _RECENT = "inspected_on > DATE '2008-01-01'"
 _VALUED = "building_value IS DISTINCT FROM 0"

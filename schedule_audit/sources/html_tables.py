@@ -21,6 +21,7 @@ from schedule_audit.functions.text import WHITE_SPACE
 from schedule_audit.layouts import Field, Layout
 from schedule_audit.operators.cleaning import clean_identifiers
 from schedule_audit.sources import markup
+from schedule_audit.sources.markup import CELL_MARK
 
 # Sent along with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -28,6 +29,9 @@ cloudpickle.register_pickle_by_value(markup)
 # Cell texts that stand for a missing value. "None" is a value: a building may have no cooling.
 NULL_TOKENS = ("", "N/A", "n/a", "NA", "#N/A", "NULL", "null", "NaN", "nan")
 
+# Any white space but a plain space. Skipping ASCII first makes the search ten times faster.
+_ODD_SPACE = rf"\A(?:[ -~{CELL_MARK}]++|[^{WHITE_SPACE}])*+(?!\z)"
+
 _ROWS_PER_BLOCK = 256
 _BLOCKS_PER_BATCH = 64
 _BLOCK = pa.schema(
@@ -45,7 +49,7 @@ _BLOCK = pa.schema(
 def table_cells(documents: DataFrame) -> DataFrame:
     """One row per grid position of every table: `table_no`, `row_no`, `col_no`, `cell_text`."""
     padding = F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size("cells"))
-    return _rows(_blocks(documents)).select(
+    return _rows(_spread_blocks(documents)).select(
         *_carried(documents),
         "table_no",
         "row_no",
@@ -81,7 +85,7 @@ def table_records(
     """
     carried = _carried(documents)
     blocks = (
-        _blocks(documents, table_no)
+        _spread_blocks(documents, table_no)
         .withColumn("header", _cell_texts("header"))
         .withColumn("wanted", F.lit(list(layout.headers.values())))
         .withColumn(
@@ -119,10 +123,11 @@ def _typed(field: Field) -> Column:
 def _unreadable(typed: list[Field], layout: Layout) -> Column:
     def rejection(name: str) -> Column:
         text = F.col("texts")[layout.names.index(name)]
-        return F.when(F.isnull(name) & text.isNotNull(), F.struct(F.lit(name), text))
+        rejected = F.array(F.struct(F.lit(name), text))
+        return F.when(F.isnull(name) & text.isNotNull(), rejected).otherwise(F.array())
 
-    rejections = F.array(*(rejection(field.name) for field in typed))
-    return F.array_compact(rejections.cast("array<struct<column_name:string,cell_text:string>>"))
+    rejections = F.concat(F.array(), *(rejection(field.name) for field in typed))
+    return rejections.cast("array<struct<column_name:string,cell_text:string>>")
 
 
 def _carried(documents: DataFrame) -> list[str]:
@@ -131,9 +136,11 @@ def _carried(documents: DataFrame) -> list[str]:
 
 def _cell_texts(row: str) -> Column:
     """Split a row of a grid into cells, with white space collapsed and null tokens as null."""
-    tidy = F.regexp_replace(row, f"[{WHITE_SPACE}&&[^{markup.CELL_SEPARATOR}]]+", " ")
+    text = F.col(row)
+    collapsed = F.regexp_replace(text, f"[{WHITE_SPACE}&&[^{CELL_MARK}]]+", " ")
+    tidy = F.when(text.contains("  ") | text.rlike(_ODD_SPACE), collapsed).otherwise(text)
     return F.transform(
-        F.split(tidy, markup.CELL_SEPARATOR),
+        F.split(tidy, CELL_MARK),
         lambda cell: F.when(~F.trim(cell).isin(*NULL_TOKENS), F.trim(cell)),
     )
 
@@ -147,6 +154,11 @@ def _rows(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _spread_blocks(documents: DataFrame, table_no: int | None = None) -> DataFrame:
+    """Deal the blocks out evenly, so that the cells of one huge document are read by many tasks."""
+    return _blocks(documents, table_no).hint("rebalance", *_carried(documents), "first_row_no")
+
+
 def _blocks(documents: DataFrame, table_no: int | None = None) -> DataFrame:
     """Cut one table, or all, into blocks of rows that each carry the table's size and header.
 
@@ -177,13 +189,4 @@ def _blocks(documents: DataFrame, table_no: int | None = None) -> DataFrame:
                 yield output
 
     schema = StructType([*documents.select(*carried).schema, *from_arrow_schema(_BLOCK)])
-    return _spread(documents).mapInArrow(read, schema)
-
-
-def _spread(documents: DataFrame) -> DataFrame:
-    """Deal documents out to all cores if they lie in too few files to keep the cores busy.
-
-    Markup compresses so well that Spark, which sizes tasks by stored bytes, would make too few.
-    """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if len(documents.inputFiles()) < cores else documents
+    return documents.mapInArrow(read, schema)

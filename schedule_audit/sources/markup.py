@@ -1,8 +1,8 @@
-"""The one step of reading HTML that SQL cannot express: which text lies at which grid position.
+"""The one step of reading HTML that SQL cannot express: where irregular markup puts the cells.
 
-Nesting, hidden elements, omitted end tags and spanned cells all depend on what came before, so a
-document is walked once from start to end. Tidying the texts, matching headers and typing are left
-to Spark, in `html_tables`.
+Nesting, hidden elements and spanned cells all depend on what came before, so a document's tags are
+walked once, in order. Plain rows pass through whole. Splitting rows into cells, tidying the texts,
+matching headers and typing are left to Spark, in `html_tables`.
 """
 
 from __future__ import annotations
@@ -12,9 +12,20 @@ from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
-# Stands between the cells of a row. It is white space, so where a document holds one a space can
-# take its place, and no entity decodes to it.
-CELL_SEPARATOR = "\v"
+# A plain cell starts here; a plain row starts here, with a plain cell. Both are white space, so
+# where a document holds one a space can take its place.
+CELL_MARK = "\v"
+ROW_MARK = "\f"
+
+# The start tag of a cell or row that neither spans nor hides, with the end tags that it implies.
+_PLAIN = r"""(?:\s++(?!style|rowspan|colspan)\w++(?:="[^"<>]*+"|=\w++)?)*+>"""
+_GAP = r"[ \t\r\n]"
+_MARKED_TAGS = {
+    rf"</t[dh]>{_GAP}++<t[dh]{_PLAIN}": f"{CELL_MARK} ",
+    rf"<(?:/t[dh]><)?t[dh]{_PLAIN}": CELL_MARK,
+    rf"<(?:/t[dh]><)?(?:/tr><)?tr{_PLAIN}{CELL_MARK}": ROW_MARK,
+    rf"<(?:/t[dh]>{_GAP}*+<)?(?:/tr>{_GAP}*+<)?tr{_PLAIN}{_GAP}*+{CELL_MARK}": f"{ROW_MARK} ",
+}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -27,14 +38,6 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _SPAN = re.compile(r"\s*0*([1-9][0-9]{0,17})\s*")
 
-# Nearly every row is just cells of bare text. Such a row is taken in one match, not tag by tag.
-_PLAIN_ROW = re.compile(
-    r"""(?:\s*+<t[dh](?:\s++(?!style|rowspan|colspan)\w++(?:="[^"<>]*+"|=\w++)?)*+>
-           [^<]*+</t[dh]>)++\s*+</tr>""",
-    re.IGNORECASE | re.ASCII | re.VERBOSE,
-)
-_PLAIN_CELL = re.compile(r"<[tT][^>]*+>([^<]*+)")
-
 # From the HTML standard: where table parts may stand, which start tags end an open element, the
 # elements without content or without inner markup, and the widest cell.
 _SECTIONS = {"thead", "tbody", "tfoot"}
@@ -46,8 +49,6 @@ _PARENTS = {
 _ENDED_BY = {
     "p": {"p", "div", "table", "form", "ul", "ol", "dl", "pre", "hr", "h1", "h2", "h3", "h4"},
     "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
     "option": {"option"},
 }
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,6 +57,8 @@ _MAX_COLSPAN = 1000
 
 
 class _Cell(NamedTuple):
+    """One cell, or several plain ones with `CELL_MARK` between their texts."""
+
     pieces: list[str]
     rowspan: int = 1
     colspan: int = 1
@@ -63,32 +66,33 @@ class _Cell(NamedTuple):
 
 @dataclass
 class Grid:
-    """A table as rows of untidied cell texts joined by `CELL_SEPARATOR`, spans filled in."""
+    """A table as rows of untidied cell texts joined by `CELL_MARK`, with spans filled in."""
 
     rows: list[str] = field(default_factory=list)
     width: int = 0
     _from_above: list[tuple[int, str, int]] = field(default_factory=list)
 
-    def add_plain_row(self, texts: list[str]) -> None:
-        if self._from_above:
-            self.add_row([_Cell([unescape(text)]) for text in texts])
+    def add_row(self, cells: list[_Cell]) -> None:
+        if self._from_above or any(cell.rowspan > 1 for cell in cells):
+            row = CELL_MARK.join(self._fit_between_spans(cells))
         else:
-            self.rows.append(unescape(CELL_SEPARATOR.join(texts)))
-            self.width = max(self.width, len(texts))
+            row = CELL_MARK.join(["".join(text) for text, _, wide in cells for _ in range(wide)])
+        self.rows.append(row)
+        if row or cells:
+            self.width = max(self.width, row.count(CELL_MARK) + 1)
 
-    def add_row(self, cells: list[_Cell]) -> None:
+    def _fit_between_spans(self, cells: list[_Cell]) -> list[str]:
         claims, column = self._from_above, 0
         taken = {at for at, _, _ in claims}
         for pieces, rowspan, colspan in cells:
-            while column in taken:
-                column += 1
-            claims += ((at, "".join(pieces), rowspan) for at in range(column, column + colspan))
-            column += colspan
-        texts = {at: text for at, text, _ in reversed(claims)}
-        width = max(texts, default=-1) + 1
-        self.rows.append(CELL_SEPARATOR.join(texts.get(at, "") for at in range(width)))
-        self.width = max(self.width, width)
+            for text in "".join(pieces).split(CELL_MARK):
+                while column in taken:
+                    column += 1
+                claims += [(at, text, rowspan) for at in range(column, column + colspan)]
+                column += colspan
         self._from_above = [(at, text, left - 1) for at, text, left in claims if left > 1]
+        texts = {at: text for at, text, _ in reversed(claims)}
+        return [texts.get(at, "") for at in range(max(texts) + 1)]
 
 
 class _Element(NamedTuple):
@@ -103,76 +107,60 @@ class _Element(NamedTuple):
 
 def read_grids(html: str) -> list[Grid]:
     """The visible tables of a document, nested ones included, in the order they open."""
-    return _Walk(html.replace(CELL_SEPARATOR, " ")).run()
+    html = html.replace(CELL_MARK, " ").replace(ROW_MARK, " ").replace("</td><td>", CELL_MARK)
+    for tags, mark in _MARKED_TAGS.items():
+        html = re.sub(tags, mark, html, flags=re.IGNORECASE | re.ASCII)
+    walk, position = _Walk(), 0
+    while tag := _MARKUP.search(html, position):
+        walk.take_text(html[position : tag.start()])
+        name, position = (tag["name"] or "").lower(), tag.end()
+        if tag["complete"] and tag["end"]:
+            walk.end(name)
+        elif tag["complete"] and name in _RAW_TEXT_END:
+            position = _RAW_TEXT_END[name].search(html, position).start()
+        elif tag["complete"]:
+            walk.start(name, tag["attributes"])
+    walk.take_text(html[position:])
+    walk.close_from(1)
+    return walk.grids
 
 
 class _Walk:
-    def __init__(self, html: str) -> None:
-        self.html = html
-        self.position = 0
+    def __init__(self) -> None:
         self.open = [_Element("#document")]
         self.grids: list[Grid] = []
 
-    def run(self) -> list[Grid]:
-        while tag := _MARKUP.search(self.html, self.position):
-            self._take_text(tag.start())
-            self.position = tag.end()
-            if tag["complete"] and tag["end"]:
-                self._end(tag["name"].lower())
-            elif tag["complete"]:
-                self._start(tag["name"].lower(), tag["attributes"])
-        self._take_text(len(self.html))
-        self._close_from(1)
-        return self.grids
-
-    def _take_text(self, end: int) -> None:
-        element = self.open[-1]
-        if end > self.position and not element.hidden:
-            for cell in element.cells:
-                cell.pieces.append(unescape(self.html[self.position : end]))
-        self.position = end
-
-    def _start(self, name: str, attributes: str) -> None:
+    def take_text(self, text: str) -> None:
+        rest_of_row, *rows = text.split(ROW_MARK)
+        rest_of_cell, mark, cells = rest_of_row.partition(CELL_MARK)
+        self._add_to_cells(_decode(rest_of_cell))
+        if mark:
+            self.start("td")
+            self._add_to_cells(_decode(cells))
+        if rows and self.open[-1].grid is not None:
+            self.end("tr")
+            *whole_rows, last_row = map(_decode, rows)
+            section = self.open[-1]
+            for row in () if section.hidden else whole_rows:
+                section.grid.add_row([_Cell([row])])
+                if section.cells:
+                    self._add_to_cells(row.replace(CELL_MARK, ""))
+            self.start("td")
+            self._add_to_cells(last_row)
+
+    def start(self, name: str, attributes: str = "") -> None:
         if name in _PARENTS:
             if self.open[-1].grid is None:
                 return
             self._close_up_to(_PARENTS[name])
             if name in ("td", "th") and self.open[-1].name != "tr":
-                self.open.append(self._element("tr", ""))
+                self._open("tr", "")
         elif name in _ENDED_BY.get(self.open[-1].name, ()):
             self.open.pop()
-        element = self._element(name, attributes)
-        if name in _VOID or (name == "tr" and self._take_plain_row(element)):
-            return
-        self.open.append(element)
-        if name in _RAW_TEXT_END:
-            self._take_text(_RAW_TEXT_END[name].search(self.html, self.position).start())
-
-    def _element(self, name: str, attributes: str) -> _Element:
-        found = reversed(_ATTRIBUTE.findall(attributes))
-        values = {key.lower(): "".join(value) for key, *value in found}
-        _, hidden, grid, row, cells = self.open[-1]
-        hidden = hidden or ("style" in values and bool(_HIDDEN.search(values["style"])))
-        if name == "table":
-            grid = Grid()
-            if not hidden:
-                self.grids.append(grid)
-        elif name == "tr":
-            row = []
-        elif name in ("td", "th") and not hidden:
-            colspan = min(_span(values.get("colspan")), _MAX_COLSPAN)
-            row.append(_Cell([], _span(values.get("rowspan")), colspan))
-            cells = (*cells, row[-1])
-        return _Element(name, hidden, grid, row, cells)
+        if name not in _VOID:
+            self._open(name, attributes)
 
-    def _take_plain_row(self, row: _Element) -> bool:
-        plain = None if row.hidden or row.cells else _PLAIN_ROW.match(self.html, self.position)
-        if plain:
-            row.grid.add_plain_row(_PLAIN_CELL.findall(self.html, *plain.span()))
-            self.position = plain.end()
-        return plain is not None
-
-    def _end(self, name: str) -> None:
+    def end(self, name: str) -> None:
         in_table = self.open[-1].grid is not None
         if in_table and name in _PARENTS:
             self._close_up_to(_PARENTS[name])
@@ -183,20 +171,52 @@ class _Walk:
             for depth in range(len(self.open) - 1, 0, -1):
                 candidate = self.open[depth].name
                 if candidate == name:
-                    self._close_from(depth)
+                    self.close_from(depth)
                 if candidate in (name, "table") or candidate in _PARENTS:
                     break
 
-    def _close_up_to(self, parents: set[str]) -> None:
-        while self.open[-1].name not in parents:
-            self._close_from(len(self.open) - 1)
-
-    def _close_from(self, depth: int) -> None:
+    def close_from(self, depth: int) -> None:
         while len(self.open) > depth:
             element = self.open.pop()
             if element.name == "tr" and not element.hidden:
                 element.grid.add_row(element.row)
 
+    def _close_up_to(self, parents: set[str]) -> None:
+        while self.open[-1].name not in parents:
+            self.close_from(len(self.open) - 1)
+
+    def _open(self, name: str, attributes: str) -> None:
+        found = reversed(_ATTRIBUTE.findall(attributes))
+        values = {key.lower(): "".join(value) for key, *value in found}
+        _, hidden, grid, row, cells = self.open[-1]
+        hidden = hidden or ("style" in values and bool(_HIDDEN.search(values["style"])))
+        if name == "table":
+            grid = Grid()
+            if not hidden:
+                self.grids.append(grid)
+        elif name == "tr":
+            row = []
+        elif name in ("td", "th") and not hidden:
+            colspan = min(_span(values.get("colspan")), _MAX_COLSPAN)
+            row.append(_Cell([], _span(values.get("rowspan")), colspan))
+            cells = (*cells, row[-1])
+        self.open.append(_Element(name, hidden, grid, row, cells))
+
+    def _add_to_cells(self, text: str) -> None:
+        element = self.open[-1]
+        if text and element.cells and not element.hidden:
+            *enclosing, own = element.cells
+            own.pieces.append(text)
+            for cell in enclosing:
+                cell.pieces.append(text.replace(CELL_MARK, ""))
+
+
+def _decode(text: str) -> str:
+    """Decode entities, with a shortcut for those that nearly every row has."""
+    if "&" not in text:
+        return text
+    return unescape(text.replace("&quot;", '"').replace("&#34;", '"').replace("&nbsp;", " "))
+
 
 def _span(value: str | None) -> int:
     number = _SPAN.fullmatch(value) if value else None

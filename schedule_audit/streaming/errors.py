@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from schedule_audit.catalog import query
+from schedule_audit.layouts import MEMBER
 from schedule_audit.lines import PROPERTY
 from schedule_audit.operators.cleaning import clean_rows
 from schedule_audit.plans.validation.errors import error_notes
+from schedule_audit.rules.buildings import CONDITION_COLUMNS
 from schedule_audit.rules.checks import Rule, single_row_rules
 from schedule_audit.sources.tables import Tables
 from schedule_audit.streaming.replay import Replay
@@ -40,5 +42,7 @@ class LiveErrors:
 def stream_building_errors(spark: SparkSession, folder: str) -> DataFrame:
     """The error table that results from checking the buildings as they arrive."""
     archive, replay = Tables(spark, folder).archived_rows(PROPERTY), Replay(spark)
-    buildings = clean_rows(replay.stream(archive, "landed_at", archive.columns), PROPERTY.layout)
+    tested = {name for rule in single_row_rules(PROPERTY.rules) for name in rule.check.columns}
+    columns = ["row_id", *MEMBER, *CONDITION_COLUMNS, *sorted(tested)]
+    buildings = clean_rows(replay.stream(archive, "landed_at", columns), PROPERTY.layout)
     return replay.run(LiveErrors(buildings, PROPERTY.rules, replay.folder))

@@ -113,7 +113,7 @@ def test_common_values_in_a_rare_combination_rank_first(spark, tables_of):
     ]
     found = building_anomaly_scores(spark, tables_of(building_rows=rows).folder)
     assert tuples(found.where("anomaly_score > 0"), "anomaly_rank", "row_id", "reason") == [
-        (1, 1, "unit_cost_band is 256.0 where occupancy is Shed"),
+        (1, 1, "unit_cost_band is 256 where occupancy is Shed"),
         (2, 2, "frame_type is Wood where iso_class is 6"),
         (3, 3, "frame_type is Wood where iso_class is 6"),
     ]
