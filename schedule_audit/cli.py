@@ -64,7 +64,8 @@ def _check(options: Namespace) -> None:
     """Check a line's archived rows against your own rule file."""
     rows = Tables(build_session(), options.data).schedule(_LINES[options.line])
     failures = tag_violations(rows, load_rules(options.rules))
-    _deliver(failures.select("row_id", "as_of", "member_id", "rule_name", "error_type"), options.out)
+    notes = failures.select("row_id", "as_of", "member_id", "rule_name", "error_type")
+    _deliver(notes, options.out)
 
 
 def _query(options: Namespace) -> None:
@@ -133,7 +134,7 @@ def _parser() -> ArgumentParser:
     checking.add_argument("rules", type=Path, help="a JSON file of rules")
 
     querying = command("query", _query, reads, shows)
-    querying.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
+    querying.add_argument("name", choices=all_queries(), metavar="NAME", help="as `list` shows it")
 
     command("list", _list)
     return parser

@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MINUTES = r"[0-5]?\d(?:\.\d+)?"
+_NO_MINUTES = r"0?0(?:\.0+)?"
+_LATITUDE = rf"\A[NS] (?:0?[0-8]?\d {_MINUTES}|0?90 {_NO_MINUTES})\z"
+_LONGITUDE = rf"\A[EW] (?:(?:0?\d?\d|1[0-7]\d) {_MINUTES}|180 {_NO_MINUTES})\z"
+
 
 def latitude_degrees(text: Column) -> Column:
     """Decimal degrees, negative in the south; null unless the whole text is a latitude."""
-    return _degrees(text, positive="N", negative="S", limit=90)
+    return F.when(text.rlike(_LATITUDE), _degrees(text, negative="S"))
 
 
 def longitude_degrees(text: Column) -> Column:
     """Decimal degrees, negative in the west; null unless the whole text is a longitude."""
-    return _degrees(text, positive="E", negative="W", limit=180)
+    return F.when(text.rlike(_LONGITUDE), _degrees(text, negative="W"))
 
 
-def _degrees(text: Column, positive: str, negative: str, limit: int) -> Column:
-    shape = rf"\A[{positive}{negative}] \d{{1,3}} [0-5]?\d(?:\.\d+)?\z"
-    parts = F.split(text, " ")
-    size = F.get(parts, 1).try_cast("double") + F.get(parts, 2).try_cast("double") / 60
-    signed = F.when(text.startswith(negative), 0 - size).otherwise(size)
-    return F.when(text.rlike(shape) & (size <= limit), signed)
+def _degrees(text: Column, negative: str) -> Column:
+    whole = F.substring_index(F.substring_index(text, " ", 2), " ", -1).try_cast("int")
+    size = whole + F.substring_index(text, " ", -1).try_cast("double") / 60
+    return F.when(text.startswith(negative), 0 - size).otherwise(size)

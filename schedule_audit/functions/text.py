@@ -25,7 +25,7 @@ def loose_identifier(identifier: Column | str) -> Column:
 
     The letter O counts as a zero, other non-digits are dropped, and so are leading zeros.
     """
-    digits = F.regexp_replace(F.translate(identifier, "Oo", "00"), "[^0-9]+", "")
+    digits = F.regexp_replace(F.translate(identifier, "Oo", "00"), r"\D", "")
     return null_if_empty(F.ltrim(digits, F.lit("0")))
 
 
@@ -41,8 +41,8 @@ def ascii_upper(text: Column | str) -> Column:
 
 def letters_and_digits(text: Column | str) -> Column:
     """The ASCII letters and digits of a text, in lower case."""
-    kept = F.regexp_replace(text, "[^A-Za-z0-9]+", "")
-    return F.translate(kept, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(text, string.ascii_uppercase + " ", string.ascii_lowercase)
+    return F.regexp_replace(lowered, r"\P{Alnum}", "")
 
 
 def trigrams(text: Column | str) -> Column:

@@ -26,7 +26,9 @@ class Line:
     rules: tuple[Rule, ...]
 
 
-PROPERTY = Line("property", "building", "Buildings.xls", "asset_id", BUILDING_EXPORT, BUILDING_RULES)
+PROPERTY = Line(
+    "property", "building", "Buildings.xls", "asset_id", BUILDING_EXPORT, BUILDING_RULES
+)
 AUTO = Line("auto", "vehicle", "VehiclesList.xls", "vehicle_id", VEHICLE_EXPORT, VEHICLE_RULES)
 LINES = (PROPERTY, AUTO)
 EXPORT_NAMES = [line.export_name for line in LINES]

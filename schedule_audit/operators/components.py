@@ -33,7 +33,8 @@ def connected_components(
     passes: list[DataFrame] = []
     while graph.count() > max_edges_in_task:
         leaders = stored(_choose_leaders(graph, keys, seed=len(passes)))
-        graph = _simple_graph(_relabel(_relabel(graph, "a", leaders, keys), "b", leaders, keys), keys)
+        contracted = _relabel(_relabel(graph, "a", leaders, keys), "b", leaders, keys)
+        graph = _simple_graph(contracted, keys)
         passes.append(leaders)
     labels = _finish_in_task(graph, keys)
     for leaders in reversed(passes):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from typing import Literal
 
@@ -48,9 +49,11 @@ def lookup_join(
     """
     if not match_nulls:
         lookup = lookup.dropna(subset=list(keys))
+    # From `=` in an inner join Spark would infer null filters that compute each key a second time.
+    equal = F.equal_null if match_nulls or how == "inner" else operator.eq
     key_hash = F.xxhash64(*keys)
     twins = {key: f"_lookup_{key}" for key in ("_hash", *keys)}
-    condition = [F.equal_null(key, twin) for key, twin in twins.items()]
+    condition = [equal(F.col(key), F.col(twin)) for key, twin in twins.items()]
     return (
         rows.withColumn("_hash", key_hash)
         .join(lookup.withColumn("_hash", key_hash).withColumnsRenamed(twins), condition, how)

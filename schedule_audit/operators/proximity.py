@@ -76,7 +76,10 @@ def totals_within(
 
 
 def chain_clusters(
-    rows: DataFrame, keys: Sequence[str], metres: float, max_points_in_cell: int = MAX_POINTS_IN_CELL
+    rows: DataFrame,
+    keys: Sequence[str],
+    metres: float,
+    max_points_in_cell: int = MAX_POINTS_IN_CELL,
 ) -> DataFrame:
     """Add `component`, equal for rows that have the same keys and a chain of steps within `metres`.
 

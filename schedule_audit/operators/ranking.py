@@ -112,7 +112,6 @@ def group_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 def holds_middle(keys: Sequence[str], value: str, count: str) -> Column:
     """In a histogram with one row per group and value, the one or two values in the middle."""
-    group = Window.partitionBy(*keys).orderBy(value)
-    through = F.sum(count).over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    size = F.sum(count).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    group = Window.partitionBy(*keys)
+    size, through = F.sum(count).over(group), F.sum(count).over(group.orderBy(value))
     return size.between(2 * (through - F.col(count)), 2 * through)

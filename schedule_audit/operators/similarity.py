@@ -1,11 +1,13 @@
 """All pairs of texts with nearly the same trigrams, found exactly but without trying all pairs.
 
-Two filters propose the candidates, and neither can miss a pair:
+Three filters narrow down the candidates, and none of them can miss a pair:
 
 * Similar sets differ in few trigrams. Dealt by hash into more parts than that, they agree in at
   least one whole part (Arasu, Ganti and Kaushik, "Efficient exact set-similarity joins", 2006).
 * Where many texts agree in a part, similar ones must also share one of their rarest trigrams
   (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins", 2006).
+* Each trigram flips one of 64 bits, so similar sets differ in few of those as well (Sandes,
+  Teodoro and Melo, "Bitmap filter", 2020).
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from schedule_audit.functions.text import trigrams
 from schedule_audit.operators.joins import lookup_join
 from schedule_audit.operators.reshape import where_computed
 
-MAX_TEXTS_IN_BUCKET = 100
+MAX_TEXTS_IN_BUCKET = 200
 
 # Part counts are taken from the powers of this, so that texts of nearly equal size share one.
 _PART_COUNT_STEP = 1.2
@@ -29,7 +31,7 @@ _PART_COUNT_STEP = 1.2
 # A text with more parts has too many rare trigrams to combine with each, and goes by those alone.
 _MAX_COMBINED_PARTS = 20
 
-_ENTRY = ("id", "bucket")
+_ENTRY = ("id", "bits", "parts", "bucket")
 
 
 def similar_texts(
@@ -57,10 +59,7 @@ def similar_texts(
         buckets = buckets.union(checkpoint(_split_by_rarest(crowded, texts, keys, threshold)))
 
     return (
-        lookup_join(buckets.toDF("id_a", "bucket"), buckets.toDF("id_b", "bucket"), ["bucket"], "inner")
-        .where("id_a < id_b")
-        .select("id_a", "id_b")
-        .distinct()
+        _candidates(buckets)
         .transform(lookup_join, texts.toDF(*keys, "text_a", "id_a"), ["id_a"], "inner")
         .transform(lookup_join, texts.toDF(*keys, "text_b", "id_b"), [*keys, "id_b"], "inner")
         .withColumns({"a": trigrams("text_a"), "b": trigrams("text_b")})
@@ -78,16 +77,16 @@ def _part_buckets(texts: DataFrame, keys: Sequence[str], threshold: Fraction) ->
     partner_sizes = F.sequence(_least_overlap(size, threshold), size)
     part_counts = F.array_distinct(F.transform(partner_sizes, lambda n: _part_count(n, threshold)))
     # Negative places give each part one filler, so that a part without trigrams has a bucket too.
-    place = F.col("place")
-    token = F.when(place < 0, place).otherwise(F.xxhash64(F.get("grams", place)))
+    places = F.sequence(-F.col("parts"), size - 1)
     return (
         texts.select("id", F.xxhash64(*keys).alias("group"), trigrams("text").alias("grams"))
+        .withColumn("bits", F.expr("aggregate(grams, 0L, (bits, g) -> bits ^ (1L << hash(g)))"))
         .withColumn("parts", F.explode(part_counts))
-        .withColumn("place", F.explode(F.sequence(-F.col("parts"), size - 1)))
-        .withColumn("token", token)
-        .groupBy("id", "group", "parts", F.pmod("token", "parts"))
+        .withColumn("place", F.explode(places))
+        .withColumn("token", F.expr("if(place < 0, place, xxhash64(get(grams, place)))"))
+        .groupBy("id", "bits", "group", "parts", F.pmod("token", "parts"))
         .agg(F.xxhash64("group", "parts", F.bit_xor("token")).alias("bucket"))
-        .select("id", "parts", "bucket")
+        .select(*_ENTRY)
     )
 
 
@@ -98,7 +97,8 @@ def _split_by_rarest(
     grams = (
         texts.join(entries.select("id").distinct(), "id")
         .withColumn("grams", trigrams("text"))
-        .select(*keys, "id", F.size("grams").alias("size"), F.explode_outer("grams").alias("gram"))
+        .withColumn("size", F.size("grams"))
+        .select(*keys, "id", "size", F.explode_outer("grams").alias("gram"))
     )
     rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "gram"))
     rarest = (
@@ -108,16 +108,27 @@ def _split_by_rarest(
         .where("count > 1")
         .select("id", F.xxhash64(*keys, "gram").alias("rare"))
     )
-    part = F.when(F.col("parts") <= _MAX_COMBINED_PARTS, F.col("bucket")).alias("bucket")
-    split = entries.select("id", part).distinct().join(rarest, "id")
+    combinable = F.when(F.col("parts") <= _MAX_COMBINED_PARTS, F.col("bucket"))
+    split = entries.withColumn("bucket", combinable).select(*_ENTRY).distinct().join(rarest, "id")
     return split.withColumn("bucket", F.xxhash64("bucket", "rare")).select(*_ENTRY)
 
 
+def _candidates(entries: DataFrame) -> DataFrame:
+    left, right = (entries.toDF(f"id_{side}", f"bits_{side}", "parts", "bucket") for side in "ab")
+    return (
+        lookup_join(left, right, ["parts", "bucket"], "inner")
+        .where("id_a < id_b AND bit_count(bits_a ^ bits_b) < parts")
+        .select("id_a", "id_b")
+        .distinct()
+    )
+
+
 def _least_overlap(size: Column, threshold: Fraction) -> Column:
     return F.ceil(size * threshold.numerator / threshold.denominator)
 
 
 def _part_count(smaller_size: Column, threshold: Fraction) -> Column:
+    """More parts than there can be differences between a set of this size and a larger partner."""
     slack = 1 / threshold - 1
     most_differences = F.floor(smaller_size * slack.numerator / slack.denominator)
     steps = F.ceil(F.log(_PART_COUNT_STEP, most_differences + 1.5))

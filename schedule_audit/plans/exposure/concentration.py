@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from schedule_audit.catalog import query
 from schedule_audit.functions.coordinates import latitude_degrees, longitude_degrees
 from schedule_audit.functions.numbers import insurable_value, total
-from schedule_audit.layouts import TOTAL
+from schedule_audit.layouts import MEMBER, TOTAL
 from schedule_audit.operators.proximity import (
     POSITION,
     chain_clusters,
@@ -65,7 +65,7 @@ def zone_totals(buildings: DataFrame, metres: float = FIRE_GAP_METRES) -> DataFr
 
 def _located(buildings: DataFrame) -> DataFrame:
     located = with_position(with_degrees(buildings), "lat_degrees", "lon_degrees")
-    return located.select("row_id", "as_of", "member_id", insurable_value().alias("value"), *POSITION)
+    return located.select("row_id", *MEMBER, insurable_value().alias("value"), *POSITION)
 
 
 @query

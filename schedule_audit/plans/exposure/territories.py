@@ -76,7 +76,7 @@ def top_sites(buildings: DataFrame, territory: DataFrame, count: int = TOP_SITES
     )
     groups, order = ["as_of", "wind_territory"], [F.desc("insurable_value"), "member_id", "site_id"]
     ranked = top_rows(with_one_territory(sites, territory), groups, order, count, "site_rank")
-    return ranked.select(*groups, "site_rank", "member_id", "site_id", "buildings", "insurable_value")
+    return ranked.select(*groups, "site_rank", *sites.drop("as_of").columns)
 
 
 @query

@@ -7,9 +7,6 @@ times rarer than the usual value it is there, in bits.
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +63,7 @@ def score_anomalies(buildings: DataFrame) -> DataFrame:
     )
     scores = scored.withColumn("most_bits", F.greatest(*bits.values())).select(
         *_IDENTITY,
-        F.sqrt(reduce(operator.add, (each * each for each in bits.values()))).alias("anomaly_score"),
+        F.sqrt(sum(each * each for each in bits.values())).alias("anomaly_score"),
         F.when(F.col("most_bits") > 0, F.coalesce(*reasons)).alias("reason"),
     )
     order = [F.desc("anomaly_score"), "row_id"]

@@ -35,7 +35,7 @@ def trait_encoder() -> CountVectorizer:
 
 
 def band(amount: Column, per_doubling: int = 1) -> Column:
-    """The whole number at which a positive amount's band starts, on a scale of ratios; else null."""
+    """The whole number that starts a positive amount's band on a scale of ratios; else null."""
     return F.floor(F.pow(2, F.floor(F.log2(amount) * per_doubling) / per_doubling))
 
 

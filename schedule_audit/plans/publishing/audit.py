@@ -35,17 +35,20 @@ class AuditInputs:
 
 
 def audit(
-    inputs: AuditInputs, out: str, runs: Iterable[date] | None = None, policy: BlockOn = BlockOn.BOTH
+    inputs: AuditInputs,
+    out: str,
+    runs: Iterable[date] | None = None,
+    policy: BlockOn = BlockOn.BOTH,
 ) -> DataFrame:
     """Audit `runs`, by default all that have landed, and publish each feed that passes the gate.
 
     The report is written first and always. Returns a manifest with one row per run and output.
     Auditing a run again replaces its outputs and leaves those of other runs alone.
     """
-    spark = inputs.export_files.sparkSession
-    dates = _runs_to_audit(inputs.export_files, runs)
+    files = inputs.export_files
+    spark, dates = files.sparkSession, _runs_to_audit(files, runs)
     schedules = map_concurrently(
-        spark, lambda line: ingest_exports(inputs.export_files, line, f"{out}/ingested", dates), LINES
+        spark, lambda line: ingest_exports(files, line, f"{out}/ingested", dates), LINES
     )
     report = Report(spark, out)
     sizes = report.write(schedules, inputs.rosters, inputs.summary_pages, dates, EXPORT_ORDER)

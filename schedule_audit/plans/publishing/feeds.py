@@ -56,7 +56,7 @@ FEED_HEADERS = {
 
 
 def join_territory(buildings: DataFrame, territory: DataFrame) -> DataFrame:
-    """Append county and wind territory: once per lookup row of the member, so perhaps not at all."""
+    """Each building with each of its member's lookup rows, of which there may be none or many."""
     lookup = select_columns(territory, ["member_id", "county", "wind_territory"])
     return lookup_join(buildings, lookup, ["member_id"], "inner")
 
@@ -85,7 +85,9 @@ def lay_out_vehicles(vehicles: DataFrame) -> DataFrame:
     )
 
 
-def lay_out_feeds(schedules: Mapping[Line, DataFrame], territory: DataFrame) -> dict[Line, DataFrame]:
+def lay_out_feeds(
+    schedules: Mapping[Line, DataFrame], territory: DataFrame
+) -> dict[Line, DataFrame]:
     """The feed of each line."""
     return {
         PROPERTY: lay_out_buildings(schedules[PROPERTY], territory),

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
-from schedule_audit.cluster import checkpoint
+from schedule_audit.cluster import checkpoint, stored
 from schedule_audit.functions.text import letters_and_digits
 from schedule_audit.layouts import MEMBER
-from schedule_audit.operators.joins import lookup_join
+from schedule_audit.operators.joins import broadcast_if_small, lookup_join
+from schedule_audit.operators.reshape import where_computed
 from schedule_audit.operators.similarity import similar_texts
 from schedule_audit.sources.tables import Tables
 
 SIMILARITY_THRESHOLD = Fraction(9, 10)
 
+_TEXT = ("member_id", "text")
+
 
 def lookalike_pairs(buildings: DataFrame, threshold: Fraction = SIMILARITY_THRESHOLD) -> DataFrame:
     """Every pair of a member's rows in a run with nearly the same name and street address.
@@ -24,24 +27,19 @@ def lookalike_pairs(buildings: DataFrame, threshold: Fraction = SIMILARITY_THRES
     Two rows with the same asset id are no pair; the duplicate rule reports those. Texts are
     compared once for all runs and matched to assets before rows, so copies cost nothing extra.
     """
-    text = letters_and_digits(F.concat_ws("", "building_name", "address1"))
-    # A row without an id counts as an asset of its own.
-    asset = F.expr("nvl2(asset_id, 'id ' || asset_id, 'row ' || row_id)")
-    rows = checkpoint(
-        buildings.where("building_name IS NOT NULL").select(
-            "row_id", *MEMBER, text.alias("text"), asset.alias("asset")
-        )
-    ).where("member_id <> '' AND length(text) >= 3")
-    assets = rows.drop("row_id").distinct()
-
-    equal = (
-        assets.groupBy(*MEMBER, "text")
-        .count()
-        .where("count > 1")
-        .selectExpr("member_id", "text AS text_a", "text AS text_b", "1D AS similarity")
-        .distinct()
+    rows = _with_texts(buildings)
+    asset_hash = F.xxhash64("asset")
+    texts = checkpoint(
+        rows.groupBy(*_TEXT).agg((F.min(asset_hash) < F.max(asset_hash)).alias("is_shared"))
+    )
+    equal = texts.where("is_shared").selectExpr(
+        "member_id", "text AS text_a", "text AS text_b", "1D AS similarity"
     )
-    text_pairs = similar_texts(rows, ["member_id"], "text", threshold).unionByName(equal)
+    text_pairs = checkpoint(similar_texts(texts, ["member_id"], "text", threshold).union(equal))
+
+    paired_texts = text_pairs.selectExpr("member_id", "explode(array(text_a, text_b)) AS text")
+    rows = stored(lookup_join(rows, broadcast_if_small(paired_texts.distinct()), _TEXT, "inner"))
+    assets = rows.drop("row_id").distinct()
     return (
         lookup_join(_side(assets, "a"), text_pairs, ["member_id", "text_a"], "inner")
         .transform(lookup_join, _side(assets, "b"), [*MEMBER, "text_b"], "inner")
@@ -57,8 +55,19 @@ def lookalike_pairs(buildings: DataFrame, threshold: Fraction = SIMILARITY_THRES
     )
 
 
+def _with_texts(buildings: DataFrame) -> DataFrame:
+    rows = buildings.where("building_name IS NOT NULL").select(
+        "row_id",
+        *MEMBER,
+        letters_and_digits(F.concat_ws("", "building_name", "address1")).alias("text"),
+        # A row without an id counts as an asset of its own.
+        F.expr("nvl2(asset_id, 'id ' || asset_id, 'row ' || row_id) AS asset"),
+    )
+    return where_computed(rows, F.expr("member_id <> '' AND length(text) >= 3"))
+
+
 def _side(table: DataFrame, suffix: str) -> DataFrame:
-    return table.withColumnsRenamed({name: f"{name}_{suffix}" for name in ("row_id", "text", "asset")})
+    return table.toDF(*(name if name in MEMBER else f"{name}_{suffix}" for name in table.columns))
 
 
 @query

@@ -45,4 +45,6 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A profile of every export column, as stored, in every run."""
     tables = Tables(spark, folder)
-    return for_each_line(lambda line: profile_columns(tables.archived_rows(line), line.layout.names))
+    return for_each_line(
+        lambda line: profile_columns(tables.archived_rows(line), line.layout.names)
+    )

@@ -118,6 +118,6 @@ def _range(name: str, low: float, high: float) -> Entry:
 @query
 def rule_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Required fields, allowed lists and ranges that past runs suggest as new rules."""
-    tables = Tables(spark, folder)
-    proposals = map_concurrently(spark, lambda line: suggest_rules(tables.schedule(line), line), LINES)
+    schedules = Tables(spark, folder).schedules()
+    proposals = map_concurrently(spark, lambda line: suggest_rules(schedules[line], line), LINES)
     return for_each_line(proposals.get)

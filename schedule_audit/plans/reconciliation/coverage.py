@@ -13,7 +13,7 @@ from schedule_audit.catalog import query
 from schedule_audit.layouts import MEMBER
 from schedule_audit.lines import AUTO, PROPERTY, Line
 from schedule_audit.operators.duplicates import distinct_rows
-from schedule_audit.operators.joins import unmatched
+from schedule_audit.operators.joins import broadcast_if_small, lookup_join, unmatched
 from schedule_audit.operators.reshape import union_labelled
 from schedule_audit.sources.tables import Tables
 

@@ -34,7 +34,7 @@ def gap_spells(rows: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def suggest_member_ids(rows: DataFrame, roster: DataFrame) -> DataFrame:
+def suggest_ids(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """For each uncovered member id, the roster ids that differ only by typing slips.
 
     Gives their number, and as `suggested_id` the one that is the fewest edits away. Edits are
@@ -63,4 +63,4 @@ def coverage_gap_spells(spark: SparkSession, folder: str) -> DataFrame:
 def member_id_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """The roster id that was probably meant by each member id that is not in force."""
     tables = Tables(spark, folder)
-    return for_each_line(lambda line: suggest_member_ids(tables.schedule(line), tables.roster(line)))
+    return for_each_line(lambda line: suggest_ids(tables.schedule(line), tables.roster(line)))

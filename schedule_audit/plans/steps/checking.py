@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from schedule_audit.catalog import query
 from schedule_audit.functions import numbers
 from schedule_audit.layouts import ARCHIVE_ORDER, DOWNLOAD, MEMBER
-from schedule_audit.lines import AUTO, PROPERTY, Line, for_each_line
+from schedule_audit.lines import PROPERTY, Line, for_each_line
 from schedule_audit.operators import duplicates, validation
 from schedule_audit.plans.reconciliation.totals import schedule_totals
 from schedule_audit.sources.exports import export_rows
@@ -52,10 +52,11 @@ def tag_violations(spark: SparkSession, folder: str) -> DataFrame:
 def number_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     """Every row's number, in file order, among the rows of its run with the same id."""
     tables = Tables(spark, folder)
-    ids = for_each_line(
-        lambda line: tables.schedule(line).select("row_id", "as_of", F.col(line.id_column).alias("id"))
-    )
-    return duplicates.number_occurrences(ids, ["line", "as_of", "id"], ARCHIVE_ORDER)
+
+    def ids(line: Line) -> DataFrame:
+        return tables.schedule(line).select("row_id", "as_of", F.col(line.id_column).alias("id"))
+
+    return duplicates.number_occurrences(for_each_line(ids), ["line", "as_of", "id"], ARCHIVE_ORDER)
 
 
 @query
@@ -83,7 +84,8 @@ def record_count(spark: SparkSession, folder: str) -> DataFrame:
 @query
 def value_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each download's building, contents and land improvement values."""
-    return _download_totals(spark, folder, "total_bldg_value", "total_content_value", "total_li_value")
+    values = "total_bldg_value", "total_content_value", "total_li_value"
+    return _download_totals(spark, folder, *values)
 
 
 @query

@@ -20,7 +20,9 @@ from schedule_audit.sources.tables import Tables
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
 
-def split_schedule(rows: DataFrame, roster: DataFrame, rules: Sequence[Rule], out: str) -> DataFrame:
+def split_schedule(
+    rows: DataFrame, roster: DataFrame, rules: Sequence[Rule], out: str
+) -> DataFrame:
     """Store each row in `<out>/destination=accepted` or `=quarantine`; return both read back.
 
     A row is accepted if its member is `covered` and its list of `failed_rules` is empty. Both

@@ -136,7 +136,8 @@ def review_sample(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
 
     def failures(line: Line) -> DataFrame:
-        return tag_violations(tables.schedule(line), line.rules).select("as_of", "rule_no", "row_id")
+        tagged = tag_violations(tables.schedule(line), line.rules)
+        return tagged.select("as_of", "rule_no", "row_id")
 
     return sample_failures(for_each_line(failures), ["line", "as_of", "rule_no"])
 

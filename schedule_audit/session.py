@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A row of `export_files` is a whole document; 4096 of them make too large a batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # The JVM does not compile longer methods, which wide rows with many rules would produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets a task write to a few runs' folders at once instead of sorting its rows by run.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

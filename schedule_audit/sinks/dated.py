@@ -43,7 +43,7 @@ class DatedTable:
 
 
 def count_stored_rows(tables: Mapping[str, DatedTable], label: str) -> DataFrame:
-    """The `row_count` of every copy, empty ones too, with its table's name in the column `label`."""
+    """The `row_count` of every copy, empty ones too, with its table's name under `label`."""
     spark = next(iter(tables.values())).spark
     copies = [(name, run) for name, table in tables.items() for run in table.runs()]
     rows = union_labelled(label, {name: table.read("as_of date") for name, table in tables.items()})

@@ -104,30 +104,35 @@ def table_records(
             "greatest(height - 1, 0) AS data_rows",
             "if(row_no > 0, transform(positions, p -> get(cells, int(p) - 1)), NULL) AS texts",
         )
-        .selectExpr("*", *(f"texts[{at}] AS `{name}`" for at, name in enumerate(layout.names)))
     )
-    typed = [field for field in layout.fields if field.type != "string"]
+    typed = {
+        field.name: _typed(F.get("texts", at), field)
+        for at, field in enumerate(layout.fields)
+        if field.type != "string"
+    }
+    columns = (
+        name if name in typed else f"get(texts, {at}) AS {name}"
+        for at, name in enumerate(layout.names)
+    )
     return (
-        clean_identifiers(texts, layout.identifiers)
-        .withColumns({field.name: _typed(field) for field in typed})
-        .withColumn("unreadable", _unreadable(typed, layout))
-        .drop("texts")
+        texts.withColumns(typed)
+        .withColumn("unreadable", _unreadable(layout))
+        .selectExpr(*carried, "src_row", "data_rows", *columns, "unreadable")
+        .transform(clean_identifiers, layout.identifiers)
     )
 
 
-def _typed(field: Field) -> Column:
-    text = F.col(field.name)
+def _typed(text: Column, field: Field) -> Column:
     return parse_date(text) if field.type == "date" else parse_number(text, field.type)
 
 
-def _unreadable(typed: list[Field], layout: Layout) -> Column:
+def _unreadable(layout: Layout) -> Column:
     def rejection(name: str) -> Column:
-        text = F.col("texts")[layout.names.index(name)]
-        rejected = F.array(F.struct(F.lit(name), text))
-        return F.when(F.isnull(name) & text.isNotNull(), rejected).otherwise(F.array())
+        text = F.get("texts", layout.names.index(name))
+        return F.when(F.isnull(name) & text.isNotNull(), F.struct(F.lit(name), text))
 
-    rejections = F.concat(F.array(), *(rejection(field.name) for field in typed))
-    return rejections.cast("array<struct<column_name:string,cell_text:string>>")
+    rejections = F.array(*map(rejection, layout.dates + layout.numbers))
+    return F.array_compact(rejections.cast("array<struct<column_name:string,cell_text:string>>"))
 
 
 def _carried(documents: DataFrame) -> list[str]:

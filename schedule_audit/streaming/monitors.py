@@ -27,7 +27,7 @@ _SECONDS_PER_DAY = 86_400
 
 
 def vehicle_id_counts(vehicles: DataFrame, folder: str) -> LiveTotals:
-    """Per run, the vehicle ids that several rows hold, with the row that comes first in the file."""
+    """Per run, the vehicle ids that several rows hold, with the first of those in file order."""
     keys = ["as_of", "vehicle_id"]
     counts = (
         _with_new_downloads(vehicles, keys)
@@ -151,6 +151,7 @@ def stream_control_variance(spark: SparkSession, folder: str) -> DataFrame:
 def stream_coverage_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each member's arrived buildings against the roster, so mismatches show before a run ends."""
     tables, replay = Tables(spark, folder), Replay(spark)
-    buildings = replay.stream(tables.archived_rows(PROPERTY), "landed_at", [*MEMBER, *VALUE_COLUMNS])
+    archive = tables.archived_rows(PROPERTY)
+    buildings = replay.stream(archive, "landed_at", [*MEMBER, *VALUE_COLUMNS])
     totals = replay.run(member_totals(buildings, replay.folder))
     return coverage_status(totals, tables.roster(PROPERTY))

@@ -35,7 +35,7 @@ class Replay:
         return self.spark.readStream.schema(earlier.schema).parquet(inbox)
 
     def run(self, job: StreamJob) -> DataFrame:
-        """Run a job that reads this replay's streams until it has seen all rows; read its result."""
+        """Run a job over this replay's streams until it has seen all rows; read its result."""
         catch_up(job)
         for inbox, later in self._later_halves.items():
             later.write.parquet(inbox, mode="append")

@@ -46,7 +46,7 @@ class _Node:
                 yield from child.find(tags, stop_at)
 
     def text(self) -> str:
-        return "".join(child if isinstance(child, str) else child.text() for child in self.visible())
+        return "".join(part if isinstance(part, str) else part.text() for part in self.visible())
 
     def span(self, name: str) -> int:
         value = self.attributes.get(name) or ""

@@ -51,6 +51,8 @@ def folder(request: pytest.FixtureRequest) -> str:
 
 
 @pytest.fixture
-def tables_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Tables]:
+def tables_of(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., Tables]:
     """Builds a data folder from lists of rows. Tables that are not named are empty."""
     return lambda **rows: Tables(spark, write_tables(tmp_path_factory.mktemp("tables"), **rows))

@@ -60,8 +60,8 @@ def test_an_audit_straight_from_landing_folders_and_a_database(spark, tables_of,
     connection.write_text(json.dumps({"url": database.url, "territory_table": "members"}))
 
     pages = tables_of(summary_pages=[summary_page([3, 200, 0, 0, 200, 0])]).folder
-    sources = ["--data", pages, "--landing-area", f"{tmp_path}/landed", "--database", str(connection)]
-    main(["audit", *sources, "--out", f"{tmp_path}/out", "--runs", "2024-06-30"])
+    sources = ["--landing-area", f"{tmp_path}/landed", "--database", str(connection)]
+    main(["audit", "--data", pages, *sources, "--out", f"{tmp_path}/out", "--runs", "2024-06-30"])
 
     (variance,) = pq.read_table(tmp_path / "out/report/compare").to_pylist()
     assert (variance["total_count"], variance["total_bldg_value"]) == (-1, 0)

@@ -1,6 +1,5 @@
 """Sketches and samples against the exact figures."""
 
-from bisect import bisect_left, bisect_right
 from collections import Counter
 from decimal import Decimal
 
@@ -40,8 +39,8 @@ def test_distinct_assets(spark, folder):
 
 
 def test_a_later_run_is_added_from_its_own_rows_alone(spark, tmp_path):
-    for run, first_id in [(MAY, 0), (JUNE, 100_000)]:
-        ids = spark.range(first_id, first_id + 300_000).selectExpr("'auto' AS line", "string(id) id")
+    for run, start in [(MAY, 0), (JUNE, 100_000)]:
+        ids = spark.range(start, start + 300_000).selectExpr("'auto' AS line", "string(id) id")
         AssetCensus(spark, str(tmp_path)).add(ids.withColumn("as_of", F.lit(run)), [run])
     june = AssetCensus(spark, str(tmp_path)).estimates().where(F.col("as_of") == JUNE).first()
     assert is_close(june.run_assets, 300_000)
@@ -54,9 +53,10 @@ def test_value_quantiles(spark, folder):
     for found in approx_value_quantiles(spark, folder).collect():
         values = sorted(row["building_value"] for row in groups.pop((found.as_of, found.occupancy)))
         size = len(values)
-        assert (found.valued_rows, found.min_value, found.max_value) == (size, values[0], values[-1])
+        assert found.valued_rows == size
+        assert (found.min_value, found.max_value) == (values[0], values[-1])
         for name, share in QUANTILES.items():
-            places = range(bisect_left(values, found[name]) + 1, bisect_right(values, found[name]) + 1)
+            places = [place for place, value in enumerate(values, 1) if value == found[name]]
             assert any(abs(place - share * size) <= 0.005 * size + 1 for place in places)
     assert not groups
 

@@ -18,7 +18,7 @@ CASES = {
         "<TABLE BORDER=1><Tr class='r'><TH>a</th><TD NOWRAP title=\"1 > 0\">b</TD></TR></TABLE>",
         [[["a", "b"]]],
     ),
-    "omitted end tags": ("<table><tr><td>a<td>b<tr><td>c</table>after", [[["a", "b"], ["c", None]]]),
+    "no end tags": ("<table><tr><td>a<td>b<tr><td>c</table>after", [[["a", "b"], ["c", None]]]),
     "omitted row start": ("<table><td>a</tr><td>b</table>", [[["a"], ["b"]]]),
     "empty row": ("<table><tr><tr><td>a</table>", [[[None], ["a"]]]),
     "cut off in a cell": ("<table><tr><td>a</td><td>b", [[["a", "b"]]]),

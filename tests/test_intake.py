@@ -20,13 +20,13 @@ def download(row):
 
 def test_cells_of_every_table(spark, folder):
     expected = [
-        dict(file_id=file["file_id"], table_no=table_no, row_no=row_no, col_no=col_no, cell_text=text)
+        (file["file_id"], table_no, row_no, col_no, text)
         for file in read_rows(folder, "export_files")
         for table_no, grid in enumerate(html_grids(file["html"]))
         for row_no, row in enumerate(grid)
         for col_no, text in enumerate(row)
     ]
-    assert_same_rows(ingest.html_table_cells(spark, folder), expected)
+    assert tuples(ingest.html_table_cells(spark, folder)) == sorted(expected)
 
 
 def test_rows_of_every_building_export(spark, folder):
@@ -35,7 +35,8 @@ def test_rows_of_every_building_export(spark, folder):
 
 
 def test_ingested_buildings(spark, folder):
-    expected = brute_force.export_rows(current_landings(read_rows(folder, "export_files")), PROPERTY)
+    files = current_landings(read_rows(folder, "export_files"))
+    expected = brute_force.export_rows(files, PROPERTY)
     for row in expected:
         row["alarms"] = [row.pop(name) for name in ALARM_COLUMNS]
     assert_same_rows(ingest.ingest_building_exports(spark, folder), expected)
@@ -67,7 +68,8 @@ def test_header_drift(spark, folder):
             return
         found = grids[0][0]
         for header in {*declared, *found} - {None}:
-            expected_at, found_at = (at.index(header) if header in at else None for at in (declared, found))
+            expected_at = declared.index(header) if header in declared else None
+            found_at = found.index(header) if header in found else None
             faults = {
                 "missing": found_at is None,
                 "unknown": expected_at is None,
@@ -132,5 +134,5 @@ def test_control_totals_come_from_the_second_table_of_the_latest_page(spark, tab
         (1, True, 7, None, Decimal("1000.50"), 3),
         (3, False, None, None, None, 1234),
     ]
-    every_row = tuples(control_table_scan(spark, tables.folder), "page_id", "src_row", "total_count")
-    assert every_row == [(1, 1, 7), (2, 1, 1), (3, 1, 2), (3, 2, 3)]
+    scanned = tuples(control_table_scan(spark, tables.folder), "page_id", "src_row", "total_count")
+    assert scanned == [(1, 1, 7), (2, 1, 1), (3, 1, 2), (3, 2, 3)]

@@ -1,4 +1,4 @@
-"""Models by their quality on held-out assets, and proposals by what they find when it is planted."""
+"""Models by their quality on held-out assets, and proposals by the planted faults they find."""
 
 import json
 import math
@@ -8,7 +8,7 @@ from statistics import median
 import pytest
 
 from schedule_audit.catalog import duckdb_sql
-from schedule_audit.lines import AUTO, LINES
+from schedule_audit.lines import AUTO, LINES, PROPERTY
 from schedule_audit.operators.validation import tag_violations
 from schedule_audit.plans.models.anomalies import building_anomaly_scores
 from schedule_audit.plans.models.classes import ISO_CLASSES, iso_class_model, vehicle_type_model
@@ -22,14 +22,15 @@ from tests.records import MAY, building, vehicle
 from tests.support import read_rows, run_sql, tuples
 
 CLASSIFIERS = {
-    "iso_class": (iso_class_model, "building_rows", "asset_id", "predicted_class", ISO_CLASSES),
-    "vehicle_type": (vehicle_type_model, "vehicle_rows", "vehicle_id", "predicted_type", CLASS_CODES),
+    "iso_class": (iso_class_model, PROPERTY, "predicted_class", ISO_CLASSES),
+    "vehicle_type": (vehicle_type_model, AUTO, "predicted_type", CLASS_CODES),
 }
 
 
-def latest(folder, table, id_column):
-    rows = sorted(read_rows(folder, table), key=lambda row: (row["as_of"], -row["row_id"]))
-    return {row[id_column]: row for row in rows if row[id_column] is not None}
+def latest(folder, line):
+    rows = read_rows(folder, f"{line.asset}_rows")
+    rows.sort(key=lambda row: (row["as_of"], -row["row_id"]))
+    return {row[line.id_column]: row for row in rows if row[line.id_column] is not None}
 
 
 def area(row):
@@ -38,11 +39,11 @@ def area(row):
 
 @pytest.mark.parametrize("label", CLASSIFIERS)
 def test_every_asset_gets_a_class_that_was_learned(spark, folder, label):
-    model, table, id_column, predicted, classes = CLASSIFIERS[label]
+    model, line, predicted, classes = CLASSIFIERS[label]
     found = model(spark, folder)
-    assert tuples(found, id_column, "row_id", "held_out", label) == [
+    assert tuples(found, line.id_column, "row_id", "held_out", label) == [
         (asset, row["row_id"], asset.endswith(("0", "5")), row[label])
-        for asset, row in sorted(latest(folder, table, id_column).items())
+        for asset, row in sorted(latest(folder, line).items())
     ]
     rows = found.collect()
     learned = {row[label] for row in rows if not row.held_out} & set(classes)
@@ -51,7 +52,7 @@ def test_every_asset_gets_a_class_that_was_learned(spark, folder, label):
 
 @pytest.mark.parametrize("label", CLASSIFIERS)
 def test_classes_beat_the_most_frequent_label_by_far(spark, sample_folder, label, caplog):
-    model, _, _, predicted, classes = CLASSIFIERS[label]
+    model, _, predicted, classes = CLASSIFIERS[label]
     caplog.set_level("INFO", "schedule_audit")
     labelled = [row for row in model(spark, sample_folder).collect() if row[label] in classes]
     ((usual, _),) = Counter(row[label] for row in labelled if not row.held_out).most_common(1)
@@ -65,14 +66,14 @@ def test_every_building_with_an_area_gets_a_value(spark, folder):
     found = building_value_model(spark, folder)
     assert tuples(found, "asset_id", "row_id", "building_value") == [
         (asset, row["row_id"], row["building_value"])
-        for asset, row in sorted(latest(folder, "building_rows", "asset_id").items())
+        for asset, row in sorted(latest(folder, PROPERTY).items())
         if area(row) > 0
     ]
     assert all(0 < value < math.inf for (value,) in tuples(found, "predicted_value"))
 
 
 def test_values_miss_by_far_less_than_a_flat_rate(spark, sample_folder):
-    assets = latest(sample_folder, "building_rows", "asset_id")
+    assets = latest(sample_folder, PROPERTY)
     valued = building_value_model(spark, sample_folder).where("building_value > 0").collect()
     costs = {row: float(row.building_value) / area(assets[row.asset_id]) for row in valued}
     rate = median(cost for row, cost in costs.items() if not row.held_out)
@@ -85,7 +86,8 @@ def test_values_miss_by_far_less_than_a_flat_rate(spark, sample_folder):
 def test_held_out_assets_teach_nothing(spark, tables_of):
     held_out = [building(asset_id=f"{n}5", iso_class="6", sqft_above=1) for n in range(9)]
     alone = tables_of(building_rows=held_out).folder
-    assert set(tuples(iso_class_model(spark, alone), "predicted_class", "confidence")) == {(None, None)}
+    unclassified = tuples(iso_class_model(spark, alone), "predicted_class", "confidence")
+    assert set(unclassified) == {(None, None)}
     assert set(tuples(building_value_model(spark, alone), "predicted_value")) == {(None,)}
 
     taught = tables_of(building_rows=[*held_out, building(building_value=7, sqft_above=1)]).folder
@@ -95,7 +97,8 @@ def test_held_out_assets_teach_nothing(spark, tables_of):
 
 
 def test_exactly_the_passing_buildings_are_ranked_by_score(spark, folder):
-    passing = f"SELECT row_id FROM building_rows ANTI JOIN ({duckdb_sql('building_errors')}) USING (row_id)"
+    failures = duckdb_sql("building_errors")
+    passing = f"SELECT row_id FROM building_rows ANTI JOIN ({failures}) USING (row_id)"
     found = building_anomaly_scores(spark, folder).collect()
     assert sorted(row.row_id for row in found) == sorted(run_sql(folder, passing)[0].to_pylist())
     for run in group(found, lambda row: row.as_of).values():

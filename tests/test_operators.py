@@ -35,7 +35,8 @@ def scores():
 def test_null_keys_match_only_on_request(spark):
     rows = small_table(spark, [("a",), ("b",), (None,)], "key string")
     lookup = small_table(spark, [("a", 1), ("a", 2), (None, 3)], "key string, value int")
-    assert tuples(lookup_join(rows, lookup, ["key"])) == [(None, None), ("a", 1), ("a", 2), ("b", None)]
+    joined = lookup_join(rows, lookup, ["key"])
+    assert tuples(joined) == [(None, None), ("a", 1), ("a", 2), ("b", None)]
     matched = lookup_join(rows, lookup, ["key"], "inner", match_nulls=True)
     assert tuples(matched) == [(None, 3), ("a", 1), ("a", 2)]
     assert tuples(unmatched(rows, lookup, ["key"])) == [(None,), ("b",)]
@@ -78,7 +79,7 @@ def test_ties_share_a_rank_across_tasks(spark, many_tasks, scores):
 
 def test_medians_are_exact_for_groups_far_larger_than_the_sketch(spark, scores):
     draw = Random(2)
-    scores += [(0, f"large {size}", draw.random()) for size in (60_000, 60_001) for _ in range(size)]
+    scores += [(0, str(size), draw.random()) for size in (60_000, 60_001) for _ in range(size)]
     rows = small_table(spark, [*scores, (0, "1", None)], "id bigint, key string, score double")
     found = {key: rest for key, *rest in group_medians(rows, ["key"], "score").collect()}
     assert found == {

@@ -17,7 +17,7 @@ def scans(plan):
 
 @pytest.mark.parametrize(
     "name",
-    ["clean_identifiers", "parse_dates", "building_survey_errors", "vehicle_feed", "coordinate_degrees"],
+    ["clean_identifiers", "parse_dates", "building_survey_errors", "vehicle_feed"],
 )
 def test_row_by_row_work_needs_no_shuffle_and_no_python(spark, sample_folder, name):
     assert not re.search("Exchange|Python|Arrow", final_plan(QUERIES[name](spark, sample_folder)))

@@ -102,7 +102,8 @@ def test_the_audit_of_exports_equals_that_of_the_rows_they_hold(spark, folder, t
 def test_auditing_again_gives_the_same_outputs(audit_vehicles, tmp_path):
     for _ in range(2):
         assert audit_vehicles(["1", "1"], ["1"]) == [(MAY, 1, True), (JUNE, 2, True)]
-        assert [row["AsofDate"] for row in csv_records(tmp_path / "vehicle_csv")] == 2 * ["06/30/2024"]
+        stamps = [row["AsofDate"] for row in csv_records(tmp_path / "vehicle_csv")]
+        assert stamps == 2 * ["06/30/2024"]
         assert pq.read_table(tmp_path / "vehicle_snapshot").num_rows == 3
         assert pq.read_table(tmp_path / "report" / "Vehicle Errors").num_rows == 1
 

@@ -137,8 +137,9 @@ def test_order_and_further_rules_leave_a_rules_failures_alone(spark, odd_folder,
     ],
 )
 def test_a_bad_rule_is_refused_before_any_row_is_checked(spark, empty_folder, entry, complaint):
+    buildings = Tables(spark, empty_folder).buildings()
     with pytest.raises(ValueError, match=complaint):
-        tag_violations(Tables(spark, empty_folder).buildings(), parse_rules([{"name": "r", **entry}]))
+        tag_violations(buildings, parse_rules([{"name": "r", **entry}]))
 
 
 def test_rules_need_names_of_their_own(spark, empty_folder):
