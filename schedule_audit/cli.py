@@ -8,12 +8,13 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from schedule_audit.catalog import all_queries
 from schedule_audit.cluster import stored
-from schedule_audit.lines import LINES, Line
+from schedule_audit.lines import AUTO, BUILT_IN_RULES, LINES, PROPERTY, Line
 from schedule_audit.operators.validation import tag_violations
 from schedule_audit.plans.publishing.audit import AuditInputs, audit
 from schedule_audit.plans.publishing.backfill import Backfill
@@ -42,7 +43,7 @@ def _audit(options: Namespace) -> None:
     tables = Tables(spark, options.data)
     # Folders and databases keep changing, so what they hold now is stored for all steps to share.
     if options.landing_area:
-        files = stored(scan_landing_area(spark, options.landing_area))
+        files = stored(scan_landing_area(spark, options.landing_area, runs=options.runs))
     else:
         files = tables.export_files()
     if options.database:
@@ -50,12 +51,12 @@ def _audit(options: Namespace) -> None:
     else:
         rosters, territory = tables.rosters(), tables.territory()
     inputs = AuditInputs(files, tables.summary_pages(), rosters, territory)
-    _deliver(audit(inputs, options.out, options.runs, options.block_on))
+    _deliver(audit(inputs, options.out, options.runs, strict=options.strict, **_terms(options)))
 
 
 def _backfill(options: Namespace) -> None:
     """Report on and publish every archived run that is not finished yet."""
-    job = Backfill(Tables(build_session(), options.data), options.out, options.block_on)
+    job = Backfill(Tables(build_session(), options.data), options.out, **_terms(options))
     job.run(stop_at=options.stop_at)
     _deliver(job.stored_outputs().orderBy("as_of", "output"))
 
@@ -79,6 +80,13 @@ def _list(options: Namespace) -> None:
         print(f"{name:30} {function.__doc__.splitlines()[0]}")
 
 
+def _terms(options: Namespace) -> dict[str, Any]:
+    """The gate policy and the rule sets that a publishing command was given."""
+    files = {PROPERTY: options.building_rules, AUTO: options.vehicle_rules}
+    extended = {line: load_rules(file, after=line.rules) for line, file in files.items() if file}
+    return {"policy": options.block_on, "rules": {**BUILT_IN_RULES, **extended}}
+
+
 def _fetch_members(spark: SparkSession, file: Path) -> tuple[dict[Line, DataFrame], DataFrame]:
     settings = json.loads(file.read_text(encoding="utf-8"))
     database = Database(spark, settings["url"], settings.get("options", {}))
@@ -113,12 +121,17 @@ def _parser() -> ArgumentParser:
         default=BlockOn.BOTH,
         help="which kinds of coverage mismatch block a feed (default: both together)",
     )
+    for line in LINES:
+        publishes.add_argument(
+            f"--{line.asset}-rules", type=Path, help="a JSON file of rules to add to the report"
+        )
     shows.add_argument("--out", help="a new Parquet folder for the result; else its start is shown")
 
     auditing = command("audit", _audit, reads, publishes)
     auditing.add_argument(
         "--runs", nargs="+", type=date.fromisoformat, help="the dates to audit (default: all)"
     )
+    auditing.add_argument("--strict", action="store_true", help="stop on any unreadable cell")
     auditing.add_argument("--landing-area", help="take the exports from these folders")
     auditing.add_argument(
         "--database", type=Path, help="take rosters and lookup from the database in this JSON file"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,6 +33,9 @@ AUTO = Line("auto", "vehicle", "VehiclesList.xls", "vehicle_id", VEHICLE_EXPORT,
 LINES = (PROPERTY, AUTO)
 EXPORT_NAMES = [line.export_name for line in LINES]
 
+RuleSets = Mapping[Line, Sequence[Rule]]
+BUILT_IN_RULES: RuleSets = {line: line.rules for line in LINES}
+
 
 def for_each_line(build: Callable[[Line], DataFrame]) -> DataFrame:
     """Stack the results of `build` for both lines under a leading `line` column."""

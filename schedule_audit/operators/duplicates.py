@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,24 +18,36 @@ def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return select_columns(rows, columns).distinct()
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str], position: Column, name: str) -> DataFrame:
-    """Each key that several rows hold, with their smallest `position` in the column `name`."""
-    return (
-        rows.groupBy(*keys)
-        .agg(F.min(position).alias(name), F.count("*").alias("_rows"))
-        .where("_rows > 1")
-        .drop("_rows")
-    )
+def position_in(order: Sequence[str]) -> Column:
+    """A value that sorts like the `order` columns. A bare column is much cheaper to aggregate."""
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str], aggregate: Column) -> DataFrame:
+    """Each key that several rows hold, with an `aggregate` over those rows."""
+    counted = rows.groupBy(*keys).agg(aggregate, F.count("*").alias("_rows"))
+    return counted.where("_rows > 1").drop("_rows")
 
-def first_occurrences(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Each key's row with the smallest `row_id`. Null is a key too.
 
-    For keys that seldom repeat: only those that do are looked up, and no rows are sorted.
+def first_occurrences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's first row by `order`, which must have no ties. Null is a key too.
+
+    For large rows whose keys seldom repeat: only those that do are looked up, with no sorting.
     """
-    repeats = repeated_keys(rows, keys, F.col(row_id), "_first")
-    flagged = lookup_join(rows, broadcast_if_small(repeats), keys, match_nulls=True)
-    return flagged.where(F.coalesce("_first", row_id) == F.col(row_id)).drop("_first")
+    return _one_row_each(rows, keys, position_in(order), F.min)
+
+
+def last_occurrences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row, found like `first_occurrences`."""
+    return _one_row_each(rows, keys, position_in(order), F.max)
+
+
+def _one_row_each(
+    rows: DataFrame, keys: Sequence[str], position: Column, choose: Callable[[Column], Column]
+) -> DataFrame:
+    repeats = broadcast_if_small(repeated_keys(rows, keys, choose(position).alias("_chosen")))
+    flagged = lookup_join(rows, repeats, keys, match_nulls=True)
+    return flagged.where(F.isnull("_chosen") | (F.col("_chosen") == position)).drop("_chosen")
 
 
 def number_occurrences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -55,7 +67,7 @@ def later_occurrences(
     digest = F.sha2(F.to_json(F.struct(*record)), 256)
     repeats = lookup_join(
         rows.select(row_id, *keys, *carry, digest.alias("_digest")),
-        broadcast_if_small(repeated_keys(rows, keys, F.col(row_id), "first_row_id")),
+        broadcast_if_small(repeated_keys(rows, keys, F.min(row_id).alias("first_row_id"))),
         keys,
         "inner",
         match_nulls=True,

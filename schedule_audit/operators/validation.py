@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schedule_audit.layouts import ARCHIVE_ORDER
-from schedule_audit.operators.duplicates import repeated_keys
+from schedule_audit.operators.duplicates import position_in, repeated_keys
 from schedule_audit.operators.joins import broadcast_if_small, lookup_join
 from schedule_audit.rules.checks import FailsWhen, InRange, Rule, Unique, in_number_order
 
@@ -71,15 +71,14 @@ def _evaluate(
 ) -> tuple[DataFrame, Column]:
     """`rows` with what the rules need, and an array of each rule's number or `_PASSED`."""
     _refuse_bad_rules(rows, rules)
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    position = position_in(order)
     checked, outcomes = rows, []
     for rule in in_number_order(*rules):
         if isinstance(rule.check, Unique):
             keys, first = ["as_of", *rule.check.columns], _first_position(rule)
-            repeats = repeated_keys(rows.where(rule.when or "true"), keys, position, first)
-            checked = lookup_join(
-                checked, broadcast_if_small(repeats), keys, match_nulls=rule.check.nulls == "match"
-            )
+            tested = rows.where(rule.when or "true")
+            repeats = broadcast_if_small(repeated_keys(tested, keys, F.min(position).alias(first)))
+            checked = lookup_join(checked, repeats, keys, match_nulls=rule.check.nulls == "match")
             failure = rule.check.failure(position > F.col(first))
         else:
             failure = rule.check.failure()

@@ -43,7 +43,7 @@ def resolve_identities(rows: DataFrame) -> DataFrame:
     ).where("listed_id IS NOT NULL OR natural_key IS NOT NULL")
     keys = aliases.unpivot(["line", "a"], ["listed_id", "natural_key"], "kind", "key")
     link = ["line", "kind", "key"]
-    edges = lookup_join(keys, repeated_keys(keys, link, F.col("a"), "b"), link, "inner")
+    edges = lookup_join(keys, repeated_keys(keys, link, F.min("a").alias("b")), link, "inner")
 
     labelled = with_component(aliases, "a", connected_components(edges, ["line"]), ["line"])
     identities = labelled.groupBy("line", "component").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from schedule_audit.layouts import ARCHIVE_ORDER
 from schedule_audit.operators.duplicates import first_occurrences
 from schedule_audit.operators.runs import with_calendar
 
@@ -16,7 +17,8 @@ def asset_timeline(buildings: DataFrame) -> DataFrame:
     per run, a window over it is small however often its id is repeated.
     """
     identified = buildings.where("asset_id IS NOT NULL")
-    return with_calendar(first_occurrences(identified, ["as_of", "asset_id"], "row_id"), buildings)
+    firsts = first_occurrences(identified, ["as_of", "asset_id"], ARCHIVE_ORDER)
+    return with_calendar(firsts, buildings)
 
 
 def in_previous_run(value: Column | str) -> Column:

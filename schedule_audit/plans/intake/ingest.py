@@ -23,11 +23,13 @@ from schedule_audit.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 
-def ingest_exports(files: DataFrame, line: Line, out: str, runs: Sequence[date]) -> DataFrame:
+def ingest_exports(
+    files: DataFrame, line: Line, out: str, runs: Sequence[date], *, strict: bool = False
+) -> DataFrame:
     """Store the rows of the line's current exports, run by run, and return them as stored.
 
     The rows go to `<out>/<asset>_rows`. A number or date that cannot be read becomes null there,
-    and its text goes to `<out>/<asset>_rejected_cells`.
+    and its text goes to `<out>/<asset>_rejected_cells`. With `strict`, any such cell is an error.
     """
     spark = files.sparkSession
     parsed = export_rows(current_files(in_runs(files, runs)), line)
@@ -38,7 +40,10 @@ def ingest_exports(files: DataFrame, line: Line, out: str, runs: Sequence[date])
     quarantine = DatedTable(spark, f"{out}/{line.asset}_rejected_cells")
     rejected = sum(quarantine.replace(unreadable_cells(stored), runs).values())
     if rejected:
-        log.warning("%d unreadable numbers and dates are listed in %s", rejected, quarantine.path)
+        complaint = f"{rejected} unreadable numbers and dates are listed in {quarantine.path}"
+        if strict:
+            raise ValueError(complaint)
+        log.warning(complaint)
     return stored.drop("unreadable")
 
 

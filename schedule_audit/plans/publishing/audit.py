@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from schedule_audit.catalog import query
 from schedule_audit.cluster import map_concurrently, new_folder, small_table
 from schedule_audit.layouts import EXPORT_ORDER
-from schedule_audit.lines import LINES, Line
+from schedule_audit.lines import BUILT_IN_RULES, LINES, Line, RuleSets
 from schedule_audit.operators.runs import run_dates
 from schedule_audit.plans.intake.ingest import ingest_exports
 from schedule_audit.plans.publishing.feeds import lay_out_feeds
@@ -38,19 +38,25 @@ def audit(
     inputs: AuditInputs,
     out: str,
     runs: Iterable[date] | None = None,
+    *,
     policy: BlockOn = BlockOn.BOTH,
+    rules: RuleSets = BUILT_IN_RULES,
+    strict: bool = False,
 ) -> DataFrame:
     """Audit `runs`, by default all that have landed, and publish each feed that passes the gate.
 
     The report is written first and always. Returns a manifest with one row per run and output.
-    Auditing a run again replaces its outputs and leaves those of other runs alone.
+    Auditing a run again replaces its outputs and leaves those of other runs alone. With `strict`,
+    an unreadable number or date stops the job before the report.
     """
     files = inputs.export_files
     spark, dates = files.sparkSession, _runs_to_audit(files, runs)
-    schedules = map_concurrently(
-        spark, lambda line: ingest_exports(files, line, f"{out}/ingested", dates), LINES
-    )
-    report = Report(spark, out)
+
+    def ingest(line: Line) -> DataFrame:
+        return ingest_exports(files, line, f"{out}/ingested", dates, strict=strict)
+
+    schedules = map_concurrently(spark, ingest, LINES)
+    report = Report(spark, out, rules)
     sizes = report.write(schedules, inputs.rosters, inputs.summary_pages, dates, EXPORT_ORDER)
     feeds = lay_out_feeds(schedules, inputs.territory)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
 from schedule_audit.cluster import map_concurrently, new_folder, small_table
-from schedule_audit.lines import LINES, Line
+from schedule_audit.lines import BUILT_IN_RULES, LINES, Line, RuleSets
 from schedule_audit.operators.reshape import union_all
 from schedule_audit.operators.runs import run_dates
 from schedule_audit.plans.publishing.feeds import lay_out_feeds
@@ -29,10 +29,17 @@ class Backfill:
     copy. So after a stop at any point, running again gives what an unbroken job would have.
     """
 
-    def __init__(self, tables: Tables, out: str, policy: BlockOn = BlockOn.BOTH) -> None:
+    def __init__(
+        self,
+        tables: Tables,
+        out: str,
+        *,
+        policy: BlockOn = BlockOn.BOTH,
+        rules: RuleSets = BUILT_IN_RULES,
+    ) -> None:
         self.spark, self.tables, self.policy = tables.spark, tables, policy
         self.schedules = tables.schedules()
-        self.report = Report(self.spark, out)
+        self.report = Report(self.spark, out, rules)
         self.finished = DatedTable(self.spark, f"{out}/finished")
         feeds = lay_out_feeds(self.schedules, tables.territory())
         self.publishers = {line: Publisher(feeds[line], line, out) for line in LINES}
@@ -45,16 +52,15 @@ class Backfill:
         """
         held = map_concurrently(self.spark, lambda line: run_dates(self.schedules[line]), LINES)
         unfinished = sorted(set().union(*held.values()) - set(self.finished.runs()))
-        done = []
-        for step in batched((run for run in unfinished if run <= (stop_at or run)), runs_per_step):
+        due = [run for run in unfinished if stop_at is None or run <= stop_at]
+        for step in batched(due, runs_per_step):
             sizes = self.report.write(
                 self.schedules, self.tables.rosters(), self.tables.summary_pages(), step
             )
             ready = [run for run in step if run != stop_at]
             self._publish({line: sorted(set(ready) & set(held[line])) for line in LINES}, sizes)
             self._mark_finished(ready)
-            done += ready
-        return done
+        return [run for run in due if run != stop_at]
 
     def stored_outputs(self) -> DataFrame:
         """Every output that is stored now, read back: `as_of`, `output` and `row_count`."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from schedule_audit.catalog import query
 from schedule_audit.cluster import map_concurrently, new_folder
 from schedule_audit.layouts import ARCHIVE_ORDER
-from schedule_audit.lines import AUTO, LINES, PROPERTY, Line
+from schedule_audit.lines import AUTO, BUILT_IN_RULES, LINES, PROPERTY, Line, RuleSets
 from schedule_audit.operators.runs import in_runs, in_runs_of
 from schedule_audit.plans.reconciliation.coverage import (
     assets_without_coverage,
@@ -44,8 +44,8 @@ SectionSizes = Mapping[str, Mapping[date, int]]
 class Report:
     """The stored report: one dated table per section in `<out>/report`."""
 
-    def __init__(self, spark: SparkSession, out: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, out: str, rules: RuleSets = BUILT_IN_RULES) -> None:
+        self.spark, self.rules = spark, rules
         self.sections = {name: DatedTable(spark, f"{out}/report/{name}") for name in SECTIONS}
 
     def write(
@@ -65,7 +65,7 @@ class Report:
         for line, assets in rows.items():
             roster = in_runs(rosters[line], runs)
             builders |= {
-                _ERRORS[line]: partial(error_records, assets, line, order),
+                _ERRORS[line]: partial(error_records, assets, line, self.rules[line], order),
                 _MISSING[line]: partial(members_without_assets, in_runs_of(roster, assets), assets),
                 _UNCOVERED[line]: partial(assets_without_coverage, assets, roster, line),
             }

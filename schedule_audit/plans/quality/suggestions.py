@@ -19,7 +19,6 @@ from schedule_audit.cluster import checkpoint, map_concurrently, small_table
 from schedule_audit.lines import LINES, Line, for_each_line
 from schedule_audit.operators.runs import in_runs, run_dates
 from schedule_audit.plans.quality.profile import value_counts
-from schedule_audit.plans.validation.triage import failure_trend
 from schedule_audit.rules.config import parse_rules
 from schedule_audit.sources.tables import Tables
 
@@ -27,92 +26,78 @@ from schedule_audit.sources.tables import Tables
 TOLERANCE = 0.01
 MAX_LISTED_VALUES = 20
 
+# Rarer values are taken for slips. The share also bounds how many values of a column are gathered.
 _LEAST_VALUE_SHARE = 0.001
 _LEAST_VALUE_COUNT = 10
+
 _SIGNIFICANT_DIGITS = 2
+_SCHEMA = """
+    column_name string, kind string, rule string,
+    past_rows bigint, past_failures bigint, latest_rows bigint, latest_failures bigint
+"""
 
 Entry = dict[str, Any]
 
 
 def suggest_rules(rows: DataFrame, line: Line) -> DataFrame:
-    """Proposals for the columns that the line's rules leave unchecked, each with its failures.
+    """At most two proposals for each column that the line's rules leave unchecked.
 
     `rule` is the proposal as JSON. A table with a single run is both learned from and tried.
     """
     runs = run_dates(rows)
-    past, latest = runs[:-1] or runs, runs[-1:]
-    entries = propose_entries(in_runs(rows, past), line)
-    rules = parse_rules(entries)
-    proposals = small_table(
-        rows.sparkSession,
-        [
-            (rule.number, rule.check.columns[0], entry["kind"], json.dumps(entry))
-            for rule, entry in zip(rules, entries)
-        ],
-        "rule_no int, column_name string, kind string, rule string",
-    )
-    trials = (
-        F.sum(F.when(F.col("as_of").isin(period), F.col(count))).alias(f"{name}_{measure}")
-        for name, period in {"past": past, "latest": latest}.items()
-        for measure, count in {"rows": "checked_rows", "failures": "failed_rows"}.items()
-    )
-    outcomes = failure_trend(rows, rules).groupBy("rule_no").agg(*trials)
-    return proposals.join(outcomes, "rule_no").drop("rule_no")
-
-
-def propose_entries(rows: DataFrame, line: Line) -> list[Entry]:
-    """Rule file entries that `rows` keep to within `TOLERANCE`: at most two for each column."""
+    past, latest = in_runs(rows, runs[:-1] or runs), in_runs(rows, runs[-1:])
     checked = {name for rule in line.rules for name in rule.check.columns}
     fields = [field for field in line.layout.fields if field.name not in checked]
-    texts = [field.name for field in fields if field.type == "string" and not field.wrapped]
-    numbers = [field.name for field in fields if field.name in line.layout.numbers]
-    tails = f"array({TOLERANCE / 2}D, {1 - TOLERANCE / 2}D)"
-    found = rows.selectExpr(
-        "count(*) AS rows",
-        *(f"count({field.name}) AS filled_{field.name}" for field in fields),
-        *(f"approx_count_distinct({name}, 0.2) AS values_{name}" for name in texts),
-    ).first()
-    if not found["rows"]:
-        return []
-    bounds = rows.selectExpr(*(f"percentile_approx(double({name}), {tails})" for name in numbers))
-
-    least_filled = found["rows"] * (1 - TOLERANCE)
-    filled = [field.name for field in fields if found[f"filled_{field.name}"] >= least_filled]
-    few_valued = [name for name in texts if found[f"values_{name}"] <= 1 / _LEAST_VALUE_SHARE]
-    return [
-        *({"name": f"{name}_missing", "kind": "required", "columns": [name]} for name in filled),
-        *_allowed_lists(rows, few_valued),
-        *(_range(name, *tail) for name, tail in zip(numbers, bounds.first()) if tail),
+    candidates = [
+        *({"name": f"{f.name}_missing", "kind": "required", "columns": [f.name]} for f in fields),
+        *_allowed_lists(past, [f.name for f in fields if f.type == "string" and not f.wrapped]),
+        *_ranges(past, [f.name for f in fields if f.name in line.layout.numbers]),
+    ]
+    checks = [rule.check for rule in parse_rules(candidates)]
+    counts = F.array(F.count("*"), *(F.count_if(check.failure()) for check in checks))
+    past_rows, *past_failures = past.select(counts).first()[0]
+    latest_rows, *latest_failures = latest.select(counts).first()[0]
+    proposals = [
+        (check.columns[0], entry["kind"], json.dumps(entry), past_rows, before, latest_rows, now)
+        for check, entry, before, now in zip(checks, candidates, past_failures, latest_failures)
+        if past_rows and before <= TOLERANCE * past_rows
     ]
+    return small_table(rows.sparkSession, proposals, _SCHEMA)
 
 
 def _allowed_lists(rows: DataFrame, columns: Sequence[str]) -> list[Entry]:
-    if not columns:
-        return []
     counts = checkpoint(value_counts(rows, columns).where("value IS NOT NULL"))
     filled = counts.groupBy("column_name").agg(F.sum("count").alias("filled"))
     lists = (
         counts.join(F.broadcast(filled), "column_name")
-        .withColumn("share", F.col("count") / F.col("filled"))
-        .where((F.col("share") >= _LEAST_VALUE_SHARE) & (F.col("count") >= _LEAST_VALUE_COUNT))
+        .where(f"count >= greatest({_LEAST_VALUE_COUNT}, {_LEAST_VALUE_SHARE} * filled)")
         .groupBy("column_name")
-        .agg(F.sort_array(F.collect_list("value")).alias("common"), F.sum("share").alias("share"))
-        .where((F.size("common") <= MAX_LISTED_VALUES) & (F.col("share") >= 1 - TOLERANCE))
+        .agg(F.sort_array(F.collect_list("value")).alias("common"))
+        .where(F.size("common") <= MAX_LISTED_VALUES)
     )
     return [
         {"name": f"{name}_unknown", "kind": "one_of", "column": name, "values": common}
-        for name, common, _ in sorted(lists.collect())
+        for name, common in sorted(lists.collect())
     ]
 
 
-def _range(name: str, low: float, high: float) -> Entry:
-    return {
-        "name": f"{name}_range",
-        "kind": "in_range",
-        "column": name,
-        "low": float(Context(_SIGNIFICANT_DIGITS, ROUND_FLOOR).create_decimal(str(low))),
-        "high": float(Context(_SIGNIFICANT_DIGITS, ROUND_CEILING).create_decimal(str(high))),
-    }
+def _ranges(rows: DataFrame, columns: Sequence[str]) -> list[Entry]:
+    def widened(bound: float, direction: str) -> float:
+        return float(Context(_SIGNIFICANT_DIGITS, direction).create_decimal(str(bound)))
+
+    tails = [TOLERANCE / 4, 1 - TOLERANCE / 4]
+    bounds = rows.select([F.percentile_approx(F.col(c).cast("double"), tails) for c in columns])
+    return [
+        {
+            "name": f"{name}_range",
+            "kind": "in_range",
+            "column": name,
+            "low": widened(found[0], ROUND_FLOOR),
+            "high": widened(found[1], ROUND_CEILING),
+        }
+        for name, found in zip(columns, bounds.first())
+        if found
+    ]
 
 
 @query

@@ -63,7 +63,7 @@ def variance_by_download(buildings: DataFrame, vehicles: DataFrame, pages: DataF
     A download that has a page but no rows is listed too, provided that its run has any rows.
     """
     runs = buildings.select("as_of").union(vehicles.select("as_of"))
-    claimed = download_controls(in_runs_of(pages, runs)).select(
+    claimed = in_runs_of(download_controls(pages), runs).select(
         *DOWNLOAD, F.struct(*METRIC_TYPES).alias("claimed")
     )
     compared = (

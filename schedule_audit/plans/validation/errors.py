@@ -19,9 +19,11 @@ from schedule_audit.rules.config import UNDERWRITING_RULES_FILE, load_rules
 from schedule_audit.sources.tables import Tables
 
 
-def error_records(rows: DataFrame, line: Line, order: Sequence[str] = ARCHIVE_ORDER) -> DataFrame:
-    """One row per cleaned row and rule of the line that it fails, with the whole record."""
-    failures = tag_violations(rows, line.rules, order)
+def error_records(
+    rows: DataFrame, line: Line, rules: Sequence[Rule], order: Sequence[str] = ARCHIVE_ORDER
+) -> DataFrame:
+    """One row per cleaned row of the line and failed rule, with the whole record."""
+    failures = tag_violations(rows, rules, order)
     records = failures.selectExpr(*order, "rule_no", "as_of", *line.layout.names, "error_type")
     return bundle_columns(records, ALARM_COLUMNS, "alarms") if line is PROPERTY else records
 
@@ -39,13 +41,13 @@ def _with_bad_values(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 @query
 def building_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Every failure of the 15 building rules, with the whole record."""
-    return error_records(Tables(spark, folder).buildings(), PROPERTY)
+    return error_records(Tables(spark, folder).buildings(), PROPERTY, PROPERTY.rules)
 
 
 @query
 def vehicle_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Every failure of the five vehicle rules, with the whole record."""
-    return error_records(Tables(spark, folder).vehicles(), AUTO)
+    return error_records(Tables(spark, folder).vehicles(), AUTO, AUTO.rules)
 
 
 @query

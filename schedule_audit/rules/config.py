@@ -7,7 +7,7 @@ and optionally a `label` and a `when` condition. `underwriting.json` shows the f
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -30,14 +30,17 @@ KINDS = {
 UNDERWRITING_RULES_FILE = files(__package__) / "underwriting.json"
 
 
-def load_rules(path: Path | Traversable) -> tuple[Rule, ...]:
-    """Read a rule set from a JSON file."""
-    return parse_rules(json.loads(path.read_text(encoding="utf-8")))
+def load_rules(path: Path | Traversable, after: Sequence[Rule] = ()) -> tuple[Rule, ...]:
+    """Read a rule set from a JSON file, as `parse_rules` does."""
+    return parse_rules(json.loads(path.read_text(encoding="utf-8")), after)
 
 
-def parse_rules(entries: Iterable[Mapping[str, Any]]) -> tuple[Rule, ...]:
-    """Build rules from configuration entries, numbering them from 1."""
-    return tuple(_parse_rule(number, entry) for number, entry in enumerate(entries, start=1))
+def parse_rules(
+    entries: Iterable[Mapping[str, Any]], after: Sequence[Rule] = ()
+) -> tuple[Rule, ...]:
+    """The rules in `after`, if any, and then one for each entry, numbered on from them."""
+    first = max((rule.number for rule in after), default=0) + 1
+    return *after, *(_parse_rule(number, entry) for number, entry in enumerate(entries, first))
 
 
 def _parse_rule(number: int, entry: Mapping[str, Any]) -> Rule:

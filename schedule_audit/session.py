@@ -22,6 +22,11 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets a task write to a few runs' folders at once instead of sorting its rows by run.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Streams never drop state, so it must not have to fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

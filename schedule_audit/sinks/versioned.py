@@ -9,6 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from schedule_audit.cluster import glob_paths, literal_path, small_table
 
 
+def last_complete_number(spark: SparkSession, path: str, name: str, default: int) -> int:
+    """The greatest number whose folder `<path>/<name>=<number>` Spark has marked as complete."""
+    markers = glob_paths(spark, path, f"{name}=*/_SUCCESS")
+    numbers = (marker.rpartition("=")[2].removesuffix("/_SUCCESS") for marker in markers)
+    return max(map(int, numbers), default=default)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """Each state lies in a folder `version=<number>` of its own.
@@ -23,9 +30,7 @@ class VersionedTable:
 
     def latest_version(self) -> int:
         """The number of the last complete version, or 0 if there is none."""
-        markers = glob_paths(self.spark, self.path, "version=*/_SUCCESS")
-        numbers = (marker.rpartition("=")[2].removesuffix("/_SUCCESS") for marker in markers)
-        return max(map(int, numbers), default=0)
+        return last_complete_number(self.spark, self.path, "version", default=0)
 
     def read(self) -> DataFrame:
         """The present state; no rows before the first write."""

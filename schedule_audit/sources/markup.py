@@ -118,6 +118,7 @@ def read_grids(html: str) -> list[Grid]:
             walk.end(name)
         elif tag["complete"] and name in _RAW_TEXT_END:
             position = _RAW_TEXT_END[name].search(html, position).start()
+            walk.take_text(re.sub(f"[{CELL_MARK}{ROW_MARK}]", "", html[tag.end() : position]))
         elif tag["complete"]:
             walk.start(name, tag["attributes"])
     walk.take_text(html[position:])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from schedule_audit.functions.numbers import parse_count_label
 from schedule_audit.layouts import DOWNLOAD, SUMMARY_TABLE
-from schedule_audit.operators.ranking import first_rows
+from schedule_audit.operators.duplicates import last_occurrences
 from schedule_audit.sources.html_tables import table_records
 
 # A page opens with a search form laid out as a table; the totals come second.
@@ -25,7 +25,7 @@ def download_controls(pages: DataFrame) -> DataFrame:
     A page is `readable` if its totals table has exactly one row below the header. Otherwise the
     building totals are null; the vehicle count stands in a label of its own and is unaffected.
     """
-    current = first_rows(pages, DOWNLOAD, [F.desc("saved_at"), F.desc("page_id")])
+    current = last_occurrences(pages, DOWNLOAD, ["saved_at", "page_id"])
     documents = current.select(
         *DOWNLOAD, "page_id", parse_count_label("count_label").alias("vehicle_count"), "html"
     )

@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from schedule_audit.cluster import glob_paths, literal_path, small_table
 from schedule_audit.operators.ranking import first_rows
+from schedule_audit.sinks.versioned import last_complete_number
 
 
 class StreamJob(Protocol):
@@ -37,6 +38,10 @@ class BatchLog:
         """Store the rows of one batch."""
         rows.write.parquet(f"{self.path}/batch={batch}", mode="overwrite")
 
+    def last_complete(self) -> int:
+        """The number of the last batch that was written in full, or -1."""
+        return last_complete_number(self.spark, self.path, "batch", default=-1)
+
     def read(self) -> DataFrame:
         """The rows of all batches, each with its `batch`."""
         schema = StructType([*self.schema, StructField("batch", LongType())])
@@ -49,19 +54,31 @@ class LiveTotals:
     """A streaming aggregate by `keys`, kept in `folder`.
 
     A batch stores only the keys it changed, and readers take each key's latest row. So an update
-    costs as much as the new rows do, however large the table has grown.
+    costs as much as the new rows do, however large the table has grown. Now and then a batch also
+    stores the whole table, so that readers can skip the updates before it.
     """
 
+    batches_per_snapshot = 100
+
     def __init__(self, aggregate: DataFrame, keys: Sequence[str], folder: str) -> None:
         self.aggregate, self.keys, self.folder = aggregate, keys, folder
         self.updates = BatchLog(aggregate.sparkSession, f"{folder}/updates", aggregate.schema)
+        self.snapshots = BatchLog(aggregate.sparkSession, f"{folder}/snapshots", aggregate.schema)
 
     def writer(self) -> DataStreamWriter:
         return (
             self.aggregate.writeStream.outputMode("update")
-            .foreachBatch(self.updates.write)
+            .foreachBatch(self._store)
             .option("checkpointLocation", f"{self.folder}/progress")
         )
 
     def read(self) -> DataFrame:
-        return first_rows(self.updates.read(), self.keys, [F.desc("batch")]).drop("batch")
+        batch, snapshot = F.col("batch"), self.snapshots.last_complete()
+        versions = self.snapshots.read().where(batch == snapshot)
+        versions = versions.union(self.updates.read().where(batch > snapshot))
+        return first_rows(versions, self.keys, [batch.desc()]).drop("batch")
+
+    def _store(self, changed: DataFrame, batch: int) -> None:
+        self.updates.write(changed, batch)
+        if batch - self.snapshots.last_complete() >= self.batches_per_snapshot:
+            self.snapshots.write(self.read(), batch)

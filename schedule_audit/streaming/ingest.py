@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from schedule_audit.catalog import query
-from schedule_audit.cluster import map_concurrently
+from schedule_audit.cluster import map_concurrently, small_table
 from schedule_audit.lines import EXPORT_NAMES, LINES, Line, for_each_line
 from schedule_audit.operators.joins import lookup_join
-from schedule_audit.sources.exports import FILE, export_rows, latest_landings
+from schedule_audit.sources.exports import FILE, LANDING_ORDER, current_files, export_rows
 from schedule_audit.sources.tables import Tables
 from schedule_audit.streaming.batches import BatchLog
 from schedule_audit.streaming.replay import Replay
@@ -28,7 +28,7 @@ class LiveExports:
         spark = files.sparkSession
         self.exports, self.folder = files.where(F.col("file_name").isin(EXPORT_NAMES)), folder
         self.landings = BatchLog(spark, f"{folder}/landings", files.drop("html").schema)
-        no_files = spark.createDataFrame([], files.schema)
+        no_files = small_table(spark, [], files.schema)
         self.parsed = {
             line: BatchLog(spark, f"{folder}/{line.asset}_rows", export_rows(no_files, line).schema)
             for line in LINES
@@ -40,13 +40,13 @@ class LiveExports:
 
     def rows(self, line: Line) -> DataFrame:
         """The rows of the line's current exports."""
-        current = latest_landings(self.landings.read()).select("file_id")
+        current = current_files(self.landings.read()).select("file_id")
         return lookup_join(self.parsed[line].read(), current, ["file_id"], "inner").drop("batch")
 
     def read(self) -> DataFrame:
         """Per download and file name: the landing that counts, and its rows and members."""
         files = self.landings.read().groupBy(*FILE).agg(
-            F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"),
+            F.max_by("file_id", F.struct(*LANDING_ORDER)).alias("file_id"),
             F.count("*").alias("landings"),
         )
         contents = (

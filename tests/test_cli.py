@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 
 from schedule_audit.catalog import all_queries
 from schedule_audit.cli import main
-from schedule_audit.lines import LINES, PROPERTY
+from schedule_audit.lines import AUTO, LINES, PROPERTY
 from schedule_audit.sources.database import embedded_database
 from schedule_audit.sources.landing import land_files
 from tests.records import building, export, roster, summary_page, vehicle
@@ -35,6 +35,23 @@ def test_own_rules_from_a_file(tables_of, tmp_path, capsys):
     assert "make_missing" in capsys.readouterr().out
 
 
+def test_own_rules_join_the_report_after_the_built_in_ones(tables_of, tmp_path):
+    rules = tmp_path / "rules.json"
+    rules.write_text(json.dumps([{"name": "no_make", "kind": "required", "columns": ["make"]}]))
+    data = tables_of(export_files=[export(AUTO, [vehicle(model_year=1900)])]).folder
+    main(["audit", "--data", data, "--out", str(tmp_path), "--vehicle-rules", str(rules)])
+    failures = pq.read_table(tmp_path / "report/Vehicle Errors").sort_by("rule_no")
+    assert failures["rule_no"].to_pylist() == [2, 6]
+    assert failures["error_type"].to_pylist() == ["Vehicle- Year Error", "no_make"]
+
+
+def test_a_strict_audit_stops_on_an_unreadable_cell(tables_of, tmp_path):
+    data = tables_of(export_files=[export(AUTO, [vehicle(model_year="TBD")])]).folder
+    with pytest.raises(ValueError, match="1 unreadable"):
+        main(["audit", "--data", data, "--out", str(tmp_path), "--strict"])
+    assert [path.name for path in tmp_path.iterdir()] == ["ingested"]
+
+
 def test_a_backfill_can_wait_for_its_report_to_be_read(tables_of, tmp_path, capsys):
     data = tables_of(vehicle_rows=[vehicle()], auto_roster=roster("001")).folder
     command = ["backfill", "--data", data, "--out", str(tmp_path)]

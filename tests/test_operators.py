@@ -63,7 +63,7 @@ def test_rows_are_numbered_across_tasks(spark, many_tasks, scores):
         for number, row in enumerate(sorted(same_key), start=1)
     }
     assert dict(tuples(number_rows(rows, ["key"], ["id"], "n"), "id", "n")) == expected
-    firsts = tuples(first_occurrences(rows, ["key"], "id"), "id")
+    firsts = tuples(first_occurrences(rows, ["key"], ["id"]), "id")
     assert firsts == sorted((row_id,) for row_id, number in expected.items() if number == 1)
 
 

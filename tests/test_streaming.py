@@ -69,6 +69,13 @@ def test_hourly_landings(feed):
     assert_same_rows(feed.run(job), feed.expected("stream_landing_windows"))
 
 
+def test_a_snapshot_stands_in_for_the_updates_before_it(feed):
+    job = monitors.vehicle_id_counts(feed.stream(feed.tables.archived_rows(AUTO)), feed.out)
+    job.batches_per_snapshot = 2
+    assert_same_rows(feed.run(job), feed.expected("stream_vehicle_id_duplicates"))
+    assert job.snapshots.last_complete() == 1
+
+
 def test_vehicle_count_variance(feed):
     vehicles, pages = feed.tables.archived_rows(AUTO), feed.tables.summary_pages()
     job = monitors.vehicle_count_variance(feed.stream(vehicles), feed.stream(pages), feed.out)
