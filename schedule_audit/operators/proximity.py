@@ -117,44 +117,58 @@ def _pairs_in_reach(
         sources = stored(merge(_hand_down(sources, points, keys, side, reach), cell))
         points = points.withColumns(_cell_of_point(side))
     candidates.append(lookup_join(sources, points, cell, "inner"))
-    return union_all(candidates).where(_distance(list(map(F.col, _POINT))) <= reach)
+    return union_all(candidates).where(_distance() <= reach)
 
 
 def _hand_down(
     sources: DataFrame, points: DataFrame, keys: Sequence[str], side: float, reach: float
 ) -> DataFrame:
-    """Pass sources on to the finer cells that they reach and that hold any of `points`.
+    """Pass sources on to the finer cells whose `points` they may reach.
 
-    One that `covers` its new cell is moved to the centre, from where it still reaches all of it.
+    One that `covers` all of those points is moved to their centre, from where it still does.
     """
     finer = {f"finer_{index}": value for index, value in _cell_of_point(side).items()}
-    occupied = points.withColumns(finer).select(*keys, *_CELL, *finer).distinct()
-    centre = [(F.col(index) + 0.5) * side for index in _CELL]
-    half_diagonal = side * math.sqrt(3) / 2 + _ARITHMETIC_SLACK
-    covers = F.col("covers")
+    extents = [F.max(axis) - F.min(axis) for axis in _POINT]
+    occupied = (
+        points.withColumns(finer)
+        .groupBy(*keys, *_CELL, *finer)
+        .agg(
+            *(((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in _POINT),
+            (_length(extents) / 2 + _ARITHMETIC_SLACK).alias("radius"),
+        )
+    )
+    moved = {axis: F.expr(f"if(covers, {at}, {axis})") for axis, at in zip(POSITION, _POINT)}
     return (
         lookup_join(sources, occupied, [*keys, *_CELL], "inner")
-        .drop(*_CELL)
+        .where(_distance() <= reach + F.col("radius"))
+        .withColumn("covers", _distance() <= reach - F.col("radius"))
+        .withColumns(moved)
+        .drop(*_CELL, *_POINT, "radius")
         .withColumnsRenamed(dict(zip(finer, _CELL)))
-        .where(_distance(centre) <= reach + half_diagonal)
-        .withColumn("covers", _distance(centre) <= reach - half_diagonal)
-        .withColumns(
-            {axis: F.when(covers, at).otherwise(F.col(axis)) for axis, at in zip(POSITION, centre)}
-        )
     )
 
 
 def _merge_totals(sources: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """Sum sources by position. An owner that covers the cell is counted now and then forgotten."""
-    covering = sources.where("covers AND owner IS NOT NULL")
-    counted = covering.groupBy(*cell, *POSITION).agg(
-        F.count_distinct("owner").alias("counted_owners")
+    """Sum sources by position.
+
+    If a single source decides where in the cell an owner is near, because it covers the cell or is
+    the owner's only one, the owner is counted at that source and need not be told apart any more.
+    """
+    counted = (
+        sources.where("owner IS NOT NULL")
+        .groupBy(*cell, "owner")
+        .agg(
+            *(F.max_by(axis, "covers").alias(axis) for axis in POSITION),
+            F.expr("bigint(any(covers) OR count(*) = 1) AS counted_owners"),
+        )
+        .where("counted_owners = 1")
     )
-    remaining = flag_matches(sources, covering, [*cell, "owner"], "is_counted").withColumn(
+    remaining = flag_matches(sources, counted, [*cell, "owner"], "is_counted").withColumn(
         "owner", F.when(~F.col("is_counted"), F.col("owner"))
     )
     sums = (F.sum(name).alias(name) for name in ("rows", "amount", "counted_owners"))
-    return union_all([remaining, counted]).groupBy(*cell, *POSITION, "owner").agg(*sums)
+    parts = union_all([remaining, counted.drop("owner")])
+    return parts.groupBy(*cell, *POSITION, "owner").agg(*sums)
 
 
 def _merge_equal(sources: DataFrame, cell: Sequence[str]) -> DataFrame:
@@ -166,8 +180,12 @@ def _chord(metres: float) -> float:
     return 2 * EARTH_RADIUS * math.sin(metres / (2 * EARTH_RADIUS))
 
 
-def _distance(other: Sequence[Column]) -> Column:
-    dx, dy, dz = (F.col(axis) - at for axis, at in zip(POSITION, other))
+def _distance() -> Column:
+    return _length([F.col(source) - F.col(point) for source, point in zip(POSITION, _POINT)])
+
+
+def _length(vector: Sequence[Column]) -> Column:
+    dx, dy, dz = vector
     return F.sqrt(dx * dx + dy * dy + dz * dz)
 
 
