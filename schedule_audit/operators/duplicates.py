@@ -18,6 +18,11 @@ def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return select_columns(rows, columns).distinct()
 
 
+def record_digest(columns: Sequence[str]) -> Column:
+    """A short value that is equal for two rows just if they agree in `columns`, nulls included."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
 def position_in(order: Sequence[str]) -> Column:
     """A value that sorts like the `order` columns. A bare column is much cheaper to aggregate."""
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
@@ -64,9 +69,8 @@ def later_occurrences(
     tells whether the two rows agree in all the `record` columns. Those are compared by digest,
     so that whole records are never shuffled.
     """
-    digest = F.sha2(F.to_json(F.struct(*record)), 256)
     repeats = lookup_join(
-        rows.select(row_id, *keys, *carry, digest.alias("_digest")),
+        rows.select(row_id, *keys, *carry, record_digest(record).alias("_digest")),
         broadcast_if_small(repeated_keys(rows, keys, F.min(row_id).alias("first_row_id"))),
         keys,
         "inner",

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from schedule_audit.layouts import ARCHIVE_ORDER
 from schedule_audit.operators.duplicates import position_in, repeated_keys
 from schedule_audit.operators.joins import broadcast_if_small, lookup_join
-from schedule_audit.rules.checks import FailsWhen, InRange, Rule, Unique, in_number_order
+from schedule_audit.rules.checks import (
+    FailsWhen,
+    InRange,
+    Rule,
+    Unique,
+    in_number_order,
+    single_row_rules,
+)
 
 _PASSED = 0
 
@@ -27,11 +34,12 @@ def tag_violations(
 
     `order` is the file order within a run, which decides the first of several equal keys.
     """
-    checked, outcomes = _evaluate(rows, rules, order)
     return (
-        checked.withColumn("rule_no", F.explode(outcomes))
-        .where(F.col("rule_no") != _PASSED)
-        .drop(*map(_first_position, rules))
+        with_failed_rules(rows, rules, order)
+        # With a plain `explode`, Spark would add a filter that evaluates every rule a second time.
+        .withColumn("rule_no", F.explode_outer("failed_rules"))
+        .where("rule_no IS NOT NULL")
+        .drop("failed_rules")
         .withColumns(
             {
                 "rule_name": per_rule(rules, lambda rule: rule.name).cast("string"),
@@ -45,9 +53,17 @@ def with_failed_rules(
     rows: DataFrame, rules: Sequence[Rule], order: Sequence[str] = ARCHIVE_ORDER
 ) -> DataFrame:
     """Add `failed_rules`: the ascending numbers of the rules that the row fails, perhaps none."""
-    checked, outcomes = _evaluate(rows, rules, order)
-    failed = checked.withColumn("failed_rules", F.array_remove(outcomes, _PASSED))
-    return failed.drop(*map(_first_position, rules))
+    _refuse_bad_rules(rows, rules)
+    outcomes = (
+        F.when(rule.check.failure() & _applies(rule), rule.number).otherwise(_PASSED)
+        for rule in in_number_order(*single_row_rules(rules))
+    )
+    numbers = F.array(*outcomes).cast("array<int>")
+    checked = rows.withColumn("failed_rules", F.array_remove(numbers, _PASSED))
+    for rule in rules:
+        if isinstance(rule.check, Unique):
+            checked = _check_unique(checked, rows, rule, position_in(order))
+    return checked
 
 
 def per_rule(rules: Sequence[Rule], value: Callable[[Rule], Column | str]) -> Column:
@@ -66,30 +82,22 @@ def null_fields(rule: Rule) -> Column:
     return F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in rule.check.columns)))
 
 
-def _evaluate(
-    rows: DataFrame, rules: Sequence[Rule], order: Sequence[str]
-) -> tuple[DataFrame, Column]:
-    """`rows` with what the rules need, and an array of each rule's number or `_PASSED`."""
-    _refuse_bad_rules(rows, rules)
-    position = position_in(order)
-    checked, outcomes = rows, []
-    for rule in in_number_order(*rules):
-        if isinstance(rule.check, Unique):
-            keys, first = ["as_of", *rule.check.columns], _first_position(rule)
-            tested = rows.where(rule.when or "true")
-            repeats = broadcast_if_small(repeated_keys(tested, keys, F.min(position).alias(first)))
-            checked = lookup_join(checked, repeats, keys, match_nulls=rule.check.nulls == "match")
-            failure = rule.check.failure(position > F.col(first))
-        else:
-            failure = rule.check.failure()
-        if rule.when:
-            failure &= F.expr(rule.when)
-        outcomes.append(F.when(failure, rule.number).otherwise(_PASSED))
-    return checked, F.array(*outcomes).cast("array<int>")
-
-
-def _first_position(rule: Rule) -> str:
-    return f"_first_for_rule_{rule.number}"
+def _check_unique(checked: DataFrame, rows: DataFrame, rule: Rule, position: Column) -> DataFrame:
+    """Comes after the other rules, so that the columns only they read are never shuffled."""
+    keys, failed = ["as_of", *rule.check.columns], F.col("failed_rules")
+    repeats = repeated_keys(rows.where(_applies(rule)), keys, F.min(position).alias("_first"))
+    failure = rule.check.failure(position > F.col("_first")) & _applies(rule)
+    including = F.sort_array(F.concat(failed, F.lit([rule.number])))
+    match_nulls = rule.check.nulls == "match"
+    return (
+        lookup_join(checked, broadcast_if_small(repeats), keys, match_nulls=match_nulls)
+        .withColumn("failed_rules", F.when(failure, including).otherwise(failed))
+        .drop("_first")
+    )
+
+
+def _applies(rule: Rule) -> Column:
+    return F.expr(rule.when or "true")
 
 
 def _refuse_bad_rules(rows: DataFrame, rules: Sequence[Rule]) -> None:

@@ -1,4 +1,4 @@
-"""How buildings and their values move between consecutive runs."""
+"""How assets and their values move between consecutive runs."""
 
 from __future__ import annotations
 
@@ -8,26 +8,27 @@ from pyspark.sql import functions as F
 from schedule_audit.catalog import query
 from schedule_audit.cluster import stored
 from schedule_audit.functions.numbers import insurable_value, total
-from schedule_audit.layouts import BUILDING_EXPORT, MEMBER, VALUE_COLUMNS
+from schedule_audit.layouts import MEMBER, VALUE_COLUMNS
+from schedule_audit.lines import AUTO, PROPERTY, Line
 from schedule_audit.operators.runs import stretches
 from schedule_audit.plans.history.timeline import asset_timeline, transitions
 from schedule_audit.sources.tables import Tables
 
 
-def record_changes(buildings: DataFrame) -> DataFrame:
+def record_changes(rows: DataFrame, line: Line) -> DataFrame:
     """The assets added, removed or changed by each run, with the columns that a change touched."""
-    names = BUILDING_EXPORT.names
+    names = line.layout.names
     differing = ", ".join(f"if(before.{name} <=> after.{name}, NULL, '{name}')" for name in names)
     change_type = (
         F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed").otherwise("changed")
     )
     return (
-        transitions(buildings, *names)
+        transitions(rows.withColumn("asset_id", F.col(line.id_column)), *names)
         .where("NOT before <=> after")
         .withColumn("change_type", change_type)
         .selectExpr(
             "as_of",
-            "asset_id",
+            f"asset_id AS {line.id_column}",
             "change_type",
             "coalesce(after, before).member_id AS member_id",
             f"""if(change_type = 'changed', array_compact(array({differing})), array())
@@ -80,7 +81,13 @@ def value_rollforward(buildings: DataFrame) -> DataFrame:
 @query
 def building_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The buildings added, removed or edited from one run to the next, and the edited fields."""
-    return record_changes(Tables(spark, folder).buildings())
+    return record_changes(Tables(spark, folder).buildings(), PROPERTY)
+
+
+@query
+def vehicle_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The vehicles added, removed or edited from one run to the next, and the edited fields."""
+    return record_changes(Tables(spark, folder).vehicles(), AUTO)
 
 
 @query

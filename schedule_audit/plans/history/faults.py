@@ -22,7 +22,7 @@ def fault_spells(buildings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Its `outcome` is `open` in the last run, else `fixed`, or `gone` if the asset left instead.
     """
     failures = (
-        with_failed_rules(asset_timeline(buildings), rules)
+        asset_timeline(with_failed_rules(buildings, rules))
         .select("asset_id", "member_id", "as_of", "run_no", "next_run", "failed_rules")
         .withColumn("leaves", gone_in_next_run())
         .withColumn("rule_no", F.explode("failed_rules"))

@@ -1,4 +1,4 @@
-"""The buildings of all runs as one timeline per asset."""
+"""The rows of all runs as one timeline per `asset_id`."""
 
 from __future__ import annotations
 
@@ -10,15 +10,15 @@ from schedule_audit.operators.duplicates import first_occurrences
 from schedule_audit.operators.runs import with_calendar
 
 
-def asset_timeline(buildings: DataFrame) -> DataFrame:
+def asset_timeline(rows: DataFrame) -> DataFrame:
     """Each asset's first row in each run, with the columns of `with_calendar`.
 
     Rows without an asset id cannot be followed and are left out. As an asset has at most one row
     per run, a window over it is small however often its id is repeated.
     """
-    identified = buildings.where("asset_id IS NOT NULL")
+    identified = rows.where("asset_id IS NOT NULL")
     firsts = first_occurrences(identified, ["as_of", "asset_id"], ARCHIVE_ORDER)
-    return with_calendar(firsts, buildings)
+    return with_calendar(firsts, rows)
 
 
 def in_previous_run(value: Column | str) -> Column:
@@ -33,13 +33,13 @@ def gone_in_next_run() -> Column:
     return ~seen_again.eqNullSafe(F.col("next_run"))
 
 
-def transitions(buildings: DataFrame, *columns: Column | str) -> DataFrame:
+def transitions(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Each asset's `columns` as structs `before` and `after` every run but the first.
 
     A side that lacks the asset is null.
     """
     return (
-        asset_timeline(buildings)
+        asset_timeline(rows)
         .select("asset_id", "as_of", "run_no", "next_run", F.struct(*columns).alias("state"))
         .withColumns({"earlier": in_previous_run("state"), "leaves": gone_in_next_run()})
         .withColumn("is_exit", F.explode(F.expr("if(leaves, array(false, true), array(false))")))

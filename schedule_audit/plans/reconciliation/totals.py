@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
+from schedule_audit.cluster import checkpoint
 from schedule_audit.functions.numbers import total
 from schedule_audit.layouts import AREA_COLUMNS, DOWNLOAD, SUMMARY_TABLE, VALUE_COLUMNS
+from schedule_audit.lines import LINES
 from schedule_audit.operators.reshape import union_all
 from schedule_audit.operators.runs import in_runs_of
+from schedule_audit.sources.exports import current_files, export_rows
 from schedule_audit.sources.summary_pages import download_controls
 from schedule_audit.sources.tables import Tables
 
@@ -62,14 +65,12 @@ def variance_by_download(buildings: DataFrame, vehicles: DataFrame, pages: DataF
 
     A download that has a page but no rows is listed too, provided that its run has any rows.
     """
-    runs = buildings.select("as_of").union(vehicles.select("as_of"))
-    claimed = in_runs_of(download_controls(pages), runs).select(
+    computed = checkpoint(schedule_totals(buildings, vehicles, DOWNLOAD))
+    claimed = in_runs_of(download_controls(pages), computed).select(
         *DOWNLOAD, F.struct(*METRIC_TYPES).alias("claimed")
     )
-    compared = (
-        schedule_totals(buildings, vehicles, DOWNLOAD)
-        .join(claimed, list(DOWNLOAD), "full")
-        .select(*DOWNLOAD, "claimed", *_differences())
+    compared = computed.join(claimed, list(DOWNLOAD), "full").select(
+        *DOWNLOAD, "claimed", *_differences()
     )
     status = (
         F.when(F.isnull("claimed"), "no_page")
@@ -106,3 +107,12 @@ def download_variance(spark: SparkSession, folder: str) -> DataFrame:
     """The downloads that cause a run's difference from the publisher's totals."""
     tables = Tables(spark, folder)
     return variance_by_download(*tables.both_archives(), tables.summary_pages())
+
+
+@query
+def landed_download_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed exports that disagree with their summary pages, and need downloading again."""
+    tables = Tables(spark, folder)
+    files = current_files(tables.export_files())
+    buildings, vehicles = (export_rows(files, line) for line in LINES)
+    return variance_by_download(buildings, vehicles, tables.summary_pages())

@@ -10,8 +10,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # `lookup_join` leaves the splitting of hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
@@ -27,13 +32,13 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the call site of every column expression slows down building wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session with `SETTINGS`, and `overrides` on top of them."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("schedule-audit").config(map=settings).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or start a session. `settings` and `spark-submit` take precedence over `SQL_DEFAULTS`."""
+    chosen = {**_AT_START, **(settings or {})}
+    spark = SparkSession.builder.appName("schedule-audit").config(map=chosen).getOrCreate()
+    for key in SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, SQL_DEFAULTS[key])
+    return spark

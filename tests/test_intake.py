@@ -7,6 +7,8 @@ from decimal import Decimal
 from schedule_audit.layouts import ALARM_COLUMNS
 from schedule_audit.lines import AUTO, EXPORT_NAMES, LINES, PROPERTY
 from schedule_audit.plans.intake import arrivals, ingest
+from schedule_audit.plans.intake.relandings import relanded_export_changes
+from schedule_audit.plans.reconciliation.totals import landed_download_variance
 from schedule_audit.plans.steps.checking import control_table_scan, html_table_scan
 from tests import brute_force
 from tests.brute_force import current_landings, html_grids
@@ -109,6 +111,37 @@ def test_download_completeness(spark, folder):
     assert tuples(arrivals.download_completeness(spark, folder)) == sorted(expected)
 
 
+def test_what_a_new_landing_changed(spark, folder):
+    def records(file, line):
+        rows = brute_force.export_rows([file], line)
+        return Counter(tuple(row[name] for name in line.layout.names) for row in rows)
+
+    files, expected = read_rows(folder, "export_files"), []
+    for first, last in zip(current_landings(files, min), current_landings(files)):
+        for line in LINES:
+            if first is not last and last["file_name"] == line.export_name:
+                before, after = records(first, line), records(last, line)
+                counts = (part.total() for part in (before & after, before - after, after - before))
+                names = line.export_name, first["file_id"], last["file_id"]
+                expected.append((*download(last), *names, *counts))
+    assert expected
+    assert tuples(relanded_export_changes(spark, folder)) == sorted(expected)
+
+
+def test_landed_exports_are_compared_with_their_own_pages(spark, tables_of):
+    tables = tables_of(
+        export_files=[export(AUTO, [vehicle()] * size, download_id=size) for size in (1, 2, 3)],
+        summary_pages=[summary_page([0] * 6, vehicles=2, download_id=n) for n in (1, 2, 4)],
+    )
+    found = landed_download_variance(spark, tables.folder)
+    assert tuples(found, "download_id", "status", "vehicle_count") == [
+        (1, "differs", -1),
+        (2, "agrees", 0),
+        (3, "no_page", None),
+        (4, "differs", -2),
+    ]
+
+
 def test_an_earlier_landing_never_stands_in_for_a_failed_one(tables_of, tmp_path):
     first = export(AUTO, [vehicle(model_year="TBD")])
     again = {**first, "html": None, "file_id": 0, "landed_at": NOON + timedelta(minutes=1)}

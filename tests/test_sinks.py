@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from schedule_audit.cluster import new_folder, shared_folder, small_table
+from schedule_audit.session import build_session
 from schedule_audit.sinks.csv_feed import CurrentCsv
 from schedule_audit.sinks.dated import DatedTable, count_stored_rows
 from schedule_audit.sinks.versioned import VersionedTable
 from tests.records import APRIL, JUNE, MAY
-from tests.support import tuples
+from tests.support import settings, tuples
 
 SCHEMA = "as_of date, value int"
 
@@ -74,6 +75,11 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert all(folder.startswith(shared_folder(spark)) for folder in folders)
 
 
+def test_session_defaults_give_way_to_earlier_choices(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert build_session().conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
