@@ -2,6 +2,7 @@
 
 import hashlib
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,15 +69,18 @@ def test_the_query_file_decides_who_is_in_force(spark, odd_folder, database, tmp
     assert_same_rows(fetched, roster.where("contract_no IS NOT NULL"))
 
 
-def test_the_lookup_is_read_from_a_wider_table(spark, database):
-    rows = [("001 ", "Añil 😀", "1"), ("001 ", "Añil 😀", "1"), (None, "", None)]
+@pytest.mark.parametrize("connections", [1, 3, 50])
+def test_the_lookup_is_read_from_a_wider_table(spark, database, connections):
+    rows = [("001 ", "Añil 😀", "1"), ("001 ", "Añil 😀", "1"), (None, "", None), ("", "%", "")]
+    rows += [(f"{number:03}", "Bell", "2") for number in range(12)]
     territory = small_table(spark, rows, "member_id string, county string, wind_territory string")
     stored = territory.toDF("CDNumber", "County", "NWSTerritory").withColumn("notes", F.lit(1))
     database.create_table("members", stored)
-    assert_same_rows(read_territory(database, "members"), territory)
+    fetched = read_territory(replace(database, connections=connections), "members")
+    assert_same_rows(fetched, territory)
 
 
 def test_a_database_does_not_show_its_credentials(database):
     # A made-up password.
-    secured = type(database)(database.spark, "jdbc:x://user:secret@host", {"password": "secret"})
+    secured = replace(database, url="jdbc:x://user:secret@host", options={"password": "secret"})
     assert "secret" not in repr(secured)
