@@ -18,16 +18,21 @@ from schedule_audit.lines import AUTO, BUILT_IN_RULES, LINES, PROPERTY, Line
 from schedule_audit.operators.validation import tag_violations
 from schedule_audit.plans.publishing.audit import AuditInputs, audit
 from schedule_audit.plans.publishing.backfill import Backfill
+from schedule_audit.plans.publishing.warehouse import BuildingWarehouse
 from schedule_audit.plans.reconciliation.gate import BlockOn
 from schedule_audit.rules.config import load_rules
 from schedule_audit.session import build_session
 from schedule_audit.sources.database import ROSTER_QUERIES, Database, read_roster, read_territory
 from schedule_audit.sources.landing import scan_landing_area
 from schedule_audit.sources.tables import Tables
+from schedule_audit.streaming.jobs import STREAM_JOBS, ArrivingTables
+from schedule_audit.streaming.replay import catch_up
 
 _LINES = {line.name: line for line in LINES}
 _SHOWN_ROWS = 100
 
+Command = Callable[[Namespace], None]
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that `arguments`, or else the process's own, name."""
@@ -61,6 +66,23 @@ def _backfill(options: Namespace) -> None:
     _deliver(job.stored_outputs().orderBy("as_of", "output"))
 
 
+def _load(options: Namespace) -> None:
+    """Merge the new archived runs that pass the gate into the warehouse's table of buildings."""
+    warehouse = BuildingWarehouse(Tables(build_session(), options.data), options.out)
+    for run in warehouse.load(options.block_on):
+        print(f"merged {run}")
+
+
+def _follow(options: Namespace) -> None:
+    """Bring a streaming job up to date with the files in the data folder, or keep it so."""
+    job = STREAM_JOBS[options.job](ArrivingTables(build_session(), options.data), options.out)
+    if options.every:
+        job.writer().trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        catch_up(job)
+        _deliver(job.read())
+
+
 def _check(options: Namespace) -> None:
     """Check a line's archived rows against your own rule file."""
     rows = Tables(build_session(), options.data).schedule(_LINES[options.line])
@@ -106,28 +128,27 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="schedule-audit", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[[Namespace], None], *shared: ArgumentParser):
+    def command(name: str, run: Command, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         added.set_defaults(command=run)
         return added
 
-    reads, publishes, shows = (ArgumentParser(add_help=False) for _ in range(3))
-    reads.add_argument("--data", required=True, help="the folder with the input tables")
-    publishes.add_argument("--out", required=True, help="the folder for the report and the feeds")
-    publishes.add_argument(
+    data = _option("--data", required=True, help="the folder with the input tables")
+    out = _option("--out", required=True, help="the job's own folder, the same for every run")
+    result = _option("--out", help="a new Parquet folder for the result; else its start is shown")
+    gate = _option(
         "--block-on",
         type=BlockOn,
         choices=list(BlockOn),
         default=BlockOn.BOTH,
         help="which kinds of coverage mismatch block a feed (default: both together)",
     )
-    for line in LINES:
-        publishes.add_argument(
-            f"--{line.asset}-rules", type=Path, help="a JSON file of rules to add to the report"
-        )
-    shows.add_argument("--out", help="a new Parquet folder for the result; else its start is shown")
+    rules = [
+        _option(f"--{line.asset}-rules", type=Path, help="a JSON file of further rules to report")
+        for line in LINES
+    ]
 
-    auditing = command("audit", _audit, reads, publishes)
+    auditing = command("audit", _audit, data, out, gate, *rules)
     auditing.add_argument(
         "--runs", nargs="+", type=date.fromisoformat, help="the dates to audit (default: all)"
     )
@@ -137,17 +158,30 @@ def _parser() -> ArgumentParser:
         "--database", type=Path, help="take rosters and lookup from the database in this JSON file"
     )
 
-    backfilling = command("backfill", _backfill, reads, publishes)
+    backfilling = command("backfill", _backfill, data, out, gate, *rules)
     backfilling.add_argument(
         "--stop-at", type=date.fromisoformat, help="end after this run's report, before its feeds"
     )
 
-    checking = command("check", _check, reads, shows)
+    command("load", _load, data, out, gate)
+
+    following = command("follow", _follow, data, out)
+    following.add_argument("job", choices=STREAM_JOBS)
+    following.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    checking = command("check", _check, data, result)
     checking.add_argument("line", choices=_LINES)
     checking.add_argument("rules", type=Path, help="a JSON file of rules")
 
-    querying = command("query", _query, reads, shows)
+    querying = command("query", _query, data, result)
     querying.add_argument("name", choices=all_queries(), metavar="NAME", help="as `list` shows it")
 
     command("list", _list)
     return parser
+
+
+def _option(flag: str, **settings: Any) -> ArgumentParser:
+    """An option that several commands share."""
+    holder = ArgumentParser(add_help=False)
+    holder.add_argument(flag, **settings)
+    return holder

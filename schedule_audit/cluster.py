@@ -37,29 +37,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
-
-
 def stored(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, as a Parquet table, so that Spark plans later joins by its true size."""
+    """Compute `rows` now, once, into a Parquet table in the shared folder.
+
+    That cuts their lineage, outlives any executor, and lets Spark plan joins by their true size.
+    """
     path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark assumes for `rows` when it plans, going by the files they come from."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The estimated bytes up to which Spark broadcasts by itself; negative if it never does."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def seems_too_large_to_broadcast(rows: DataFrame) -> bool:
+    """Whether the session broadcasts small tables, but estimates `rows` above its threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return 0 <= threshold < int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schedule_audit.cluster import checkpoint
-from schedule_audit.operators.joins import broadcast_if_small, lookup_join
+from schedule_audit.cluster import stored
+from schedule_audit.operators.joins import lookup_join, measured
 from schedule_audit.operators.ranking import number_rows
 from schedule_audit.operators.reshape import select_columns
 
@@ -50,7 +50,7 @@ def last_occurrences(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 def _one_row_each(
     rows: DataFrame, keys: Sequence[str], position: Column, choose: Callable[[Column], Column]
 ) -> DataFrame:
-    repeats = broadcast_if_small(repeated_keys(rows, keys, choose(position).alias("_chosen")))
+    repeats = measured(repeated_keys(rows, keys, choose(position).alias("_chosen")))
     flagged = lookup_join(rows, repeats, keys, match_nulls=True)
     return flagged.where(F.isnull("_chosen") | (F.col("_chosen") == position)).drop("_chosen")
 
@@ -71,12 +71,12 @@ def later_occurrences(
     """
     repeats = lookup_join(
         rows.select(row_id, *keys, *carry, record_digest(record).alias("_digest")),
-        broadcast_if_small(repeated_keys(rows, keys, F.min(row_id).alias("first_row_id"))),
+        measured(repeated_keys(rows, keys, F.min(row_id).alias("first_row_id"))),
         keys,
         "inner",
         match_nulls=True,
     )
-    numbered = number_occurrences(checkpoint(repeats), ["first_row_id"], [row_id])
+    numbered = number_occurrences(stored(repeats), ["first_row_id"], [row_id])
     is_first = F.col(row_id) == F.col("first_row_id")
     firsts = numbered.where(is_first).selectExpr("first_row_id", "_digest AS _first_digest")
     return (

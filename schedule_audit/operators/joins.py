@@ -9,26 +9,17 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schedule_audit.cluster import broadcast_threshold, checkpoint, estimated_bytes
+from schedule_audit.cluster import seems_too_large_to_broadcast, stored
 
-MAX_BROADCAST_BYTES = 64 * 2**20
 
-_BYTES_PER_HASH_ENTRY = 64
+def measured(lookup: DataFrame) -> DataFrame:
+    """Let Spark see the true size of a lookup that is derived from a large table.
 
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure a lookup that is derived from a large table, and broadcast it if it proves small.
-
-    Spark takes such a lookup, the few ids that repeat for instance, to be as large as its source.
-    By the time it learns better, it has shuffled the other side. So the lookup is computed now.
-    Beyond `MAX_BROADCAST_BYTES` it is shuffled like any other table.
+    It takes such a lookup, the few ids that repeat for instance, to be as large as its source, and
+    by the time it learns better it has shuffled the other side. So the lookup is stored now. Spark
+    then broadcasts it up to `spark.sql.autoBroadcastJoinThreshold`, and shuffles it beyond that.
     """
-    if not 0 <= broadcast_threshold(lookup.sparkSession) < estimated_bytes(lookup):
-        return lookup
-    computed = checkpoint(lookup)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_HASH_ENTRY
-    (size,) = computed.select(F.zeroifnull(F.sum(row_bytes))).first()
-    return F.broadcast(computed) if size <= MAX_BROADCAST_BYTES else computed
+    return stored(lookup) if seems_too_large_to_broadcast(lookup) else lookup
 
 
 def lookup_join(

@@ -1,9 +1,12 @@
 """Exact neighbourhoods on the globe, without pairing up all the points of a crowded place.
 
 Positions are `x`, `y` and `z` in metres from the earth's centre, so the poles and the date line
-need no special care. Space is cut into cubic cells, and a source meets only the points of the cells
-it can reach. A cell with many points is cut finer before that. Sources that reach all of a finer
-cell are merged there, so only those along the rim of a neighbourhood are still handled one by one.
+need no special care. Each different position is a *point*, whose neighbourhood is wanted, and what
+stands there is summed up into *sources*, which count towards the points in their reach.
+
+Space is cut into cubic cells, and a source meets only the points of the cells it can reach. A cell
+with many points is cut finer before that. Sources that reach all of a finer cell are merged there,
+so only those along the rim of a neighbourhood are still handled one by one.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schedule_audit.cluster import checkpoint, stored
+from schedule_audit.cluster import stored
 from schedule_audit.operators.components import connected_components, with_component
 from schedule_audit.operators.joins import flag_matches, lookup_join, unmatched
 from schedule_audit.operators.reshape import union_all, where_computed
@@ -34,15 +37,19 @@ Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def with_position(rows: DataFrame, latitude: str, longitude: str) -> DataFrame:
-    """Add `x`, `y` and `z` from columns of degrees, leaving out the rows that lack either."""
+    """Replace two columns of degrees by `x`, `y` and `z`, leaving out the rows that lack either.
+
+    Positions serve as keys, and machines may differ in the last bit of a sine. So they are computed
+    once, now.
+    """
     north, east = F.radians(latitude), F.radians(longitude)
-    return where_computed(rows, F.isnotnull(latitude) & F.isnotnull(longitude)).withColumns(
-        {
-            "x": EARTH_RADIUS * F.cos(north) * F.cos(east),
-            "y": EARTH_RADIUS * F.cos(north) * F.sin(east),
-            "z": EARTH_RADIUS * F.sin(north),
-        }
-    )
+    position = {
+        "x": EARTH_RADIUS * F.cos(north) * F.cos(east),
+        "y": EARTH_RADIUS * F.cos(north) * F.sin(east),
+        "z": EARTH_RADIUS * F.sin(north),
+    }
+    located = where_computed(rows, F.isnotnull(latitude) & F.isnotnull(longitude))
+    return stored(located.withColumns(position).drop(latitude, longitude))
 
 
 def totals_within(
@@ -97,7 +104,7 @@ def _pairs_in_reach(
     sources: DataFrame, keys: Sequence[str], reach: float, merge: Merge, max_points_in_cell: int
 ) -> DataFrame:
     """Each position of `sources`, as `_POINT`, with every source in reach, some of them merged."""
-    sources = checkpoint(sources)
+    sources = stored(sources)
     side, cell = _FIRST_CELL_IN_REACHES * reach, [*keys, *_CELL]
     points = sources.select(*keys, *POSITION).toDF(*keys, *_POINT).distinct()
     points = points.withColumns(_cell_of_point(side))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schedule_audit.cluster import checkpoint
+from schedule_audit.cluster import stored
 from schedule_audit.operators.joins import lookup_join
 
 Order = Sequence[Column | str]
@@ -58,7 +58,7 @@ def _slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Cut the sorted table into slices of about equal size, wherever its groups begin and end."""
     sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     # The cuts differ from one evaluation to the next, so they have to be fixed before use.
-    return checkpoint(sliced)
+    return stored(sliced)
 
 
 def _number_slices(sliced: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

@@ -18,7 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schedule_audit.cluster import checkpoint
+from schedule_audit.cluster import stored
 from schedule_audit.functions.text import trigrams
 from schedule_audit.operators.joins import lookup_join
 from schedule_audit.operators.reshape import where_computed
@@ -46,17 +46,17 @@ def similar_texts(
     That is the number of trigrams found in both texts, divided by the number found in either.
     """
     different = rows.select(*keys, F.col(text).alias("text")).dropna().distinct()
-    texts = checkpoint(
+    texts = stored(
         different.where("length(text) >= 3").withColumn("id", F.monotonically_increasing_id())
     )
-    entries = checkpoint(_part_buckets(texts, keys, threshold))
-    sizes = checkpoint(entries.groupBy("bucket").count().where("count > 1"))
+    entries = stored(_part_buckets(texts, keys, threshold))
+    sizes = stored(entries.groupBy("bucket").count().where("count > 1"))
 
     is_crowded = F.col("count") > max_texts_in_bucket
     buckets = lookup_join(entries, sizes.where(~is_crowded), ["bucket"], "inner").select(*_ENTRY)
     if not sizes.where(is_crowded).isEmpty():
         crowded = lookup_join(entries, sizes.where(is_crowded), ["bucket"], "inner")
-        buckets = buckets.union(checkpoint(_split_by_rarest(crowded, texts, keys, threshold)))
+        buckets = buckets.union(stored(_split_by_rarest(crowded, texts, keys, threshold)))
 
     return (
         _candidates(buckets)

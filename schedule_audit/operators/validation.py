@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from schedule_audit.layouts import ARCHIVE_ORDER
 from schedule_audit.operators.duplicates import position_in, repeated_keys
-from schedule_audit.operators.joins import broadcast_if_small, lookup_join
+from schedule_audit.operators.joins import lookup_join, measured
 from schedule_audit.rules.checks import (
     FailsWhen,
     InRange,
@@ -90,7 +90,7 @@ def _check_unique(checked: DataFrame, rows: DataFrame, rule: Rule, position: Col
     including = F.sort_array(F.concat(failed, F.lit([rule.number])))
     match_nulls = rule.check.nulls == "match"
     return (
-        lookup_join(checked, broadcast_if_small(repeats), keys, match_nulls=match_nulls)
+        lookup_join(checked, measured(repeats), keys, match_nulls=match_nulls)
         .withColumn("failed_rules", F.when(failure, including).otherwise(failed))
         .drop("_first")
     )

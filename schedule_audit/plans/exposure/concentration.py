@@ -9,12 +9,7 @@ from schedule_audit.catalog import query
 from schedule_audit.functions.coordinates import latitude_degrees, longitude_degrees
 from schedule_audit.functions.numbers import insurable_value, total
 from schedule_audit.layouts import MEMBER, TOTAL
-from schedule_audit.operators.proximity import (
-    POSITION,
-    chain_clusters,
-    totals_within,
-    with_position,
-)
+from schedule_audit.operators.proximity import chain_clusters, totals_within, with_position
 from schedule_audit.operators.validation import with_failed_rules
 from schedule_audit.rules.buildings import OUT_OF_STATE_RULES
 from schedule_audit.sources.tables import Tables
@@ -64,8 +59,9 @@ def zone_totals(buildings: DataFrame, metres: float = FIRE_GAP_METRES) -> DataFr
 
 
 def _located(buildings: DataFrame) -> DataFrame:
-    located = with_position(with_degrees(buildings), "lat_degrees", "lon_degrees")
-    return located.select("row_id", *MEMBER, insurable_value().alias("value"), *POSITION)
+    degrees, value = ("lat_degrees", "lon_degrees"), insurable_value().alias("value")
+    rows = with_degrees(buildings).select("row_id", *MEMBER, value, *degrees)
+    return with_position(rows, *degrees)
 
 
 @query

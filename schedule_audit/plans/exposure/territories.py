@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
-from schedule_audit.cluster import checkpoint
+from schedule_audit.cluster import stored
 from schedule_audit.functions.numbers import total
 from schedule_audit.layouts import AREA_COLUMNS, MEMBER, VALUE_COLUMNS
 from schedule_audit.operators.joins import lookup_join
@@ -42,7 +42,7 @@ def territory_rollup(buildings: DataFrame, territory: DataFrame) -> DataFrame:
         .otherwise("county")
     )
     county = ["as_of", "wind_territory", "county"]
-    totals = checkpoint(
+    totals = stored(
         with_one_territory(members, territory)
         .groupingSets([county, county[:2], county[:1]], *county)
         .agg(
@@ -53,6 +53,7 @@ def territory_rollup(buildings: DataFrame, territory: DataFrame) -> DataFrame:
             total("sq_ft").alias("sq_ft"),
         )
     )
+    # One row per run, so this can always be broadcast.
     runs = totals.where("level = 'run'").selectExpr("as_of", "insurable_value AS run_value")
     return totals.join(F.broadcast(runs), "as_of").selectExpr(
         "as_of",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
-from schedule_audit.cluster import checkpoint
+from schedule_audit.cluster import stored
 from schedule_audit.functions.text import ascii_upper, null_if_empty
 from schedule_audit.functions.vin import VIN_LENGTH
 from schedule_audit.layouts import PLACE_COLUMNS
@@ -33,7 +33,7 @@ def resolve_identities(rows: DataFrame) -> DataFrame:
     An identity is named by its smallest row id. Rows first collapse into aliases, the different
     pairs of the two keys, and only aliases that share a key with another enter the graph.
     """
-    aliases = checkpoint(
+    aliases = stored(
         rows.groupBy(*_ALIAS).agg(
             F.min("row_id").alias("a"),
             F.count("*").alias("rows"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
-from schedule_audit.cluster import checkpoint, stored
+from schedule_audit.cluster import stored
 from schedule_audit.functions.numbers import floor_area, unit_cost
 from schedule_audit.lines import PROPERTY
 from schedule_audit.operators.joins import lookup_join
@@ -67,7 +67,7 @@ def score_anomalies(buildings: DataFrame) -> DataFrame:
         F.when(F.col("most_bits") > 0, F.coalesce(*reasons)).alias("reason"),
     )
     order = [F.desc("anomaly_score"), "row_id"]
-    return number_rows(checkpoint(scores), ["as_of"], order, "anomaly_rank")
+    return number_rows(stored(scores), ["as_of"], order, "anomaly_rank")
 
 
 def _describe(buildings: DataFrame) -> DataFrame:

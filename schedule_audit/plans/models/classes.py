@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
-from schedule_audit.cluster import checkpoint
+from schedule_audit.cluster import stored
 from schedule_audit.plans.models.examples import band, latest_records, trait_encoder, traits
 from schedule_audit.rules.vehicles import CLASS_CODES
 from schedule_audit.sources.tables import Tables
@@ -43,7 +43,7 @@ def classify(
     that are not held out. Its accuracy on the held-out ones is logged.
     """
     kept = [id_column, "row_id", "held_out", label]
-    examples = checkpoint(latest_records(rows, id_column).select(*kept, traits(predictors)))
+    examples = stored(latest_records(rows, id_column).select(*kept, traits(predictors)))
     training = examples.where(F.col(label).isin(*classes) & ~F.col("held_out"))
     seen = sorted(row[label] for row in training.select(label).distinct().collect())
     if not seen:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
-from schedule_audit.cluster import checkpoint
+from schedule_audit.cluster import stored
 from schedule_audit.functions.numbers import floor_area, unit_cost
 from schedule_audit.plans.models.examples import band, decade, latest_records, trait_encoder, traits
 from schedule_audit.sources.tables import Tables
@@ -36,7 +36,7 @@ def predict_values(buildings: DataFrame) -> DataFrame:
         "size": band(floor_area()),
     }
     kept = ["asset_id", "row_id", "held_out", "building_value"]
-    examples = checkpoint(
+    examples = stored(
         latest_records(buildings, "asset_id")
         .withColumns({"area": floor_area().cast("double"), "label": F.log(unit_cost())})
         .where("area > 0")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,30 +29,42 @@ _SCHEMA = f"""
 
 
 class BuildingWarehouse:
-    """The table `<out>/buildings`, loaded from buildings that were joined with their territory."""
+    """The table `<out>/buildings`, loaded from the archived buildings and their territory."""
 
-    def __init__(self, spark: SparkSession, out: str) -> None:
-        self.table = VersionedTable(spark, f"{out}/buildings", _SCHEMA)
-        self.unidentified = DatedTable(spark, f"{out}/buildings_without_id")
+    def __init__(self, tables: Tables, out: str) -> None:
+        self.tables = tables
+        self.feed = join_territory(tables.buildings(), tables.territory())
+        self.table = VersionedTable(tables.spark, f"{out}/buildings", _SCHEMA)
+        self.unidentified = DatedTable(tables.spark, f"{out}/buildings_without_id")
 
-    def load(self, feed: DataFrame, runs: Sequence[date]) -> None:
-        """Merge `runs`, oldest first. Rows without an asset id cannot be, and are set aside."""
-        without_id = feed.where("asset_id IS NULL").select("row_id", "as_of", *_ATTRIBUTES)
+    def load(self, policy: BlockOn = BlockOn.BOTH) -> list[date]:
+        """Merge the open runs after the last one merged, oldest first, and return their dates.
+
+        Rows without an asset id cannot be merged, and are set aside.
+        """
+        (last,) = self.table.read().select(F.max("last_as_of")).first()
+        is_new = F.col("as_of") > last if last else F.lit(True)
+        buildings, roster = self.tables.buildings(), self.tables.roster(PROPERTY)
+        decisions = gate_decisions(buildings.where(is_new), roster.where(is_new), policy)
+        runs = open_runs(PROPERTY, decisions)
+        without_id = self.feed.where("asset_id IS NULL").select("row_id", "as_of", *_ATTRIBUTES)
         self.unidentified.replace(without_id, runs)
-        for run in sorted(runs):
-            self.merge(feed, run)
+        for run in runs:
+            self.merge(run)
+        return runs
 
-    def merge(self, feed: DataFrame, run: date) -> None:
+    def merge(self, run: date) -> None:
         """Insert the run's new assets and overwrite its known ones; the rest stay, inactive.
 
-        The run must be the last one merged, which changes nothing, or a later one.
+        Merging the last run again changes nothing. An earlier run is refused.
         """
         preference = ["row_id", F.asc_nulls_last("wind_territory"), F.asc_nulls_last("county")]
-        identified = in_runs(feed, [run]).where("asset_id IS NOT NULL")
+        identified = in_runs(self.feed, [run]).where("asset_id IS NOT NULL")
         incoming = first_rows(identified, ["asset_id"], preference).select(
             "asset_id", F.struct("as_of", *_ATTRIBUTES).alias("new")
         )
-        merged = self.table.read().join(incoming, "asset_id", "full")
+        in_order = F.assert_true(F.col("last_as_of") <= run, f"a run after {run} is merged already")
+        merged = self.table.read().where(in_order.isNull()).join(incoming, "asset_id", "full")
         self.table.write(
             merged.selectExpr(
                 "asset_id",
@@ -71,12 +82,8 @@ def warehouse_building_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
     The last run is merged twice, as it is when a load is retried.
     """
-    tables = Tables(spark, folder)
-    buildings = tables.buildings()
-    runs = open_runs(PROPERTY, gate_decisions(buildings, tables.roster(PROPERTY), BlockOn.BOTH))
-    feed = join_territory(buildings, tables.territory())
-    warehouse = BuildingWarehouse(spark, new_folder(spark, "warehouse"))
-    warehouse.load(feed, runs)
+    warehouse = BuildingWarehouse(Tables(spark, folder), new_folder(spark, "warehouse"))
+    runs = warehouse.load()
     if runs:
-        warehouse.merge(feed, runs[-1])
+        warehouse.merge(runs[-1])
     return warehouse.table.read()

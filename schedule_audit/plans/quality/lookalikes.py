@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
-from schedule_audit.cluster import checkpoint, stored
+from schedule_audit.cluster import stored
 from schedule_audit.functions.text import letters_and_digits
 from schedule_audit.layouts import MEMBER
-from schedule_audit.operators.joins import broadcast_if_small, lookup_join
+from schedule_audit.operators.joins import lookup_join, measured
 from schedule_audit.operators.reshape import where_computed
 from schedule_audit.operators.similarity import similar_texts
 from schedule_audit.sources.tables import Tables
@@ -29,16 +29,16 @@ def lookalike_pairs(buildings: DataFrame, threshold: Fraction = SIMILARITY_THRES
     """
     rows = _with_texts(buildings)
     asset_hash = F.xxhash64("asset")
-    texts = checkpoint(
+    texts = stored(
         rows.groupBy(*_TEXT).agg((F.min(asset_hash) < F.max(asset_hash)).alias("is_shared"))
     )
     equal = texts.where("is_shared").selectExpr(
         "member_id", "text AS text_a", "text AS text_b", "1D AS similarity"
     )
-    text_pairs = checkpoint(similar_texts(texts, ["member_id"], "text", threshold).union(equal))
+    text_pairs = stored(similar_texts(texts, ["member_id"], "text", threshold).union(equal))
 
     paired_texts = text_pairs.selectExpr("member_id", "explode(array(text_a, text_b)) AS text")
-    rows = stored(lookup_join(rows, broadcast_if_small(paired_texts.distinct()), _TEXT, "inner"))
+    rows = stored(lookup_join(rows, measured(paired_texts.distinct()), _TEXT, "inner"))
     assets = rows.drop("row_id").distinct()
     return (
         lookup_join(_side(assets, "a"), text_pairs, ["member_id", "text_a"], "inner")

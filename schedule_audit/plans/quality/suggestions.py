@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
-from schedule_audit.cluster import checkpoint, map_concurrently, small_table
+from schedule_audit.cluster import map_concurrently, small_table, stored
 from schedule_audit.lines import LINES, Line, for_each_line
 from schedule_audit.operators.runs import in_runs, run_dates
 from schedule_audit.plans.quality.profile import value_counts
@@ -66,7 +66,8 @@ def suggest_rules(rows: DataFrame, line: Line) -> DataFrame:
 
 
 def _allowed_lists(rows: DataFrame, columns: Sequence[str]) -> list[Entry]:
-    counts = checkpoint(value_counts(rows, columns).where("value IS NOT NULL"))
+    counts = stored(value_counts(rows, columns).where("value IS NOT NULL"))
+    # One row per column, so this can always be broadcast.
     filled = counts.groupBy("column_name").agg(F.sum("count").alias("filled"))
     lists = (
         counts.join(F.broadcast(filled), "column_name")

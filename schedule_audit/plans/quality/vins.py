@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from schedule_audit.catalog import query
 from schedule_audit.functions.text import ascii_upper
 from schedule_audit.functions.vin import VIN_LENGTH, vin_status
-from schedule_audit.operators.joins import broadcast_if_small, lookup_join
+from schedule_audit.operators.joins import lookup_join, measured
 from schedule_audit.sources.tables import Tables
 
 
@@ -25,7 +25,7 @@ def check_vins(vehicles: DataFrame) -> DataFrame:
         .where("listings > 1")
     )
     own_members = F.isnotnull("member_id").cast("bigint")
-    return lookup_join(rows, broadcast_if_small(shared), ["as_of", "vin"]).select(
+    return lookup_join(rows, measured(shared), ["as_of", "vin"]).select(
         "row_id",
         "as_of",
         "vin",

@@ -13,7 +13,7 @@ from schedule_audit.catalog import query
 from schedule_audit.layouts import MEMBER
 from schedule_audit.lines import AUTO, PROPERTY, Line
 from schedule_audit.operators.duplicates import distinct_rows
-from schedule_audit.operators.joins import broadcast_if_small, lookup_join, unmatched
+from schedule_audit.operators.joins import lookup_join, measured, unmatched
 from schedule_audit.operators.reshape import union_labelled
 from schedule_audit.sources.tables import Tables
 
@@ -34,7 +34,7 @@ def assets_without_coverage(rows: DataFrame, roster: DataFrame, line: Line) -> D
 
     Those members are found first, from the ids alone. Unlike the roster, they are few.
     """
-    members = broadcast_if_small(member_gaps(rows, roster).where("uncovered").select(*MEMBER))
+    members = measured(member_gaps(rows, roster).where("uncovered").select(*MEMBER))
     assets = lookup_join(rows, members, MEMBER, "inner", match_nulls=True)
     records = distinct_rows(assets, ["as_of", *line.layout.names])
     return records.withColumn("error_type", F.lit(UNCOVERED_LABEL))

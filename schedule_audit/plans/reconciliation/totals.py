@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
-from schedule_audit.cluster import checkpoint
+from schedule_audit.cluster import stored
 from schedule_audit.functions.numbers import total
 from schedule_audit.layouts import AREA_COLUMNS, DOWNLOAD, SUMMARY_TABLE, VALUE_COLUMNS
 from schedule_audit.lines import LINES
@@ -65,7 +65,7 @@ def variance_by_download(buildings: DataFrame, vehicles: DataFrame, pages: DataF
 
     A download that has a page but no rows is listed too, provided that its run has any rows.
     """
-    computed = checkpoint(schedule_totals(buildings, vehicles, DOWNLOAD))
+    computed = stored(schedule_totals(buildings, vehicles, DOWNLOAD))
     claimed = in_runs_of(download_controls(pages), computed).select(
         *DOWNLOAD, F.struct(*METRIC_TYPES).alias("claimed")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
-from schedule_audit.cluster import checkpoint
+from schedule_audit.cluster import stored
 from schedule_audit.functions.numbers import insurable_value, total
 from schedule_audit.layouts import MEMBER
 from schedule_audit.lines import AUTO, PROPERTY, Line, for_each_line
@@ -91,7 +91,7 @@ def sample_failures(
 
     The draw follows a hash of the row id, so it is fair and does not depend on the input's order.
     """
-    candidates = checkpoint(failures.select(*groups, "row_id"))
+    candidates = stored(failures.select(*groups, "row_id"))
     lot = F.xxhash64(F.lit(seed), *groups, "row_id")
     picks = top_rows(candidates, groups, [lot, "row_id"], size, "pick_no")
     counts = candidates.groupBy(*groups).agg(F.count("*").alias("failed_rows"))
@@ -107,7 +107,7 @@ def frequent_failures(failures: DataFrame, share: float = FREQUENT_SHARE) -> Dat
     Counting before the shuffle already shrinks the failures to one row per pair, so the counts
     can be exact where a sketch would only estimate them.
     """
-    counts = checkpoint(
+    counts = stored(
         failures.groupBy("member_id", "rule_no").agg(F.count("*").alias("estimated_failures"))
     )
     everything = counts.select(F.sum("estimated_failures")).scalar()

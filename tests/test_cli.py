@@ -9,7 +9,9 @@ from schedule_audit.cli import main
 from schedule_audit.lines import AUTO, LINES, PROPERTY
 from schedule_audit.sources.database import embedded_database
 from schedule_audit.sources.landing import land_files
-from tests.records import building, export, roster, summary_page, vehicle
+from schedule_audit.streaming.jobs import STREAM_JOBS
+from tests.odd_tables import RUNS
+from tests.records import JUNE, building, export, roster, summary_page, vehicle
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -61,6 +63,30 @@ def test_a_backfill_can_wait_for_its_report_to_be_read(tables_of, tmp_path, caps
     assert "vehicle_csv" in capsys.readouterr().out
 
 
+def test_the_warehouse_takes_only_runs_that_pass_the_gate(tables_of, tmp_path):
+    data = tables_of(building_rows=[building()], territory=[{"member_id": "001"}]).folder
+    command = ["load", "--data", data, "--out", str(tmp_path)]
+    main([*command, "--block-on", "either"])
+    assert not list(tmp_path.iterdir())
+    main(command)
+    assert pq.read_table(tmp_path / "buildings")["asset_id"].to_pylist() == ["A1"]
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_every_stream_can_follow_a_data_folder(spark, odd_folder, tmp_path, capsys, job):
+    main(["follow", job, "--data", odd_folder, "--out", str(tmp_path)])
+    shown = capsys.readouterr().out
+    assert any(f"|{run}|" in shown for run in [*RUNS, JUNE])
+
+
+def test_following_again_picks_up_new_files(spark, tables_of, tmp_path):
+    arrived = tables_of(vehicle_rows=[vehicle(model_year=1900)]).archived_rows(AUTO)
+    for deliveries in (1, 2):
+        arrived.write.parquet(f"{tmp_path}/vehicle_rows.parquet", mode="append")
+        main(["follow", "vehicle-errors", "--data", str(tmp_path), "--out", f"{tmp_path}/out"])
+        assert spark.read.parquet(f"{tmp_path}/out/errors").count() == deliveries
+
+
 def test_an_audit_straight_from_landing_folders_and_a_database(spark, tables_of, tmp_path):
     source = tables_of(
         export_files=[export(PROPERTY, [building(), building()])],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from schedule_audit.cluster import small_table
 from schedule_audit.operators import reshape
 from schedule_audit.operators.duplicates import first_occurrences
-from schedule_audit.operators.joins import flag_matches, lookup_join, unmatched
+from schedule_audit.operators.joins import flag_matches, lookup_join, measured, unmatched
 from schedule_audit.operators.ranking import group_medians, number_rows, rank_rows
 from schedule_audit.operators.runs import stretches, with_calendar
 from tests.brute_force import group
@@ -55,6 +55,15 @@ def test_a_hot_key_is_split_even_when_joined_with_its_own_aggregate(spark):
         assert "skew=true" in final_plan(lookup_join(rows, rows.groupBy("key").count(), ["key"]))
 
 
+@pytest.mark.parametrize(("listed", "broadcast"), [(3, True), (50_000, False)])
+def test_a_lookup_is_broadcast_only_if_it_proves_small(spark, listed, broadcast):
+    rows = spark.range(50_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        lookup = measured(rows.groupBy("id").count().where(F.col("id") < listed))
+        plan = final_plan(lookup_join(rows, lookup, ["id"]))
+    assert ("BroadcastHashJoin" in plan, "hashpartitioning" in plan) == (broadcast, not broadcast)
+
+
 def test_rows_are_numbered_across_tasks(spark, many_tasks, scores):
     rows = small_table(spark, scores, "id bigint, key string, score double")
     expected = {

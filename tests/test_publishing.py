@@ -8,7 +8,7 @@ from schedule_audit.catalog import duckdb_sql
 from schedule_audit.lines import AUTO, LINES, PROPERTY
 from schedule_audit.plans.publishing.audit import AuditInputs, audit, audit_and_publish
 from schedule_audit.plans.publishing.backfill import Backfill
-from schedule_audit.plans.publishing.feeds import join_territory, lay_out_buildings
+from schedule_audit.plans.publishing.feeds import lay_out_buildings
 from schedule_audit.plans.publishing.publisher import Publisher, snapshot_same_day_rerun
 from schedule_audit.plans.publishing.report import SECTIONS
 from schedule_audit.plans.publishing.warehouse import BuildingWarehouse
@@ -203,7 +203,7 @@ def test_a_crashed_backfill_redoes_only_what_is_unfinished(
     assert_same_rows(restarted.stored_outputs(), unbroken)
 
 
-def test_the_warehouse_overwrites_with_nulls_and_deletes_nothing(spark, tables_of, tmp_path):
+def test_the_warehouse_overwrites_with_nulls_and_deletes_nothing(tables_of, tmp_path):
     tables = tables_of(
         building_rows=[
             building(asset_id="kept", as_of=MAY),
@@ -213,8 +213,12 @@ def test_the_warehouse_overwrites_with_nulls_and_deletes_nothing(spark, tables_o
         ],
         territory=TERRITORY,
     )
-    warehouse = BuildingWarehouse(spark, str(tmp_path))
-    warehouse.load(join_territory(tables.buildings(), tables.territory()), [JUNE, MAY])
+    warehouse = BuildingWarehouse(tables, str(tmp_path))
+    warehouse.merge(MAY)
+    assert warehouse.load() == [JUNE]
+    assert warehouse.load() == []
+    with pytest.raises(Exception, match="a run after 2024-05-31 is merged already"):
+        warehouse.merge(MAY)
     columns = "asset_id", "building_value", "first_as_of", "last_as_of", "active"
     assert tuples(warehouse.table.read(), *columns) == [
         ("kept", None, MAY, JUNE, True),
