@@ -48,9 +48,11 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def seems_too_large_to_broadcast(rows: DataFrame) -> bool:
-    """Whether the session broadcasts small tables, but estimates `rows` above its threshold."""
+    """Whether the session broadcasts small tables, but its estimate of `rows` may rule that out."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return 0 <= threshold < int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    # The margin allows for columns that are added before the join.
+    return 0 <= threshold < 2 * estimate
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:

@@ -27,6 +27,7 @@ _MARKED_TAGS = {
     rf"<(?:/t[dh]>{_GAP}*+<)?(?:/tr>{_GAP}*+<)?tr{_PLAIN}{_GAP}*+{CELL_MARK}": f"{ROW_MARK} ",
 }
 
+# A comment, tag or declaration. On junk, `html.parser` may raise or take quadratic time.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(?P<end>/?)(?P<name>[a-z][^\s/>]*+)
@@ -168,7 +169,8 @@ class _Walk:
         elif in_table and name == "table":
             self._close_up_to({"table"})
             self.open.pop()
-        else:
+        elif self.open[-1].name == name or self.open[-1].hidden:
+            # Which elements a misplaced end tag closes matters only if that ends a hidden one.
             for depth in range(len(self.open) - 1, 0, -1):
                 candidate = self.open[depth].name
                 if candidate == name:

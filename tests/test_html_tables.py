@@ -55,6 +55,17 @@ CASES = {
         "<td><i style='display:none'>x<i>x</i>x</i>a<br style='display:none'>b</table>",
         [[["ab"]]],
     ),
+    "a parent's end tag ends a hidden element": (
+        "<table><tr><td><b><i style='display:none'>x</b>a</table>",
+        [[["a"]]],
+    ),
+    "unknown declarations": ("<table><tr><td><![junk]>a</table>", [[["a"]]]),
+    "endless tags": ("<table><tr><td>a" + "<a " * 50_000, [[["a"]]]),
+    "endless nesting": ("<table><tr><td>a" + "<b>" * 50_000 + "</i>" * 50_000, [[["a"]]]),
+    "white space between the cells of a nested table": (
+        "<table><tr><td><table><tr><td>a</td>\n<td>b</td></tr>\n<tr><td>c</td></tr><tr><td>d",
+        [[["a b cd"]], [["a", "b"], ["c", None], ["d", None]]],
+    ),
     "only a style hides": ("<table><tr><td title='display:none'>a</table>", [[["a"]]]),
     "spans": (
         "<table><tr><td rowspan=2 colspan='2'>a<td>b<tr><td>c<tr><td>d<td rowspan=9>e</table>",
