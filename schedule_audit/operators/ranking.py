@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schedule_audit.cluster import stored
-from schedule_audit.operators.joins import lookup_join
+from schedule_audit.operators.joins import lookup_join, measured
 
 Order = Sequence[Column | str]
 
@@ -96,7 +96,7 @@ def group_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         .otherwise(F.col(value))
     )
     counts = (
-        lookup_join(values, brackets, keys, match_nulls=True)
+        lookup_join(values, measured(brackets), keys, match_nulls=True)
         .groupBy(*keys, clipped.alias(value))
         .count()
     )

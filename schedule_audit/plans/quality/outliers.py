@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
 from schedule_audit.functions.numbers import unit_cost
-from schedule_audit.operators.joins import lookup_join
+from schedule_audit.operators.joins import lookup_join, measured
 from schedule_audit.operators.ranking import group_medians
 from schedule_audit.sources.tables import Tables
 
@@ -25,7 +25,7 @@ def cost_outliers(buildings: DataFrame, factor: float = OUTLIER_FACTOR) -> DataF
     cost, median = F.col("unit_cost"), F.col("median")
     direction = F.when(cost > median * factor, "high").when(cost < median / factor, "low")
     return (
-        lookup_join(costs, medians, _PEERS, match_nulls=True)
+        lookup_join(costs, measured(medians), _PEERS, match_nulls=True)
         .withColumn("direction", direction)
         .where("direction IS NOT NULL")
         .selectExpr(*costs.columns, "median AS peer_median", "size AS peers", "direction")

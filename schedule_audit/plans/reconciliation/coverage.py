@@ -29,13 +29,17 @@ def members_without_assets(roster: DataFrame, rows: DataFrame) -> DataFrame:
     return listed.withColumn("error_type", F.lit(MISSING_LABEL))
 
 
-def assets_without_coverage(rows: DataFrame, roster: DataFrame, line: Line) -> DataFrame:
-    """The different records, lineage aside, whose member is not in force in the run.
+def uncovered_members(rows: DataFrame, roster: DataFrame) -> DataFrame:
+    """The members with assets but no coverage in a run, null among them.
 
-    Those members are found first, from the ids alone. Unlike the roster, they are few.
+    Whole records are joined with these rather than with the roster, because they are few.
     """
-    members = measured(member_gaps(rows, roster).where("uncovered").select(*MEMBER))
-    assets = lookup_join(rows, members, MEMBER, "inner", match_nulls=True)
+    return measured(member_gaps(rows, roster).where("uncovered").select(*MEMBER, "uncovered"))
+
+
+def assets_without_coverage(rows: DataFrame, roster: DataFrame, line: Line) -> DataFrame:
+    """The different records, lineage aside, whose member is not in force in the run."""
+    assets = lookup_join(rows, uncovered_members(rows, roster), MEMBER, "inner", match_nulls=True)
     records = distinct_rows(assets, ["as_of", *line.layout.names])
     return records.withColumn("error_type", F.lit(UNCOVERED_LABEL))
 

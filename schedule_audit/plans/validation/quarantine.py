@@ -11,8 +11,9 @@ from schedule_audit.catalog import query
 from schedule_audit.cluster import literal_path, new_folder
 from schedule_audit.layouts import MEMBER
 from schedule_audit.lines import PROPERTY
-from schedule_audit.operators.joins import flag_matches
+from schedule_audit.operators.joins import lookup_join
 from schedule_audit.operators.validation import with_failed_rules
+from schedule_audit.plans.reconciliation.coverage import uncovered_members
 from schedule_audit.rules.checks import Rule
 from schedule_audit.sinks.partitions import replace_partitions
 from schedule_audit.sources.tables import Tables
@@ -28,7 +29,12 @@ def split_schedule(
     A row is accepted if its member is `covered` and its list of `failed_rules` is empty. Both
     tables come from one pass, so no row can end up in both or in neither.
     """
-    checked = flag_matches(with_failed_rules(rows, rules), roster, MEMBER, "covered")
+    checked = (
+        with_failed_rules(rows, rules)
+        .transform(lookup_join, uncovered_members(rows, roster), MEMBER, match_nulls=True)
+        .withColumn("covered", F.isnull("uncovered"))
+        .drop("uncovered")
+    )
     fit = F.col("covered") & (F.size("failed_rules") == 0)
     routed = checked.withColumn("destination", F.when(fit, ACCEPTED).otherwise(QUARANTINE))
     replace_partitions(routed, out, "destination", [ACCEPTED, QUARANTINE])
