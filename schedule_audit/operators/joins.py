@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from schedule_audit.cluster import seems_too_large_to_broadcast, stored
 
+_SALTS = 16
+
 
 def measured(lookup: DataFrame) -> DataFrame:
     """Let Spark see the true size of a lookup that is derived from a large table.
@@ -52,6 +54,22 @@ def lookup_join(
     )
 
 
+def fan_out_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_key: str
+) -> DataFrame:
+    """An inner join in which both sides may hold a key many times.
+
+    Adaptive execution goes by a join's input, and would leave such a key's far larger output to one
+    task. So `rows` are salted by `row_key`, and `partners` repeated once per salt.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_key), _SALTS))
+    repeated = partners.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+    # Naming the number of partitions keeps Spark from merging them for being small.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = salted.repartition(partitions, *keys, "_salt")
+    return spread.join(repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the boolean column `name`: does `others` hold the row's keys? Null never matches."""
     known = others.select(*keys).distinct().withColumn(name, F.lit(True))

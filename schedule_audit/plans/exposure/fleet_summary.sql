@@ -1,6 +1,7 @@
 WITH coded AS (
     SELECT *,
-        nullif(regexp_extract(vehicle_type, 'BB1|BB2|CC1|EV1|MM1|TT1|TT2|TT3'), '') AS vehicle_class,
+        nullif(regexp_extract(vehicle_type, 'BB1|BB2|CC1|EV1|MM1|TT1|TT2|TT3'), '')
+            AS vehicle_class,
         nullif(regexp_extract(description, 'BB1|BB2|CC1|EV1|MM1|TT1|TT2|TT3'), '') AS described
     FROM {{cleaned_vehicles}}
 )

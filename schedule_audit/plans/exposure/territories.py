@@ -14,7 +14,8 @@ from schedule_audit.cluster import stored
 from schedule_audit.functions.numbers import total
 from schedule_audit.layouts import AREA_COLUMNS, MEMBER, VALUE_COLUMNS
 from schedule_audit.operators.joins import lookup_join
-from schedule_audit.operators.ranking import first_rows, top_rows
+from schedule_audit.operators.ranking import top_rows
+from schedule_audit.plans.reconciliation.lookup import one_row_per_member
 from schedule_audit.sources.tables import Tables
 
 TOP_SITES = 10
@@ -22,8 +23,7 @@ TOP_SITES = 10
 
 def with_one_territory(rows: DataFrame, territory: DataFrame) -> DataFrame:
     """Append the member's first `wind_territory` and `county`, or nulls if the lookup has none."""
-    order = [F.asc_nulls_last("wind_territory"), F.asc_nulls_last("county")]
-    return lookup_join(rows, first_rows(territory, ["member_id"], order), ["member_id"])
+    return lookup_join(rows, one_row_per_member(territory), ["member_id"])
 
 
 def territory_rollup(buildings: DataFrame, territory: DataFrame) -> DataFrame:

@@ -15,4 +15,5 @@ SELECT s.*,
     ending.member_id
 FROM spells s
 JOIN timeline ending ON ending.asset_id = s.asset_id AND ending.as_of = s.last_as_of
-LEFT JOIN timeline following ON following.asset_id = s.asset_id AND following.as_of = ending.next_run
+LEFT JOIN timeline following
+    ON following.asset_id = s.asset_id AND following.as_of = ending.next_run

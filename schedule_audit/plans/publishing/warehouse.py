@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
 from schedule_audit.cluster import new_folder
-from schedule_audit.layouts import AMOUNT, VALUE_COLUMNS
+from schedule_audit.layouts import AMOUNT, ARCHIVE_ORDER, VALUE_COLUMNS
 from schedule_audit.lines import PROPERTY
 from schedule_audit.operators.ranking import first_rows
 from schedule_audit.operators.runs import in_runs
 from schedule_audit.plans.publishing.feeds import join_territory
 from schedule_audit.plans.publishing.publisher import open_runs
 from schedule_audit.plans.reconciliation.gate import BlockOn, gate_decisions
+from schedule_audit.plans.reconciliation.lookup import one_row_per_member
 from schedule_audit.sinks.dated import DatedTable
 from schedule_audit.sinks.versioned import VersionedTable
 from schedule_audit.sources.tables import Tables
@@ -33,7 +34,7 @@ class BuildingWarehouse:
 
     def __init__(self, tables: Tables, out: str) -> None:
         self.tables = tables
-        self.feed = join_territory(tables.buildings(), tables.territory())
+        self.feed = join_territory(tables.buildings(), one_row_per_member(tables.territory()))
         self.table = VersionedTable(tables.spark, f"{out}/buildings", _SCHEMA)
         self.unidentified = DatedTable(tables.spark, f"{out}/buildings_without_id")
 
@@ -58,9 +59,8 @@ class BuildingWarehouse:
 
         Merging the last run again changes nothing. An earlier run is refused.
         """
-        preference = ["row_id", F.asc_nulls_last("wind_territory"), F.asc_nulls_last("county")]
         identified = in_runs(self.feed, [run]).where("asset_id IS NOT NULL")
-        incoming = first_rows(identified, ["asset_id"], preference).select(
+        incoming = first_rows(identified, ["asset_id"], ARCHIVE_ORDER).select(
             "asset_id", F.struct("as_of", *_ATTRIBUTES).alias("new")
         )
         in_order = F.assert_true(F.col("last_as_of") <= run, f"a run after {run} is merged already")

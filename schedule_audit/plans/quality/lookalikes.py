@@ -11,7 +11,7 @@ from schedule_audit.catalog import query
 from schedule_audit.cluster import stored
 from schedule_audit.functions.text import letters_and_digits
 from schedule_audit.layouts import MEMBER
-from schedule_audit.operators.joins import lookup_join, measured
+from schedule_audit.operators.joins import fan_out_join, lookup_join, measured
 from schedule_audit.operators.reshape import where_computed
 from schedule_audit.operators.similarity import similar_texts
 from schedule_audit.sources.tables import Tables
@@ -25,7 +25,8 @@ def lookalike_pairs(buildings: DataFrame, threshold: Fraction = SIMILARITY_THRES
     """Every pair of a member's rows in a run with nearly the same name and street address.
 
     Two rows with the same asset id are no pair; the duplicate rule reports those. Texts are
-    compared once for all runs and matched to assets before rows, so copies cost nothing extra.
+    compared once for all runs, and a row meets other assets before it meets their rows, so the
+    copies of one asset are never paired up.
     """
     rows = _with_texts(buildings)
     asset_hash = F.xxhash64("asset")
@@ -41,10 +42,9 @@ def lookalike_pairs(buildings: DataFrame, threshold: Fraction = SIMILARITY_THRES
     rows = stored(lookup_join(rows, measured(paired_texts.distinct()), _TEXT, "inner"))
     assets = rows.drop("row_id").distinct()
     return (
-        lookup_join(_side(assets, "a"), text_pairs, ["member_id", "text_a"], "inner")
-        .transform(lookup_join, _side(assets, "b"), [*MEMBER, "text_b"], "inner")
+        lookup_join(_side(rows, "a"), text_pairs, ["member_id", "text_a"], "inner")
+        .transform(fan_out_join, _side(assets, "b"), [*MEMBER, "text_b"], "row_id_a")
         .where("asset_a < asset_b OR (asset_a > asset_b AND text_a <> text_b)")
-        .transform(lookup_join, _side(rows, "a"), [*MEMBER, "text_a", "asset_a"], "inner")
         .transform(lookup_join, _side(rows, "b"), [*MEMBER, "text_b", "asset_b"], "inner")
         .select(
             F.least("row_id_a", "row_id_b").alias("row_id_a"),

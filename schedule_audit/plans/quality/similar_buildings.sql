@@ -2,7 +2,8 @@ WITH texts AS (
     SELECT row_id, as_of, member_id, asset_id,
         lower(regexp_replace(building_name || coalesce(address1, ''), '[^A-Za-z0-9]', '', 'g'))
             AS letters,
-        list_distinct([letters[place:place + 2] FOR place IN range(1, length(letters) - 1)]) AS grams
+        list_distinct([letters[place:place + 2] FOR place IN range(1, length(letters) - 1)])
+            AS grams
     FROM {{cleaned_buildings}}
     WHERE member_id <> '' AND length(letters) >= 3
 ), pairs AS (

@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 from schedule_audit.catalog import query
 from schedule_audit.functions.numbers import total
 from schedule_audit.layouts import MEMBER, VALUE_COLUMNS
+from schedule_audit.operators.ranking import first_rows
 from schedule_audit.sources.tables import Tables
 
 
+def one_row_per_member(territory: DataFrame) -> DataFrame:
+    """Each member's first lookup row by wind territory and county, for jobs that need just one."""
+    order = [F.asc_nulls_last("wind_territory"), F.asc_nulls_last("county")]
+    return first_rows(territory, ["member_id"], order)
+
+
 def value_bridge(buildings: DataFrame, territory: DataFrame) -> DataFrame:
     """Per run, in rows and in value: audited, minus dropped, plus extra, equals published."""
     matches = F.col("lookup_rows")

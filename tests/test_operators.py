@@ -1,5 +1,6 @@
 import statistics
 from datetime import date
+from itertools import product
 from random import Random
 
 import pytest
@@ -8,7 +9,13 @@ from pyspark.sql import functions as F
 from schedule_audit.cluster import small_table
 from schedule_audit.operators import reshape
 from schedule_audit.operators.duplicates import first_occurrences
-from schedule_audit.operators.joins import flag_matches, lookup_join, measured, unmatched
+from schedule_audit.operators.joins import (
+    fan_out_join,
+    flag_matches,
+    lookup_join,
+    measured,
+    unmatched,
+)
 from schedule_audit.operators.ranking import group_medians, number_rows, rank_rows
 from schedule_audit.operators.runs import stretches, with_calendar
 from tests.brute_force import group
@@ -64,6 +71,14 @@ def test_a_lookup_is_broadcast_only_if_it_proves_small(spark, listed, broadcast)
     assert ("BroadcastHashJoin" in plan, "hashpartitioning" in plan) == (broadcast, not broadcast)
 
 
+def test_the_pairs_of_one_key_come_from_many_tasks(spark):
+    rows = spark.range(200).selectExpr("id DIV 1000 AS key", "id")
+    pairs = fan_out_join(rows, rows.withColumnRenamed("id", "partner"), ["key"], "id")
+    found = tuples(pairs.select("id", "partner", F.spark_partition_id()))
+    assert [pair[:2] for pair in found] == list(product(range(200), repeat=2))
+    assert len({task for *_, task in found}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_rows_are_numbered_across_tasks(spark, many_tasks, scores):
     rows = small_table(spark, scores, "id bigint, key string, score double")
     expected = {
