@@ -1,6 +1,7 @@
 """Landing folders and databases: what is put in must come out unchanged."""
 
 import hashlib
+import re
 import uuid
 from dataclasses import replace
 
@@ -20,7 +21,7 @@ from schedule_audit.sources.exports import FILE, current_files
 from schedule_audit.sources.landing import land_files, scan_landing_area
 from schedule_audit.sources.tables import Tables
 from tests.records import JUNE
-from tests.support import assert_same_rows, settings, tuples
+from tests.support import assert_same_rows, final_plan, settings, tuples
 
 
 @pytest.fixture
@@ -75,9 +76,10 @@ def test_the_lookup_is_read_from_a_wider_table(spark, database, connections):
     rows += [(f"{number:03}", "Bell", "2") for number in range(12)]
     territory = small_table(spark, rows, "member_id string, county string, wind_territory string")
     stored = territory.toDF("CDNumber", "County", "NWSTerritory").withColumn("notes", F.lit(1))
-    database.create_table("members", stored)
+    stored.write.jdbc(database.url, "members")
     fetched = read_territory(replace(database, connections=connections), "members")
     assert_same_rows(fetched, territory)
+    assert not re.search(r"Filter |notes", final_plan(fetched))
 
 
 def test_a_database_does_not_show_its_credentials(database):
