@@ -98,8 +98,8 @@ def _query(options: Namespace) -> None:
 
 def _list(options: Namespace) -> None:
     """List the named queries."""
-    for name, function in all_queries().items():
-        print(f"{name:30} {function.__doc__.splitlines()[0]}")
+    entries = (f"{name:30} {run.__doc__.splitlines()[0]}" for name, run in all_queries().items())
+    print("\n".join(entries))
 
 
 def _terms(options: Namespace) -> dict[str, Any]:
