@@ -7,17 +7,16 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space, for use within the brackets of a pattern. Unlike `\s`, it takes in no-break
-# and thin spaces. A zero-width space is not white space.
-WHITE_SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+# Unicode's white space. No-break and thin spaces belong to it, but a zero-width space does not.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
-def clean_identifier(identifier: Column) -> Column:
+def clean_identifier(identifier: Column | str) -> Column:
     """Drop every `=`, `"` and white space character: `="001 902"` becomes `001902`."""
-    # Nearly all ids are merely wrapped, and cutting those out is several times faster.
-    unwrapped = F.substring(identifier, 3, F.length(identifier) - 3)
-    scrubbed = F.regexp_replace(identifier, f'[="{WHITE_SPACE}]+', "")
-    return F.when(identifier.rlike(r'\A="\w*"\z'), unwrapped).otherwise(scrubbed)
+    return F.translate(identifier, f'="{WHITE_SPACE}', "")
 
 
 def loose_identifier(identifier: Column | str) -> Column:

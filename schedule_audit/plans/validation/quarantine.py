@@ -31,8 +31,8 @@ def split_schedule(
     """
     checked = (
         with_failed_rules(rows, rules)
-        .transform(lookup_join, uncovered_members(rows, roster), MEMBER, match_nulls=True)
-        .withColumn("covered", F.isnull("uncovered"))
+        .transform(lookup_join, uncovered_members(rows, roster), MEMBER)
+        .withColumn("covered", F.isnotnull("member_id") & F.isnull("uncovered"))
         .drop("uncovered")
     )
     fit = F.col("covered") & (F.size("failed_rules") == 0)
@@ -45,7 +45,7 @@ def split_schedule(
 def quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
     """Split the buildings into accepted and quarantined ones, and tell where each went and why."""
     tables = Tables(spark, folder)
-    stored = split_schedule(
-        tables.buildings(), tables.roster(PROPERTY), PROPERTY.rules, new_folder(spark, "quarantine")
-    )
-    return stored.select("row_id", "as_of", "destination", "failed_rules", "covered")
+    buildings = tables.buildings().select("row_id", "as_of", *PROPERTY.layout.names)
+    out = new_folder(spark, "quarantine")
+    routed = split_schedule(buildings, tables.roster(PROPERTY), PROPERTY.rules, out)
+    return routed.select("row_id", "as_of", "destination", "failed_rules", "covered")
