@@ -13,7 +13,7 @@ from schedule_audit.catalog import query
 from schedule_audit.layouts import MEMBER
 from schedule_audit.lines import AUTO, PROPERTY, Line
 from schedule_audit.operators.duplicates import distinct_rows
-from schedule_audit.operators.joins import lookup_join, measured, unmatched
+from schedule_audit.operators.joins import lookup_join, measured
 from schedule_audit.operators.reshape import union_labelled
 from schedule_audit.sources.tables import Tables
 
@@ -22,28 +22,6 @@ MISSING_LABEL = "In Force but not in Download"
 UNCOVERED_LABEL = "In Download but not In Force"
 
 
-def members_without_assets(roster: DataFrame, rows: DataFrame) -> DataFrame:
-    """The different roster rows whose member has no asset in the run."""
-    members = unmatched(roster, rows, MEMBER)
-    listed = distinct_rows(members, [*MEMBER, "contract_no"])
-    return listed.withColumn("error_type", F.lit(MISSING_LABEL))
-
-
-def uncovered_members(rows: DataFrame, roster: DataFrame) -> DataFrame:
-    """The members with assets but no coverage in a run, null among them.
-
-    Whole records are joined with these rather than with the roster, because they are few.
-    """
-    return measured(member_gaps(rows, roster).where("uncovered").select(*MEMBER, "uncovered"))
-
-
-def assets_without_coverage(rows: DataFrame, roster: DataFrame, line: Line) -> DataFrame:
-    """The different records, lineage aside, whose member is not in force in the run."""
-    assets = lookup_join(rows, uncovered_members(rows, roster), MEMBER, "inner", match_nulls=True)
-    records = distinct_rows(assets, ["as_of", *line.layout.names])
-    return records.withColumn("error_type", F.lit(UNCOVERED_LABEL))
-
-
 def member_gaps(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """One row per run and member id on either side, read from the key columns alone.
 
@@ -65,6 +43,29 @@ def member_gaps(rows: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def members_without_assets(roster: DataFrame, rows: DataFrame) -> DataFrame:
+    """The different roster rows whose member has no asset in the run."""
+    missing = member_gaps(rows, roster).where("missing").select(*MEMBER)
+    members = lookup_join(roster, missing, MEMBER, "inner", match_nulls=True)
+    listed = distinct_rows(members, [*MEMBER, "contract_no"])
+    return listed.withColumn("error_type", F.lit(MISSING_LABEL))
+
+
+def uncovered_members(rows: DataFrame, roster: DataFrame) -> DataFrame:
+    """The members with assets but no coverage in a run, null among them.
+
+    Whole records are joined with these rather than with the roster, because they are few.
+    """
+    return measured(member_gaps(rows, roster).where("uncovered").select(*MEMBER, "uncovered"))
+
+
+def assets_without_coverage(rows: DataFrame, roster: DataFrame, line: Line) -> DataFrame:
+    """The different records, lineage aside, whose member is not in force in the run."""
+    assets = lookup_join(rows, uncovered_members(rows, roster), MEMBER, "inner", match_nulls=True)
+    records = distinct_rows(assets, ["as_of", *line.layout.names])
+    return records.withColumn("error_type", F.lit(UNCOVERED_LABEL))
+
+
 def _members_without(tables: Tables, line: Line) -> DataFrame:
     return members_without_assets(tables.archived_roster(line), tables.schedule(line))
 
