@@ -5,16 +5,20 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _CONCURRENT_ACTIONS = 8
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,34 +29,69 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder.rstrip("/")
+        return qualified(spark, folder)
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="schedule-audit-"))
     return context.getCheckpointDir()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path. As for Spark, one without a scheme is on the default file system."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString().rstrip("/")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the current `scratch_space`, or else in the shared folder."""
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Give a job a new folder for its intermediate tables, and remove that folder when it ends."""
+    folder = new_folder(spark, "job")
+    outer = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(outer)
+        store, location = _locate(spark, folder)
+        store.delete(location, True)
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, into a Parquet table in the shared folder.
+
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute `rows` now, once, into a new Parquet table, by default in the shared folder.
 
     That cuts their lineage, outlives any executor, and lets Spark plan joins by their true size.
     """
-    path = new_folder(rows.sparkSession, "table")
+    path = path or new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def seems_too_large_to_broadcast(rows: DataFrame) -> bool:
-    """Whether the session broadcasts small tables, but its estimate of `rows` may rule that out."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `compute` returns, and remove the tables that it stored on the way."""
+    path = new_folder(spark, "table")
+    with scratch_space(spark):
+        return stored(compute(), path)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of `rows` is safely below the session's limit for a broadcast."""
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     # The margin allows for columns that are added before the join.
-    return 0 <= threshold < 2 * estimate
+    return 2 * estimate <= broadcast_limit(rows.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a table; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number. Naming it in `repartition` keeps small partitions from being merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
@@ -69,9 +108,13 @@ def literal_path(path: str) -> str:
 
 def glob_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in `folder` that match `pattern`, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path(folder)}/{pattern}")
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in matches or ())
+    store, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def map_concurrently[Item, Result](
@@ -80,6 +123,7 @@ def map_concurrently[Item, Result](
     """Run one independent Spark action per item side by side, so short ones leave no core idle."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
         return {item: future.result() for item, future in futures.items()}

@@ -10,35 +10,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schedule_audit.cluster import stored
+from schedule_audit.cluster import stored, stored_result
 from schedule_audit.operators.joins import lookup_join
 
-# Contraction ends once so few edges are left, 8 MB of them, that a task can finish the rest.
-MAX_EDGES_IN_TASK = 500_000
 
-
-def connected_components(
-    edges: DataFrame, keys: Sequence[str] = (), max_edges_in_task: int = MAX_EDGES_IN_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Label each `node` that is linked to another with its `component`, the id of a node in it.
 
     `edges` link the bigint nodes `a` and `b`. Each non-null value of `keys` is a separate graph.
     """
+    return stored_result(edges.sparkSession, lambda: _contract(edges, keys))
+
+
+def _contract(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     graph = _simple_graph(edges, keys)
     passes: list[DataFrame] = []
-    while graph.count() > max_edges_in_task:
+    while not passes or not graph.isEmpty():
         leaders = stored(_choose_leaders(graph, keys, seed=len(passes)))
         contracted = _relabel(_relabel(graph, "a", leaders, keys), "b", leaders, keys)
         graph = _simple_graph(contracted, keys)
         passes.append(leaders)
-    labels = _finish_in_task(graph, keys)
+    labels = passes.pop()
     for leaders in reversed(passes):
-        labels = stored(_relabel(leaders, "component", labels, keys))
+        labels = _relabel(leaders, "component", labels, keys)
     return labels
 
 
@@ -70,21 +67,3 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, keys: Sequence[str
     lookup = labels.select(*keys, F.col("node").alias(column), F.col("component").alias("_label"))
     relabelled = lookup_join(rows, lookup, [*keys, column])
     return relabelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _finish_in_task(graph: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def label(edges: pa.Table) -> pa.Table:
-        ids = np.stack([edges["a"].to_numpy(), edges["b"].to_numpy()])
-        nodes, ends = np.unique(ids, return_inverse=True)
-        ends, parent = ends.reshape(ids.shape), np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-            while (parent[parent] != parent).any():
-                parent = parent[parent]
-            ends = parent[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        graph_keys = {key: pa.repeat(edges[key][0], len(nodes)) for key in keys}
-        return pa.table({**graph_keys, "node": nodes, "component": nodes[parent]})
-
-    schema = graph.withColumnsRenamed({"a": "node", "b": "component"}).schema
-    return graph.groupBy(*keys).applyInArrow(label, schema)

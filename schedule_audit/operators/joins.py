@@ -9,9 +9,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schedule_audit.cluster import seems_too_large_to_broadcast, stored
+from schedule_audit.cluster import broadcast_limit, fits_broadcast, shuffle_partitions, stored
+from schedule_audit.operators.bloom import may_be_in
 
-_SALTS = 16
+# A key's rows are divided so that about this many of either side meet in one place.
+ROWS_PER_TILE = 512
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -21,7 +23,8 @@ def measured(lookup: DataFrame) -> DataFrame:
     by the time it learns better it has shuffled the other side. So the lookup is stored now. Spark
     then broadcasts it up to `spark.sql.autoBroadcastJoinThreshold`, and shuffles it beyond that.
     """
-    return stored(lookup) if seems_too_large_to_broadcast(lookup) else lookup
+    settled = broadcast_limit(lookup.sparkSession) < 0 or fits_broadcast(lookup)
+    return lookup if settled else stored(lookup)
 
 
 def lookup_join(
@@ -54,20 +57,65 @@ def lookup_join(
     )
 
 
+def sparse_join(
+    rows: DataFrame,
+    exceptions: DataFrame,
+    keys: Sequence[str],
+    how: Literal["left", "inner"] = "left",
+    *,
+    match_nulls: bool = False,
+    sift_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """A `lookup_join` for wide `rows` of which few have a partner among the `exceptions`.
+
+    The exceptions are stored now. If they prove too many to broadcast, a Bloom filter of their keys
+    picks out the rows that may match, and only those are shuffled. A left join reads the others in
+    a second scan. `sift_by` leaves keys that are costly to compute out of the filter.
+    """
+    exceptions = stored(exceptions)
+    if fits_broadcast(exceptions):
+        return lookup_join(rows, exceptions, keys, how, match_nulls=match_nulls)
+    is_candidate = may_be_in(exceptions, sift_by or keys)
+    joined = lookup_join(rows.where(is_candidate), exceptions, keys, how, match_nulls=match_nulls)
+    if how == "inner":
+        return joined
+    return joined.unionByName(rows.where(~is_candidate), allowMissingColumns=True)
+
+
 def fan_out_join(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_key: str
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:
-    """An inner join in which both sides may hold a key many times.
+    """An inner join in which both sides may hold a key many times. Each side is read twice.
 
     Adaptive execution goes by a join's input, and would leave such a key's far larger output to one
-    task. So `rows` are salted by `row_key`, and `partners` repeated once per salt.
+    task. So each side of a key is salted into as many parts as its size calls for, and every pair
+    of parts is joined on its own. Rows of the usual, small keys are not repeated at all.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(row_key), _SALTS))
-    repeated = partners.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
-    # Naming the number of partitions keeps Spark from merging them for being small.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = salted.repartition(partitions, *keys, "_salt")
-    return spread.join(repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    in_left = left.select(*keys, F.lit(True).alias("_is_left"))
+    in_right = right.select(*keys, F.lit(False).alias("_is_left"))
+    crowded = stored(
+        in_left.union(in_right)
+        .groupBy(*keys)
+        .agg(
+            F.ceil(F.count_if("_is_left") / rows_per_tile).alias("_left_parts"),
+            F.ceil(F.count_if(~F.col("_is_left")) / rows_per_tile).alias("_right_parts"),
+        )
+        .where("_left_parts * _right_parts > 1")
+    )
+    tile = [*keys, "_left", "_right"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({own}_parts, 1)"))
+        return (
+            lookup_join(rows, crowded, keys)
+            .withColumn(own, part)
+            .withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}_parts, 1) - 1))"))
+            .drop("_left_parts", "_right_parts")
+            .repartition(shuffle_partitions(rows.sparkSession), *tile)
+        )
+
+    partners = dealt(right, "_right", "_left").hint("merge")
+    return dealt(left, "_left", "_right").join(partners, tile).drop("_left", "_right")
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -41,18 +41,18 @@ def lookalike_pairs(buildings: DataFrame, threshold: Fraction = SIMILARITY_THRES
     paired_texts = text_pairs.selectExpr("member_id", "explode(array(text_a, text_b)) AS text")
     rows = stored(lookup_join(rows, measured(paired_texts.distinct()), _TEXT, "inner"))
     assets = rows.drop("row_id").distinct()
-    return (
-        lookup_join(_side(rows, "a"), text_pairs, ["member_id", "text_a"], "inner")
-        .transform(fan_out_join, _side(assets, "b"), [*MEMBER, "text_b"], "row_id_a")
-        .where("asset_a < asset_b OR (asset_a > asset_b AND text_a <> text_b)")
-        .transform(lookup_join, _side(rows, "b"), [*MEMBER, "text_b", "asset_b"], "inner")
-        .select(
-            F.least("row_id_a", "row_id_b").alias("row_id_a"),
-            F.greatest("row_id_a", "row_id_b").alias("row_id_b"),
-            *MEMBER,
-            "similarity",
+    with_texts = stored(fan_out_join(_side(rows, "a"), text_pairs, ["member_id", "text_a"]))
+    with_assets = stored(
+        fan_out_join(with_texts, _side(assets, "b"), [*MEMBER, "text_b"]).where(
+            "asset_a < asset_b OR (asset_a > asset_b AND text_a <> text_b)"
         )
     )
+    return fan_out_join(with_assets, _side(rows, "b"), [*MEMBER, "text_b", "asset_b"]).select(
+        F.least("row_id_a", "row_id_b").alias("row_id_a"),
+        F.greatest("row_id_a", "row_id_b").alias("row_id_b"),
+        *MEMBER,
+        "similarity",
+    )
 
 
 def _with_texts(buildings: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
+from schedule_audit.cluster import stored
 from schedule_audit.functions.text import loose_identifier
 from schedule_audit.layouts import MEMBER
 from schedule_audit.lines import for_each_line
-from schedule_audit.operators.joins import lookup_join
+from schedule_audit.operators.joins import fan_out_join, lookup_join
 from schedule_audit.operators.runs import stretches, with_calendar
 from schedule_audit.plans.reconciliation.coverage import member_gaps
 from schedule_audit.sources.tables import Tables
@@ -41,15 +42,17 @@ def suggest_ids(rows: DataFrame, roster: DataFrame) -> DataFrame:
     counted only between different ids with the same `loose_identifier`, never between rows.
     """
     loose = loose_identifier("member_id").alias("loose_id")
-    uncovered = member_gaps(rows, roster).where("uncovered AND member_id <> ''").select("*", loose)
+    gaps = member_gaps(rows, roster).where("uncovered AND member_id <> ''")
+    uncovered = stored(gaps.select(*MEMBER, "asset_rows", loose))
     in_force = roster.select(*MEMBER).distinct()
     candidates = in_force.select("as_of", loose, F.col("member_id").alias("candidate"))
     closest = F.min(F.struct(F.levenshtein("member_id", "candidate"), "candidate"))
-    return (
-        lookup_join(uncovered, candidates, ["as_of", "loose_id"])
-        .groupBy(*MEMBER, "asset_rows")
+    suggestions = (
+        fan_out_join(uncovered, candidates, ["as_of", "loose_id"])
+        .groupBy(*MEMBER)
         .agg(F.count("candidate").alias("candidates"), closest["candidate"].alias("suggested_id"))
     )
+    return lookup_join(uncovered.drop("loose_id"), suggestions, MEMBER).fillna({"candidates": 0})
 
 
 @query

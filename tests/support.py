@@ -11,10 +11,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.records import COLUMNS
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def read_rows(folder: str | Path, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
@@ -69,6 +72,24 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_shuffled_with(rows: DataFrame, column: str) -> int:
+    """Compute `rows`, and count the rows that were written to shuffles which carry `column`."""
+
+    def count(node: JavaObject) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return count(node.plan())
+        below = sum(count(node.children().apply(at)) for at in range(node.children().size()))
+        if name == "Exchange" and column in node.schema().fieldNames():
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
     def plain(kind: pa.DataType) -> str:
         if pa.types.is_list(kind):

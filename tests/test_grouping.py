@@ -23,8 +23,7 @@ def partition(pairs):
     return {frozenset(item for item, _ in same) for same in group(pairs, lambda p: p[1]).values()}
 
 
-@pytest.mark.parametrize("max_edges_in_task", [0, 100, 10_000])
-def test_components_of_a_chain_a_hub_and_a_random_graph(spark, max_edges_in_task):
+def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
     draw = Random(3)
     graphs = {
         "chain": list(pairwise(range(150))),
@@ -33,7 +32,7 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark, max_edges_in_task
     }
     edges = [(name, a, b) for name, links in graphs.items() for a, b in [*links, (7, 7)]]
     labels = connected_components(
-        small_table(spark, edges, "graph string, a bigint, b bigint"), ["graph"], max_edges_in_task
+        small_table(spark, edges, "graph string, a bigint, b bigint"), ["graph"]
     ).collect()
     links = [((name, a), (name, b)) for name, a, b in edges if a != b]
     nodes = {node for link in links for node in link}

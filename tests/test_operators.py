@@ -6,20 +6,30 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from schedule_audit.cluster import small_table
+from schedule_audit.cluster import (
+    glob_paths,
+    map_concurrently,
+    scratch_space,
+    shared_folder,
+    small_table,
+    stored,
+    stored_result,
+)
 from schedule_audit.operators import reshape
+from schedule_audit.operators.bloom import may_be_in
 from schedule_audit.operators.duplicates import first_occurrences
 from schedule_audit.operators.joins import (
     fan_out_join,
     flag_matches,
     lookup_join,
     measured,
+    sparse_join,
     unmatched,
 )
 from schedule_audit.operators.ranking import group_medians, number_rows, rank_rows
 from schedule_audit.operators.runs import stretches, with_calendar
 from tests.brute_force import group
-from tests.support import final_plan, settings, tuples
+from tests.support import NO_BROADCASTS, final_plan, rows_shuffled_with, settings, tuples
 
 
 @pytest.fixture
@@ -73,12 +83,42 @@ def test_a_lookup_is_broadcast_only_if_it_proves_small(spark, listed, broadcast)
 
 def test_the_pairs_of_one_key_come_from_many_tasks(spark):
     rows = spark.range(200).selectExpr("id DIV 1000 AS key", "id")
-    pairs = fan_out_join(rows, rows.withColumnRenamed("id", "partner"), ["key"], "id")
+    pairs = fan_out_join(rows, rows.withColumnRenamed("id", "partner"), ["key"], 30)
     found = tuples(pairs.select("id", "partner", F.spark_partition_id()))
     assert [pair[:2] for pair in found] == list(product(range(200), repeat=2))
     assert len({task for *_, task in found}) >= min(2, spark.sparkContext.defaultParallelism)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_a_sparse_join_shuffles_little_more_than_the_matching_rows(spark, how, match_nulls):
+    rows = spark.range(20_000).selectExpr("id", "nullif(id, 0) AS key", "repeat(id, 20) AS wide")
+    exceptions = rows.where("id % 100 = 0").selectExpr("key", "-id AS note")
+    expected = tuples(lookup_join(rows, exceptions, ["key"], how, match_nulls=match_nulls))
+    with settings(spark, NO_BROADCASTS):
+        joined = sparse_join(rows, exceptions, ["key"], how, match_nulls=match_nulls)
+        assert tuples(joined) == expected
+        assert 199 <= rows_shuffled_with(joined, "wide") < 600
+
+
+def test_a_full_bloom_filter_still_passes_every_known_key(spark):
+    known = spark.range(0, 3000, 3)
+    assert known.where(may_be_in(known, ["id"], max_bytes=64)).count() == 1000
+    assert spark.range(100).where(may_be_in(known.limit(0), ["id"])).count() == 0
+
+
+def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
+    earlier = stored(spark.range(3))
+    before = glob_paths(spark, shared_folder(spark), "*")
+    with scratch_space(spark):
+        tables = map_concurrently(spark, lambda size: stored(spark.range(size)), [1, 2])
+        assert [table.count() for table in tables.values()] == [1, 2]
+    assert glob_paths(spark, shared_folder(spark), "*") == before
+    result = stored_result(spark, lambda: stored(stored(earlier)))
+    assert len(glob_paths(spark, shared_folder(spark), "*")) == len(before) + 1
+    assert result.count() == earlier.count() == 3
+
+
 def test_rows_are_numbered_across_tasks(spark, many_tasks, scores):
     rows = small_table(spark, scores, "id bigint, key string, score double")
     expected = {
