@@ -1,8 +1,9 @@
 """Documents with nearly the same word shingles, found exactly.
 
-1. Documents with equal sets become one set. Each set lists its rarest shingles, a prefix long
-   enough that a similar set's prefix must hold several of them.
-2. Sets whose prefixes point to the same set form a group, as near copies do.
+1. Documents with equal sets become one set. Each set lists a prefix of its rarest shingles, by
+   rough counts, so long that a similar set's prefix must hold a good part of it.
+2. The lists' exact lengths then let each set give up the longest that it is in. Most sets are left
+   in none. Those that point to the same set form a group, as near copies do.
 3. A shingle's list is reduced to one block per group and size. Blocks, not sets, are paired up
    under the size and position filters, which leaves the pairs of groups that may hold a link.
 4. Such groups are cut into cells of bounded size, and each pair of cells is joined in a task by
@@ -14,6 +15,7 @@ Shingles are compared by 63-bit hashes. How sets are grouped changes the cost, n
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,11 +23,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from schedule_audit.cluster import stored, stored_result
-from schedule_audit.llm.arrays import bounds_of, changes, gram_hashes, list_view, lists, ranges
+from schedule_audit.llm.arrays import bounds_of, changes, gram_hashes, lists, ranges
 from schedule_audit.llm.corpus import (
     DOCUMENT,
     Columns,
@@ -40,14 +42,17 @@ from schedule_audit.llm.words import Words
 from schedule_audit.operators.components import connected_components, with_component
 from schedule_audit.operators.duplicates import repeated_keys
 from schedule_audit.operators.joins import fan_out_join, lookup_join, sparse_join
+from schedule_audit.operators.reshape import union_all
 
 SHINGLE_WORDS = 5
 THRESHOLD = Fraction(4, 5)
 SETS_PER_CELL = 1024
 RARITY_BITS = 22
 
-# Prefixes are lengthened until similar sets share this many shingles in them. Chance seldom does.
-_SHARED_IN_PREFIX = 4
+# Similar sets still meet in this many lists after giving up their longest. Chance seldom does.
+_LEAST_MEETINGS = 4
+# A set can give up one list for every so many shingles that it must share with a partner.
+_SHINGLES_PER_SPARE_LIST = 20
 # A larger set fills its cell as several would.
 _USUAL_SET_SIZE = 512
 
@@ -88,18 +93,19 @@ def jaccard_join(
     # A set too small to bear one more shingle is similar only to its equals.
     can_differ = (F.col("size") + 1) * threshold.numerator <= F.col("size") * threshold.denominator
     distinct = rows.where((F.col("set_id") == F.col("row")) & can_differ)
+    entries = stored(_short_lists(distinct))
 
-    entries = stored(_shared_entries(distinct))
     origins = prefixes.select(*DOCUMENT, F.col("row").alias("set_id"))
-    grouped = lookup_join(origins, _groups(entries, threshold), ["set_id"], "inner")
-    sets = stored(_with_tokens(attach(docs.select("doc_id", "text"), grouped, "inner"), width))
-    links = []
-    if spanning:
-        sets, links = _settle_crowds(sets, threshold, sets_per_cell)
-    pairs = _group_pairs(entries, sets.select("set_id", "group"), threshold)
-    tiles = _join_tiles(_tiles(sets, pairs, sets_per_cell), threshold, spanning)
+    join = partial(_join_tiles, docs, origins, width, threshold, spanning)
+    groups, links = stored(_groups(entries)), []
+    crowds = _crowds(groups, "group", sets_per_cell)
+    if spanning and not crowds.isEmpty():
+        links.append(stored(join(_random_cells(groups, crowds))))
+        groups = stored(_with_settled_groups(groups, links[0], sets_per_cell))
+        crowds = _crowds(groups, "group", sets_per_cell)
+    links.append(join(_tiles(groups, crowds, _group_pairs(entries, groups, threshold))))
     members = rows.select(*DOCUMENT, F.col("size").alias("n_shingles"), "set_id")
-    return JaccardJoin(members, tiles.union(*links) if links else tiles)
+    return JaccardJoin(members, union_all(links))
 
 
 def near_duplicate_groups(
@@ -174,7 +180,10 @@ def _sort_each(values: np.ndarray, bounds: np.ndarray) -> None:
 
 
 def _prefixes(docs: DataFrame, width: int, threshold: Fraction, rarity_bits: int) -> DataFrame:
-    """Each row's `DOCUMENT` key and unique number, and its set's `size`, `digest` and `prefix`."""
+    """Each row's `DOCUMENT` key and unique number, and its set's `size`, `digest` and `prefix`.
+
+    The prefix leaves some shingles `unlisted`, and has `spare` more than it strictly needs.
+    """
     texts, shift = keyed_texts(docs), 63 - rarity_bits
     counts = count_slots(
         docs.select("text"), lambda rows: _shingles(rows["text"], width)[0] >> shift, 2**rarity_bits
@@ -189,47 +198,55 @@ def _prefixes(docs: DataFrame, width: int, threshold: Fraction, rarity_bits: int
         tokens = ranks.value[hashes >> shift].astype(np.int64) << shift | hashes & (2**shift - 1)
         _sort_each(tokens, bounds)
         sizes = np.diff(bounds)
-        lengths = np.minimum(sizes, sizes - least_overlap(sizes, threshold) + _SHARED_IN_PREFIX)
+        shared = least_overlap(sizes, threshold)
+        extension = _LEAST_MEETINGS + shared // _SHINGLES_PER_SPARE_LIST
+        lengths = np.minimum(sizes, sizes - shared + extension)
         return {
             "size": sizes,
+            "spare": shared // _SHINGLES_PER_SPARE_LIST,
+            "unlisted": sizes - lengths,
             "digest": [xxhash.xxh3_128_digest(tokens[a:b]) for a, b in pairwise(bounds.tolist())],
             "prefix": lists(tokens[ranges(bounds[:-1], lengths)], bounds_of(lengths)),
         }
 
-    described = map_texts(texts, describe, "size bigint, digest binary, prefix array<bigint>")
+    schema = "size bigint, spare bigint, unlisted bigint, digest binary, prefix array<bigint>"
+    described = map_texts(texts, describe, schema)
     return described.drop("text").withColumn("row", F.monotonically_increasing_id())
 
 
-def _shared_entries(sets: DataFrame) -> DataFrame:
-    """The inverted lists of the prefixes, but for those of one entry, each with its first set."""
-    entries = sets.select("set_id", "size", F.posexplode("prefix").alias("position", "token"))
-    heads = repeated_keys(entries, ["token"], F.min("set_id").alias("head"))
-    return sparse_join(entries, heads, ["token"], "inner")
+def _short_lists(sets: DataFrame) -> DataFrame:
+    """The inverted lists of the prefixes, without those of one entry and each set's spare ones.
+
+    An entry's `position` counts from the set's longest list, and `head` is its list's first set.
+    """
+    entries = sets.select("set_id", "size", "spare", "unlisted", F.explode("prefix").alias("token"))
+    shared = (
+        entries.groupBy("token")
+        .agg(F.count("*").alias("length"), F.min("set_id").alias("head"))
+        .where("length > 1")
+    )
+    longest_first = Window.partitionBy("set_id").orderBy(F.desc("length"), "token")
+    return (
+        sparse_join(entries, shared, ["token"], "inner")
+        .withColumn("position", F.row_number().over(longest_first))
+        .where("position > spare")
+        .drop("spare", "length")
+    )
 
 
-def _groups(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets that share enough shingles to have a partner, by their commonest list head."""
-    smallest = F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
-    enough = F.least(F.lit(_SHARED_IN_PREFIX), smallest)
-    group = F.when(F.col("best.count") >= enough, F.col("best.head")).otherwise(F.col("set_id"))
+def _groups(entries: DataFrame) -> DataFrame:
+    """Each listed set's `group`: the head of most of its lists, or else its own id."""
+    is_clear = F.col("best.count") >= _LEAST_MEETINGS
+    group = F.when(is_clear, F.col("best.head")).otherwise(F.col("set_id"))
     return (
         entries.groupBy("set_id", "size", "head")
         .count()
         .groupBy("set_id", "size")
-        .agg(F.sum("count").alias("shared"), F.max(F.struct("count", "head")).alias("best"))
-        .where(F.col("shared") >= enough)
+        .agg(F.max(F.struct("count", "head")).alias("best"))
         .select("set_id", "size", group.alias("group"))
     )
 
 
-def _with_tokens(texts: DataFrame, width: int) -> DataFrame:
-    return map_texts(
-        texts.select("set_id", "size", "group", "text").dropDuplicates(["set_id"]),
-        lambda batch: {"tokens": lists(*_shingles(batch, width))},
-        "tokens array<bigint>",
-    ).drop("text")
-
-
 def _crowds(sets: DataFrame, key: str, sets_per_cell: int) -> DataFrame:
     """Each `key` whose sets do not fit into one cell, with the number of `cells` that they need."""
     load = F.sum(F.greatest("size", F.lit(_USUAL_SET_SIZE))) / (_USUAL_SET_SIZE * sets_per_cell)
@@ -237,38 +254,35 @@ def _crowds(sets: DataFrame, key: str, sets_per_cell: int) -> DataFrame:
     return stored(sets.groupBy(key).agg(cells.alias("cells")).where("cells > 1"))
 
 
-def _settle_crowds(
-    sets: DataFrame, threshold: Fraction, sets_per_cell: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Connect a crowd of near copies in linear time, where pairing its cells would be quadratic.
+def _random_cells(groups: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Deal each crowd into cells twice, in different ways, each cell to be joined with itself.
 
-    It is dealt into cells twice, in different ways, and each cell is joined with itself. Whatever
-    that connects beyond the size of a cell becomes a settled group, marked by a negative number,
-    within which no further links are sought.
+    That connects a crowd of near copies in linear time, where pairing its cells would be quadratic.
     """
-    crowds = _crowds(sets, "group", sets_per_cell)
-    if crowds.isEmpty():
-        return sets, []
-    dealt = (
-        lookup_join(sets, crowds, ["group"], "inner")
+    return (
+        lookup_join(groups, crowds, ["group"], "inner")
         .withColumn("deal", F.explode(F.lit([0, 1])))
         .withColumn("tile", F.array("group", "deal", F.pmod(F.xxhash64("deal", "set_id"), "cells")))
         .withColumns({"is_left": F.lit(True), "is_right": F.lit(True)})
     )
-    links = stored(_join_tiles(dealt, threshold, spanning=True))
-    labelled = with_component(sets.select("set_id", "size"), "set_id", connected_components(links))
-    large = _crowds(labelled, "component", sets_per_cell)
-    settled = lookup_join(labelled, large, ["component"], "inner").select("set_id", "component")
-    regrouped = sparse_join(sets, settled, ["set_id"])
-    return regrouped.withColumn("group", F.coalesce(-1 - F.col("component"), "group")), [links]
+
+
+def _with_settled_groups(groups: DataFrame, links: DataFrame, sets_per_cell: int) -> DataFrame:
+    """Give what `links` connect beyond the size of a cell a group of its own.
+
+    Its number is negative, which tells that no further links need be sought within it.
+    """
+    labelled = with_component(groups, "set_id", connected_components(links))
+    marked = lookup_join(labelled, _crowds(labelled, "component", sets_per_cell), ["component"])
+    return marked.selectExpr("set_id", "size", "nvl2(cells, -1 - component, group) AS group")
 
 
 def _group_pairs(entries: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs `group_a` <= `group_b` whose blocks meet in enough lists to allow a link."""
     blocks = stored(
-        lookup_join(entries, groups, ["set_id"], "inner")
-        .groupBy("token", "group", "size")
-        .agg(F.min("position").alias("position"), F.count("*").alias("sets"))
+        lookup_join(entries, groups.drop("size"), ["set_id"], "inner")
+        .groupBy("token", "group", "size", "unlisted")
+        .agg(F.max("position").alias("position"), F.count("*").alias("sets"))
     )
     left, right = (
         blocks.toDF("token", *(f"{name}_{side}" for name in blocks.columns[1:])) for side in "ab"
@@ -280,17 +294,18 @@ def _group_pairs(entries: DataFrame, groups: DataFrame, threshold: Fraction) ->
         .where(f"group_a < group_b OR group_a = group_b AND group_a >= 0 AND ({two_sets})")
         .withColumn("needed", F.expr(f"ceil((size_a + size_b) * {above} / {above + below})"))
         .where("needed <= least(size_a, size_b)")
-        .where(f"needed < least(size_a - position_a, size_b - position_b) + {_SHARED_IN_PREFIX}")
+        # So many shingles are in both prefixes, all but the last few in longer lists than these.
+        .withColumn("listed", F.expr("needed - greatest(unlisted_a, unlisted_b)"))
+        .where(f"least(position_a, position_b) > listed - {_LEAST_MEETINGS}")
         .groupBy("group_a", "group_b")
-        .agg(F.count_distinct("token").alias("lists"), F.min("needed").alias("needed"))
-        .where(f"lists >= least(needed, {_SHARED_IN_PREFIX})")
+        .agg(F.count_distinct("token").alias("meetings"), F.min("listed").alias("listed"))
+        .where(f"meetings >= least(listed, {_LEAST_MEETINGS})")
         .select("group_a", "group_b")
     )
 
 
-def _tiles(sets: DataFrame, pairs: DataFrame, sets_per_cell: int) -> DataFrame:
-    """Send each set to a `tile` for every cell that its own cell has to be joined with."""
-    crowds = _crowds(sets, "group", sets_per_cell)
+def _tiles(groups: DataFrame, crowds: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Place each set in a `tile` for every cell that its own cell has to be joined with."""
     both_ways = pairs.selectExpr(
         "explode(array_distinct(array(array(group_a, group_b), array(group_b, group_a)))) AS pair"
     ).selectExpr("pair[0] AS group", "pair[1] AS other")
@@ -300,19 +315,32 @@ def _tiles(sets: DataFrame, pairs: DataFrame, sets_per_cell: int) -> DataFrame:
     here = F.array("group", F.expr("pmod(xxhash64(set_id), coalesce(cells, 1))"))
     there = F.array("other", "other_cell")
     return (
-        fan_out_join(lookup_join(sets, crowds, ["group"]), stored(partners), ["group"])
+        fan_out_join(lookup_join(groups, crowds, ["group"]), stored(partners), ["group"])
         .withColumn("tile", F.concat(F.least(here, there), F.greatest(here, there)))
         .withColumns({"is_left": here <= there, "is_right": here >= there})
     )
 
 
-def _join_tiles(sets: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
+def _join_tiles(
+    docs: DataFrame,
+    origins: DataFrame,
+    width: int,
+    threshold: Fraction,
+    spanning: bool,
+    places: DataFrame,
+) -> DataFrame:
+    """Bring one text of each placed set, by its `origins`, to its tiles, and link them there."""
+
     def join(tile: pa.Table) -> pa.Table:
         # A fixed order makes a retried task choose the same links.
         tile = tile.sort_by("set_id")
-        ids, sides = tile["set_id"].to_numpy(), (tile["is_left"], tile["is_right"])
-        found = join_sets(*list_view(tile["tokens"]), *map(np.asarray, sides), threshold, spanning)
+        sets, ids = _shingles(tile["text"].combine_chunks(), width), tile["set_id"].to_numpy()
+        sides = np.asarray(tile["is_left"]), np.asarray(tile["is_right"])
+        found = join_sets(*sets, *sides, threshold, spanning)
         return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]], "overlap": found[:, 2]})
 
-    tiles = sets.select("tile", "set_id", "tokens", "is_left", "is_right").groupBy("tile")
+    places = stored(places.select("set_id", "tile", "is_left", "is_right"))
+    wanted = origins.join(places, "set_id", "left_semi")
+    texts = attach(docs.select("doc_id", "text"), wanted, "inner").drop("doc_id")
+    tiles = texts.dropDuplicates(["set_id"]).join(places, "set_id").groupBy("tile")
     return tiles.applyInArrow(join, "a bigint, b bigint, overlap bigint")
