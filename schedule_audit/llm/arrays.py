@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +64,19 @@ def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[slic
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, budget)
 
 
+def gathered(tables: Iterable[pa.Table], least_bytes: int) -> Iterator[pa.Table]:
+    """Consecutive tables put together until they have `least_bytes`, but for the last."""
+    held, size = [], 0
+    for table in tables:
+        held.append(table)
+        size += table.nbytes
+        if size >= least_bytes:
+            yield pa.concat_tables(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_tables(held)
+
+
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and their bounds. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -6,17 +6,21 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from schedule_audit.llm.arrays import list_view, lists, text_portions
+from schedule_audit.llm.arrays import PORTION_BYTES, list_view, lists, text_portions
 from schedule_audit.operators.joins import sparse_join
 
 # Rows that agree in both get the same results, so this identifies a document even if ids repeat.
 DOCUMENT = ("doc_id", "text_hash")
 
+# Spark's default of 64 MB is held several times over outside the heap, in the JVM and in Python.
+BATCH_BYTES = 2**23
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _COUNTERS_PER_ROW = 2**10
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -63,6 +67,30 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
     return joined.drop("_id", "text_hash")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python `BATCH_BYTES` at a time, unless it has chosen a size itself."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def map_batches(
+    rows: DataFrame,
+    convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """`mapInArrow` under `limit_batches`, which hands freed memory back as it goes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in convert(batches):
+            yield batch
+            if batch.nbytes > PORTION_BYTES:
+                pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
+
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
 def map_texts(
     docs: DataFrame, compute: Callable[..., Columns], schema: str, *others: str
 ) -> DataFrame:
@@ -70,6 +98,7 @@ def map_texts(
 
     It is given a portion of bounded size at a time. The remaining columns never enter Python.
     """
+    limit_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     record = to_arrow_type(fields)
 
@@ -133,7 +162,7 @@ def count_slots(
 
     schema = "piece bigint, counts array<bigint>"
     totals = (
-        rows.mapInArrow(count, schema)
+        map_batches(rows, count, schema)
         .repartition("piece")
         .mapInArrow(lambda batches: iter([filled_rows(total(batches))]), schema)
     )

@@ -31,10 +31,11 @@ from schedule_audit.llm.arrays import (
     ranges,
     text_portions,
 )
-from schedule_audit.llm.corpus import DOCUMENT, Columns, keyed_texts, map_texts
+from schedule_audit.llm.corpus import DOCUMENT, Columns, keyed_texts, map_batches, map_texts
 from schedule_audit.llm.words import LETTERS_AND_DIGITS, Words
 
-SEGMENT_BYTES = 2**23
+# A segment ends with its batch at the latest.
+SEGMENT_BYTES = 10 * 2**20
 QUERY_BLOCK_BYTES = 2**24
 
 _CANDIDATES_AT_ONCE = 2**19
@@ -79,7 +80,7 @@ class PositionalIndex:
                 for portion in text_portions(batch["text"], segment_bytes):
                     yield from _segment(next(numbers), batch[portion]).to_batches()
 
-        return cls(stored(keyed_texts(docs).mapInArrow(invert, _TABLE), path))
+        return cls(stored(map_batches(keyed_texts(docs), invert, _TABLE), path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PositionalIndex:

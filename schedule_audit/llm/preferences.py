@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from schedule_audit.cluster import stored
 from schedule_audit.llm.arrays import PORTION_BYTES, portions
+from schedule_audit.llm.corpus import limit_batches
 from schedule_audit.operators.joins import lookup_join, sparse_join
 
 PAIR = ("pair_id", "chosen_id", "rejected_id")
@@ -82,6 +83,7 @@ def format_preferences(
         *(F.slice(side, shared + 1, F.size(side)).alias(side) for side in _PARTS[1:]),
         "size",
     )
+    limit_batches(turns.sparkSession)
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     vocabulary = turns.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 

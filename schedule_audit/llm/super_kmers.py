@@ -15,7 +15,7 @@ No bucket grows with a group of copies or with a common line:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -31,13 +31,14 @@ from schedule_audit.llm.arrays import (
     PORTION_BYTES,
     bounds_of,
     changes,
+    gathered,
     gram_hashes,
     owners,
     portions,
     ranges,
     text_portions,
 )
-from schedule_audit.llm.corpus import DOCUMENT, keyed_texts, merged_spans, uniform
+from schedule_audit.llm.corpus import DOCUMENT, keyed_texts, map_batches, merged_spans, uniform
 
 STRETCHES_PER_BUCKET = 1024
 
@@ -46,8 +47,8 @@ _SURVEYED_PER_BUCKET = 32
 _MAX_CROWDED_MINIMISERS = 2**21
 _DICTIONARY_SAMPLES, _DICTIONARY_SAMPLE_BYTES, _DICTIONARY_BYTES = 8192, 320, 2**16
 
-_MERGE_BYTES = 2**24
-_WINDOWS_PER_SORT = 2**17
+_MERGE_BYTES = 2**22
+_WINDOWS_PER_SORT = 2**15
 _PLACE = "doc_id bigint, text_hash bigint, first int, windows int"
 
 
@@ -88,16 +89,16 @@ def repeated_spans(
     """For each `DOCUMENT` with windows that also start elsewhere, the `spans` that those cover."""
     texts = keyed_texts(docs)
     plan = docs.sparkSession.sparkContext.broadcast(_survey(texts, windows, stretches_per_bucket))
-    stretches = texts.mapInArrow(
+    stretches = map_batches(
+        texts,
         lambda batches: _send(batches, windows, *plan.value),
         f"{_PLACE}, bucket bigint, packed binary, copies bigint",
     )
-    return merged_spans(
-        stretches.repartition(F.coalesce("bucket", F.xxhash64(*DOCUMENT, "first")))
-        .sortWithinPartitions("bucket")
-        .mapInArrow(lambda batches: _count(batches, windows, plan.value[1]), _PLACE)
-        .selectExpr(*DOCUMENT, "first AS start", f"first + windows + {windows.length - 1} AS end")
-    )
+    destination = F.coalesce("bucket", F.xxhash64(*DOCUMENT, "first"))
+    buckets = stretches.repartition(destination).sortWithinPartitions("bucket")
+    runs = map_batches(buckets, lambda batches: _count(batches, windows, plan.value[1]), _PLACE)
+    end = F.col("first") + F.col("windows") + windows.length - 1
+    return merged_spans(runs.withColumns({"start": F.col("first"), "end": end}))
 
 
 def _survey(texts: DataFrame, windows: Windows, capacity: int) -> tuple[np.ndarray, bytes]:
@@ -115,7 +116,7 @@ def _survey(texts: DataFrame, windows: Windows, capacity: int) -> tuple[np.ndarr
                     yield pa.record_batch({"bucket": cut.bucket, "stretch": digests.view(np.int64)})
 
     crowded = (
-        sample.mapInArrow(list_stretches, "bucket bigint, stretch bigint")
+        map_batches(sample, list_stretches, "bucket bigint, stretch bigint")
         .groupBy("bucket")
         .agg(F.count_distinct("stretch").alias("stretches"))
         .where(F.col("stretches") > capacity * rate)
@@ -220,7 +221,8 @@ def _send(
             .append_column("copies", pa.array(np.ones_like(done.bucket)))
         )
         if again.any():
-            texts = pa.array(cut[again].spelt(), pa.binary())
+            # PyArrow never lets go of a memory view, nor then of the batch behind it.
+            texts = pa.array(map(bytes, cut[again].spelt()), pa.binary())
             yield from route(texts, places.filter(again), longer)
 
     def from_documents() -> Iterator[pa.Table]:
@@ -228,23 +230,11 @@ def _send(
             origins = batch.select(DOCUMENT).append_column("first", [0] * len(batch))
             yield from route(batch["text"], pa.table(origins), windows.minimiser_lengths)
 
-    for stretches in _gathered(from_documents()):
+    for stretches in gathered(from_documents(), _MERGE_BYTES):
         distinct, copies = _merge_copies(stretches)
         yield from pa.concat_tables([distinct, copies], promote_options="default").to_batches()
 
 
-def _gathered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
-    held, size = [], 0
-    for table in tables:
-        held.append(table)
-        size += table.nbytes
-        if size >= _MERGE_BYTES:
-            yield pa.concat_tables(held)
-            held, size = [], 0
-    if held:
-        yield pa.concat_tables(held)
-
-
 def _merge_copies(stretches: pa.Table) -> tuple[pa.Table, pa.Table]:
     """The first of equal stretches, with all their `copies`; and the places of the others."""
     codes = stretches["packed"].combine_chunks().dictionary_encode().indices.to_numpy()
