@@ -45,7 +45,8 @@ STRETCHES_PER_BUCKET = 1024
 # Planning only decides where windows meet and how tightly they are packed, never what is found.
 _SURVEYED_PER_BUCKET = 32
 _MAX_CROWDED_MINIMISERS = 2**21
-_DICTIONARY_SAMPLES, _DICTIONARY_SAMPLE_BYTES, _DICTIONARY_BYTES = 8192, 320, 2**16
+_DICTIONARY_SAMPLES, _DICTIONARY_SAMPLE_BYTES, _DICTIONARY_BYTES = 8192, 320, 2**18
+_PACKING_LEVEL, _FRAME = 5, zstandard.FORMAT_ZSTD1_MAGICLESS
 
 _MERGE_BYTES = 2**22
 _WINDOWS_PER_SORT = 2**15
@@ -198,7 +199,13 @@ def _send(
 ) -> Iterator[pa.RecordBatch]:
     """Cut documents into packed stretches, merging the equal ones that this task sees together."""
     packer = zstandard.ZstdCompressor(
-        1, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
+        dict_data=zstandard.ZstdCompressionDict(dictionary),
+        compression_params=zstandard.ZstdCompressionParameters.from_level(
+            _PACKING_LEVEL,
+            source_size=_DICTIONARY_SAMPLE_BYTES,
+            dict_size=len(dictionary),
+            format=_FRAME,
+        ),
     )
 
     def route(texts: pa.Array, places: pa.Table, lengths: list[int]) -> Iterator[pa.Table]:
@@ -248,7 +255,7 @@ def _count(
     batches: Iterator[pa.RecordBatch], windows: Windows, dictionary: bytes
 ) -> Iterator[pa.RecordBatch]:
     """From stretches sorted by bucket, the places of all runs of repeated windows."""
-    unpacker = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+    unpacker = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary), format=_FRAME)
 
     def repeats_in(buckets: pa.Table) -> Iterator[pa.RecordBatch]:
         sizes = np.unique(buckets["bucket"].to_numpy(), return_counts=True)[1]
