@@ -80,9 +80,9 @@ def base_statistics(text: str | None) -> tuple[int, ...]:
 
 
 def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assigned = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
-        ("assign", re.compile(assignment, re.ASCII | re.IGNORECASE), 2, 6),
+        ("assign", re.compile(assigned, re.ASCII | re.IGNORECASE), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]

@@ -42,7 +42,9 @@ def odd_corpus(seed: int = 1) -> list[Doc]:
     word_lists += [prose(draw, n) + passage + prose(draw, 40 - n) for n in range(0, 41, 4)]
     word_lists += [prose(draw, 30) + line + prose(draw, 30) for _ in range(25)]
     word_lists += [passage[:n] for n in (1, 2, 3, 4, 34, 35, 36)]
-    word_lists += [prose(draw, n, "de") * times for n, times in [(1, 300), (3, 50), (37, 2), (90, 3)]]
+    word_lists += [
+        prose(draw, n, "de") * times for n, times in [(1, 300), (3, 50), (37, 2), (90, 3)]
+    ]
     word_lists += [["echo"] * 35, ["twice"] * 36, prose(draw, 200, "fr")]
     texts = [" ".join(words) for words in word_lists]
     texts += [" \t" + "\r\n\v".join(base) + "\f", " ".join(base).upper(), " ".join(base)]

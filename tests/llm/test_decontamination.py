@@ -11,7 +11,9 @@ from tests.llm.corpora import frame
 from tests.support import tuples
 
 QUESTION = "one two three four five six seven eight nine ten eleven"
-ITEMS = [(9, QUESTION), (10, "Two, three!"), (10, "two three"), (None, "lost id"), (3, "?!"), (4, None)]
+ITEMS = [
+    (9, QUESTION), (10, "Two, three!"), (10, "two three"), (None, "lost id"), (3, "?!"), (4, None)
+]
 DOCS = [
     (1, f"Say: {QUESTION.upper().replace(' ', '_')}."),
     (2, QUESTION.replace("two", "two and")),
@@ -36,7 +38,9 @@ def test_phrase_and_proximity_matches(spark, tmp_path, slop, block_bytes):
     texts = [",\n".join(draw.choices(vocabulary, k=draw.randint(0, 60))) for _ in range(40)]
     phrases = {terms(" ".join(draw.choices(vocabulary, k=draw.randint(1, 6)))) for _ in range(40)}
     asked = [" ".join(phrase) for phrase in phrases] + ["a unheard", "", None]
-    PositionalIndex.build(frame(spark, enumerate(texts)), str(tmp_path / "index"), segment_bytes=500)
+    PositionalIndex.build(
+        frame(spark, enumerate(texts)), str(tmp_path / "index"), segment_bytes=500
+    )
     found = PositionalIndex.load(spark, str(tmp_path / "index")).search(
         small_table(spark, zip(asked), "phrase string"), slop, block_bytes
     )

@@ -32,7 +32,9 @@ def smallest_ids(docs, width, threshold):
 
 @settings(deadline=None, max_examples=200)
 @given(
-    st.lists(st.tuples(st.integers(1, 24), st.frozensets(st.integers(1, 30), max_size=4)), min_size=1),
+    st.lists(
+        st.tuples(st.integers(1, 24), st.frozensets(st.integers(1, 30), max_size=4)), min_size=1
+    ),
     st.sampled_from([Fraction(1, 3), Fraction(4, 5), Fraction(9, 10), Fraction(1)]),
     st.booleans(),
 )
@@ -83,11 +85,15 @@ def test_a_crowd_of_near_copies_is_connected_without_pairing_it_up(spark):
     docs = frame(spark, [(n, f"{base} copy{n}") for n in range(1500)])
     links = tuples(jaccard_join(docs, spanning=True, sets_per_cell=50).links, "a", "b")
     assert len(links) < 2 * 1500
-    assert [len(group) for group in components({n for link in links for n in link}, links)] == [1500]
+    assert [
+        len(group) for group in components({n for link in links for n in link}, links)
+    ] == [1500]
 
 
 def test_one_document_of_each_group_stays(spark):
     text, other = (" ".join(prose(Random(seed), 100)) for seed in (7, 8))
     staying = [(1, text), (4, other), (5, None), (6, ""), (None, "no id")]
-    going = [(1, text), (2, text.upper()), (3, f"{text} more"), (None, other), (4, other), (5, None)]
+    going = [
+        (1, text), (2, text.upper()), (3, f"{text} more"), (None, other), (4, other), (5, None)
+    ]
     assert Counter(tuples(drop_near_duplicates(frame(spark, going + staying)))) == Counter(staying)

@@ -17,7 +17,9 @@ def classifier(spark):
     draw = Random(14)
     rows = [(" ".join(prose(draw, 300, lang)), lang) for lang in [*DOMAINS, "es"] * 50]
     examples = [*rows, (None, "en"), ("no domain", None)]
-    return fit_domain_classifier(small_table(spark, examples, "text string, domain string"), DOMAINS)
+    return fit_domain_classifier(
+        small_table(spark, examples, "text string, domain string"), DOMAINS
+    )
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +32,9 @@ def docs(spark):
 
 
 def test_posteriors_are_sure_of_pure_texts_and_divided_on_mixed_ones(classifier, docs):
-    posteriors = np.array([row.posterior for row in classifier.predict(docs).sort("doc_id").collect()])
+    posteriors = np.array(
+        [row.posterior for row in classifier.predict(docs).sort("doc_id").collect()]
+    )
     assert posteriors.sum(axis=1) == pytest.approx(1)
     assert posteriors[:300, 0].min() > 0.95 and posteriors[301:500:4, 2].min() > 0.95
     assert posteriors[302:500:4].mean(axis=0) == pytest.approx([0.5, 0.5, 0], abs=0.1)

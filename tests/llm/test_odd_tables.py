@@ -16,8 +16,10 @@ from schedule_audit.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpora import frame, odd_corpus, prose
 
 # Names that the operators use inside or for results, and some that need quoting.
-CLASHING = """text_hash _id _hash _aside_0 spans count first kept N_Words rate copies copy draw slice
-    size words rule owner found secrets leaks is_first posterior domain shard a.b `c`""".split()
+CLASHING = """
+    text_hash _id _hash _aside_0 spans count first kept N_Words rate copies copy draw slice size
+    words rule owner found secrets leaks is_first posterior domain shard a.b `c`
+""".split()
 
 ANNOTATORS = {
     "secrets": lambda docs, labels: scan_secrets(docs),

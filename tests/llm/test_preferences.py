@@ -17,7 +17,9 @@ CONVERSATIONS = {
     4: [("user", "Be brief."), (None, None), ("assistant", "word " * 50_000)],
 }
 # Each pair's id, its chosen and its rejected conversation, and how many turns they share.
-PAIRS = [(1, 1, 2, 4), (2, 1, 3, 4), (3, 1, 1, 7), (4, 4, 1, 0), (5, 99, 3, 0), (None, None, None, 0)]
+PAIRS = [
+    (1, 1, 2, 4), (2, 1, 3, 4), (3, 1, 1, 7), (4, 4, 1, 0), (5, 99, 3, 0), (None, None, None, 0)
+]
 
 
 def rendered(turns):
@@ -40,7 +42,9 @@ def inputs(spark):
     ]
     schema = "conv_id int, turn bigint, role string, text string, pair_id string, chosen string"
     pair_schema = "pair_id bigint, chosen_id bigint, rejected_id bigint, text bigint"
-    return small_table(spark, rows[::-1] + rows[:3], schema), small_table(spark, PAIRS * 2, pair_schema)
+    return small_table(spark, rows[::-1] + rows[:3], schema), small_table(
+        spark, PAIRS * 2, pair_schema
+    )
 
 
 @pytest.mark.parametrize("turns_per_piece", [1024, 3, 1])
@@ -73,4 +77,6 @@ def test_only_pairs_with_a_reply_on_both_sides_are_trainable(inputs):
 def test_empty_tables(inputs):
     turns, pairs = inputs
     assert format_preferences(turns, pairs.limit(0)).collect() == []
-    assert {row.prompt + row.chosen for row in format_preferences(turns.limit(0), pairs).collect()} == {""}
+    assert {
+        row.prompt + row.chosen for row in format_preferences(turns.limit(0), pairs).collect()
+    } == {""}

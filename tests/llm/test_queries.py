@@ -87,7 +87,9 @@ def test_repeated_bytes(spark, sample_folder, texts):
 def test_shard_places(spark, sample_folder, texts):
     rows = queries.shard_places(spark, sample_folder).collect()
     assert sorted(row[:3] for row in rows) == sorted(
-        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        (
+            doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())
+        ) for doc_id, text in texts.items()
     )
     assert {row.shard for row in rows} == set(range(16))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {16}
@@ -105,7 +107,9 @@ def test_mixing_rates_bring_the_true_languages_to_their_weights(spark, sample_fo
 def test_the_pipeline_leaves_good_distinct_clean_documents(spark, sample_folder, texts, leaks):
     rows = corpus_pipeline.run(spark, sample_folder).collect()
     kept = {row.doc_id for row in rows}
-    good = {row.doc_id for row in queries.quality_scores(spark, sample_folder).collect() if row.kept}
+    good = {
+        row.doc_id for row in queries.quality_scores(spark, sample_folder).collect() if row.kept
+    }
     assert len(texts) / 2 < len(kept) and kept <= good
     assert all(row.text == texts[row.doc_id] for row in rows)
     assert not any(leaks[doc_id][0] for doc_id in kept)

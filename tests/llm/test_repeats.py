@@ -59,7 +59,9 @@ def test_words_are_split_and_hashed_like_strings(texts):
 
 @settings(deadline=None)
 @given(
-    st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 20, b"a" * 45]), min_size=9, max_size=40),
+    st.lists(
+        st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 20, b"a" * 45]), min_size=9, max_size=40
+    ),
     st.integers(1, 70),
     st.sampled_from([0, 8, 32]),
 )
