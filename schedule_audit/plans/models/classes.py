@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
 from schedule_audit.cluster import stored
-from schedule_audit.plans.models.examples import band, latest_records, trait_encoder, traits
+from schedule_audit.operators.joins import lookup_join
+from schedule_audit.plans.models.examples import band, latest_records, traits
 from schedule_audit.rules.vehicles import CLASS_CODES
 from schedule_audit.sources.tables import Tables
 
@@ -29,6 +28,8 @@ CONSTRUCTION_PREDICTORS = (
     "occupancy",
 )
 
+_SMOOTHING = 0.1
+
 
 def classify(
     rows: DataFrame,
@@ -39,25 +40,31 @@ def classify(
 ) -> DataFrame:
     """Give every asset a `predicted` class and a `confidence`; nulls if there is nothing to learn.
 
-    Naive Bayes learns, in a single pass, from the assets whose `label` is one of `classes` and
-    that are not held out. Its accuracy on the held-out ones is logged.
+    Naive Bayes learns from the assets whose `label` is one of `classes` and that are not held out.
+    Its accuracy on the held-out ones is logged. The model is a table with a row per trait, joined
+    to the assets, so there may be any number of traits.
     """
     kept = [id_column, "row_id", "held_out", label]
     examples = stored(latest_records(rows, id_column).select(*kept, traits(predictors)))
     training = examples.where(F.col(label).isin(*classes) & ~F.col("held_out"))
-    seen = sorted(row[label] for row in training.select(label).distinct().collect())
-    if not seen:
+    sizes = dict(sorted(training.groupBy(label).count().collect()))
+    if not sizes:
         return examples.selectExpr(*kept, "string(NULL) AS predicted", "double(NULL) AS confidence")
 
-    numbered = training.withColumn("class_no", F.array_position(F.lit(seen), F.col(label)) - 1)
-    model = Pipeline(stages=[trait_encoder(), NaiveBayes(labelCol="class_no", smoothing=0.1)])
-    predictions = (
-        model.fit(numbered)
-        .transform(examples)
-        .select(
+    evidence = _log_likelihoods(training, label, list(sizes))
+    scores = (
+        math.log(size) + F.zeroifnull(F.sum(F.get("evidence", at)))
+        for at, size in enumerate(sizes.values())
+    )
+    predictions = stored(
+        lookup_join(examples.select(*kept, F.explode("traits").alias("trait")), evidence, ["trait"])
+        .groupBy(*kept)
+        .agg(F.array(*scores).alias("scores"))
+        .withColumns({"classes": F.lit(list(sizes)), "best": F.array_max("scores")})
+        .selectExpr(
             *kept,
-            F.lit(seen)[F.col("prediction").cast("int")].alias("predicted"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
+            "classes[int(array_position(scores, best)) - 1] AS predicted",
+            "1 / aggregate(scores, 0D, (odds, score) -> odds + exp(score - best)) AS confidence",
         )
     )
     quality = held_out_accuracy(predictions, label, classes)
@@ -65,6 +72,19 @@ def classify(
     return predictions
 
 
+def _log_likelihoods(training: DataFrame, label: str, classes: Sequence[str]) -> DataFrame:
+    """Each `trait` with its `evidence` for each class, in decimals so that sums are repeatable."""
+    counts = stored(
+        training.select(label, F.explode("traits").alias("trait"))
+        .groupBy("trait")
+        .agg(F.array(*(F.count_if(F.col(label) == name) for name in classes)).alias("counts"))
+    )
+    smoothed = [F.get("counts", at) + _SMOOTHING for at in range(len(classes))]
+    totals = counts.agg(*map(F.sum, smoothed)).first()
+    logs = F.array(*(F.log(count / total) for count, total in zip(smoothed, totals, strict=True)))
+    return counts.select("trait", logs.cast("array<decimal(14,9)>").alias("evidence"))
+
+
 def held_out_accuracy(predictions: DataFrame, label: str, classes: Sequence[str]) -> Row:
     """The number of labelled, held-out `assets`, and the `accuracy` of `classify` on them."""
     tested = predictions.where(F.col(label).isin(*classes) & F.col("held_out"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from schedule_audit.operators.ranking import first_rows
 
-# Only the most frequent traits become features, which bounds a model's size.
-MAX_FEATURES = 1000
+# The largest vocabulary that Spark accepts; its default would leave rare traits out.
+_ALL_TRAITS = 2**31 - 1
 
 
 def latest_records(rows: DataFrame, id_column: str) -> DataFrame:
@@ -31,7 +31,7 @@ def traits(predictors: Mapping[str, Column]) -> Column:
 
 def trait_encoder() -> CountVectorizer:
     """Turns `traits` into `features`, passing over those it did not see while learning."""
-    return CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_FEATURES)
+    return CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_ALL_TRAITS)
 
 
 def band(amount: Column, per_doubling: int = 1) -> Column:

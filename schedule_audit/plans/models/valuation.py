@@ -17,6 +17,7 @@ from schedule_audit.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 _RIDGE = 1e-3
+_TOLERANCE = 1e-4
 
 # In the second fit, a record that the first one missed by this much in the logarithm counts half.
 _HALF_WEIGHT_MISS = 0.5
@@ -48,7 +49,7 @@ def predict_values(buildings: DataFrame) -> DataFrame:
 
     encoder = trait_encoder().fit(training)
     encoded = encoder.transform(training)
-    regression = LinearRegression(regParam=_RIDGE, solver="normal")
+    regression = LinearRegression(regParam=_RIDGE, solver="l-bfgs", tol=_TOLERANCE)
     miss = (F.col("label") - F.col("prediction")) / _HALF_WEIGHT_MISS
     weighted = regression.fit(encoded).transform(encoded).withColumn("weight", 1 / (1 + miss**4))
     model = regression.setWeightCol("weight").fit(weighted.drop("prediction"))

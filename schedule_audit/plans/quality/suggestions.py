@@ -7,7 +7,9 @@ would cost. An approved proposal can be pasted as it is into a rule file for `ru
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from decimal import ROUND_CEILING, ROUND_FLOOR, Context
 from typing import Any
 
@@ -22,13 +24,10 @@ from schedule_audit.plans.quality.profile import value_counts
 from schedule_audit.rules.config import parse_rules
 from schedule_audit.sources.tables import Tables
 
-# The share of past rows that a proposal may reject, and the longest list worth reading.
-TOLERANCE = 0.01
-MAX_LISTED_VALUES = 20
+log = logging.getLogger(__name__)
 
-# Rarer values are taken for slips. The share also bounds how many values of a column are gathered.
-_LEAST_VALUE_SHARE = 0.001
-_LEAST_VALUE_COUNT = 10
+# The share of past rows that a proposal may reject.
+TOLERANCE = 0.01
 
 _SIGNIFICANT_DIGITS = 2
 _SCHEMA = """
@@ -39,7 +38,21 @@ _SCHEMA = """
 Entry = dict[str, Any]
 
 
-def suggest_rules(rows: DataFrame, line: Line) -> DataFrame:
+@dataclass(frozen=True)
+class ListLimits:
+    """What makes an allowed list worth proposing.
+
+    A value is listed if at least `least_count` rows, and `least_share` of the filled ones, hold it;
+    rarer ones are taken for slips. A column with more than `max_values` such values is taken for
+    free text, and logged. With None, a list may have up to 1 / `least_share` values.
+    """
+
+    max_values: int | None = 20
+    least_count: int = 10
+    least_share: float = 0.001
+
+
+def suggest_rules(rows: DataFrame, line: Line, limits: ListLimits = ListLimits()) -> DataFrame:
     """At most two proposals for each column that the line's rules leave unchecked.
 
     `rule` is the proposal as JSON. A table with a single run is both learned from and tried.
@@ -48,9 +61,10 @@ def suggest_rules(rows: DataFrame, line: Line) -> DataFrame:
     past, latest = in_runs(rows, runs[:-1] or runs), in_runs(rows, runs[-1:])
     checked = {name for rule in line.rules for name in rule.check.columns}
     fields = [field for field in line.layout.fields if field.name not in checked]
+    texts = [field.name for field in fields if field.type == "string" and not field.wrapped]
     candidates = [
         *({"name": f"{f.name}_missing", "kind": "required", "columns": [f.name]} for f in fields),
-        *_allowed_lists(past, [f.name for f in fields if f.type == "string" and not f.wrapped]),
+        *_allowed_lists(past, texts, limits),
         *_ranges(past, [f.name for f in fields if f.name in line.layout.numbers]),
     ]
     checks = [rule.check for rule in parse_rules(candidates)]
@@ -65,21 +79,21 @@ def suggest_rules(rows: DataFrame, line: Line) -> DataFrame:
     return small_table(rows.sparkSession, proposals, _SCHEMA)
 
 
-def _allowed_lists(rows: DataFrame, columns: Sequence[str]) -> list[Entry]:
+def _allowed_lists(rows: DataFrame, columns: Sequence[str], limits: ListLimits) -> Iterator[Entry]:
     counts = stored(value_counts(rows, columns).where("value IS NOT NULL"))
     # One row per column, so this can always be broadcast.
     filled = counts.groupBy("column_name").agg(F.sum("count").alias("filled"))
     lists = (
         counts.join(F.broadcast(filled), "column_name")
-        .where(f"count >= greatest({_LEAST_VALUE_COUNT}, {_LEAST_VALUE_SHARE} * filled)")
+        .where(f"count >= greatest({limits.least_count}, {limits.least_share} * filled)")
         .groupBy("column_name")
         .agg(F.sort_array(F.collect_list("value")).alias("common"))
-        .where(F.size("common") <= MAX_LISTED_VALUES)
     )
-    return [
-        {"name": f"{name}_unknown", "kind": "one_of", "column": name, "values": common}
-        for name, common in sorted(lists.collect())
-    ]
+    for name, common in sorted(lists.collect()):
+        if limits.max_values is None or len(common) <= limits.max_values:
+            yield {"name": f"{name}_unknown", "kind": "one_of", "column": name, "values": common}
+        else:
+            log.info("no list is proposed for %s, which has %d common values", name, len(common))
 
 
 def _ranges(rows: DataFrame, columns: Sequence[str]) -> list[Entry]:

@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from itertools import product
 from statistics import median
 
 import pytest
@@ -13,7 +14,12 @@ from schedule_audit.operators.validation import tag_violations
 from schedule_audit.plans.models.anomalies import building_anomaly_scores
 from schedule_audit.plans.models.classes import ISO_CLASSES, iso_class_model, vehicle_type_model
 from schedule_audit.plans.models.valuation import building_value_model
-from schedule_audit.plans.quality.suggestions import TOLERANCE, rule_suggestions, suggest_rules
+from schedule_audit.plans.quality.suggestions import (
+    TOLERANCE,
+    ListLimits,
+    rule_suggestions,
+    suggest_rules,
+)
 from schedule_audit.rules.config import parse_rules
 from schedule_audit.rules.vehicles import CLASS_CODES
 from schedule_audit.sources.tables import Tables
@@ -62,6 +68,26 @@ def test_classes_beat_the_most_frequent_label_by_far(spark, sample_folder, label
     assert f"on {len(tested)} held-out assets" in caplog.text
 
 
+def test_thousands_of_model_names_are_all_learned(spark, tables_of):
+    names = ["".join(letters) for letters in product("abcdefghijklmnopqr", repeat=3)][:5000]
+    rows = [
+        vehicle(vehicle_id=f"{name}{copy}", model=name, vehicle_type=CLASS_CODES[at % 8])
+        for at, name in enumerate(names)
+        for copy in range(3)
+    ]
+    tested = vehicle_type_model(spark, tables_of(vehicle_rows=rows).folder).where("held_out")
+    assert tested.where("predicted_type = vehicle_type").count() == 5000
+
+
+def test_the_limits_on_proposed_lists_can_be_lifted(tables_of, caplog):
+    caplog.set_level("INFO", "schedule_audit")
+    rows = tables_of(vehicle_rows=[vehicle(make=f"Make {n % 30}") for n in range(300)]).vehicles()
+    for limits, proposed in {ListLimits(): 0, ListLimits(max_values=None): 1}.items():
+        lists = suggest_rules(rows, AUTO, limits).where("column_name = 'make' AND kind = 'one_of'")
+        assert lists.count() == proposed
+    assert "make, which has 30 common values" in caplog.text
+
+
 def test_every_building_with_an_area_gets_a_value(spark, folder):
     found = building_value_model(spark, folder)
     assert tuples(found, "asset_id", "row_id", "building_value") == [
