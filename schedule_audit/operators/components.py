@@ -1,9 +1,10 @@
 """Connected components of a graph, by repeated contraction.
 
-In each pass every node joins the node with the smallest hash among itself and its neighbours
-(Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). The number of nodes
-falls by a constant factor whatever the graph's shape, so a long chain takes few passes, and a hub
-is only ever aggregated, never gathered.
+In each pass every node joins the first among itself and its neighbours. Every other pass orders
+nodes by a new hash, under which their number falls by a constant factor whatever the graph's shape
+(Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). The passes between
+go by id, and finish at once the cliques and the stars around a first node that most links form. A
+hub is only ever aggregated, never gathered.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def _simple_graph(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _choose_leaders(graph: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(seed), node) if seed % 2 else F.col(node)
 
     preferred = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     return (

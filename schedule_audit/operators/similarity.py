@@ -5,25 +5,34 @@ Three filters narrow down the candidates, and none of them can miss a pair:
 * Similar sets differ in few trigrams. Dealt by hash into more parts than that, they agree in at
   least one whole part (Arasu, Ganti and Kaushik, "Efficient exact set-similarity joins", 2006).
 * Where many texts agree in a part, similar ones must also share one of their rarest trigrams
-  (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins", 2006).
+  (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins", 2006). Where many do
+  that too, they must share one of the next rarest as well, and so on.
 * Each trigram flips one of 64 bits, so similar sets differ in few of those as well (Sandes,
   Teodoro and Melo, "Bitmap filter", 2020).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schedule_audit.cluster import stored
 from schedule_audit.functions.text import trigrams
-from schedule_audit.operators.joins import lookup_join
-from schedule_audit.operators.reshape import where_computed
+from schedule_audit.operators.duplicates import repeated_keys
+from schedule_audit.operators.joins import fan_out_join, lookup_join
+from schedule_audit.operators.reshape import union_all, where_computed
 
-MAX_TEXTS_IN_BUCKET = 200
+MAX_TEXTS_IN_BUCKET = 32
+
+# Each split multiplies a text's entries, the more so the more trigrams a partner may lack. A bucket
+# is split only within these limits, and joined in tiles if it is still crowded then.
+_MAX_SPLITS = 4
+_MAX_ENTRIES_PER_PART = 64
 
 # Part counts are taken from the powers of this, so that texts of nearly equal size share one.
 _PART_COUNT_STEP = 1.2
@@ -31,7 +40,8 @@ _PART_COUNT_STEP = 1.2
 # A text with more parts has too many rare trigrams to combine with each, and goes by those alone.
 _MAX_COMBINED_PARTS = 20
 
-_ENTRY = ("id", "bits", "parts", "bucket")
+# `rarity` is the rank of the trigram by which the entry's bucket was last split.
+_ENTRY = ("id", "bits", "size", "parts", "bucket", "rarity")
 
 
 def similar_texts(
@@ -49,15 +59,7 @@ def similar_texts(
     texts = stored(
         different.where("length(text) >= 3").withColumn("id", F.monotonically_increasing_id())
     )
-    entries = stored(_part_buckets(texts, keys, threshold))
-    sizes = stored(entries.groupBy("bucket").count().where("count > 1"))
-
-    is_crowded = F.col("count") > max_texts_in_bucket
-    buckets = lookup_join(entries, sizes.where(~is_crowded), ["bucket"], "inner").select(*_ENTRY)
-    if not sizes.where(is_crowded).isEmpty():
-        crowded = lookup_join(entries, sizes.where(is_crowded), ["bucket"], "inner")
-        buckets = buckets.union(stored(_split_by_rarest(crowded, texts, keys, threshold)))
-
+    buckets = _small_buckets(texts, keys, threshold, max_texts_in_bucket)
     return (
         _candidates(buckets)
         .transform(lookup_join, texts.toDF(*keys, "text_a", "id_a"), ["id_a"], "inner")
@@ -71,6 +73,32 @@ def similar_texts(
     )
 
 
+def _small_buckets(
+    texts: DataFrame, keys: Sequence[str], threshold: Fraction, max_texts: int
+) -> DataFrame:
+    """Entries such that similar texts share a bucket. Crowded buckets are split repeatedly."""
+    entries, settled, rarest = stored(_part_buckets(texts, keys, threshold)), [], None
+    for depth in count(1):
+        is_crowded = (F.count("*") > max_texts) & _can_split(depth, threshold)
+        shared = stored(repeated_keys(entries, ["bucket"], is_crowded.alias("is_crowded")))
+        settled.append(lookup_join(entries, shared.where("NOT is_crowded"), ["bucket"], "inner"))
+        if shared.where("is_crowded").isEmpty():
+            return stored(union_all(settled).select("id", "bits", "parts", "bucket"))
+        crowded = lookup_join(entries, shared.where("is_crowded"), ["bucket"], "inner")
+        if rarest is None:
+            involved = texts.join(crowded, "id", "left_semi")
+            rarest = stored(_rarest_trigrams(involved, keys, threshold))
+        entries = stored(_split(crowded, rarest, depth))
+
+
+def _can_split(depth: int, threshold: Fraction) -> Column:
+    """Over a bucket's entries: must its texts share `depth` trigrams, and can those be listed?"""
+    may_lack = F.max("size") - _least_overlap(F.max("size"), threshold)
+    combinations = math.prod((may_lack + step) / step for step in range(1, depth + 1))
+    affordable = (combinations <= _MAX_ENTRIES_PER_PART) & F.lit(depth <= _MAX_SPLITS)
+    return (_least_overlap(F.min("size"), threshold) >= depth) & (affordable | F.lit(depth == 1))
+
+
 def _part_buckets(texts: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
     """One `bucket` per part of each text, for every part count that a smaller partner may use."""
     size = F.size("grams")
@@ -84,39 +112,53 @@ def _part_buckets(texts: DataFrame, keys: Sequence[str], threshold: Fraction) ->
         .withColumn("parts", F.explode(part_counts))
         .withColumn("place", F.explode(places))
         .withColumn("token", F.expr("if(place < 0, place, xxhash64(get(grams, place)))"))
-        .groupBy("id", "bits", "group", "parts", F.pmod("token", "parts"))
+        .groupBy("id", "bits", size.alias("size"), "group", "parts", F.pmod("token", "parts"))
         .agg(F.xxhash64("group", "parts", F.bit_xor("token")).alias("bucket"))
+        .withColumn("rarity", F.lit(0))
         .select(*_ENTRY)
     )
 
 
-def _split_by_rarest(
-    entries: DataFrame, texts: DataFrame, keys: Sequence[str], threshold: Fraction
-) -> DataFrame:
-    """Split buckets by each text's rarest trigrams, of which a partner cannot lack them all."""
+def _rarest_trigrams(texts: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
+    """Each text's rarest shared trigrams, with the first `depth` at which they can matter.
+
+    A partner lacks only so many of a text's trigrams, so the n-th rarest that the two share ranks
+    at most that many places after the n-th.
+    """
     grams = (
-        texts.join(entries.select("id").distinct(), "id")
-        .withColumn("grams", trigrams("text"))
+        texts.withColumn("grams", trigrams("text"))
         .withColumn("size", F.size("grams"))
         .select(*keys, "id", "size", F.explode_outer("grams").alias("gram"))
     )
     rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "gram"))
-    rarest = (
+    may_lack = F.col("size") - _least_overlap(F.col("size"), threshold)
+    return (
         lookup_join(grams, grams.groupBy(*keys, "gram").count(), [*keys, "gram"])
         .withColumn("rarity", rarity)
-        .where(F.col("rarity") <= F.col("size") - _least_overlap(F.col("size"), threshold) + 1)
-        .where("count > 1")
-        .select("id", F.xxhash64(*keys, "gram").alias("rare"))
+        .withColumn("depth", F.col("rarity") - may_lack)
+        .where(f"depth <= {_MAX_SPLITS} AND count > 1")
+        .select("id", "rarity", "depth", F.xxhash64(*keys, "gram").alias("rare"))
+    )
+
+
+def _split(entries: DataFrame, rarest: DataFrame, depth: int) -> DataFrame:
+    """Divide buckets by every trigram that may be the next that a text shares with a partner."""
+    if depth == 1:
+        combinable = F.when(F.col("parts") <= _MAX_COMBINED_PARTS, F.col("bucket"))
+        entries = entries.withColumn("bucket", combinable).distinct()
+    return (
+        entries.withColumnRenamed("rarity", "used")
+        .join(rarest.where(F.col("depth") <= depth), "id")
+        .where("rarity > used")
+        .withColumn("bucket", F.xxhash64("bucket", "parts", "rare"))
+        .select(*_ENTRY)
     )
-    combinable = F.when(F.col("parts") <= _MAX_COMBINED_PARTS, F.col("bucket"))
-    split = entries.withColumn("bucket", combinable).select(*_ENTRY).distinct().join(rarest, "id")
-    return split.withColumn("bucket", F.xxhash64("bucket", "rare")).select(*_ENTRY)
 
 
 def _candidates(entries: DataFrame) -> DataFrame:
     left, right = (entries.toDF(f"id_{side}", f"bits_{side}", "parts", "bucket") for side in "ab")
     return (
-        lookup_join(left, right, ["parts", "bucket"], "inner")
+        fan_out_join(left, right, ["parts", "bucket"])
         .where("id_a < id_b AND bit_count(bits_a ^ bits_b) < parts")
         .select("id_a", "id_b")
         .distinct()

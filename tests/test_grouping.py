@@ -9,6 +9,7 @@ import pytest
 from schedule_audit.catalog import duckdb_sql
 from schedule_audit.cluster import small_table
 from schedule_audit.layouts import PLACE_COLUMNS
+from schedule_audit.operators import similarity
 from schedule_audit.operators.components import connected_components
 from schedule_audit.operators.proximity import chain_clusters, totals_within, with_position
 from schedule_audit.operators.similarity import similar_texts
@@ -166,3 +167,14 @@ def test_asset_identities(spark, folder):
             }
             expected += [{"row_id": row_id, **shared} for row_id in identity]
     assert_same_rows(asset_identities(spark, folder), expected)
+
+
+def test_candidates_among_numbered_names_grow_about_linearly(spark):
+    def joined_pairs(size):
+        name = "'portableclassroom' || (id * 7919 % 1000003) || '100mainstreet'"
+        texts = spark.range(size).selectExpr("id", "1 AS member", f"{name} AS text")
+        limit = similarity.MAX_TEXTS_IN_BUCKET
+        buckets = similarity._small_buckets(texts, ["member"], Fraction(9, 10), limit)
+        return buckets.groupBy("bucket").count().selectExpr("sum(count * count)").first()[0]
+
+    assert joined_pairs(40_000) < 7 * joined_pairs(10_000)
