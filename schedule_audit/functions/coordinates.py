@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# In metres.
+EARTH_RADIUS = 6_371_000
+
 _MINUTES = r"[0-5]?\d(?:\.\d+)?"
 _NO_MINUTES = r"0?0(?:\.0+)?"
 _LATITUDE = rf"\A[NS] (?:0?[0-8]?\d {_MINUTES}|0?90 {_NO_MINUTES})\z"
@@ -21,6 +24,17 @@ def longitude_degrees(text: Column) -> Column:
     return F.when(text.rlike(_LONGITUDE), _degrees(text, negative="W"))
 
 
+def metres_between(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
+    """The distance along a great circle between two points in decimal degrees."""
+
+    def haversine(one: str, other: str) -> Column:
+        return F.sin(F.radians(F.col(one) - F.col(other)) / 2) ** 2
+
+    narrowing = F.cos(F.radians(lat)) * F.cos(F.radians(other_lat))
+    half_chord = F.sqrt(haversine(lat, other_lat) + narrowing * haversine(lon, other_lon))
+    return 2 * EARTH_RADIUS * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
+
+
 def _degrees(text: Column, negative: str) -> Column:
     whole = F.substring_index(F.substring_index(text, " ", 2), " ", -1).try_cast("int")
     size = whole + F.substring_index(text, " ", -1).try_cast("double") / 60

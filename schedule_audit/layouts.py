@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import re
+from dataclasses import dataclass, replace
+from importlib.resources.abc import Traversable
+from pathlib import Path
 
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
@@ -16,6 +20,11 @@ class Field:
     header: str
     type: str = "string"
     wrapped: bool = False
+    other_spellings: tuple[str, ...] = ()
+
+    @property
+    def all_headers(self) -> list[str]:
+        return [self.header, *self.other_spellings]
 
 
 @dataclass(frozen=True)
@@ -52,6 +61,34 @@ class Layout:
             for field in self.fields
         )
 
+    def under(self, header_map: Layout) -> Layout:
+        """This layout with the headers that `header_map` gives to some of its columns."""
+        fields = {field.name: field for field in self.fields}
+        for new in header_map.fields:
+            old = fields.get(new.name)
+            if old is None or (old.type, old.wrapped) != (new.type, new.wrapped):
+                raise ValueError(f"the export has no column {new.name!r} of that type")
+            fields[new.name] = new
+        return replace(self, fields=tuple(fields.values()))
+
+
+def load_header_map(path: Path | Traversable) -> Layout:
+    """Read a JSON list whose entries have a `column`, its `type` and the `headers` it may bear."""
+    types = {"text": "string", "id": "string", "integer": "int", "decimal": AMOUNT, "date": "date"}
+    fields: dict[str, Field] = {}
+    for entry in json.loads(path.read_text(encoding="utf-8")):
+        match entry:
+            case {"column": str(name), "type": str(kind), "headers": [first, *others]} if (
+                kind in types and re.fullmatch("[a-z][a-z0-9_]*", name) and name not in fields
+            ):
+                fields[name] = Field(name, first, types[kind], kind == "id", tuple(others))
+            case _:
+                raise ValueError(
+                    f"{entry} needs a lower-case column name of its own, a list of headers and one "
+                    f"of the types {', '.join(types)}"
+                )
+    return Layout(tuple(fields.values()))
+
 
 # Headers are spelt exactly as the publisher spells them, "SuperSructure" included.
 BUILDING_EXPORT = Layout(
@@ -149,9 +186,13 @@ VALUE_COLUMNS = ("building_value", "contents_value", "land_improvement_value")
 AREA_COLUMNS = ("sqft_above", "sqft_below")
 PLACE_COLUMNS = ("member_id", "site_id", "building_id")
 
-# Keys of a download and of a member within one run.
+# Where rows keep their export's other cells, if asked to: a JSON object from header to text.
+UNDECLARED = "undeclared"
+
+# Keys of a download, a member and a site within one run.
 DOWNLOAD = ("as_of", "download_id")
 MEMBER = ("as_of", "member_id")
+SITE = (*MEMBER, "site_id")
 
 # File order within a run, for archived rows and for rows freshly read from exports.
 ARCHIVE_ORDER = ("row_id",)

@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schedule_audit.cluster import stored
+from schedule_audit.functions.coordinates import EARTH_RADIUS
 from schedule_audit.operators.components import connected_components, with_component
 from schedule_audit.operators.joins import flag_matches, lookup_join, unmatched
 from schedule_audit.operators.reshape import union_all, where_computed
 
-EARTH_RADIUS = 6_371_000
 POSITION = ("x", "y", "z")
 MAX_POINTS_IN_CELL = 512
 

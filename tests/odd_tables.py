@@ -106,6 +106,11 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     buildings = _archive(draw, PROPERTY, RUNS, 110)
     buildings += [row | {"asset_id": None} for row in _archive(draw, PROPERTY, [BUILDINGS_ONLY], 3)]
     vehicles = _archive(draw, AUTO, [*RUNS, VEHICLES_ONLY], 60)
+    for row in buildings:
+        # One trait gives a missing city away, and two others together a missing street.
+        row["appraiser_code"] = None if row["city"] is not None else "careless"
+        row["region_code"] = "1" if row["address1"] is None or row["vacant"] == "N" else ""
+        row["ownership"] = "Leased" if row["address1"] is None or row["vacant"] != "N" else None
     for rows in buildings, vehicles:
         for row, row_id in zip(rows, draw.sample(range(-(2**61), 2**61), len(rows))):
             row["row_id"] = row_id
