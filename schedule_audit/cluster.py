@@ -56,8 +56,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch_folder.reset(outer)
-        store, location = _locate(spark, folder)
-        store.delete(location, True)
+        remove_own_folder(spark, folder)
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -77,11 +76,26 @@ def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
         return stored(compute(), path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects `rows` to have, which for a plain scan is that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of `rows` is safely below the session's limit for a broadcast."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     # The margin allows for columns that are added before the join.
-    return 2 * estimate <= broadcast_limit(rows.sparkSession)
+    return 2 * estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def fills_cluster(rows: DataFrame) -> bool:
+    """Whether a scan of `rows` has a full split for every core."""
+    spark = rows.sparkSession
+    return estimated_bytes(rows) >= split_bytes(spark) * spark.sparkContext.defaultParallelism
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -112,6 +126,25 @@ def glob_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if need be, and return the URI where it really lies, behind any mount."""
+    store, location = _locate(spark, path)
+    store.mkdirs(location)
+    return store.resolvePath(location).toUri().toString()
+
+
+def leave_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    store, location = _locate(spark, path)
+    store.create(location).close()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself named and created in this run."""
+    store, location = _locate(spark, path)
+    store.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

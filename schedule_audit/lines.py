@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from schedule_audit.layouts import BUILDING_EXPORT, VEHICLE_EXPORT, Layout
+from schedule_audit.layouts import BUILDING_EXPORT, UNDECLARED, VEHICLE_EXPORT, Layout
 from schedule_audit.operators.reshape import union_labelled
 from schedule_audit.rules.buildings import BUILDING_RULES
 from schedule_audit.rules.checks import Rule
@@ -25,6 +25,10 @@ class Line:
     layout: Layout
     rules: tuple[Rule, ...]
 
+    def record_columns(self, rows: DataFrame) -> list[str]:
+        """The export's columns, and the undeclared cells if `rows` carry them."""
+        return [*self.layout.names, *({UNDECLARED} & set(rows.columns))]
+
 
 PROPERTY = Line(
     "property", "building", "Buildings.xls", "asset_id", BUILDING_EXPORT, BUILDING_RULES

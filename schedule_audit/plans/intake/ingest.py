@@ -5,18 +5,28 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from importlib.resources.abc import Traversable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
 from schedule_audit.cluster import new_folder
-from schedule_audit.layouts import ALARM_COLUMNS
-from schedule_audit.lines import AUTO, PROPERTY, Line, for_each_line
+from schedule_audit.layouts import ALARM_COLUMNS, Layout, load_header_map
+from schedule_audit.lines import AUTO, EXPORT_NAMES, PROPERTY, Line, for_each_line
 from schedule_audit.operators.reshape import bundle_columns
 from schedule_audit.operators.runs import in_runs, run_dates
 from schedule_audit.sinks.dated import DatedTable
-from schedule_audit.sources.exports import current_files, export_rows, unreadable_cells
-from schedule_audit.sources.html_tables import table_cells
+from schedule_audit.sources.exports import (
+    COMMON_HEADERS_FILE,
+    current_files,
+    export_rows,
+    is_export_of,
+    line_name,
+    unreadable_cells,
+)
+from schedule_audit.sources.html_tables import OTHER_COLUMNS, table_cells, table_records
 from schedule_audit.sources.summary_pages import download_controls
 from schedule_audit.sources.tables import Tables
 
@@ -24,15 +34,24 @@ log = logging.getLogger(__name__)
 
 
 def ingest_exports(
-    files: DataFrame, line: Line, out: str, runs: Sequence[date], *, strict: bool = False
+    files: DataFrame,
+    line: Line,
+    out: str,
+    runs: Sequence[date],
+    *,
+    strict: bool = False,
+    header_map: Layout | None = None,
+    keep_undeclared: bool = False,
 ) -> DataFrame:
     """Store the rows of the line's current exports, run by run, and return them as stored.
 
     The rows go to `<out>/<asset>_rows`. A number or date that cannot be read becomes null there,
     and its text goes to `<out>/<asset>_rejected_cells`. With `strict`, any such cell is an error.
+    The columns that `header_map` names are found by its headers instead of the built-in ones.
     """
-    spark = files.sparkSession
-    parsed = export_rows(current_files(in_runs(files, runs)), line)
+    spark, layout = files.sparkSession, header_map and line.layout.under(header_map)
+    exports = current_files(in_runs(files, runs).where(is_export_of(line)))
+    parsed = export_rows(exports, line, layout, keep_undeclared=keep_undeclared)
     table = DatedTable(spark, f"{out}/{line.asset}_rows")
     table.replace(parsed, runs)
     stored = in_runs(table.read(parsed.schema), runs)
@@ -64,6 +83,18 @@ def ingest_vehicle_exports(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest_all_runs(spark, folder, AUTO)
 
 
+@query
+def header_map_ingest(
+    spark: SparkSession, folder: str, map_file: Path | Traversable = COMMON_HEADERS_FILE
+) -> DataFrame:
+    """The rows of both lines' current exports under a header map, with the columns it leaves."""
+    layout, files = load_header_map(map_file), Tables(spark, folder).export_files()
+    exports = current_files(files.where(F.col("file_name").isin(EXPORT_NAMES)))
+    documents = exports.select("file_id", line_name().alias("line"), "as_of", "html")
+    records = table_records(documents, layout)
+    return records.select("file_id", "src_row", "line", "as_of", *layout.names, *OTHER_COLUMNS)
+
+
 @query
 def rejected_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the unreadable numbers and dates of the current exports, each with its place."""

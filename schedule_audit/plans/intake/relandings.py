@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from schedule_audit.catalog import query
 from schedule_audit.lines import EXPORT_NAMES, Line, for_each_line
 from schedule_audit.operators.duplicates import record_digest, repeated_keys
-from schedule_audit.operators.joins import lookup_join, measured
+from schedule_audit.operators.joins import lookup_join, measured, sparse_join
 from schedule_audit.sources.exports import FILE, LANDING_ORDER, export_rows
 from schedule_audit.sources.tables import Tables
 
@@ -28,7 +28,7 @@ def compare_landings(files: DataFrame) -> DataFrame:
     ends = F.array(F.min_by("file_id", order), F.max_by("file_id", order)).alias("ends")
     pairs = repeated_keys(exports, FILE, ends)
     wanted = measured(pairs.select("ends", F.explode("ends").alias("file_id")))
-    documents = lookup_join(exports, wanted, ["file_id"], "inner")
+    documents = sparse_join(exports, wanted, ["file_id"], "inner")
 
     def digests(line: Line) -> DataFrame:
         digest = record_digest(line.layout.names).alias("digest")

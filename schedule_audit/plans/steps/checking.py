@@ -12,6 +12,7 @@ from schedule_audit.lines import PROPERTY, Line, for_each_line
 from schedule_audit.operators import duplicates, validation
 from schedule_audit.plans.reconciliation.totals import schedule_totals
 from schedule_audit.sources.exports import export_rows
+from schedule_audit.sources.html_tables import OTHER_COLUMNS
 from schedule_audit.sources.summary_pages import totals_rows
 from schedule_audit.sources.tables import Tables
 
@@ -26,7 +27,7 @@ def html_table_scan(spark: SparkSession, folder: str) -> DataFrame:
 def control_table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of building totals on every saved page, stale pages and second rows included."""
     pages = Tables(spark, folder).summary_pages().select("page_id", *DOWNLOAD, "html")
-    return totals_rows(pages).drop("data_rows", "unreadable")
+    return totals_rows(pages).drop("data_rows", "unreadable", *OTHER_COLUMNS)
 
 
 @query

@@ -1,27 +1,28 @@
 """Tables inside a DataFrame of HTML documents.
 
-`documents` has the text in `html`; its other columns are carried along to every output row.
+`documents` has the text in `html`; its other columns are carried along to every output row. Flat
+markup is read by Spark alone. Only irregular documents go to Python, to have their rows found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched
+import json
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
 
+from schedule_audit.cluster import fills_cluster
 from schedule_audit.functions.dates import parse_date
 from schedule_audit.functions.numbers import parse_number
 from schedule_audit.functions.text import WHITE_SPACE
 from schedule_audit.layouts import Field, Layout
 from schedule_audit.operators.cleaning import clean_identifiers
 from schedule_audit.sources import markup
-from schedule_audit.sources.markup import CELL_MARK
+from schedule_audit.sources.flat_markup import flat_rows, flat_table, opens_table
+from schedule_audit.sources.markup import CELL_MARK, ROW_MARK
 
 # Sent along with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -29,31 +30,30 @@ cloudpickle.register_pickle_by_value(markup)
 # Cell texts that stand for a missing value. "None" is a value: a building may have no cooling.
 NULL_TOKENS = ("", "N/A", "n/a", "NA", "#N/A", "NULL", "null", "NaN", "nan")
 
+OTHER_COLUMNS = ("other_headers", "other_values")
+
 # Any white space but a plain space. Skipping ASCII first makes the search ten times faster.
 _ODD_SPACE = rf"\A(?:[ -~{CELL_MARK}]++|[^{WHITE_SPACE}])*+(?!\z)"
 
 _ROWS_PER_BLOCK = 256
-_BLOCKS_PER_BATCH = 64
-_BLOCK = pa.schema(
-    [
-        ("table_no", pa.int32()),
-        ("width", pa.int32()),
-        ("height", pa.int32()),
-        ("header", pa.string()),
-        ("first_row_no", pa.int32()),
-        ("rows", pa.list_(pa.string())),
-    ]
+_LISTS = "array<array<string>>"
+_TABLES = pa.list_(
+    pa.struct([("table_no", pa.int32()), ("width", pa.float64()), ("rows", pa.list_(pa.string()))])
 )
 
 
 def table_cells(documents: DataFrame) -> DataFrame:
     """One row per grid position of every table: `table_no`, `row_no`, `col_no`, `cell_text`."""
-    padding = F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size("cells"))
-    return _rows(_spread_blocks(documents)).select(
-        *_carried(documents),
-        "table_no",
-        "row_no",
-        F.posexplode(F.concat("cells", padding)).alias("col_no", "cell_text"),
+    cells = F.posexplode(F.array_append("cells", F.lit(None))).alias("cell", "cell_text")
+    start, end = (_first_column(F.col("cell") + step, "ends") for step in (0, 1))
+    columns = F.when(start < F.col("end"), F.sequence(start, F.col("end") - 1))
+    return (
+        _rows(_blocks(documents))
+        .withColumn("last", F.size("cells"))
+        .select("*", cells)
+        .withColumn("end", F.when(F.col("cell") < F.col("last"), end).otherwise(F.col("width")))
+        .withColumn("col_no", F.explode(columns))
+        .selectExpr(*_carried(documents), "table_no", "row_no", "int(col_no)", "cell_text")
     )
 
 
@@ -62,47 +62,62 @@ def table_outline(documents: DataFrame, table_no: int = 0) -> DataFrame:
 
     Both are null if there is no such table. A table without cells has no header and 0 rows.
     """
-    return (
-        _blocks(documents, table_no)
-        .where("first_row_no = 0")
-        .select(
-            *_carried(documents),
-            _cell_texts("header").alias("header"),
-            F.expr("if(height > 0, height - 1, height)").alias("data_rows"),
-        )
+    return _split(_tables(documents, table_no), "header", "titles", "title_ends").select(
+        *_carried(documents),
+        _per_column("titles", "title_ends").alias("header"),
+        F.expr("if(height > 0, height - 1, height)").alias("data_rows"),
     )
 
 
+def table_presence(documents: DataFrame) -> DataFrame:
+    """One row per document with `has_table`. Most are read only as far as the start tag."""
+    openings = F.when(opens_table(F.col("html")), "<table>").otherwise(F.col("html"))
+    tables = _tables(documents.withColumn("html", openings), 0)
+    return tables.select(*_carried(documents), F.isnotnull("table_no").alias("has_table"))
+
+
 def table_records(
     documents: DataFrame, layout: Layout, table_no: int = 0, *, keep_empty: bool = False
 ) -> DataFrame:
     """The rows below one table's header row, as the typed and cleaned columns of `layout`.
 
-    Columns are found by exact header, the leftmost if one repeats; a missing header gives nulls.
+    Columns are found by exact header, the leftmost of several; a missing header gives nulls. The
+    remaining columns that have a header are in `other_headers` and `other_values`, in order.
     `src_row` counts a document's rows from 1 up to `data_rows`, and `unreadable` lists the cells
     whose text could not be typed. With `keep_empty`, a document without such rows gives one row
     of nulls.
     """
-    carried = _carried(documents)
+
+    def leftmost(headers: Column) -> Column:
+        found = F.transform(headers, lambda header: F.array_position("titles", header))
+        return _first_column(F.array_min(F.array_remove(found, 0)).cast("int") - 1, "title_ends")
+
+    def is_other(title: Column, at: Column) -> Column:
+        return title.isNotNull() & (F.array_position("positions", at) == 0)
+
+    def cells_at(positions: str) -> Column:
+        return F.when(F.col("row_no") > 0, F.transform(positions, _cell_at))
+
+    carried, titles = _carried(documents), _per_column("titles", "title_ends")
+    wanted = json.dumps([field.all_headers for field in layout.fields])
+    others = F.transform(titles, lambda title, at: F.when(is_other(title, at), at))
     blocks = (
-        _spread_blocks(documents, table_no)
-        .withColumn("header", _cell_texts("header"))
-        .withColumn("wanted", F.lit(list(layout.headers.values())))
-        .withColumn(
-            "positions",
-            F.expr("if(header IS NULL, NULL, transform(wanted, h -> array_position(header, h)))"),
-        )
-        .drop("header", "wanted")
+        _split(_blocks(documents, table_no), "header", "titles", "title_ends")
+        .withColumn("positions", F.transform(F.from_json(F.lit(wanted), _LISTS), leftmost))
+        .withColumn("other_headers", F.filter(titles, is_other))
+        .withColumn("others", F.array_compact(others))
     )
     below_header = "row_no > 0 OR coalesce(height, 0) < 2" if keep_empty else "row_no > 0"
     texts = (
         _rows(blocks)
         .where(below_header)
-        .selectExpr(
+        .select(
             *carried,
-            "bigint(nullif(row_no, 0)) AS src_row",
-            "greatest(height - 1, 0) AS data_rows",
-            "if(row_no > 0, transform(positions, p -> get(cells, int(p) - 1)), NULL) AS texts",
+            F.expr("bigint(nullif(row_no, 0)) AS src_row"),
+            F.expr("greatest(height - 1, 0) AS data_rows"),
+            cells_at("positions").alias("texts"),
+            "other_headers",
+            cells_at("others").alias("other_values"),
         )
     )
     typed = {
@@ -117,7 +132,7 @@ def table_records(
     return (
         texts.withColumns(typed)
         .withColumn("unreadable", _unreadable(layout))
-        .selectExpr(*carried, "src_row", "data_rows", *columns, "unreadable")
+        .selectExpr(*carried, "src_row", "data_rows", *columns, "unreadable", *OTHER_COLUMNS)
         .transform(clean_identifiers, layout.identifiers)
     )
 
@@ -139,8 +154,16 @@ def _carried(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name != "html"]
 
 
+def _split(rows: DataFrame, row: str, cells: str, ends: str) -> DataFrame:
+    """Split a `row` of a grid into tidy `cells`, and their `ends` if any is wider than a column."""
+    is_spanned = F.col(row).contains(ROW_MARK)
+    text = F.when(is_spanned, F.substring_index(row, ROW_MARK, 1)).otherwise(F.col(row))
+    listed = F.when(is_spanned, F.from_json(F.substring_index(row, ROW_MARK, -1), "array<bigint>"))
+    return rows.withColumns({cells: text, ends: listed}).withColumn(cells, _cell_texts(cells))
+
+
 def _cell_texts(row: str) -> Column:
-    """Split a row of a grid into cells, with white space collapsed and null tokens as null."""
+    """The cells of a row, with white space collapsed and null tokens as null."""
     text = F.col(row)
     collapsed = F.regexp_replace(text, f"[{WHITE_SPACE}&&[^{CELL_MARK}]]+", " ")
     tidy = F.when(text.contains("  ") | text.rlike(_ODD_SPACE), collapsed).otherwise(text)
@@ -150,48 +173,69 @@ def _cell_texts(row: str) -> Column:
     )
 
 
-def _rows(blocks: DataFrame) -> DataFrame:
-    """Unpack blocks into `row_no` and `cells`. A block without rows gives one row of nulls."""
-    return (
-        blocks.select("*", F.posexplode_outer("rows").alias("in_block", "row"))
-        .withColumns({"row_no": F.expr("first_row_no + in_block"), "cells": _cell_texts("row")})
-        .drop("rows", "row", "in_block")
-    )
+def _first_column(cell: Column, ends: str) -> Column:
+    return F.coalesce(F.get(ends, cell - 1), cell)
+
+
+def _cell_at(column: Column) -> Column:
+    """The text at a column of the row. Spans are looked up, never spelt out."""
+    passed = F.size(F.filter("ends", lambda end: end <= column))
+    cell = F.when(F.isnull("ends") | column.isNull(), column).otherwise(passed)
+    return F.get("cells", cell.try_cast("int"))
 
 
-def _spread_blocks(documents: DataFrame, table_no: int | None = None) -> DataFrame:
-    """Deal the blocks out evenly, so that the cells of one huge document are read by many tasks."""
-    return _blocks(documents, table_no).hint("rebalance", *_carried(documents), "first_row_no")
+def _per_column(cells: str, ends: str) -> Column:
+    def repeated(text: Column, at: Column) -> Column:
+        width = _first_column(at + 1, ends) - _first_column(at, ends)
+        return F.array_repeat(text, width.cast("int"))
+
+    return F.flatten(F.transform(cells, repeated))
+
+
+def _rows(blocks: DataFrame) -> DataFrame:
+    """Unpack blocks into `row_no`, `cells` and `ends`. An empty block gives one row of nulls."""
+    rows = blocks.select("*", F.posexplode_outer("block").alias("in_block", "row"))
+    numbered = rows.withColumn("row_no", F.col("block_no") * _ROWS_PER_BLOCK + F.col("in_block"))
+    return _split(numbered, "row", "cells", "ends")
 
 
 def _blocks(documents: DataFrame, table_no: int | None = None) -> DataFrame:
-    """Cut one table, or all, into blocks of rows that each carry the table's size and header.
+    """Cut tables into blocks of rows that each carry the header, so no row need be joined to it.
 
-    So no later step has to join a row with its header. A document without the table gives one
-    block of nulls.
+    A scan that fills the cluster is not shuffled, since a split holds about as much text as the
+    largest possible document. A smaller one is dealt out, so that many tasks share a huge document.
     """
-    carried = _carried(documents)
-
-    def cut(texts: pa.Array) -> Iterator[tuple]:
-        for at, text in enumerate(texts):
-            grids = enumerate(markup.read_grids(text.as_py() or ""))
-            wanted = [(number, grid) for number, grid in grids if table_no in (None, number)]
-            if not wanted:
-                yield at, None, None, None, None, 0, []
-            for number, grid in wanted:
-                rows = grid.rows if grid.width else []
-                table = (number, grid.width, len(rows), rows[0] if rows else None)
-                for first in range(0, max(len(rows), 1), _ROWS_PER_BLOCK):
-                    yield at, *table, first, rows[first : first + _ROWS_PER_BLOCK]
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for blocks in batched(cut(batch["html"]), _BLOCKS_PER_BATCH):
-                origins, *columns = zip(*blocks)
-                output = batch.select(carried).take(pa.array(origins))
-                for field, values in zip(_BLOCK, columns):
-                    output = output.append_column(field, pa.array(values, field.type))
-                yield output
-
-    schema = StructType([*documents.select(*carried).schema, *from_arrow_schema(_BLOCK)])
-    return documents.mapInArrow(read, schema)
+    size = _ROWS_PER_BLOCK
+    cut = F.expr(
+        f"""if(height > 0, transform(sequence(0, height - 1, {size}), first ->
+            transform(sequence(first, least(first + {size}, height) - 1), at -> rows[at])), NULL)"""
+    )
+    tables = _tables(documents, table_no)
+    blocks = tables.select("*", F.posexplode_outer(cut).alias("block_no", "block"))
+    if fills_cluster(documents):
+        return blocks
+    return blocks.hint("rebalance", *_carried(documents), "block_no")
+
+
+def _tables(documents: DataFrame, table_no: int | None) -> DataFrame:
+    """One table, or all, as `rows` with their `header`, `width` and `height`; nulls if it lacks."""
+
+    def walk(texts: pa.Array) -> pa.Array:
+        def tables_of(text: pa.Scalar) -> list[tuple]:
+            grids = enumerate(markup.read_grids(text.as_py()) if text.is_valid else ())
+            wanted = ((at, grid) for at, grid in grids if table_no in (None, at))
+            return [(at, float(g.width), g.rows if g.width else []) for at, g in wanted]
+
+        return pa.array(map(tables_of, texts), _TABLES, size=len(texts))
+
+    is_flat = F.col("flat") != ""
+    irregular = F.arrow_udf(walk, from_arrow_type(_TABLES))(F.when(~is_flat, F.col("html")))
+    flat_width = F.array_max(F.transform("rows", lambda row: F.size(F.split(row, CELL_MARK))))
+    return (
+        documents.withColumn("flat", F.explode(F.array(flat_table(F.col("html"), table_no))))
+        .select(*_carried(documents), "flat", F.inline_outer(irregular))
+        .withColumn("table_no", F.when(is_flat, table_no or 0).otherwise(F.col("table_no")))
+        .withColumn("rows", F.when(is_flat, flat_rows(F.col("flat"))).otherwise(F.col("rows")))
+        .withColumn("width", F.coalesce(F.col("width").cast("bigint"), flat_width))
+        .withColumns({"header": F.get("rows", 0), "height": F.array_size("rows")})
+    )

@@ -1,13 +1,12 @@
 """The one step of reading HTML that SQL cannot express: where irregular markup puts the cells.
 
-Nesting, hidden elements and spanned cells all depend on what came before, so a document's tags are
-walked once, in order. Plain rows pass through whole. Splitting rows into cells, tidying the texts,
-matching headers and typing are left to Spark, in `html_tables`.
+Nesting, hidden elements and spans depend on what came before, so the tags are walked in order.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -39,22 +38,18 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _SPAN = re.compile(r"\s*0*([1-9][0-9]{0,17})\s*")
 
-# From the HTML standard: where table parts may stand, which start tags end an open element, the
-# elements without content or without inner markup, and the widest cell.
+# From the HTML standard: where table parts may stand, which start tags end an open element, and
+# the elements without content or without inner markup.
 _SECTIONS = {"thead", "tbody", "tfoot"}
 _PARENTS = {
     **dict.fromkeys([*_SECTIONS, "caption", "colgroup"], {"table"}),
     "tr": {"table", *_SECTIONS},
     **dict.fromkeys(["td", "th"], {"table", *_SECTIONS, "tr"}),
 }
-_ENDED_BY = {
-    "p": {"p", "div", "table", "form", "ul", "ol", "dl", "pre", "hr", "h1", "h2", "h3", "h4"},
-    "li": {"li"},
-    "option": {"option"},
-}
+_BLOCKS = {"p", "div", "table", "form", "ul", "ol", "dl", "pre", "hr", "h1", "h2", "h3", "h4"}
+_ENDS = {**dict.fromkeys(_BLOCKS, "p"), "li": "li", "option": "option"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT_END = {name: re.compile(rf"</{name}|\Z", re.IGNORECASE) for name in ("script", "style")}
-_MAX_COLSPAN = 1000
 
 
 class _Cell(NamedTuple):
@@ -67,33 +62,40 @@ class _Cell(NamedTuple):
 
 @dataclass
 class Grid:
-    """A table as rows of untidied cell texts joined by `CELL_MARK`, with spans filled in."""
+    """A table as rows of untidied cell texts joined by `CELL_MARK`.
+
+    If a cell is wider than a column, `ROW_MARK` follows, and the column at which each cell ends.
+    """
 
     rows: list[str] = field(default_factory=list)
     width: int = 0
-    _from_above: list[tuple[int, str, int]] = field(default_factory=list)
+    _from_above: list[tuple[int, int, str, int]] = field(default_factory=list)
 
     def add_row(self, cells: list[_Cell]) -> None:
-        if self._from_above or any(cell.rowspan > 1 for cell in cells):
-            row = CELL_MARK.join(self._fit_between_spans(cells))
+        if self._from_above or any(cell.rowspan * cell.colspan > 1 for cell in cells):
+            row, width = self._fit_between_spans(cells)
         else:
-            row = CELL_MARK.join(["".join(text) for text, _, wide in cells for _ in range(wide)])
+            row = CELL_MARK.join(["".join(cell.pieces) for cell in cells])
+            width = row.count(CELL_MARK) + bool(cells)
         self.rows.append(row)
-        if row or cells:
-            self.width = max(self.width, row.count(CELL_MARK) + 1)
+        self.width = max(self.width, width)
 
-    def _fit_between_spans(self, cells: list[_Cell]) -> list[str]:
+    def _fit_between_spans(self, cells: list[_Cell]) -> tuple[str, int]:
         claims, column = self._from_above, 0
-        taken = {at for at, _, _ in claims}
+        taken = sorted(claims, reverse=True)
         for pieces, rowspan, colspan in cells:
             for text in "".join(pieces).split(CELL_MARK):
-                while column in taken:
-                    column += 1
-                claims += [(at, text, rowspan) for at in range(column, column + colspan)]
-                column += colspan
-        self._from_above = [(at, text, left - 1) for at, text, left in claims if left > 1]
-        texts = {at: text for at, text, _ in reversed(claims)}
-        return [texts.get(at, "") for at in range(max(texts) + 1)]
+                while taken and taken[-1][0] <= column:
+                    column = max(column, taken.pop()[1])
+                claims.append((column, column := column + colspan, text, rowspan))
+        self._from_above = [(*claim, left - 1) for *claim, left in claims if left > 1]
+        edges = sorted({0, *(edge for claim in claims for edge in claim[:2])})
+        texts = [""] * (len(edges) - 1)
+        for start, end, text, _ in reversed(claims):
+            first, stop = bisect_left(edges, start), bisect_left(edges, end)
+            texts[first:stop] = [text] * (stop - first)
+        ends = f"{ROW_MARK}{edges[1:]}" if edges[-1] > len(texts) else ""
+        return CELL_MARK.join(texts) + ends, edges[-1]
 
 
 class _Element(NamedTuple):
@@ -157,12 +159,12 @@ class _Walk:
             self._close_up_to(_PARENTS[name])
             if name in ("td", "th") and self.open[-1].name != "tr":
                 self._open("tr", "")
-        elif name in _ENDED_BY.get(self.open[-1].name, ()):
-            self.open.pop()
+        elif name in _ENDS:
+            self.end(_ENDS[name], within=("ul", "ol"))
         if name not in _VOID:
             self._open(name, attributes)
 
-    def end(self, name: str) -> None:
+    def end(self, name: str, within: tuple[str, ...] = ()) -> None:
         in_table = self.open[-1].grid is not None
         if in_table and name in _PARENTS:
             self._close_up_to(_PARENTS[name])
@@ -175,7 +177,7 @@ class _Walk:
                 candidate = self.open[depth].name
                 if candidate == name:
                     self.close_from(depth)
-                if candidate in (name, "table") or candidate in _PARENTS:
+                if candidate in (name, "table", *within) or candidate in _PARENTS:
                     break
 
     def close_from(self, depth: int) -> None:
@@ -200,8 +202,7 @@ class _Walk:
         elif name == "tr":
             row = []
         elif name in ("td", "th") and not hidden:
-            colspan = min(_span(values.get("colspan")), _MAX_COLSPAN)
-            row.append(_Cell([], _span(values.get("rowspan")), colspan))
+            row.append(_Cell([], _span(values.get("rowspan")), _span(values.get("colspan"))))
             cells = (*cells, row[-1])
         self.open.append(_Element(name, hidden, grid, row, cells))
 

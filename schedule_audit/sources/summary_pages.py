@@ -19,14 +19,18 @@ def totals_rows(pages: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     return table_records(pages, SUMMARY_TABLE, _TOTALS_TABLE_NO, keep_empty=keep_empty)
 
 
+def current_pages(pages: DataFrame) -> DataFrame:
+    """The page that was saved last for each download."""
+    return first_rows(pages, DOWNLOAD, [F.desc("saved_at"), F.desc("page_id")])
+
+
 def download_controls(pages: DataFrame) -> DataFrame:
     """Six building totals and the vehicle count per download, from the page saved last.
 
     A page is `readable` if its totals table has exactly one row below the header. Otherwise the
     building totals are null; the vehicle count stands in a label of its own and is unaffected.
     """
-    current = first_rows(pages, DOWNLOAD, [F.desc("saved_at"), F.desc("page_id")])
-    documents = current.select(
+    documents = current_pages(pages).select(
         *DOWNLOAD, "page_id", parse_count_label("count_label").alias("vehicle_count"), "html"
     )
     records = totals_rows(documents, keep_empty=True)

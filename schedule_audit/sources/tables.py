@@ -73,8 +73,11 @@ class Tables:
         """The roster of just the runs that the line's archive holds."""
         return in_runs_of(self.roster(line), self.archived_rows(line))
 
-    def rosters(self) -> dict[Line, DataFrame]:
-        """The roster of each line."""
+    def rosters(self, *, keep_undeclared: bool = False) -> dict[Line, DataFrame]:
+        """The roster of each line, if asked with whatever further columns its files have."""
+        if keep_undeclared:
+            paths = {line: f"{self.folder}/{line.name}_roster.parquet" for line in LINES}
+            return {line: self.spark.read.parquet(path) for line, path in paths.items()}
         return {line: self.roster(line) for line in LINES}
 
     def territory(self) -> DataFrame:

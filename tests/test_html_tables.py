@@ -3,12 +3,16 @@
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from schedule_audit.cluster import small_table
-from schedule_audit.sources.html_tables import table_cells
+from schedule_audit.layouts import Field, Layout
+from schedule_audit.sources.flat_markup import flat_table
+from schedule_audit.sources.html_tables import table_cells, table_presence, table_records
+from tests import support
 from tests.brute_force import group, html_grids
 from tests.records import html_table
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 CASES = {
     "no document": (None, []),
@@ -59,6 +63,15 @@ CASES = {
         "<table><tr><td><b><i style='display:none'>x</b>a</table>",
         [[["a"]]],
     ),
+    "a list item or paragraph ends a hidden one, through inline tags": (
+        "<table><tr><td><li style='display:none'><b>x<li>a<td><p style='display:none'><i>x<p>b"
+        "<td><li style='display:none'><ul><li>x</ul><li>c</table>",
+        [[["a", "b", "c"]]],
+    ),
+    "a very wide cell": (
+        "<table><tr><td colspan=1500 rowspan=2>a<td>b<tr><td>c<tr><td>d</table>",
+        [[[*["a"] * 1500, "b"], [*["a"] * 1500, "c"], ["d", *[None] * 1500]]],
+    ),
     "unknown declarations": ("<table><tr><td><![junk]>a</table>", [[["a"]]]),
     "endless tags": ("<table><tr><td>a" + "<a " * 50_000, [[["a"]]]),
     "endless nesting": ("<table><tr><td>a" + "<b>" * 50_000 + "</i>" * 50_000, [[["a"]]]),
@@ -133,3 +146,56 @@ _TEXTS = st.sampled_from(["a", " b\n", "", "N/A", "&amp;", "<b>c</b>", "d<br>e",
 @given(st.lists(_tables(_TEXTS | _TEXTS | _tables(_TEXTS)), min_size=10, max_size=30))
 def test_generated_tables_agree_with_a_full_element_tree(spark, documents):
     assert read_grids(spark, documents) == list(map(html_grids, documents))
+
+
+_FLAT_TEXTS = st.sampled_from(
+    ["a", " b\n", "", "N/A", "&amp;lt;", "&lt;td&gt;&nbsp;", "<B id='x y'>c</b> ", "é<br/>&quot;"]
+)
+_FLAT_CELLS = st.builds(
+    "{}{}{}".format,
+    st.sampled_from(["<td>", "<TD nowrap>", '<td style="color: red" align=left>']),
+    _FLAT_TEXTS,
+    st.sampled_from(["</td>", "</TD>\n", ""]),
+)
+_FLAT_ROWS = st.builds(
+    "{}{}{}".format,
+    st.sampled_from(["<tr>", "<TR class=odd>\n "]),
+    st.lists(_FLAT_CELLS, min_size=1, max_size=4).map("".join),
+    st.sampled_from(["</tr>", "</tr>\r\n", ""]),
+)
+
+
+@settings(max_examples=4, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+@given(
+    st.lists(st.lists(_FLAT_ROWS, min_size=1, max_size=5).map("".join), min_size=20, max_size=40)
+)
+def test_flat_tables_read_the_same_in_spark_and_in_python(spark, bodies):
+    flat = [f"<html><h1>Title</h1><table border=1>\n<tbody>{body}</table>" for body in bodies]
+    commented = [f"<!-- saved -->{html}" for html in flat]
+    documents = small_table(spark, zip(flat + commented), "html string")
+    taken = documents.where(flat_table(F.col("html"), None) != "")
+    assert tuples(taken) == sorted(zip(flat))
+    assert read_grids(spark, flat + commented) == 2 * list(map(html_grids, flat))
+
+
+def test_the_presence_of_a_table_is_told_without_reading_it(spark):
+    documents = small_table(
+        spark, [(name, html) for name, (html, _) in CASES.items()], "name string, html string"
+    )
+    assert tuples(table_presence(documents).where("NOT has_table"), "name") == [
+        ("no document",), ("no table",)
+    ]
+
+
+def test_records_are_read_past_an_absurd_span(spark):
+    wide = "<td colspan=9000000000000>"
+    html = f"<table><tr><td>A{wide}X<td>B<tr>{wide}1<td>2<td>3<tr><td>4</table>"
+    layout = Layout((Field("a", "A"), Field("b", "B")))
+    records = table_records(small_table(spark, [(html,)], "html string"), layout)
+    assert tuples(records, "src_row", "a", "b") == [(1, "1", "3"), (2, "4", None)]
+
+
+def test_documents_that_fill_the_cluster_are_not_shuffled(spark, sample_folder):
+    documents = spark.read.parquet(f"{sample_folder}/export_files.parquet").select("html")
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert "Exchange" not in final_plan(table_cells(documents).where("row_no = 0"))

@@ -1,15 +1,19 @@
 """The queries over landed documents against brute force."""
 
+import json
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 
-from schedule_audit.layouts import ALARM_COLUMNS
+import pytest
+
+from schedule_audit.layouts import ALARM_COLUMNS, load_header_map
 from schedule_audit.lines import AUTO, EXPORT_NAMES, LINES, PROPERTY
 from schedule_audit.plans.intake import arrivals, ingest
 from schedule_audit.plans.intake.relandings import relanded_export_changes
 from schedule_audit.plans.reconciliation.totals import landed_download_variance
 from schedule_audit.plans.steps.checking import control_table_scan, html_table_scan
+from schedule_audit.sources.exports import COMMON_HEADERS_FILE
 from tests import brute_force
 from tests.brute_force import current_landings, html_grids
 from tests.records import JUNE, NOON, export, html_table, summary_page, vehicle
@@ -169,3 +173,40 @@ def test_control_totals_come_from_the_second_table_of_the_latest_page(spark, tab
     ]
     scanned = tuples(control_table_scan(spark, tables.folder), "page_id", "src_row", "total_count")
     assert scanned == [(1, 1, 7), (2, 1, 1), (3, 1, 2), (3, 2, 3)]
+
+
+def test_rows_under_a_header_map(spark, folder):
+    layout, expected = load_header_map(COMMON_HEADERS_FILE), []
+    lines = {line.export_name: line.name for line in LINES}
+    for file in current_landings(read_rows(folder, "export_files")):
+        grids = html_grids(file["html"]) if file["file_name"] in lines else []
+        header, *rows = grids[0] if grids and grids[0] else [[]]
+        places = {
+            field: next((at for at, title in enumerate(header) if title in field.all_headers), -1)
+            for field in layout.fields
+        }
+        others = [at for at, title in enumerate(header) if title and at not in places.values()]
+        expected += [
+            {"file_id": file["file_id"], "src_row": number, "as_of": file["as_of"]}
+            | {f.name: brute_force.typed([*row, None][at], f) for f, at in places.items()}
+            | {"line": lines[file["file_name"]], "other_headers": [header[at] for at in others]}
+            | {"other_values": [row[at] for at in others]}
+            for number, row in enumerate(rows, start=1)
+        ]
+    assert any(row["other_headers"] for row in expected)
+    assert_same_rows(ingest.header_map_ingest(spark, folder), expected)
+
+
+@pytest.mark.parametrize(
+    ("entry", "complaint"),
+    [
+        ({"column": "vin", "type": "id", "headers": "VIN"}, "a list of headers"),
+        ({"column": "vin", "type": "float", "headers": ["VIN"]}, "one of the types"),
+        ({"column": "vin", "type": "date", "headers": ["VIN"]}, "no column 'vin' of that type"),
+        ({"column": "colour", "type": "text", "headers": ["Colour"]}, "no column 'colour'"),
+    ],
+)
+def test_a_header_map_that_does_not_fit_is_refused(tmp_path, entry, complaint):
+    (tmp_path / "map.json").write_text(json.dumps([entry]))
+    with pytest.raises(ValueError, match=complaint):
+        AUTO.layout.under(load_header_map(tmp_path / "map.json"))

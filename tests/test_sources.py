@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from schedule_audit.cluster import small_table
-from schedule_audit.lines import PROPERTY
+from schedule_audit.lines import AUTO, PROPERTY
 from schedule_audit.plans.intake.arrivals import file_inventory
 from schedule_audit.sources.database import (
     ROSTER_QUERIES,
@@ -17,10 +17,16 @@ from schedule_audit.sources.database import (
     read_roster,
     read_territory,
 )
-from schedule_audit.sources.exports import FILE, current_files
-from schedule_audit.sources.landing import land_files, scan_landing_area
+from schedule_audit.sources.exports import FILE, current_files, export_rows
+from schedule_audit.sources.landing import (
+    land_files,
+    land_pages,
+    scan_landing_area,
+    scan_summary_pages,
+)
+from schedule_audit.sources.summary_pages import current_pages
 from schedule_audit.sources.tables import Tables
-from tests.records import JUNE
+from tests.records import JUNE, export, vehicle
 from tests.support import assert_same_rows, final_plan, settings, tuples
 
 
@@ -40,12 +46,53 @@ def test_the_scan_picks_files_by_name_and_keeps_empty_ones(spark, tmp_path):
     download = tmp_path / "as_of=2024-06-30" / "download_id=7"
     download.mkdir(parents=True)
     contents = {"Buildings.xls": "é\r\n".encode(), "VehiclesList.xls": b"", "_copy.xls": b"\xff"}
+    contents["ü 1+1.xls"] = b""
     for name, content in {**contents, "Buildings.XLS": b"x", "Buildings.xls.tmp": b"x"}.items():
-        (download / name).write_bytes(content)
+        (download / name.replace("_", "%5F")).write_bytes(content)
     assert tuples(file_inventory(scan_landing_area(spark, str(tmp_path)))) == [
         (JUNE, 7, name, line, len(content), hashlib.sha256(content).hexdigest())
-        for (name, content), line in zip(contents.items(), ["property", "auto", None])
+        for (name, content), line in zip(contents.items(), ["property", "auto", None, None])
+    ]
+
+
+def test_landed_pages_come_back_whole_and_are_no_exports(spark, odd_folder, tmp_path):
+    pages = current_pages(Tables(spark, odd_folder).summary_pages()).drop("page_id", "saved_at")
+    land_pages(pages, str(tmp_path))
+    assert_same_rows(
+        scan_summary_pages(spark, str(tmp_path)).select(pages.columns), pages.fillna("")
+    )
+    assert scan_landing_area(spark, str(tmp_path), "*").collect() == []
+
+
+def test_a_path_without_a_scheme_is_on_the_default_file_system(spark, odd_folder, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.defaultFS", "viewfs://store/")
+    session.conf.set("fs.viewfs.mounttable.store.link./mounted", tmp_path.as_uri())
+    files = current_files(Tables(session, f"file://{odd_folder}").export_files())
+    land_files(files, "/mounted/landing")
+    found = scan_landing_area(session, "/mounted/landing", "*")
+    assert_same_rows(found.select(*FILE, "html"), files.select(*FILE, "html").fillna(""))
+    assert len(list(tmp_path.glob("landing/*/*/*"))) == files.count()
+
+
+def test_a_large_flat_export_is_read_by_several_tasks(spark, tables_of, tmp_path):
+    flat = export(AUTO, [vehicle(vehicle_id=f"V{number}") for number in range(1500)])
+    variants = [
+        flat["html"],
+        flat["html"].replace("</tr>", "</tr>\n").rpartition("111")[0],
+        flat["html"].replace("<td>V700<", "<td rowspan=400>V700<"),
+        flat["html"].replace("<tr><td>V300<", "<!--<tr><td>V300<").replace("V900", "-->"),
+        flat["html"] * 2,
     ]
+    landings = [flat | {"html": html, "download_id": n} for n, html in enumerate(variants)]
+    files = tables_of(export_files=landings).export_files()
+    land_files(files, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        parts = scan_landing_area(spark, str(tmp_path), divide=True)
+    counts = dict(parts.groupBy("download_id").count().collect())
+    assert min(counts[0], counts[1]) > 3 and counts[2] == counts[3] == counts[4] == 1
+    found, whole = (export_rows(current_files(table), AUTO) for table in (parts, files))
+    assert_same_rows(found.drop("file_id", "unreadable"), whole.drop("file_id", "unreadable"))
 
 
 def test_an_empty_landing_area_holds_no_files(spark, tmp_path):
@@ -73,13 +120,15 @@ def test_the_query_file_decides_who_is_in_force(spark, odd_folder, database, tmp
 @pytest.mark.parametrize("connections", [1, 3, 50])
 def test_the_lookup_is_read_from_a_wider_table(spark, database, connections):
     rows = [("001 ", "Añil 😀", "1"), ("001 ", "Añil 😀", "1"), (None, "", None), ("", "%", "")]
+    rows += [("o'clock", None, None)] * 6
     rows += [(f"{number:03}", "Bell", "2") for number in range(12)]
     territory = small_table(spark, rows, "member_id string, county string, wind_territory string")
     stored = territory.toDF("CDNumber", "County", "NWSTerritory").withColumn("notes", F.lit(1))
-    stored.write.jdbc(database.url, "members")
+    database.create_table("members", stored, keep_case=True)
     fetched = read_territory(replace(database, connections=connections), "members")
     assert_same_rows(fetched, territory)
     assert not re.search(r"Filter |notes", final_plan(fetched))
+    assert fetched.rdd.getNumPartitions() >= min(connections, 20)
 
 
 def test_a_database_does_not_show_its_credentials(database):
