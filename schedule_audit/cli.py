@@ -6,6 +6,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
 from typing import Any
@@ -13,57 +14,73 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from schedule_audit.catalog import all_queries
-from schedule_audit.cluster import stored
+from schedule_audit.cluster import scratch_space, stored
+from schedule_audit.layouts import load_header_map
 from schedule_audit.lines import AUTO, BUILT_IN_RULES, LINES, PROPERTY, Line
 from schedule_audit.operators.validation import tag_violations
-from schedule_audit.plans.publishing.audit import AuditInputs, audit
+from schedule_audit.plans.publishing.audit import AuditInputs, audit, landed_documents
 from schedule_audit.plans.publishing.backfill import Backfill
+from schedule_audit.plans.publishing.straight_through import load_members
 from schedule_audit.plans.publishing.warehouse import BuildingWarehouse
 from schedule_audit.plans.reconciliation.gate import BlockOn
 from schedule_audit.rules.config import load_rules
 from schedule_audit.session import build_session
 from schedule_audit.sources.database import ROSTER_QUERIES, Database, read_roster, read_territory
-from schedule_audit.sources.landing import scan_landing_area
 from schedule_audit.sources.tables import Tables
 from schedule_audit.streaming.jobs import STREAM_JOBS, ArrivingTables
 from schedule_audit.streaming.replay import catch_up
 
 _LINES = {line.name: line for line in LINES}
-_SHOWN_ROWS = 100
 
 Command = Callable[[Namespace], None]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that `arguments`, or else the process's own, name."""
+    """Run the command that `arguments`, or else the process's own, name.
+
+    Whatever it stores on the way, outside its `--out` folder, is removed when it ends.
+    """
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.command(options)
+    with nullcontext() if options.command is _list else scratch_space(build_session()):
+        options.command(options)
 
 
 def _audit(options: Namespace) -> None:
     """Audit landed exports, write the error report and publish the feeds that pass the gate."""
-    spark = build_session()
+    if not (options.data or options.landing_area and options.database):
+        raise SystemExit("audit needs --data, or both --landing-area and --database")
+    spark, keep = build_session(), options.keep_undeclared
     tables = Tables(spark, options.data)
-    # Folders and databases keep changing, so what they hold now is stored for all steps to share.
     if options.landing_area:
-        files = stored(scan_landing_area(spark, options.landing_area, runs=options.runs))
+        documents = landed_documents(spark, options.landing_area, options.runs)
     else:
-        files = tables.export_files()
+        documents = tables.export_files(), tables.summary_pages()
     if options.database:
-        rosters, territory = _fetch_members(spark, options.database)
+        members = _fetch_members(spark, options.database, keep)
     else:
-        rosters, territory = tables.rosters(), tables.territory()
-    inputs = AuditInputs(files, tables.summary_pages(), rosters, territory)
-    _deliver(audit(inputs, options.out, options.runs, strict=options.strict, **_terms(options)))
+        members = tables.rosters(keep_undeclared=keep), tables.territory()
+    files = {PROPERTY: options.building_headers, AUTO: options.vehicle_headers}
+    header_maps = {line: load_header_map(file) for line, file in files.items() if file}
+    record = audit(
+        AuditInputs(*documents, *members, header_maps),
+        options.out,
+        options.runs,
+        strict=options.strict,
+        whole_runs_only=options.whole_runs_only,
+        keep_undeclared=keep,
+        **_terms(options),
+    )
+    for table in record:
+        _show_whole(table)
 
 
 def _backfill(options: Namespace) -> None:
     """Report on and publish every archived run that is not finished yet."""
     job = Backfill(Tables(build_session(), options.data), options.out, **_terms(options))
     job.run(stop_at=options.stop_at)
-    _deliver(job.stored_outputs().orderBy("as_of", "output"))
+    _show_whole(stored(job.stored_outputs()).orderBy("as_of", "output"))
 
 
 def _load(options: Namespace) -> None:
@@ -73,6 +90,12 @@ def _load(options: Namespace) -> None:
         print(f"merged {run}")
 
 
+def _load_members(options: Namespace) -> None:
+    """Load each member's new schedules that are faultless, and set the others aside for review."""
+    standing = load_members(Tables(build_session(), options.data), options.out)
+    _show_whole(stored(standing.groupBy("line", "verdict").count()).orderBy("line", "verdict"))
+
+
 def _follow(options: Namespace) -> None:
     """Bring a streaming job up to date with the files in the data folder, or keep it so."""
     job = STREAM_JOBS[options.job](ArrivingTables(build_session(), options.data), options.out)
@@ -80,7 +103,7 @@ def _follow(options: Namespace) -> None:
         job.writer().trigger(processingTime=options.every).start().awaitTermination()
     else:
         catch_up(job)
-        _deliver(job.read())
+        _deliver(job.read(), None, options.show)
 
 
 def _check(options: Namespace) -> None:
@@ -88,12 +111,13 @@ def _check(options: Namespace) -> None:
     rows = Tables(build_session(), options.data).schedule(_LINES[options.line])
     failures = tag_violations(rows, load_rules(options.rules))
     notes = failures.select("row_id", "as_of", "member_id", "rule_name", "error_type")
-    _deliver(notes, options.out)
+    _deliver(notes, options.out, options.show)
 
 
 def _query(options: Namespace) -> None:
     """Run a named query."""
-    _deliver(all_queries()[options.name](build_session(), options.data), options.out)
+    result = all_queries()[options.name](build_session(), options.data)
+    _deliver(result, options.out, options.show)
 
 
 def _list(options: Namespace) -> None:
@@ -109,19 +133,32 @@ def _terms(options: Namespace) -> dict[str, Any]:
     return {"policy": options.block_on, "rules": {**BUILT_IN_RULES, **extended}}
 
 
-def _fetch_members(spark: SparkSession, file: Path) -> tuple[dict[Line, DataFrame], DataFrame]:
+def _fetch_members(
+    spark: SparkSession, file: Path, keep_undeclared: bool
+) -> tuple[dict[Line, DataFrame], DataFrame]:
+    """Rosters and lookup. A database keeps changing, so they are stored for all steps to share."""
     settings = json.loads(file.read_text(encoding="utf-8"))
-    database = Database(spark, settings["url"], settings.get("options", {}))
+    tuning = {key: settings[key] for key in settings.keys() & {"options", "connections"}}
+    database = Database(spark, settings["url"], **tuning)
     folder = file.parent / settings["queries"] if "queries" in settings else ROSTER_QUERIES
-    rosters = {line: stored(read_roster(database, folder / f"{line.name}.sql")) for line in LINES}
-    return rosters, stored(read_territory(database, settings["territory_table"]))
 
+    def roster(line: Line) -> DataFrame:
+        return read_roster(database, folder / f"{line.name}.sql", keep_undeclared=keep_undeclared)
 
-def _deliver(result: DataFrame, out: str | None = None) -> None:
+    territory = read_territory(database, settings["territory_table"])
+    return {line: stored(roster(line)) for line in LINES}, stored(territory)
+
+
+def _deliver(result: DataFrame, out: str | None, shown_rows: int) -> None:
     if out:
         result.write.parquet(out)
     else:
-        result.show(_SHOWN_ROWS, truncate=60)
+        result.show(shown_rows, truncate=60)
+
+
+def _show_whole(summary: DataFrame) -> None:
+    """Print a table that has a few rows per run."""
+    summary.show(summary.count(), truncate=False)
 
 
 def _parser() -> ArgumentParser:
@@ -136,6 +173,7 @@ def _parser() -> ArgumentParser:
     data = _option("--data", required=True, help="the folder with the input tables")
     out = _option("--out", required=True, help="the job's own folder, the same for every run")
     result = _option("--out", help="a new Parquet folder for the result; else its start is shown")
+    shown = _option("--show", type=int, default=100, metavar="ROWS", help="how many rows to show")
     gate = _option(
         "--block-on",
         type=BlockOn,
@@ -148,12 +186,20 @@ def _parser() -> ArgumentParser:
         for line in LINES
     ]
 
-    auditing = command("audit", _audit, data, out, gate, *rules)
+    auditing = command("audit", _audit, out, gate, *rules)
+    auditing.add_argument("--data", help="the folder with the tables that no other option supplies")
     auditing.add_argument(
         "--runs", nargs="+", type=date.fromisoformat, help="the dates to audit (default: all)"
     )
-    auditing.add_argument("--strict", action="store_true", help="stop on any unreadable cell")
-    auditing.add_argument("--landing-area", help="take the exports from these folders")
+    for flag, purpose in {
+        "--whole-runs-only": "hold back a feed of which any download failed",
+        "--strict": "likewise, and stop on any unreadable cell",
+        "--keep-undeclared": "carry unknown export and roster columns into the outputs",
+    }.items():
+        auditing.add_argument(flag, action="store_true", help=purpose)
+    for line in LINES:
+        auditing.add_argument(f"--{line.asset}-headers", type=Path, help="a JSON header map")
+    auditing.add_argument("--landing-area", help="take exports and summary pages from this folder")
     auditing.add_argument(
         "--database", type=Path, help="take rosters and lookup from the database in this JSON file"
     )
@@ -164,16 +210,17 @@ def _parser() -> ArgumentParser:
     )
 
     command("load", _load, data, out, gate)
+    command("load-members", _load_members, data, out)
 
-    following = command("follow", _follow, data, out)
+    following = command("follow", _follow, data, out, shown)
     following.add_argument("job", choices=STREAM_JOBS)
     following.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    checking = command("check", _check, data, result)
+    checking = command("check", _check, data, result, shown)
     checking.add_argument("line", choices=_LINES)
     checking.add_argument("rules", type=Path, help="a JSON file of rules")
 
-    querying = command("query", _query, data, result)
+    querying = command("query", _query, data, result, shown)
     querying.add_argument("name", choices=all_queries(), metavar="NAME", help="as `list` shows it")
 
     command("list", _list)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schedule_audit.cluster import stored
-from schedule_audit.operators.joins import lookup_join, measured
+from schedule_audit.operators.joins import lookup_join, sparse_join
 from schedule_audit.operators.ranking import number_rows
 from schedule_audit.operators.reshape import select_columns
 
@@ -50,8 +50,8 @@ def last_occurrences(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 def _one_row_each(
     rows: DataFrame, keys: Sequence[str], position: Column, choose: Callable[[Column], Column]
 ) -> DataFrame:
-    repeats = measured(repeated_keys(rows, keys, choose(position).alias("_chosen")))
-    flagged = lookup_join(rows, repeats, keys, match_nulls=True)
+    repeats = repeated_keys(rows, keys, choose(position).alias("_chosen"))
+    flagged = sparse_join(rows, repeats, keys, match_nulls=True)
     return flagged.where(F.isnull("_chosen") | (F.col("_chosen") == position)).drop("_chosen")
 
 
@@ -69,9 +69,9 @@ def later_occurrences(
     tells whether the two rows agree in all the `record` columns. Those are compared by digest,
     so that whole records are never shuffled.
     """
-    repeats = lookup_join(
+    repeats = sparse_join(
         rows.select(row_id, *keys, *carry, record_digest(record).alias("_digest")),
-        measured(repeated_keys(rows, keys, F.min(row_id).alias("first_row_id"))),
+        repeated_keys(rows, keys, F.min(row_id).alias("first_row_id")),
         keys,
         "inner",
         match_nulls=True,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -68,14 +69,16 @@ def sparse_join(
 ) -> DataFrame:
     """A `lookup_join` for wide `rows` of which few have a partner among the `exceptions`.
 
-    The exceptions are stored now. If they prove too many to broadcast, a Bloom filter of their keys
-    picks out the rows that may match, and only those are shuffled. A left join reads the others in
-    a second scan. `sift_by` leaves keys that are costly to compute out of the filter.
+    Exceptions that may be too many to broadcast are stored now. If they prove to be, a Bloom filter
+    of their keys picks out the rows that may match, and only those are shuffled. A left join reads
+    the others in a second scan. `sift_by` leaves keys that are costly to compute out of the filter.
     """
-    exceptions = stored(exceptions)
+    has_keys = F.lit(True) if match_nulls else reduce(operator.and_, map(F.isnotnull, keys))
+    if not fits_broadcast(exceptions):
+        exceptions = stored(exceptions.where(has_keys))
     if fits_broadcast(exceptions):
         return lookup_join(rows, exceptions, keys, how, match_nulls=match_nulls)
-    is_candidate = may_be_in(exceptions, sift_by or keys)
+    is_candidate = has_keys & may_be_in(exceptions, sift_by or keys)
     joined = lookup_join(rows.where(is_candidate), exceptions, keys, how, match_nulls=match_nulls)
     if how == "inner":
         return joined

@@ -1,7 +1,8 @@
 """Applying a rule set to a table.
 
 However many rules there are, they are evaluated together in one projection. Only a `Unique` check
-needs more: an aggregate of its key columns, of which the repeated keys are joined back.
+needs more: an aggregate of its key columns, whose repeated keys are joined back to just the rows
+that may hold them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from schedule_audit.layouts import ARCHIVE_ORDER
 from schedule_audit.operators.duplicates import position_in, repeated_keys
-from schedule_audit.operators.joins import lookup_join, measured
+from schedule_audit.operators.joins import sparse_join
 from schedule_audit.rules.checks import (
     FailsWhen,
     InRange,
@@ -90,7 +91,7 @@ def _check_unique(checked: DataFrame, rows: DataFrame, rule: Rule, position: Col
     including = F.sort_array(F.concat(failed, F.lit([rule.number])))
     match_nulls = rule.check.nulls == "match"
     return (
-        lookup_join(checked, measured(repeats), keys, match_nulls=match_nulls)
+        sparse_join(checked, repeats, keys, match_nulls=match_nulls)
         .withColumn("failed_rules", F.when(failure, including).otherwise(failed))
         .drop("_first")
     )

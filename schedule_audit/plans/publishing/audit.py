@@ -2,36 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+import logging
+import operator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
-from itertools import chain
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
-from schedule_audit.cluster import map_concurrently, new_folder, small_table
-from schedule_audit.layouts import EXPORT_ORDER
-from schedule_audit.lines import BUILT_IN_RULES, LINES, Line, RuleSets
-from schedule_audit.operators.runs import run_dates
+from schedule_audit.cluster import map_concurrently, new_folder, scratch_space, small_table, stored
+from schedule_audit.layouts import EXPORT_ORDER, TOTAL, Layout
+from schedule_audit.lines import BUILT_IN_RULES, LINES, PROPERTY, Line, RuleSets, for_each_line
+from schedule_audit.operators.reshape import union_all, union_labelled
+from schedule_audit.operators.runs import in_runs, run_dates
+from schedule_audit.plans.intake.arrivals import export_availability
 from schedule_audit.plans.intake.ingest import ingest_exports
 from schedule_audit.plans.publishing.feeds import lay_out_feeds
-from schedule_audit.plans.publishing.publisher import Publisher, open_runs
-from schedule_audit.plans.publishing.report import Report, blocked_by_report
+from schedule_audit.plans.publishing.publisher import Publisher
+from schedule_audit.plans.publishing.report import ERRORS, Report, SectionSizes, blocked_by_report
 from schedule_audit.plans.reconciliation.gate import BlockOn
+from schedule_audit.sinks.dated import DatedTable
+from schedule_audit.sources.landing import scan_landing_area, scan_summary_pages
 from schedule_audit.sources.tables import Tables
 
-MANIFEST_SCHEMA = "as_of date, output string, row_count bigint, written boolean"
+log = logging.getLogger(__name__)
+
+MANIFEST_SCHEMA = "as_of date, output string, row_count bigint, written boolean, note string"
+DECISION_SCHEMA = f"""
+    as_of date, line string, failed_downloads bigint, export_rows bigint, error_rows bigint,
+    count_variance bigint, value_variance {TOTAL}, decision string, csv_as_of date, csv_rows bigint,
+    reason string
+"""
 
 
 @dataclass(frozen=True)
 class AuditInputs:
-    """What an audit reads, with the columns of the same-named tables, from whatever source."""
+    """What an audit reads, with the columns of the same-named tables, from whatever source.
+
+    A line's entry in `header_maps` replaces the built-in headers of the columns that it names.
+    """
 
     export_files: DataFrame
     summary_pages: DataFrame
     rosters: Mapping[Line, DataFrame]
     territory: DataFrame
+    header_maps: Mapping[Line, Layout] = field(default_factory=dict)
+
+
+class AuditRecord(NamedTuple):
+    """The `manifest`, with a row per run and output, and the `decisions`, per run and line."""
+
+    manifest: DataFrame
+    decisions: DataFrame
+
+
+class _Intake(NamedTuple):
+    """What has arrived of one line in one run."""
+
+    readable_exports: int
+    failed_downloads: int
+    rows: int
+    roster_rows: int
+
+
+class _Verdict(NamedTuple):
+    decision: str = "published"
+    reason: str | None = None
 
 
 def audit(
@@ -42,42 +82,62 @@ def audit(
     policy: BlockOn = BlockOn.BOTH,
     rules: RuleSets = BUILT_IN_RULES,
     strict: bool = False,
-) -> DataFrame:
+    whole_runs_only: bool = False,
+    keep_undeclared: bool = False,
+) -> AuditRecord:
     """Audit `runs`, by default all that have landed, and publish each feed that passes the gate.
 
-    The report is written first and always. Returns a manifest with one row per run and output.
-    Auditing a run again replaces its outputs and leaves those of other runs alone. With `strict`,
-    an unreadable number or date stops the job before the report.
+    The report is written first and always, and a line without any readable export is always held
+    back. With `whole_runs_only`, so is a line of which any download failed. `strict` implies that,
+    and makes an unreadable number or date stop the job before the report. `keep_undeclared` carries
+    the cells under unknown headers into errors, mismatches and feeds.
+
+    The result is also stored, in `<out>/manifest` and `<out>/decisions`. Auditing a run again
+    replaces its outputs and leaves those of other runs alone.
     """
-    files = inputs.export_files
-    spark, dates = files.sparkSession, _runs_to_audit(files, runs)
+    spark, dates = inputs.export_files.sparkSession, _runs_to_audit(inputs.export_files, runs)
+    with scratch_space(spark):
+        schedules, intakes = _take_in(inputs, out, dates, strict, keep_undeclared)
+        report = Report(spark, out, rules)
+        sizes = report.write(schedules, inputs.rosters, inputs.summary_pages, dates, EXPORT_ORDER)
+        feeds = lay_out_feeds(schedules, inputs.territory)
+
+        def publish(line: Line) -> _Publication:
+            mismatched = blocked_by_report(sizes, line, dates, policy)
+            decide = partial(_decide, policy=policy, whole_runs_only=strict or whole_runs_only)
+            verdicts = {run: decide(intakes[line.name, run], mismatched[run]) for run in dates}
+            return _Publication(Publisher(feeds[line], line, out), verdicts)
+
+        publications = map_concurrently(spark, publish, LINES)
+
+    manifest = [(run, name, sizes[name][run], True, None) for run in dates for name in sizes]
+    manifest += [entry for each in publications.values() for entry in each.manifest()]
+    record = AuditRecord(
+        small_table(spark, sorted(manifest, key=lambda entry: entry[0]), MANIFEST_SCHEMA),
+        small_table(spark, _decisions(report, sizes, intakes, publications), DECISION_SCHEMA),
+    )
 
-    def ingest(line: Line) -> DataFrame:
-        return ingest_exports(files, line, f"{out}/ingested", dates, strict=strict)
-
-    schedules = map_concurrently(spark, ingest, LINES)
-    report = Report(spark, out, rules)
-    sizes = report.write(schedules, inputs.rosters, inputs.summary_pages, dates, EXPORT_ORDER)
-    feeds = lay_out_feeds(schedules, inputs.territory)
-
-    def publish(line: Line) -> dict[str, dict[date, int]]:
-        publisher = Publisher(feeds[line], line, out)
-        passed = open_runs(line, blocked_by_report(sizes, line, dates, policy))
-        archived = publisher.archive(passed)
-        in_turn = passed if publisher.reaches_newest(passed) else []
-        made_current = {run: publisher.make_current(run) for run in in_turn}
-        return {publisher.snapshot_name: archived, publisher.csv_name: made_current}
-
-    published = map_concurrently(spark, publish, LINES).values()
-    outputs = list(chain(sizes.items(), *(feed.items() for feed in published)))
-    manifest = [
-        (run, name, counts.get(run, 0), run in counts) for run in dates for name, counts in outputs
-    ]
-    return small_table(spark, manifest, MANIFEST_SCHEMA)
+    def store(name: str) -> None:
+        DatedTable(spark, f"{out}/{name}").replace(getattr(record, name).coalesce(1), dates)
+
+    map_concurrently(spark, store, record._fields)
+    return record
+
+
+def landed_documents(
+    spark: SparkSession, landing_area: str, runs: Sequence[date] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The exports and summary pages in a landing area, stored now because it keeps changing."""
+    scans = (
+        lambda: stored(scan_landing_area(spark, landing_area, "*", runs, divide=True)),
+        lambda: stored(scan_summary_pages(spark, landing_area, runs)),
+    )
+    files, pages = map_concurrently(spark, operator.call, scans).values()
+    return files, pages
 
 
 def _runs_to_audit(files: DataFrame, wanted: Iterable[date] | None) -> list[date]:
-    """Refuse a date without files: a slip in it would otherwise publish two empty feeds."""
+    """Refuse a date without files, which is likely to be a slip."""
     landed = run_dates(files)
     runs = landed if wanted is None else sorted(set(wanted))
     unknown = [run.isoformat() for run in runs if run not in landed]
@@ -86,6 +146,95 @@ def _runs_to_audit(files: DataFrame, wanted: Iterable[date] | None) -> list[date
     return runs
 
 
+def _take_in(
+    inputs: AuditInputs, out: str, runs: list[date], strict: bool, keep_undeclared: bool
+) -> tuple[dict[Line, DataFrame], dict[tuple[str, date], _Intake]]:
+    """Ingest both lines and list the failed downloads; return the rows, and counts of it all."""
+    spark, files, folder = inputs.export_files.sparkSession, inputs.export_files, f"{out}/ingested"
+
+    def ingest(line: Line) -> DataFrame:
+        options = {"header_map": inputs.header_maps.get(line), "keep_undeclared": keep_undeclared}
+        return ingest_exports(files, line, folder, runs, strict=strict, **options)
+
+    def check_downloads() -> DataFrame:
+        exports = stored(export_availability(in_runs(files, runs), inputs.summary_pages))
+        failed = exports.where("status <> 'present'")
+        DatedTable(spark, f"{folder}/failed_downloads").replace(failed, runs)
+        return exports
+
+    jobs = [check_downloads, *(partial(ingest, line) for line in LINES)]
+    exports, *rows = map_concurrently(spark, operator.call, jobs).values()
+    schedules = dict(zip(LINES, rows, strict=True))
+    assets, members = [
+        for_each_line(lambda line: in_runs(tables[line], runs).select("as_of"))
+        for tables in (schedules, inputs.rosters)
+    ]
+    counted = union_labelled("status", {"row": assets, "member": members})
+    kinds = (["present"], ["absent", "no_table"], ["row"], ["member"])
+    tallies = (F.count_if(F.col("status").isin(kind)) for kind in kinds)
+    found = union_all([exports, counted]).groupBy("line", "as_of").agg(*tallies).collect()
+    return schedules, {(line, run): _Intake(*counts) for line, run, *counts in found}
+
+
+def _decide(intake: _Intake, mismatched: bool, policy: BlockOn, whole_runs_only: bool) -> _Verdict:
+    if whole_runs_only and intake.failed_downloads:
+        return _Verdict("failed_download", "some downloads lack a readable export")
+    if not intake.readable_exports:
+        return _Verdict("blocked", "no export holds a table")
+    if mismatched:
+        return _Verdict("blocked", "the schedule and the roster disagree")
+    # The report lists no missing members for a run without rows, but all of them are.
+    if policy.blocks(intake.roster_rows > 0 and not intake.rows, False):
+        return _Verdict("blocked", "members are in force but the exports have no rows")
+    return _Verdict()
+
+
+class _Publication:
+    """Publishes one line's open runs. The CSV is written once, for the newest of them."""
+
+    def __init__(self, publisher: Publisher, verdicts: Mapping[date, _Verdict]) -> None:
+        self.publisher, self.verdicts = publisher, verdicts
+        self.newest_before = max(publisher.snapshots.runs(), default=None)
+        self.counts = publisher.publish([run for run in verdicts if not verdicts[run].reason])
+        for run in sorted(verdicts.keys() - self.counts):
+            log.warning("%s of %s is held back: %s", publisher.csv_name, run, verdicts[run].reason)
+
+    def csv_after(self, run: date) -> tuple[date | None, int | None]:
+        """The run and the number of rows that the CSV stands for once `run` is through."""
+        copies = [self.newest_before, *(copy for copy in self.counts if copy <= run)]
+        newest = max(filter(None, copies), default=None)
+        if newest is None or newest in self.counts:
+            return newest, self.counts.get(newest)
+        return newest, in_runs(self.publisher.read_archive(), [newest]).count()
+
+    def manifest(self) -> Iterator[tuple]:
+        for run, (_, reason) in self.verdicts.items():
+            count = self.counts.get(run, 0)
+            yield run, self.publisher.snapshot_name, count, not reason, reason
+            newest = max(self.counts, default=run)
+            if not reason and newest < (self.newest_before or newest):
+                count, reason = 0, f"the CSV of {self.newest_before} is newer"
+            note = reason or (f"superseded by {newest}" if run < newest else None)
+            yield run, self.publisher.csv_name, count, not reason, note
+
+
+def _decisions(
+    report: Report,
+    sizes: SectionSizes,
+    intakes: Mapping[tuple[str, date], _Intake],
+    publications: Mapping[Line, _Publication],
+) -> Iterator[tuple]:
+    columns = f"as_of date, total_count bigint, total_insurable_value {TOTAL}, vehicle_count bigint"
+    variances = {run: rest for run, *rest in report.sections["compare"].read(columns).collect()}
+    for line, publication in publications.items():
+        for run, (decision, reason) in publication.verdicts.items():
+            intake, csv = intakes[line.name, run], publication.csv_after(run)
+            counts = intake.failed_downloads, intake.rows, sizes[ERRORS[line]][run]
+            buildings, value, vehicles = variances.get(run, (None, None, None))
+            variance = (buildings, value) if line is PROPERTY else (vehicles, None)
+            yield run, line.name, *counts, *variance, decision, *csv, reason
+
+
 @query
 def audit_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Audit every landed run, publish its open feeds, and list what was written."""
@@ -93,4 +242,4 @@ def audit_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     inputs = AuditInputs(
         tables.export_files(), tables.summary_pages(), tables.rosters(), tables.territory()
     )
-    return audit(inputs, new_folder(spark, "audit"))
+    return audit(inputs, new_folder(spark, "audit")).manifest.drop("note")

@@ -25,8 +25,9 @@ from schedule_audit.sources.tables import Tables
 class Backfill:
     """Writes the report and feeds of every archived run that `<out>/finished` does not list.
 
-    A run is listed only after all its outputs are whole, and every output replaces its earlier
-    copy. So after a stop at any point, running again gives what an unbroken job would have.
+    Each output of each run is marked as soon as it is whole, and a run is listed once all of them
+    are. After a stop at any point, running again writes only the outputs that lack their mark, and
+    gives what an unbroken job would have.
     """
 
     def __init__(
@@ -39,16 +40,16 @@ class Backfill:
     ) -> None:
         self.spark, self.tables, self.policy = tables.spark, tables, policy
         self.schedules = tables.schedules()
-        self.report = Report(self.spark, out, rules)
+        self.report = Report(self.spark, out, rules, resume=True)
         self.finished = DatedTable(self.spark, f"{out}/finished")
         feeds = lay_out_feeds(self.schedules, tables.territory())
-        self.publishers = {line: Publisher(feeds[line], line, out) for line in LINES}
+        self.publishers = {line: Publisher(feeds[line], line, out, resume=True) for line in LINES}
 
     def run(self, *, stop_at: date | None = None, runs_per_step: int = 12) -> list[date]:
         """Finish the unfinished runs, oldest first, and return their dates.
 
-        The runs of one step share their Spark jobs, and a failure loses at most that step. With
-        `stop_at`, the job ends after that run's report and before its feeds, so it can be read.
+        The runs of one step share their scans. With `stop_at`, the job ends after that run's
+        report and before its feeds, so it can be read.
         """
         held = map_concurrently(self.spark, lambda line: run_dates(self.schedules[line]), LINES)
         unfinished = sorted(set().union(*held.values()) - set(self.finished.runs()))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from schedule_audit.catalog import query
-from schedule_audit.layouts import ALARM_COLUMNS, BUILDING_EXPORT, VEHICLE_EXPORT
+from schedule_audit.layouts import ALARM_COLUMNS, BUILDING_EXPORT, UNDECLARED, VEHICLE_EXPORT
 from schedule_audit.lines import AUTO, PROPERTY, Line
 from schedule_audit.operators.joins import lookup_join
 from schedule_audit.operators.reshape import (
@@ -22,7 +22,7 @@ from schedule_audit.operators.reshape import (
 from schedule_audit.sources.tables import Tables
 
 # The warehouse's building layout: columns it lacks, its own names, placeholders for the columns
-# that no export fills, and the positions, from 0, that differ from the export's order.
+# that no export fills, and where, from 0, the first of those stands. The address id comes last.
 DROPPED_COLUMNS = ("region_code", "roof_age")
 RENAMED_COLUMNS = {"group_id": "expr1", "contract_id": "expr2", "contract_name": "expr3"}
 PLACEHOLDERS = {
@@ -32,7 +32,6 @@ PLACEHOLDERS = {
     "campus_type": "None",
 }
 ORIGINAL_ID_POSITION = 56
-ADDRESS_ID_POSITION = 61
 
 # The header of each column in the published files.
 FEED_HEADERS = {
@@ -50,8 +49,9 @@ FEED_HEADERS = {
         "previous_crn": "Previous_CRN",
         "schedule_date": "Schedule_Date",
         "campus_type": "Campus_Type",
+        UNDECLARED: "Undeclared",
     },
-    AUTO: {**VEHICLE_EXPORT.headers, "asof_date": "AsofDate"},
+    AUTO: {**VEHICLE_EXPORT.headers, "asof_date": "AsofDate", UNDECLARED: "Undeclared"},
 }
 
 
@@ -62,24 +62,25 @@ def join_territory(buildings: DataFrame, territory: DataFrame) -> DataFrame:
 
 
 def lay_out_buildings(buildings: DataFrame, territory: DataFrame) -> DataFrame:
-    """The 62 columns of the building feed, followed by the `as_of` that they are filed under."""
-    return (
-        select_columns(buildings, [*BUILDING_EXPORT.names, "as_of"])
+    """The 62 columns of the building feed, any undeclared cells, and the `as_of` to file under."""
+    feed = (
+        select_columns(buildings, [*PROPERTY.record_columns(buildings), "as_of"])
         .transform(join_territory, territory)
         .transform(stamp_as_of)
         .transform(drop_columns, DROPPED_COLUMNS)
         .transform(rename_columns, RENAMED_COLUMNS)
         .transform(add_constants, PLACEHOLDERS)
-        .transform(place_column, "as_of", ADDRESS_ID_POSITION + 1)
-        .transform(place_column, "address_id", ADDRESS_ID_POSITION)
-        .transform(place_column, "original_id", ORIGINAL_ID_POSITION)
     )
+    for name in ("address_id", UNDECLARED, "as_of"):
+        if name in feed.columns:
+            feed = place_column(feed, name, len(feed.columns) - 1)
+    return place_column(feed, "original_id", ORIGINAL_ID_POSITION)
 
 
 def lay_out_vehicles(vehicles: DataFrame) -> DataFrame:
-    """The 12 columns of the vehicle feed, followed by the `as_of` that they are filed under."""
+    """The 12 columns of the vehicle feed, any undeclared cells, and the `as_of` to file under."""
     return (
-        select_columns(vehicles, [*VEHICLE_EXPORT.names, "as_of"])
+        select_columns(vehicles, [*AUTO.record_columns(vehicles), "as_of"])
         .transform(stamp_as_of)
         .transform(drop_columns, ["site_id"])
     )

@@ -27,12 +27,15 @@ log = logging.getLogger(__name__)
 
 
 class Publisher:
-    """Writes a line's laid-out `feed` to `<out>/<asset>_snapshot` and `<out>/<asset>_csv`."""
+    """Writes a line's laid-out `feed` to `<out>/<asset>_snapshot` and `<out>/<asset>_csv`.
 
-    def __init__(self, feed: DataFrame, line: Line, out: str) -> None:
+    With `resume`, what an earlier, resuming publisher has finished there is not written again.
+    """
+
+    def __init__(self, feed: DataFrame, line: Line, out: str, *, resume: bool = False) -> None:
         self.snapshot_name = f"{line.asset}_snapshot"
         self.csv_name = f"{line.asset}_csv"
-        self.snapshots = DatedTable(feed.sparkSession, f"{out}/{self.snapshot_name}")
+        self.snapshots = DatedTable(feed.sparkSession, f"{out}/{self.snapshot_name}", resume)
         self.csv = CurrentCsv(feed.sparkSession, f"{out}/{self.csv_name}")
         self._names = feed.drop("as_of").columns
         headers = [FEED_HEADERS[line][name] for name in self._names]
@@ -53,10 +56,13 @@ class Publisher:
         """Whether the newest dated copy is among `runs`. Redoing older ones must leave the CSV."""
         return max(self.snapshots.runs(), default=None) in runs
 
-    def make_current(self, run: date) -> int:
-        """Replace the CSV by a run's dated copy, so that the two agree; return its row count."""
-        copy = in_runs(self.snapshots.read(self._rows.schema), [run])
-        return self.csv.replace(copy.drop("as_of"))
+    def make_current(self, run: date) -> None:
+        """Replace the CSV by a run's dated copy, so that the two agree."""
+        copy = in_runs(self.snapshots.read(self._rows.schema), [run]).drop("as_of")
+        if self.snapshots.resume:
+            self.csv.replace_once(copy, run.isoformat())
+        else:
+            self.csv.replace(copy)
 
     def read_archive(self) -> DataFrame:
         """All dated copies, under our column names."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import operator
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -17,6 +19,7 @@ from schedule_audit.operators.runs import in_runs, in_runs_of
 from schedule_audit.plans.reconciliation.coverage import (
     assets_without_coverage,
     members_without_assets,
+    mismatched_members,
 )
 from schedule_audit.plans.reconciliation.gate import BlockOn
 from schedule_audit.plans.reconciliation.totals import variance_by_run
@@ -34,7 +37,7 @@ SECTIONS = (
     "vehicle_in_force",
     "vehicle_in_download",
 )
-_ERRORS = {PROPERTY: "Property Errors", AUTO: "Vehicle Errors"}
+ERRORS = {PROPERTY: "Property Errors", AUTO: "Vehicle Errors"}
 _MISSING = {PROPERTY: "property_in_force", AUTO: "vehicle_in_force"}
 _UNCOVERED = {PROPERTY: "property_in_download", AUTO: "vehicle_in_download"}
 
@@ -44,9 +47,13 @@ SectionSizes = Mapping[str, Mapping[date, int]]
 class Report:
     """The stored report: one dated table per section in `<out>/report`."""
 
-    def __init__(self, spark: SparkSession, out: str, rules: RuleSets = BUILT_IN_RULES) -> None:
+    def __init__(
+        self, spark: SparkSession, out: str, rules: RuleSets = BUILT_IN_RULES, resume: bool = False
+    ) -> None:
         self.spark, self.rules = spark, rules
-        self.sections = {name: DatedTable(spark, f"{out}/report/{name}") for name in SECTIONS}
+        self.sections = {
+            name: DatedTable(spark, f"{out}/report/{name}", resume) for name in SECTIONS
+        }
 
     def write(
         self,
@@ -61,17 +68,28 @@ class Report:
         `order` is the file order of the cleaned `schedules`.
         """
         rows = {line: in_runs(schedules[line], runs) for line in LINES}
-        builders = {"compare": partial(variance_by_run, *rows.values(), in_runs(pages, runs))}
-        for line, assets in rows.items():
-            roster = in_runs(rosters[line], runs)
-            builders |= {
-                _ERRORS[line]: partial(error_records, assets, line, self.rules[line], order),
-                _MISSING[line]: partial(members_without_assets, in_runs_of(roster, assets), assets),
-                _UNCOVERED[line]: partial(assets_without_coverage, assets, roster, line),
-            }
-        return map_concurrently(
-            self.spark, lambda name: self.sections[name].replace(builders[name](), runs), SECTIONS
-        )
+        in_force = {line: in_runs(rosters[line], runs) for line in LINES}
+
+        def store(sections: Mapping[str, DataFrame]) -> SectionSizes:
+            return map_concurrently(
+                self.spark, lambda name: self.sections[name].replace(sections[name], runs), sections
+            )
+
+        def totals() -> SectionSizes:
+            return store({"compare": variance_by_run(*rows.values(), in_runs(pages, runs))})
+
+        def errors(line: Line) -> SectionSizes:
+            return store({ERRORS[line]: error_records(rows[line], line, self.rules[line], order)})
+
+        def mismatches(line: Line) -> SectionSizes:
+            gaps = mismatched_members(rows[line], in_runs_of(in_force[line], rows[line]))
+            missing = members_without_assets(in_force[line], gaps)
+            uncovered = assets_without_coverage(rows[line], gaps, line)
+            return store({_MISSING[line]: missing, _UNCOVERED[line]: uncovered})
+
+        jobs = [totals, *(partial(job, line) for job in (errors, mismatches) for line in LINES)]
+        sizes = ChainMap(*map_concurrently(self.spark, operator.call, jobs).values())
+        return {name: sizes[name] for name in SECTIONS}
 
 
 def blocked_by_report(

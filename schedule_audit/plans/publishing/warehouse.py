@@ -52,6 +52,7 @@ class BuildingWarehouse:
         self.unidentified.replace(without_id, runs)
         for run in runs:
             self.merge(run)
+            self.table.prune()
         return runs
 
     def merge(self, run: date) -> None:

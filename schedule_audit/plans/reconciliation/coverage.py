@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
+from schedule_audit.cluster import stored
 from schedule_audit.layouts import MEMBER
 from schedule_audit.lines import AUTO, PROPERTY, Line
 from schedule_audit.operators.duplicates import distinct_rows
-from schedule_audit.operators.joins import lookup_join, measured
+from schedule_audit.operators.joins import lookup_join, sparse_join
 from schedule_audit.operators.reshape import union_labelled
 from schedule_audit.sources.tables import Tables
 
@@ -43,35 +44,39 @@ def member_gaps(rows: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def members_without_assets(roster: DataFrame, rows: DataFrame) -> DataFrame:
-    """The different roster rows whose member has no asset in the run."""
-    missing = member_gaps(rows, roster).where("missing").select(*MEMBER)
+def mismatched_members(rows: DataFrame, roster: DataFrame) -> DataFrame:
+    """The `member_gaps` that are uncovered or missing, stored once for all that follows."""
+    return stored(member_gaps(rows, roster).where("uncovered OR missing"))
+
+
+def members_without_assets(roster: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The different roster rows, with all their columns, of the members that `gaps` miss."""
+    missing = gaps.where("missing").select(*MEMBER)
     members = lookup_join(roster, missing, MEMBER, "inner", match_nulls=True)
-    listed = distinct_rows(members, [*MEMBER, "contract_no"])
+    listed = distinct_rows(members, [*MEMBER, *roster.drop(*MEMBER).columns])
     return listed.withColumn("error_type", F.lit(MISSING_LABEL))
 
 
-def uncovered_members(rows: DataFrame, roster: DataFrame) -> DataFrame:
-    """The members with assets but no coverage in a run, null among them.
-
-    Whole records are joined with these rather than with the roster, because they are few.
-    """
-    return measured(member_gaps(rows, roster).where("uncovered").select(*MEMBER, "uncovered"))
+def uncovered_rows(rows: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The rows of the uncovered members in `gaps`. Those of other members are not shuffled."""
+    uncovered = gaps.where("uncovered").select(*MEMBER)
+    return sparse_join(rows, uncovered, MEMBER, "inner", match_nulls=True)
 
 
-def assets_without_coverage(rows: DataFrame, roster: DataFrame, line: Line) -> DataFrame:
-    """The different records, lineage aside, whose member is not in force in the run."""
-    assets = lookup_join(rows, uncovered_members(rows, roster), MEMBER, "inner", match_nulls=True)
-    records = distinct_rows(assets, ["as_of", *line.layout.names])
+def assets_without_coverage(rows: DataFrame, gaps: DataFrame, line: Line) -> DataFrame:
+    """The different records, lineage aside, among the `uncovered_rows`."""
+    records = distinct_rows(uncovered_rows(rows, gaps), ["as_of", *line.record_columns(rows)])
     return records.withColumn("error_type", F.lit(UNCOVERED_LABEL))
 
 
 def _members_without(tables: Tables, line: Line) -> DataFrame:
-    return members_without_assets(tables.archived_roster(line), tables.schedule(line))
+    roster = tables.archived_roster(line)
+    return members_without_assets(roster, member_gaps(tables.schedule(line), roster))
 
 
 def _without_coverage(tables: Tables, line: Line) -> DataFrame:
-    return assets_without_coverage(tables.schedule(line), tables.roster(line), line)
+    rows = tables.schedule(line)
+    return assets_without_coverage(rows, member_gaps(rows, tables.roster(line)), line)
 
 
 @query

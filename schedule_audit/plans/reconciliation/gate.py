@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_audit.catalog import query
-from schedule_audit.lines import Line, for_each_line
+from schedule_audit.cluster import map_concurrently
+from schedule_audit.layouts import MEMBER
+from schedule_audit.lines import LINES, Line, for_each_line
+from schedule_audit.operators.duplicates import record_digest
 from schedule_audit.operators.reshape import union_labelled
 from schedule_audit.plans.reconciliation.coverage import (
-    assets_without_coverage,
     member_gaps,
     members_without_assets,
+    mismatched_members,
+    uncovered_rows,
 )
 from schedule_audit.sources.tables import Tables
 
@@ -49,11 +53,16 @@ def gate_decisions(rows: DataFrame, roster: DataFrame, policy: BlockOn) -> dict[
 
 
 def gate_report(rows: DataFrame, roster: DataFrame, line: Line) -> DataFrame:
-    """For each run of `rows`, the sizes of its two mismatch tables and both policies' verdicts."""
+    """For each run of `rows`, the sizes of its two mismatch tables and both policies' verdicts.
+
+    Records are told apart by their digests, so none is shuffled merely to be counted.
+    """
+    gaps = mismatched_members(rows, roster)
+    digests = rows.select(*MEMBER, record_digest(line.layout.names).alias("digest"))
     parts = {
         "asset": rows.select("as_of"),
-        "missing": members_without_assets(roster, rows).select("as_of"),
-        "uncovered": assets_without_coverage(rows, roster, line).select("as_of"),
+        "missing": members_without_assets(roster, gaps).select("as_of"),
+        "uncovered": uncovered_rows(digests, gaps).distinct().select("as_of"),
     }
     mismatches = F.col("missing_rows") > 0, F.col("uncovered_rows") > 0
     return (
@@ -71,4 +80,8 @@ def gate_report(rows: DataFrame, roster: DataFrame, line: Line) -> DataFrame:
 def publish_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each line's feed may be published in each run, and the mismatches that decide it."""
     tables = Tables(spark, folder)
-    return for_each_line(lambda line: gate_report(tables.schedule(line), tables.roster(line), line))
+
+    def report(line: Line) -> DataFrame:
+        return gate_report(tables.schedule(line), tables.roster(line), line)
+
+    return for_each_line(map_concurrently(spark, report, LINES).get)

@@ -24,7 +24,8 @@ def error_records(
 ) -> DataFrame:
     """One row per cleaned row of the line and failed rule, with the whole record."""
     failures = tag_violations(rows, rules, order)
-    records = failures.selectExpr(*order, "rule_no", "as_of", *line.layout.names, "error_type")
+    record = line.record_columns(rows)
+    records = failures.selectExpr(*order, "rule_no", "as_of", *record, "error_type")
     return bundle_columns(records, ALARM_COLUMNS, "alarms") if line is PROPERTY else records
 
 

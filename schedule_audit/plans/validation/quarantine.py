@@ -11,9 +11,9 @@ from schedule_audit.catalog import query
 from schedule_audit.cluster import literal_path, new_folder
 from schedule_audit.layouts import MEMBER
 from schedule_audit.lines import PROPERTY
-from schedule_audit.operators.joins import lookup_join
+from schedule_audit.operators.joins import sparse_join
 from schedule_audit.operators.validation import with_failed_rules
-from schedule_audit.plans.reconciliation.coverage import uncovered_members
+from schedule_audit.plans.reconciliation.coverage import member_gaps
 from schedule_audit.rules.checks import Rule
 from schedule_audit.sinks.partitions import replace_partitions
 from schedule_audit.sources.tables import Tables
@@ -29,9 +29,10 @@ def split_schedule(
     A row is accepted if its member is `covered` and its list of `failed_rules` is empty. Both
     tables come from one pass, so no row can end up in both or in neither.
     """
+    uncovered = member_gaps(rows, roster).where("uncovered").select(*MEMBER, "uncovered")
     checked = (
         with_failed_rules(rows, rules)
-        .transform(lookup_join, uncovered_members(rows, roster), MEMBER)
+        .transform(sparse_join, uncovered, MEMBER)
         .withColumn("covered", F.isnotnull("member_id") & F.isnull("uncovered"))
         .drop("uncovered")
     )

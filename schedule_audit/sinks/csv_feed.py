@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from schedule_audit.cluster import glob_paths, literal_path, small_table
+from schedule_audit.cluster import glob_paths, leave_marker, literal_path, small_table
 from schedule_audit.sinks.partitions import replace_partitions
 
 # A header row, doubled quotes and untouched text. Left to its defaults, the reader would rewrite
@@ -43,6 +43,12 @@ class CurrentCsv:
         )
         return counts["current"]
 
+    def replace_once(self, rows: DataFrame, name: str) -> None:
+        """`replace`, unless the present feed was already stored whole under this `name`."""
+        if not glob_paths(self.spark, self.folder, f"_FINISHED_{name}"):
+            self.replace(rows)
+            leave_marker(self.spark, f"{self.folder}/_FINISHED_{name}")
+
     def read(self, schema: StructType) -> DataFrame:
         """The feed, or no rows if there is none. Empty text comes back as null.
 

@@ -10,21 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from schedule_audit.cluster import glob_paths, literal_path, small_table
+from schedule_audit.cluster import glob_paths, leave_marker, literal_path, small_table
 from schedule_audit.operators.reshape import select_columns, union_all, union_labelled
 from schedule_audit.sinks.partitions import replace_partitions
 
+# An empty file whose name ends in the number of rows. It goes when its copy is replaced.
+_MARKER = "/_FINISHED_"
+
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table with a folder `as_of=<date>` for each run, even for a run without rows."""
+    """A table with a folder `as_of=<date>` for each run, even for a run without rows.
+
+    With `resume`, each copy is marked once it is whole, and a marked one is not written again.
+    """
 
     spark: SparkSession
     path: str
+    resume: bool = False
 
     def replace(self, rows: DataFrame, runs: Sequence[date]) -> dict[date, int]:
         """Store the rows of `runs` in place of their earlier copies; return each run's count."""
-        return replace_partitions(rows, self.path, "as_of", runs)
+        if not self.resume:
+            return replace_partitions(rows, self.path, "as_of", runs)
+        counts = self._marked()
+        due = [run for run in runs if run not in counts]
+        counts |= replace_partitions(rows, self.path, "as_of", due)
+        for run in due:
+            leave_marker(self.spark, f"{self.path}/as_of={run}{_MARKER}{counts[run]}")
+        return {run: counts[run] for run in runs}
 
     def runs(self) -> list[date]:
         """The runs that have a copy, oldest first."""
@@ -41,6 +55,11 @@ class DatedTable:
             return small_table(self.spark, [], fields)
         return select_columns(self.spark.read.schema(fields).parquet(path), fields.names)
 
+    def _marked(self) -> dict[date, int]:
+        markers = glob_paths(self.spark, self.path, f"as_of=*{_MARKER}*")
+        entries = (marker.rpartition("=")[2].split(_MARKER) for marker in markers)
+        return {date.fromisoformat(run): int(count) for run, count in entries}
+
 
 def count_stored_rows(tables: Mapping[str, DatedTable], label: str) -> DataFrame:
     """The `row_count` of every copy, empty ones too, with its table's name under `label`."""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from schedule_audit.cluster import glob_paths, literal_path, small_table
+from schedule_audit.cluster import glob_paths, literal_path, remove_own_folder, small_table
 
 
 def last_complete_number(spark: SparkSession, path: str, name: str, default: int) -> int:
@@ -26,7 +27,8 @@ class VersionedTable:
 
     spark: SparkSession
     path: str
-    schema: str
+    schema: StructType | str
+    _own_versions: list[int] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def latest_version(self) -> int:
         """The number of the last complete version, or 0 if there is none."""
@@ -42,4 +44,15 @@ class VersionedTable:
 
     def write(self, rows: DataFrame) -> None:
         """Make `rows` the present state."""
-        rows.write.parquet(f"{self.path}/version={self.latest_version() + 1}", mode="overwrite")
+        version = self.latest_version() + 1
+        rows.write.parquet(f"{self.path}/version={version}", mode="overwrite")
+        self._own_versions.append(version)
+
+    def prune(self) -> None:
+        """Remove the versions that this object has both written and superseded.
+
+        So a job leaves one version, however many it took. Those of earlier jobs may still have
+        readers, and are left to the folder's retention policy; only the latest is ever needed.
+        """
+        while len(self._own_versions) > 1:
+            remove_own_folder(self.spark, f"{self.path}/version={self._own_versions.pop(0)}")

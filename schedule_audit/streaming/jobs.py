@@ -31,5 +31,7 @@ STREAM_JOBS: dict[str, Callable[[ArrivingTables, str], StreamJob]] = {
         tables.archived_rows(AUTO), tables.summary_pages(), out
     ),
     "landings": lambda tables, out: monitors.hourly_landings(tables.archived_rows(PROPERTY), out),
-    "members": lambda tables, out: monitors.member_totals(tables.archived_rows(PROPERTY), out),
+    "members": lambda tables, out: monitors.LiveCoverage(
+        tables.archived_rows(PROPERTY), Tables(tables.spark, tables.folder).roster(PROPERTY), out
+    ),
 }

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from schedule_audit.catalog import query
 from schedule_audit.functions.numbers import insurable_value, parse_count_label, total
@@ -111,6 +112,19 @@ def coverage_status(totals: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+class LiveCoverage:
+    """The `member_totals` of a stream, read as their `coverage_status` against a stored roster."""
+
+    def __init__(self, buildings: DataFrame, roster: DataFrame, folder: str) -> None:
+        self.totals, self.roster = member_totals(buildings, folder), roster
+
+    def writer(self) -> DataStreamWriter:
+        return self.totals.writer()
+
+    def read(self) -> DataFrame:
+        return coverage_status(self.totals.read(), self.roster)
+
+
 def _with_new_downloads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, marked `is_row`, and one unmarked entry when a download first brings a key.
 
@@ -153,5 +167,4 @@ def stream_coverage_status(spark: SparkSession, folder: str) -> DataFrame:
     tables, replay = Tables(spark, folder), Replay(spark)
     archive = tables.archived_rows(PROPERTY)
     buildings = replay.stream(archive, "landed_at", [*MEMBER, *VALUE_COLUMNS])
-    totals = replay.run(member_totals(buildings, replay.folder))
-    return coverage_status(totals, tables.roster(PROPERTY))
+    return replay.run(LiveCoverage(buildings, tables.roster(PROPERTY), replay.folder))

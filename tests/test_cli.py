@@ -6,9 +6,10 @@ from pyspark.errors import AnalysisException
 
 from schedule_audit.catalog import all_queries
 from schedule_audit.cli import main
+from schedule_audit.cluster import glob_paths, shared_folder
 from schedule_audit.lines import AUTO, LINES, PROPERTY
 from schedule_audit.sources.database import embedded_database
-from schedule_audit.sources.landing import land_files
+from schedule_audit.sources.landing import land_files, land_pages
 from schedule_audit.streaming.jobs import STREAM_JOBS
 from tests.odd_tables import RUNS
 from tests.records import JUNE, building, export, roster, summary_page, vehicle
@@ -87,25 +88,55 @@ def test_following_again_picks_up_new_files(spark, tables_of, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/out/errors").count() == deliveries
 
 
+def test_following_members_tells_their_coverage(tables_of, tmp_path, capsys):
+    data = tables_of(building_rows=[building()], property_roster=roster("002")).folder
+    main(["follow", "members", "--data", data, "--out", str(tmp_path)])
+    shown = capsys.readouterr().out
+    assert "001|uncovered|" in shown and "002|  missing|" in shown
+
+
+def test_a_command_removes_the_tables_that_it_stored_on_the_way(spark, odd_folder, tmp_path):
+    before = glob_paths(spark, shared_folder(spark), "*")
+    main(["query", "publish_gate", "--data", odd_folder, "--out", f"{tmp_path}/gate"])
+    assert pq.read_table(tmp_path / "gate").num_rows
+    assert glob_paths(spark, shared_folder(spark), "*") == before
+
+
 def test_an_audit_straight_from_landing_folders_and_a_database(spark, tables_of, tmp_path):
+    landing = export(PROPERTY, [building(remarks="new"), building(remarks="new")])
+    landing["html"] = landing["html"].replace("Asset_Unique_Id", "Key").replace("Remarks", "Note")
     source = tables_of(
-        export_files=[export(PROPERTY, [building(), building()])],
-        property_roster=roster("001"),
+        export_files=[landing],
+        summary_pages=[summary_page([3, 200, 0, 0, 200, 0])],
+        property_roster=roster("001", "002"),
         territory=[{"member_id": "001", "county": "Bell"}],
     )
     land_files(source.export_files(), f"{tmp_path}/landed")
+    land_pages(source.summary_pages(), f"{tmp_path}/landed")
     database = embedded_database(spark, tmp_path.name)
     database.create_table("members", source.territory().toDF("cdnumber", "county", "nwsterritory"))
     for line in LINES:
         in_force = source.roster(line).withColumnRenamed("member_id", "cdnum")
-        database.create_table(f"{line.name}_roster", in_force)
-    connection = tmp_path / "database.json"
-    connection.write_text(json.dumps({"url": database.url, "territory_table": "members"}))
-
-    pages = tables_of(summary_pages=[summary_page([3, 200, 0, 0, 200, 0])]).folder
-    sources = ["--landing-area", f"{tmp_path}/landed", "--database", str(connection)]
-    main(["audit", "--data", pages, *sources, "--out", f"{tmp_path}/out", "--runs", "2024-06-30"])
-
-    (variance,) = pq.read_table(tmp_path / "out/report/compare").to_pylist()
-    assert (variance["total_count"], variance["total_bldg_value"]) == (-1, 0)
-    assert pq.read_table(tmp_path / "out/building_snapshot")["County"].to_pylist() == 2 * ["Bell"]
+        database.create_table(f"{line.name}_roster", in_force.selectExpr("*", "'west' AS desk"))
+        (tmp_path / f"{line.name}.sql").write_text(f"SELECT * FROM {line.name}_roster")
+    settings = {
+        "database": {"url": database.url, "territory_table": "members", "queries": "."},
+        "building-headers": [{"column": "asset_id", "type": "text", "headers": ["Id", "Key"]}],
+    }
+    command = ["audit", "--landing-area", f"{tmp_path}/landed", "--keep-undeclared"]
+    for option, content in settings.items():
+        (tmp_path / f"{option}.json").write_text(json.dumps(content))
+        command += [f"--{option}", f"{tmp_path}/{option}.json"]
+    main([*command, "--out", f"{tmp_path}/out", "--runs", "2024-06-30"])
+
+    def written(table, *columns):
+        return [tuple(map(row.get, columns)) for row in pq.read_table(tmp_path / table).to_pylist()]
+
+    assert written("out/report/compare", "total_count", "total_bldg_value") == [(-1, 0)]
+    assert written("out/report/property_in_force", "member_id", "desk") == [("002", "west")]
+    assert written(
+        "out/report/Property Errors", "rule_no", "undeclared"
+    ) == [(15, '{"Note":"new"}')]
+    feed = written("out/building_snapshot", "County", "Asset_Unique_Id", "Undeclared")
+    assert feed == 2 * [("Bell", "A1", '{"Note":"new"}')]
+    assert written("out/ingested/failed_downloads", "line", "status") == [("auto", "absent")]

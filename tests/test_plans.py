@@ -1,11 +1,16 @@
 """Properties of the physical plans that matter only on large tables."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from schedule_audit.catalog import all_queries
-from tests.support import final_plan
+from schedule_audit.lines import LINES
+from schedule_audit.sources.exports import current_files
+from schedule_audit.sources.tables import Tables
+from tests.brute_force import cleaned
+from tests.support import NO_BROADCASTS, final_plan, read_rows, rows_shuffled_with, settings
 
 QUERIES = all_queries()
 
@@ -38,3 +43,31 @@ def test_a_rule_reads_only_its_own_columns(spark, sample_folder):
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_folder):
     plan = final_plan(QUERIES["top_sites_by_value"](spark, sample_folder))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+
+
+@pytest.mark.parametrize("line", LINES, ids=lambda line: line.name)
+def test_without_broadcasts_only_suspect_records_are_shuffled(spark, sample_folder, line):
+    def shuffled(name):
+        with settings(spark, NO_BROADCASTS):
+            return rows_shuffled_with(QUERIES[name](spark, sample_folder), "remarks")
+
+    rows = read_rows(sample_folder, f"{line.asset}_rows")
+    ids = Counter((row["as_of"], row[line.id_column]) for row in rows)
+    roster = read_rows(sample_folder, f"{line.name}_roster")
+    in_force = {(row["as_of"], row["member_id"]) for row in roster if row["member_id"] is not None}
+    repeated = sum(count for count in ids.values() if count > 1)
+    uncovered = sum((row["as_of"], cleaned(row["member_id"])) not in in_force for row in rows)
+    by_chance = 0.03 * len(rows)
+    assert 0 < shuffled(f"{line.asset}_errors") <= repeated + by_chance
+    assert 0 < shuffled(f"{line.asset}s_without_coverage") <= uncovered + by_chance
+    assert shuffled("publish_gate") == 0
+
+
+def test_without_broadcasts_only_files_that_may_have_landed_again_are_shuffled(
+    spark, sample_folder
+):
+    files = Tables(spark, sample_folder).export_files()
+    with settings(spark, NO_BROADCASTS):
+        current = current_files(files)
+        replaced = files.count() - current.count()
+        assert replaced < rows_shuffled_with(current, "html") <= 2 * replaced + files.count() / 20

@@ -11,6 +11,8 @@ from schedule_audit.plans.publishing.backfill import Backfill
 from schedule_audit.plans.publishing.feeds import lay_out_buildings
 from schedule_audit.plans.publishing.publisher import Publisher, snapshot_same_day_rerun
 from schedule_audit.plans.publishing.report import SECTIONS
+from schedule_audit.plans.publishing.straight_through import load_members
+from schedule_audit.plans.publishing.undeclared import carry_undeclared_columns
 from schedule_audit.plans.publishing.warehouse import BuildingWarehouse
 from schedule_audit.plans.reconciliation.gate import BlockOn, gate_decisions
 from schedule_audit.sinks.csv_feed import CurrentCsv
@@ -18,10 +20,22 @@ from schedule_audit.sinks.dated import DatedTable
 from schedule_audit.sources.tables import Tables
 from tests import brute_force
 from tests.odd_tables import RUNS
-from tests.records import APRIL, JUNE, MAY, building, export, roster, vehicle, write_tables
+from tests.records import (
+    APRIL,
+    JUNE,
+    MAY,
+    building,
+    export,
+    html_table,
+    roster,
+    summary_page,
+    vehicle,
+    write_tables,
+)
 from tests.support import assert_same_rows, read_rows, run_sql, tuples
 
 TERRITORY = [{"member_id": "001", "county": "Bell", "wind_territory": "2"}]
+SIGN_IN_PAGE = {"file_name": AUTO.export_name, "html": "<form>Sign in</form>", "download_id": 2}
 
 
 def files_in(folder):
@@ -37,6 +51,11 @@ def csv_records(folder):
     ]
 
 
+def inputs_of(tables):
+    documents = tables.export_files(), tables.summary_pages()
+    return AuditInputs(*documents, tables.rosters(), tables.territory())
+
+
 @pytest.fixture
 def audit_vehicles(tables_of, tmp_path):
     """Audits a May and a June export of vehicles; returns the manifest rows of their feed."""
@@ -49,10 +68,8 @@ def audit_vehicles(tables_of, tmp_path):
             ],
             auto_roster=roster("001", as_of=MAY) + roster(*in_force),
         )
-        inputs = AuditInputs(
-            tables.export_files(), tables.summary_pages(), tables.rosters(), tables.territory()
-        )
-        manifest = audit(inputs, str(tmp_path), **options).where("output = 'vehicle_csv'")
+        inputs = inputs_of(tables)
+        manifest = audit(inputs, str(tmp_path), **options).manifest.where("output = 'vehicle_csv'")
         return tuples(manifest, "as_of", "row_count", "written")
 
     return run
@@ -120,9 +137,49 @@ def test_a_blocked_run_is_reported_and_leaves_the_feed_untouched(audit_vehicles,
 def test_redoing_an_older_run_does_not_set_the_csv_back(audit_vehicles, tmp_path):
     audit_vehicles(["1"], ["1"])
     assert audit_vehicles(["1"], ["1"], runs=[MAY]) == [(MAY, 0, False)]
+    assert "the CSV of 2024-06-30 is newer" in pq.read_table(tmp_path / "manifest")[
+        "note"
+    ].to_pylist()
     assert [row["AsofDate"] for row in csv_records(tmp_path / "vehicle_csv")] == ["06/30/2024"]
 
 
+@pytest.mark.parametrize(
+    ("june_files", "options", "reason"),
+    [
+        ([SIGN_IN_PAGE], {}, "no export holds a table"),
+        ([export(AUTO, [])], {"policy": BlockOn.EITHER}, "the exports have no rows"),
+        ([SIGN_IN_PAGE, export(AUTO, [vehicle()])], {"strict": True}, "lack a readable export"),
+    ],
+)
+def test_a_failed_download_leaves_the_csv_and_says_why(
+    tables_of, tmp_path, caplog, june_files, options, reason
+):
+    tables = tables_of(
+        export_files=[export(AUTO, [vehicle()], as_of=MAY), *june_files],
+        auto_roster=roster("001", as_of=MAY) + roster("001"),
+    )
+    decisions = audit(inputs_of(tables), str(tmp_path), **options).decisions
+    (june,) = decisions.where(f"line = 'auto' AND as_of = '{JUNE}'").collect()
+    assert reason in june.reason and reason in caplog.text
+    assert (june.csv_as_of, june.csv_rows) == (MAY, 1)
+    assert [row["AsofDate"] for row in csv_records(tmp_path / "vehicle_csv")] == ["05/31/2024"]
+
+
+def test_twelve_runs_store_their_whole_manifest_and_one_csv(tables_of, tmp_path, monkeypatch):
+    files = [export(AUTO, [vehicle()], as_of=JUNE.replace(day=day)) for day in range(1, 13)]
+    written, replace = [], CurrentCsv.replace
+
+    def note_write(self, rows):
+        written.append(Path(self.path).name)
+        return replace(self, rows)
+
+    monkeypatch.setattr(CurrentCsv, "replace", note_write)
+    audit(inputs_of(tables_of(export_files=files)), str(tmp_path))
+    assert pq.read_table(tmp_path / "manifest").num_rows == 12 * 11
+    assert pq.read_table(tmp_path / "decisions").num_rows == 12 * 2
+    assert written == ["vehicle_csv"]
+
+
 def test_a_date_without_files_is_refused(audit_vehicles, tmp_path):
     with pytest.raises(ValueError, match="2024-04-30"):
         audit_vehicles(["1"], ["1"], runs=[APRIL, JUNE])
@@ -195,10 +252,12 @@ def test_a_crashed_backfill_redoes_only_what_is_unfinished(
         patch.setattr(sink, "replace", crash_at_output)
         Backfill(tables, str(tmp_path)).run()
 
+    finished_outputs = files_in(tmp_path / "report") | files_in(tmp_path / "building_snapshot")
     restarted = Backfill(tables, str(tmp_path))
     assert restarted.run(runs_per_step=3) == tables.archived_runs()[1:]
     assert restarted.run() == []
     assert files_in(tmp_path / "report" / "Property Errors" / f"as_of={RUNS[0]}") == first_run
+    assert finished_outputs.items() <= files_in(tmp_path).items()
     unbroken = run_sql(odd_folder, duckdb_sql("audit_backfill_restart"))
     assert_same_rows(restarted.stored_outputs(), unbroken)
 
@@ -225,3 +284,48 @@ def test_the_warehouse_overwrites_with_nulls_and_deletes_nothing(tables_of, tmp_
         ("sold", 100, MAY, MAY, False),
     ]
     assert tuples(warehouse.unidentified.read(), "row_id", "as_of") == [(4, JUNE)]
+
+
+def test_a_load_leaves_one_version_of_its_own(tables_of, tmp_path):
+    rows = [building(as_of=run) for run in (APRIL, MAY, JUNE)]
+    tables = tables_of(building_rows=rows, territory=TERRITORY)
+    BuildingWarehouse(tables, str(tmp_path)).merge(APRIL)
+    assert BuildingWarehouse(tables, str(tmp_path)).load() == [MAY, JUNE]
+    assert {path.name for path in (tmp_path / "buildings").iterdir()} == {"version=1", "version=3"}
+
+
+def test_a_faulty_schedule_awaits_review_while_the_last_good_one_stays(tables_of, tmp_path):
+    tables = tables_of(
+        vehicle_rows=[vehicle(as_of=MAY, purchase_price=5), vehicle(model_year=1900)],
+        auto_roster=roster("001", as_of=MAY) + roster("001"),
+        summary_pages=[summary_page(vehicles=1, as_of=run) for run in (MAY, JUNE)],
+    )
+    for _ in range(2):
+        standing = load_members(tables, str(tmp_path))
+        assert tuples(standing) == [("auto", "001", JUNE, "errors", MAY, 1, 5)]
+    (held,) = pq.read_table(tmp_path / "vehicle_review").to_pylist()
+    assert (held["model_year"], held["verdict"]) == (1900, "errors")
+
+
+def test_undeclared_cells_reach_errors_mismatches_and_feeds(spark, tables_of):
+    vehicles = [
+        ["Vehicle ID", "Colour", "Member ID", "REMARKS", "Colour", None, "Vehicle ID"],
+        *[["V1", "red", "001", None, "second", "unnamed", "declared"]] * 2,
+        ["V1", "red", "001", 'a "b"'],
+    ]
+    buildings = [["MemberID", "a.b"], ["001", "x"]]
+    files = [
+        {"file_name": line.export_name, "html": html_table(rows)}
+        for line, rows in {AUTO: vehicles, PROPERTY: buildings}.items()
+    ]
+    tables = tables_of(export_files=files, property_roster=roster("001"), territory=2 * TERRITORY)
+    assert tuples(carry_undeclared_columns(spark, tables.folder).drop("as_of")) == [
+        ("auto", "errors", "V1", "Colour", "red", 5),
+        ("auto", "errors", "V1", "REMARKS", 'a "b"', 2),
+        ("auto", "feed", "V1", "Colour", "red", 3),
+        ("auto", "feed", "V1", "REMARKS", 'a "b"', 1),
+        ("auto", "uncovered", "V1", "Colour", "red", 2),
+        ("auto", "uncovered", "V1", "REMARKS", 'a "b"', 1),
+        ("property", "errors", None, "a.b", "x", 6),
+        ("property", "feed", None, "a.b", "x", 2),
+    ]
