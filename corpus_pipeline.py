@@ -7,16 +7,19 @@ rows are treated as `schedule_audit.llm` and each operator describe, and no rows
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schedule_audit.cluster import stored_result
+from schedule_audit.cluster import scratch_space, stored_result
 from schedule_audit.llm.decontamination import decontaminate
 from schedule_audit.llm.jaccard_join import drop_near_duplicates
 from schedule_audit.llm.quality_classifier import fit_quality_classifier
 from schedule_audit.llm.queries import SHARDS, language_mixture, read_table
 from schedule_audit.llm.sharding import assign_shards, regular_layout
+from schedule_audit.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a data folder, and write its result to a folder for each shard."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents, benchmark and labels")
+    parser.add_argument("out", help="a new folder for the shards")
+    options, spark = parser.parse_args(arguments), build_session()
+    with scratch_space(spark):
+        shards = run(spark, options.data).sortWithinPartitions("shard", "slot")
+        shards.write.partitionBy("shard").parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from schedule_audit.llm.arrays import PORTION_BYTES, list_view, lists, text_portions
+from schedule_audit.llm.arrays import PORTION_BYTES, text_portions
 from schedule_audit.operators.joins import sparse_join
 
 # Rows that agree in both get the same results, so this identifies a document even if ids repeat.
@@ -135,38 +136,33 @@ def count_slots(
     """How often each number below `size` is among the `slots_of` the rows, which have a `text`.
 
     Each task counts into one array, and the arrays are added up in pieces across the cluster. Only
-    the total, `size` counters, is collected.
+    the `size` totals are collected, in single precision.
     """
-    pieces = -(-size // _COUNTERS_PER_ROW)
-    shape = (pieces, _COUNTERS_PER_ROW)
-
-    def filled_rows(counts: np.ndarray) -> pa.RecordBatch:
-        filled = np.flatnonzero(counts.any(axis=1))
-        values = lists(counts[filled].ravel(), np.arange(len(filled) + 1) * _COUNTERS_PER_ROW)
-        return pa.record_batch({"piece": filled, "counts": values})
+    shape = (-(-size // _COUNTERS_PER_ROW), _COUNTERS_PER_ROW)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape, np.int64)
+        counts = np.zeros(shape, np.uint32)
         for batch in batches:
             for portion in text_portions(batch["text"]):
-                np.add.at(counts.ravel(), slots_of(batch[portion]), 1)
-        yield filled_rows(counts)
+                np.add.at(counts.ravel(), slots_of(batch[portion]), np.uint32(1))
+        filled = np.flatnonzero(counts.any(axis=1))
+        packed = pa.array([counts[piece].tobytes() for piece in filled], pa.binary())
+        yield pa.record_batch({"piece": filled, "counts": packed})
 
-    def total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(shape, np.int64)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(lambda: np.zeros(_COUNTERS_PER_ROW, np.int64))
         for batch in batches:
-            values = list_view(batch["counts"])[0].reshape(-1, _COUNTERS_PER_ROW)
-            for piece, part in zip(batch["piece"].to_numpy(), values, strict=True):
-                counts[piece] += part
-        return counts
-
-    schema = "piece bigint, counts array<bigint>"
-    totals = (
-        map_batches(rows, count, schema)
-        .repartition("piece")
-        .mapInArrow(lambda batches: iter([filled_rows(total(batches))]), schema)
-    )
-    return total(totals.toArrow().to_batches()).ravel()[:size]
+            for piece, counts in zip(*batch.to_pydict().values(), strict=True):
+                totals[piece] += np.frombuffer(counts, np.uint32)
+        if totals:
+            packed = [total.astype(np.float32).tobytes() for total in totals.values()]
+            yield pa.record_batch({"piece": list(totals), "counts": packed})
+
+    schema, result = "piece bigint, counts binary", np.zeros(shape, np.float32)
+    pieces = map_batches(rows, count, schema).repartition("piece")
+    for piece, counts in map_batches(pieces, add_up, schema).collect():
+        result[piece] = np.frombuffer(counts, np.float32)
+    return result.ravel()[:size]
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:

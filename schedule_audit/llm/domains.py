@@ -66,7 +66,8 @@ def fit_domain_classifier(examples: DataFrame, domains: Sequence[str]) -> Domain
         return np.repeat(rows["number"].to_numpy(), words.counts) << _SLOT_BITS | slots
 
     labelled = examples.select("text", number.alias("number")).where("number >= 0")
-    counts = count_slots(labelled, cells, len(domains) << _SLOT_BITS).reshape(len(domains), -1)
+    counts = count_slots(labelled, cells, len(domains) << _SLOT_BITS)
+    counts = counts.astype(float).reshape(len(domains), -1)
     sizes = counts.sum(axis=1, keepdims=True)
     overall = (counts.sum(axis=0) + 1) / (counts.sum() + counts.shape[1])
     likelihoods = (1 - _SMOOTHING) * counts / np.maximum(sizes, 1) + _SMOOTHING * overall

@@ -189,7 +189,7 @@ def _prefixes(docs: DataFrame, width: int, threshold: Fraction, rarity_bits: int
         docs.select("text"), lambda rows: _shingles(rows["text"], width)[0] >> shift, 2**rarity_bits
     )
     rank = np.zeros(len(counts), np.int32)
-    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.int32)
     ranks = docs.sparkSession.sparkContext.broadcast(rank)
 
     def describe(batch: pa.Array) -> Columns:

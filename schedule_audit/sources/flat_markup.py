@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from schedule_audit.sources.markup import CELL_MARK, ROW_MARK
 
 # The entities that HTML writers produce. The ampersand is last, so that nothing is decoded twice.
-_ENTITIES = {"nbsp": " ", "quot": '"', "#39": "'", "#x27": "'", "lt": "<", "gt": ">", "amp": "&"}
+_ENTITIES = {
+    "nbsp": " ",
+    "quot": '"',
+    "#34": '"',
+    "#39": "'",
+    "#x27": "'",
+    "lt": "<",
+    "gt": ">",
+    "amp": "&",
+}
 
 # Every repetition is possessive, which keeps a match linear and off the stack.
 _GAP = r"[ \t\r\n]*+"

@@ -104,8 +104,11 @@ def test_mixing_rates_bring_the_true_languages_to_their_weights(spark, sample_fo
     assert shares == pytest.approx(queries.LANGUAGE_WEIGHTS, abs=0.005)
 
 
-def test_the_pipeline_leaves_good_distinct_clean_documents(spark, sample_folder, texts, leaks):
-    rows = corpus_pipeline.run(spark, sample_folder).collect()
+def test_the_pipeline_leaves_good_distinct_clean_documents(
+    spark, sample_folder, texts, leaks, tmp_path
+):
+    corpus_pipeline.main([sample_folder, str(tmp_path / "shards")])
+    rows = spark.read.parquet(str(tmp_path / "shards")).collect()
     kept = {row.doc_id for row in rows}
     good = {
         row.doc_id for row in queries.quality_scores(spark, sample_folder).collect() if row.kept
