@@ -43,7 +43,7 @@ from schedule_audit.llm.corpus import DOCUMENT, keyed_texts, map_batches, merged
 STRETCHES_PER_BUCKET = 1024
 
 # Planning only decides where windows meet and how tightly they are packed, never what is found.
-_SURVEYED_PER_BUCKET = 32
+_SAMPLED_PER_BUCKET = 32
 _MAX_CROWDED_MINIMISERS = 2**21
 _DICTIONARY_SAMPLES, _DICTIONARY_SAMPLE_BYTES, _DICTIONARY_BYTES = 8192, 320, 2**18
 _PACKING_LEVEL, _FRAME = 5, zstandard.FORMAT_ZSTD1_MAGICLESS
@@ -89,9 +89,10 @@ def repeated_spans(
 ) -> DataFrame:
     """For each `DOCUMENT` with windows that also start elsewhere, the `spans` that those cover."""
     texts = keyed_texts(docs)
-    plan = docs.sparkSession.sparkContext.broadcast(_survey(texts, windows, stretches_per_bucket))
+    plan = docs.sparkSession.sparkContext.broadcast(_plan(texts, windows, stretches_per_bucket))
+    # Which copies a task merges depends on the order of its rows, and a retry must send the same.
     stretches = map_batches(
-        texts,
+        texts.sortWithinPartitions(*DOCUMENT),
         lambda batches: _send(batches, windows, *plan.value),
         f"{_PLACE}, bucket bigint, packed binary, copies bigint",
     )
@@ -102,9 +103,9 @@ def repeated_spans(
     return merged_spans(runs.withColumns({"start": F.col("first"), "end": end}))
 
 
-def _survey(texts: DataFrame, windows: Windows, capacity: int) -> tuple[np.ndarray, bytes]:
+def _plan(texts: DataFrame, windows: Windows, capacity: int) -> tuple[np.ndarray, bytes]:
     """From a sample: the minimisers with over `capacity` stretches, and a packing dictionary."""
-    rate = min(1, _SURVEYED_PER_BUCKET / capacity)
+    rate = min(1, _SAMPLED_PER_BUCKET / capacity)
     sample = texts.where(uniform(*DOCUMENT) < rate)
 
     def list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 """Substring and suffix-array deduplication against brute force."""
 
+import re
 from collections import Counter
 from os.path import commonprefix
 from random import Random
@@ -18,6 +19,7 @@ from schedule_audit.llm.suffix_dedup import remove_repeated_bytes
 from schedule_audit.llm.words import Words
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_corpus, prose
+from tests.support import final_plan
 
 
 def tally(result):
@@ -111,7 +113,13 @@ def test_neither_a_common_line_nor_copies_fill_a_bucket(spark):
     texts = [" ".join(prose(draw, 20) + line + prose(draw, 20)) for _ in range(600)]
     docs = keyed_texts(frame(spark, enumerate(texts + [copied] * 600)))
     windows = super_kmers.Windows(35, substring_dedup._word_units, classify=None)
-    plan = super_kmers._survey(docs, windows, 32)
+    plan = super_kmers._plan(docs, windows, 32)
     sent = pa.Table.from_batches(super_kmers._send(docs.toArrow().to_batches(), windows, *plan))
     assert max(Counter(sent["bucket"].drop_null().to_pylist()).values()) <= 100
     assert sum(sent["windows"].to_pylist()) == 600 * 36 + 600 * 26
+
+
+def test_a_retried_task_gets_shuffled_documents_in_the_same_order(spark):
+    windows = super_kmers.Windows(35, substring_dedup._word_units, classify=None)
+    plan = final_plan(super_kmers.repeated_spans(frame(spark, [(1, "echo " * 35)] * 2), windows))
+    assert re.search(r"MapInArrow .*packed.*\n.* Sort \[doc_id.*text_hash", plan)
