@@ -7,13 +7,20 @@ rows are treated as `schedule_audit.llm` and each operator describe, and no rows
 
 from __future__ import annotations
 
+import uuid
 from argparse import ArgumentParser
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schedule_audit.cluster import scratch_space, stored_result
+from schedule_audit.cluster import (
+    glob_paths,
+    literal_path,
+    new_folder,
+    remove_own_folder,
+    scratch_space,
+    stored,
+)
 from schedule_audit.llm.decontamination import decontaminate
 from schedule_audit.llm.jaccard_join import drop_near_duplicates
 from schedule_audit.llm.quality_classifier import fit_quality_classifier
@@ -21,6 +28,8 @@ from schedule_audit.llm.queries import SHARDS, language_mixture, read_table
 from schedule_audit.llm.sharding import assign_shards, regular_layout
 from schedule_audit.session import build_session
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the weak-label classifier rejects, which includes null and blank texts."""
@@ -58,9 +67,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the folder's `documents`, each result written as Parquet and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
+    return resume(spark, sf_dir, new_folder(spark, "pipeline"))
+
+
+def resume(
+    spark: SparkSession, sf_dir: str, work: str, stages: Sequence[Stage] = STAGES
+) -> DataFrame:
+    """Go on after the last stage whose complete result is in `work`, a folder for this job alone.
+
+    Each attempt at a stage writes to a new folder there. A result that this call wrote is removed
+    once the next is complete, so it holds two copies of the corpus at most.
+    """
+    docs, pending = read_table(spark, sf_dir, "documents"), stages
+    for done, (name, _) in enumerate(stages, 1):
+        for marker in glob_paths(spark, work, f"{name}-*/_SUCCESS"):
+            docs = spark.read.parquet(literal_path(marker.removesuffix("/_SUCCESS")))
+            pending = stages[done:]
+    spent = None
+    for name, stage in pending:
+        path = f"{work}/{name}-{uuid.uuid4().hex}"
+        with scratch_space(spark):
+            docs = stored(stage(spark, docs, sf_dir), path)
+        if spent:
+            remove_own_folder(spark, spent)
+        spent = path
     return docs
 
 
@@ -69,10 +99,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("data", help="the folder with documents, benchmark and labels")
     parser.add_argument("out", help="a new folder for the shards")
+    parser.add_argument("--work", help="keep progress in this folder, and go on from what is there")
     options, spark = parser.parse_args(arguments), build_session()
     with scratch_space(spark):
-        shards = run(spark, options.data).sortWithinPartitions("shard", "slot")
-        shards.write.partitionBy("shard").parquet(options.out)
+        shards = resume(spark, options.data, options.work or new_folder(spark, "pipeline"))
+        shards.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(options.out)
 
 
 if __name__ == "__main__":
