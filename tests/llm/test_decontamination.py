@@ -38,12 +38,10 @@ def test_phrase_and_proximity_matches(spark, tmp_path, slop, block_bytes):
     texts = [",\n".join(draw.choices(vocabulary, k=draw.randint(0, 60))) for _ in range(40)]
     phrases = {terms(" ".join(draw.choices(vocabulary, k=draw.randint(1, 6)))) for _ in range(40)}
     asked = [" ".join(phrase) for phrase in phrases] + ["a unheard", "", None]
-    PositionalIndex.build(
-        frame(spark, enumerate(texts)), str(tmp_path / "index"), segment_bytes=500
-    )
-    found = PositionalIndex.load(spark, str(tmp_path / "index")).search(
-        small_table(spark, zip(asked), "phrase string"), slop, block_bytes
-    )
+    path = str(tmp_path / "index")
+    PositionalIndex.build(frame(spark, enumerate(texts)), path, segment_bytes=500)
+    index = PositionalIndex.load(spark, path)
+    found = index.search(small_table(spark, zip(asked), "phrase string"), slop, block_bytes)
     assert tuples(found, "doc_id", "phrase", "start", "end", "gaps") == sorted(
         (doc_id, " ".join(phrase), start, end, end - start - len(phrase))
         for doc_id, text in enumerate(texts)

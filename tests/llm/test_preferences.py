@@ -42,9 +42,8 @@ def inputs(spark):
     ]
     schema = "conv_id int, turn bigint, role string, text string, pair_id string, chosen string"
     pair_schema = "pair_id bigint, chosen_id bigint, rejected_id bigint, text bigint"
-    return small_table(spark, rows[::-1] + rows[:3], schema), small_table(
-        spark, PAIRS * 2, pair_schema
-    )
+    turns = small_table(spark, rows[::-1] + rows[:3], schema)
+    return turns, small_table(spark, PAIRS * 2, pair_schema)
 
 
 @pytest.mark.parametrize("turns_per_piece", [1024, 3, 1])
@@ -77,6 +76,5 @@ def test_only_pairs_with_a_reply_on_both_sides_are_trainable(inputs):
 def test_empty_tables(inputs):
     turns, pairs = inputs
     assert format_preferences(turns, pairs.limit(0)).collect() == []
-    assert {
-        row.prompt + row.chosen for row in format_preferences(turns.limit(0), pairs).collect()
-    } == {""}
+    silent = format_preferences(turns.limit(0), pairs).collect()
+    assert {row.prompt + row.chosen for row in silent} == {""}

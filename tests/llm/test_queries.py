@@ -86,11 +86,9 @@ def test_repeated_bytes(spark, sample_folder, texts):
 
 def test_shard_places(spark, sample_folder, texts):
     rows = queries.shard_places(spark, sample_folder).collect()
-    assert sorted(row[:3] for row in rows) == sorted(
-        (
-            doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())
-        ) for doc_id, text in texts.items()
-    )
+    encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
+    expected = [(doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in encoded.items()]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
     assert {row.shard for row in rows} == set(range(16))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {16}
 

@@ -40,9 +40,8 @@ def test_slots_have_no_gaps_even_if_a_third_of_the_ids_are_null(spark):
     docs = spark.range(0, 3000, 1, 6).selectExpr("if(id % 3 = 0, NULL, id DIV 2) AS doc_id")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = tuples(assign_shards(docs, regular_layout(5)))
-    assert len(placed) == 3000 and placed == tuples(
-        assign_shards(docs.coalesce(1), regular_layout(5))
-    )
+    assert len(placed) == 3000
+    assert placed == tuples(assign_shards(docs.coalesce(1), regular_layout(5)))
     for rows in group(placed, lambda row: row[1]).values():
         assert sorted(slot for *_, slot in rows) == list(range(len(rows)))
 
