@@ -98,7 +98,8 @@ def _load_members(options: Namespace) -> None:
 
 def _follow(options: Namespace) -> None:
     """Bring a streaming job up to date with the files in the data folder, or keep it so."""
-    job = STREAM_JOBS[options.job](ArrivingTables(build_session(), options.data), options.out)
+    arriving = ArrivingTables(build_session(), options.data, options.since)
+    job = STREAM_JOBS[options.job](arriving, options.out)
     if options.every:
         job.writer().trigger(processingTime=options.every).start().awaitTermination()
     else:
@@ -215,6 +216,9 @@ def _parser() -> ArgumentParser:
     following = command("follow", _follow, data, out, shown)
     following.add_argument("job", choices=STREAM_JOBS)
     following.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    following.add_argument(
+        "--since", type=date.fromisoformat, help="pass over the closed runs before this date"
+    )
 
     checking = command("check", _check, data, result, shown)
     checking.add_argument("line", choices=_LINES)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from schedule_audit.lines import AUTO, PROPERTY
 from schedule_audit.sources.tables import Tables
@@ -14,12 +17,19 @@ from schedule_audit.streaming.errors import LiveErrors
 from schedule_audit.streaming.ingest import LiveExports
 
 
+@dataclass(frozen=True)
 class ArrivingTables(Tables):
-    """The tables of a data folder as streams of their files."""
+    """The tables of a data folder as streams of their files.
+
+    The runs before `since` are closed: their rows are passed over, and so take up no state.
+    """
+
+    since: date | None = None
 
     def _read(self, name: str, schema: str) -> DataFrame:
         # As a pattern, the path may name a single file as well as a folder.
-        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{{{name}}}.parquet")
+        rows = self.spark.readStream.schema(schema).parquet(f"{self.folder}/{{{name}}}.parquet")
+        return rows.where(F.col("as_of") >= self.since) if self.since else rows
 
 
 STREAM_JOBS: dict[str, Callable[[ArrivingTables, str], StreamJob]] = {

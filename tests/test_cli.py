@@ -12,7 +12,7 @@ from schedule_audit.sources.database import embedded_database
 from schedule_audit.sources.landing import land_files, land_pages
 from schedule_audit.streaming.jobs import STREAM_JOBS
 from tests.odd_tables import RUNS
-from tests.records import JUNE, building, export, roster, summary_page, vehicle
+from tests.records import JUNE, MAY, building, export, roster, summary_page, vehicle
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -88,6 +88,13 @@ def test_following_again_picks_up_new_files(spark, tables_of, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/out/errors").count() == deliveries
 
 
+def test_closed_runs_take_up_no_state(spark, tables_of, tmp_path):
+    data = tables_of(vehicle_rows=[vehicle(as_of=MAY), vehicle(as_of=JUNE)]).folder
+    main(["follow", "vehicle-counts", "--data", data, "--out", str(tmp_path), "--since", str(JUNE)])
+    state = spark.read.format("statestore").load(f"{tmp_path}/progress")
+    assert [row.key.as_of for row in state.collect()] == [JUNE]
+
+
 def test_following_members_tells_their_coverage(tables_of, tmp_path, capsys):
     data = tables_of(building_rows=[building()], property_roster=roster("002")).folder
     main(["follow", "members", "--data", data, "--out", str(tmp_path)])
@@ -134,9 +141,8 @@ def test_an_audit_straight_from_landing_folders_and_a_database(spark, tables_of,
 
     assert written("out/report/compare", "total_count", "total_bldg_value") == [(-1, 0)]
     assert written("out/report/property_in_force", "member_id", "desk") == [("002", "west")]
-    assert written(
-        "out/report/Property Errors", "rule_no", "undeclared"
-    ) == [(15, '{"Note":"new"}')]
+    errors = written("out/report/Property Errors", "rule_no", "undeclared")
+    assert errors == [(15, '{"Note":"new"}')]
     feed = written("out/building_snapshot", "County", "Asset_Unique_Id", "Undeclared")
     assert feed == 2 * [("Bell", "A1", '{"Note":"new"}')]
     assert written("out/ingested/failed_downloads", "line", "status") == [("auto", "absent")]
