@@ -55,6 +55,8 @@ _LEAST_MEETINGS = 4
 _SHINGLES_PER_SPARE_LIST = 20
 # A larger set fills its cell as several would.
 _USUAL_SET_SIZE = 512
+# A counter's grade is this multiple of a natural logarithm, and takes the top byte of a token.
+_GRADE_SCALE, _GRADE_SHIFT = 8, 56
 
 
 class JaccardJoin(NamedTuple):
@@ -179,24 +181,34 @@ def _sort_each(values: np.ndarray, bounds: np.ndarray) -> None:
         values[start:end].sort()
 
 
+def _grades(docs: DataFrame, width: int, rarity_bits: int) -> np.ndarray:
+    """A byte for each counter of shingles, which is the higher the more often they occur.
+
+    In a large corpus every counter holds many rare shingles, so only its excess is graded.
+    """
+
+    def slots_of(rows: pa.RecordBatch) -> np.ndarray:
+        return _shingles(rows["text"], width)[0] >> 63 - rarity_bits
+
+    counts = count_slots(docs.select("text"), slots_of, 2**rarity_bits)
+    counts -= counts.min()
+    grades = np.log1p(counts, out=counts)
+    grades *= _GRADE_SCALE
+    return grades.clip(max=255, out=grades).astype(np.uint8)
+
+
 def _prefixes(docs: DataFrame, width: int, threshold: Fraction, rarity_bits: int) -> DataFrame:
     """Each row's `DOCUMENT` key and unique number, and its set's `size`, `digest` and `prefix`.
 
     The prefix leaves some shingles `unlisted`, and has `spare` more than it strictly needs.
     """
-    texts, shift = keyed_texts(docs), 63 - rarity_bits
-    counts = count_slots(
-        docs.select("text"), lambda rows: _shingles(rows["text"], width)[0] >> shift, 2**rarity_bits
-    )
-    rank = np.zeros(len(counts), np.int32)
-    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.int32)
-    ranks = docs.sparkSession.sparkContext.broadcast(rank)
+    grades = docs.sparkSession.sparkContext.broadcast(_grades(docs, width, rarity_bits))
 
     def describe(batch: pa.Array) -> Columns:
         hashes, bounds = _shingles(batch, width)
-        # With the rank of its counter in its top bits, a hash sorts by rarity and stays unique.
-        tokens = ranks.value[hashes >> shift].astype(np.int64) << shift | hashes & (2**shift - 1)
-        _sort_each(tokens, bounds)
+        grade = grades.value[hashes >> 63 - rarity_bits].astype(np.int64)
+        tokens = grade << _GRADE_SHIFT | hashes & (2**_GRADE_SHIFT - 1)
+        _sort_each(tokens.view(np.uint64), bounds)
         sizes = np.diff(bounds)
         shared = least_overlap(sizes, threshold)
         extension = _LEAST_MEETINGS + shared // _SHINGLES_PER_SPARE_LIST
@@ -205,19 +217,20 @@ def _prefixes(docs: DataFrame, width: int, threshold: Fraction, rarity_bits: int
             "size": sizes,
             "spare": shared // _SHINGLES_PER_SPARE_LIST,
             "unlisted": sizes - lengths,
-            "digest": [xxhash.xxh3_128_digest(tokens[a:b]) for a, b in pairwise(bounds.tolist())],
+            "digest": [xxhash.xxh3_128_digest(hashes[a:b]) for a, b in pairwise(bounds.tolist())],
             "prefix": lists(tokens[ranges(bounds[:-1], lengths)], bounds_of(lengths)),
         }
 
     schema = "size bigint, spare bigint, unlisted bigint, digest binary, prefix array<bigint>"
-    described = map_texts(texts, describe, schema)
+    described = map_texts(keyed_texts(docs), describe, schema)
     return described.drop("text").withColumn("row", F.monotonically_increasing_id())
 
 
 def _short_lists(sets: DataFrame) -> DataFrame:
     """The inverted lists of the prefixes, without those of one entry and each set's spare ones.
 
-    An entry's `position` counts from the set's longest list, and `head` is its list's first set.
+    An entry's `position` counts from the set's longest list, and `head` is its list's first set. A
+    set that is left in too few lists for any link is in none, so that it is paired with nothing.
     """
     entries = sets.select("set_id", "size", "spare", "unlisted", F.explode("prefix").alias("token"))
     shared = (
@@ -225,12 +238,13 @@ def _short_lists(sets: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("length"), F.min("set_id").alias("head"))
         .where("length > 1")
     )
-    longest_first = Window.partitionBy("set_id").orderBy(F.desc("length"), "token")
+    own_lists = Window.partitionBy("set_id")
     return (
         sparse_join(entries, shared, ["token"], "inner")
-        .withColumn("position", F.row_number().over(longest_first))
-        .where("position > spare")
-        .drop("spare", "length")
+        .withColumn("position", F.row_number().over(own_lists.orderBy(F.desc("length"), "token")))
+        .withColumn("remaining", F.count("*").over(own_lists) - F.col("spare"))
+        .where(f"position > spare AND (remaining >= {_LEAST_MEETINGS} OR unlisted = 0)")
+        .drop("spare", "length", "remaining")
     )
 
 

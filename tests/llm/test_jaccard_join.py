@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 
 from schedule_audit.llm.arrays import bounds_of
 from schedule_audit.llm.jaccard_join import (
+    SHINGLE_WORDS,
+    THRESHOLD,
     drop_near_duplicates,
     jaccard_join,
     near_duplicate_groups,
@@ -85,15 +87,24 @@ def test_a_crowd_of_near_copies_is_connected_without_pairing_it_up(spark):
     docs = frame(spark, [(n, f"{base} copy{n}") for n in range(1500)])
     links = tuples(jaccard_join(docs, spanning=True, sets_per_cell=50).links, "a", "b")
     assert len(links) < 2 * 1500
-    assert [
-        len(group) for group in components({n for link in links for n in link}, links)
-    ] == [1500]
+    linked = {n for link in links for n in link}
+    assert [len(group) for group in components(linked, links)] == [1500]
+
+
+def test_texts_that_are_mostly_one_template_link_only_if_they_add_little(spark):
+    template = prose(Random(17), 120)
+    own_words = [[f"own{n}.{at}" for at in range(n % 45)] for n in range(90)]
+    docs = list(enumerate(" ".join(template + own) for own in own_words))
+    groups = near_duplicate_groups(frame(spark, docs))
+    wanted = smallest_ids(docs, SHINGLE_WORDS, THRESHOLD)
+    assert tuples(groups, "doc_id", "component_id") == list(enumerate(wanted))
+    assert (wanted[29], wanted[30]) == (0, 30)
 
 
 def test_one_document_of_each_group_stays(spark):
     text, other = (" ".join(prose(Random(seed), 100)) for seed in (7, 8))
     staying = [(1, text), (4, other), (5, None), (6, ""), (None, "no id")]
-    going = [
-        (1, text), (2, text.upper()), (3, f"{text} more"), (None, other), (4, other), (5, None)
-    ]
-    assert Counter(tuples(drop_near_duplicates(frame(spark, going + staying)))) == Counter(staying)
+    copies = [(2, text.upper()), (3, f"{text} more"), (None, other)]
+    repeated_rows = [(1, text), (4, other), (5, None)]
+    docs = frame(spark, copies + repeated_rows + staying)
+    assert Counter(tuples(drop_near_duplicates(docs))) == Counter(staying)
