@@ -27,7 +27,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from schedule_audit.cluster import stored, stored_result
-from schedule_audit.llm.arrays import bounds_of, changes, gram_hashes, lists, ranges
+from schedule_audit.llm.arrays import (
+    bounds_of,
+    changes,
+    gram_hashes,
+    lists,
+    ranges,
+    text_portions,
+)
 from schedule_audit.llm.corpus import (
     DOCUMENT,
     Columns,
@@ -348,9 +355,15 @@ def _join_tiles(
     def join(tile: pa.Table) -> pa.Table:
         # A fixed order makes a retried task choose the same links.
         tile = tile.sort_by("set_id")
-        sets, ids = _shingles(tile["text"].combine_chunks(), width), tile["set_id"].to_numpy()
+        texts, ids = tile["text"].combine_chunks(), tile["set_id"].to_numpy()
+        parts = [_shingles(texts[portion], width) for portion in text_portions(texts)]
+        tokens = np.concatenate([hashes for hashes, _ in parts])
+        sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
         sides = np.asarray(tile["is_left"]), np.asarray(tile["is_right"])
-        found = join_sets(*sets, *sides, threshold, spanning)
+        found = join_sets(tokens, bounds_of(sizes), *sides, threshold, spanning)
+        if len(parts) > 1:
+            # The worker outlives this task, and would keep what NumPy has freed.
+            pa.system_memory_pool().release_unused()
         return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]], "overlap": found[:, 2]})
 
     places = stored(places.select("set_id", "tile", "is_left", "is_right"))

@@ -133,17 +133,26 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts), LETTERS_AND_DIGITS)
 
 
+def _coded_terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The terms of all texts in a row, and each text's number of them."""
+    spelt, counts = [], []
+    for portion in text_portions(texts):
+        words = _words(texts[portion])
+        spelt.append(words.to_arrow().cast(pa.binary()))
+        counts.append(words.counts)
+    return pa.concat_arrays(spelt).dictionary_encode(), np.concatenate(counts)
+
+
 def _segment(number: int, docs: pa.RecordBatch) -> pa.Table:
-    words = _words(docs["text"])
-    terms = words.to_arrow().dictionary_encode()
-    codes = terms.indices.to_numpy().astype(np.int64)
-    positions = np.sort(codes << 32 | np.arange(len(codes))).astype(np.int32)
-    postings = {
-        "term": terms.dictionary.cast(pa.binary()),
-        "positions": lists(positions, bounds_of(np.bincount(codes))),
-    }
+    terms, n_words = _coded_terms(docs["text"])
+    keys = terms.indices.to_numpy().astype(np.int64)
+    bounds = bounds_of(np.bincount(keys))
+    keys <<= 32
+    keys |= np.arange(len(keys), dtype=np.int32)
+    keys.sort()
+    postings = {"term": terms.dictionary, "positions": lists(keys.astype(np.int32), bounds)}
     documents = {key: docs[key] for key in DOCUMENT}
-    documents |= {"first": words.bounds[:-1], "n_words": words.counts}
+    documents |= {"first": bounds_of(n_words)[:-1], "n_words": n_words}
     rows = pa.concat_tables([pa.table(postings), pa.table(documents)], promote_options="default")
     return rows.add_column(0, "segment", pa.array(np.full(len(rows), number)))
 

@@ -78,19 +78,25 @@ def join_sets(
     return np.concatenate(links)
 
 
+def _by_rarity(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's number, counting from the rarest, and how often each number occurs."""
+    order, numbers = np.argsort(tokens), np.empty(len(tokens), np.int32)
+    counts = np.diff(np.flatnonzero(changes(tokens[order])), append=len(tokens))
+    numbers[order] = np.argsort(np.argsort(counts, kind="stable")).astype(np.int32).repeat(counts)
+    return numbers, np.sort(counts)
+
+
 class _Index:
     """Sets with their tokens renumbered from the rarest up, and the inverted lists over them."""
 
     def __init__(self, tokens: np.ndarray, bounds: np.ndarray, threshold: Fraction):
         self.bounds, self.sizes, self.threshold = bounds, np.diff(bounds), threshold
+        numbers, self.holder_counts = _by_rarity(tokens)
         owner = owners(self.sizes)
-        _, codes, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-        rarity = np.argsort(np.argsort(counts, kind="stable"))
-        self.tokens = np.sort(owner << 32 | rarity[codes]) & 0xFFFFFFFF
+        self.tokens = np.sort(owner << 32 | numbers) & 0xFFFFFFFF
         self.holders = np.sort(self.tokens << 32 | owner) & 0xFFFFFFFF
-        self.holder_counts = np.sort(counts)
         self.holder_bounds = bounds_of(self.holder_counts)
-        self.marks = np.zeros(len(counts), bool)
+        self.marks = np.zeros(len(self.holder_counts), bool)
 
         self.smallest_partners = least_overlap(self.sizes, threshold)
         self.prefix_sizes = self.sizes - self.smallest_partners + 1
