@@ -88,9 +88,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def fills_cluster(rows: DataFrame) -> bool:
-    """Whether a scan of `rows` has a full split for every core."""
-    spark = rows.sparkSession
-    return estimated_bytes(rows) >= split_bytes(spark) * spark.sparkContext.defaultParallelism
+    """Whether the largest scan behind `rows` has a full split for every core.
+
+    The estimate of `rows` themselves will not do: for a join it is the product of both sides.
+    """
+    spark, scans = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    largest = max(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
+    return largest >= split_bytes(spark) * spark.sparkContext.defaultParallelism
 
 
 def split_bytes(spark: SparkSession) -> int:

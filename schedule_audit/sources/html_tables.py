@@ -159,7 +159,9 @@ def _split(rows: DataFrame, row: str, cells: str, ends: str) -> DataFrame:
     is_spanned = F.col(row).contains(ROW_MARK)
     text = F.when(is_spanned, F.substring_index(row, ROW_MARK, 1)).otherwise(F.col(row))
     listed = F.when(is_spanned, F.from_json(F.substring_index(row, ROW_MARK, -1), "array<bigint>"))
-    return rows.withColumns({cells: text, ends: listed}).withColumn(cells, _cell_texts(cells))
+    # Without the generator, Spark would split the row again for every cell that is looked up.
+    once = F.explode(F.array(_cell_texts(cells)))
+    return rows.withColumns({cells: text, ends: listed}).withColumn(cells, once)
 
 
 def _cell_texts(row: str) -> Column:
