@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -52,6 +53,8 @@ def scan_secrets(
     repository: str = "doc_id",
     example_owners: int = EXAMPLE_OWNERS,
     example_repositories: int = EXAMPLE_REPOSITORIES,
+    *,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`, ordered by start and kind; empty if there are none, as in a null text.
 
@@ -64,9 +67,13 @@ def scan_secrets(
     * `live`: it is one owner's.
 
     A repository belongs to its owner. Null is one owner or repository, and repeated rows add none.
+
+    An assignment such as `token = ...` starts at its value, or with `whole_matches` at its keyword.
+    Either way, only the value is counted and judged.
     """
     homes = F.col(owner).alias("owner"), F.col(repository).alias("repository")
-    scanned = map_texts(keyed_texts(docs, *homes), _scan, _CANDIDATES)
+    scan = partial(_scan, whole_matches=whole_matches)
+    scanned = map_texts(keyed_texts(docs, *homes), scan, _CANDIDATES)
     candidates = stored(scanned.select(*DOCUMENT, "owner", "repository", F.inline("found")))
     spread = (
         candidates.groupBy("digest", "owner")
@@ -98,29 +105,29 @@ def scan_secrets(
     return annotate(docs, report, ["secrets"])
 
 
-def _scan(texts: pa.Array) -> Columns:
+def _scan(texts: pa.Array, whole_matches: bool) -> Columns:
     found, texts = [[] for _ in range(len(texts))], texts.cast(pa.large_binary())
     for at in pc.indices_nonzero(pc.match_substring_regex(texts, _HINT)).to_pylist():
         text = texts[at].as_py().decode(errors="replace")
-        for start, kind, end in _candidates(text):
-            value = text[start:end]
+        for kind, match_start, value_start, end in _candidates(text):
+            start, value = match_start if whole_matches else value_start, text[value_start:end]
             digest = hashlib.sha256(value.encode()).digest()
             found[at].append((start, _KINDS.index(kind), end, digest, _looks_random(value)))
     return {"found": found}
 
 
-def _candidates(text: str) -> Iterator[tuple[int, str, int]]:
+def _candidates(text: str) -> Iterator[tuple[str, int, int, int]]:
     is_known = bytearray(len(text))
     for kind, (pattern, least) in KNOWN_KINDS.items():
         for match in re.finditer(pattern, text):
             start, end = match.span(match.lastindex)
             if end - start >= least:
                 is_known[start:end] = b"\1" * (end - start)
-                yield start, kind, end
+                yield kind, match.start(), start, end
     for match in re.finditer(_OPAQUE_RUN, text):
         start, end = match.span()
         if _is_jumbled(match[0]) and _looks_random(match[0]) and not any(is_known[start:end]):
-            yield start, OPAQUE, end
+            yield OPAQUE, start, start, end
 
 
 def _is_jumbled(value: str) -> bool:

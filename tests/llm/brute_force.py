@@ -79,7 +79,7 @@ def base_statistics(text: str | None) -> tuple[int, ...]:
     )
 
 
-def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def known_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assigned = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", re.compile(assigned, re.ASCII | re.IGNORECASE), 2, 6),
@@ -87,7 +87,7 @@ def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in kinds
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least

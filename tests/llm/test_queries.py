@@ -57,7 +57,8 @@ def test_secret_spans(spark, sample_folder, texts):
         return kinds["assign"], kinds["access"], kinds["hex"], digest(listed), listed
 
     found = [row[:6] for row in tuples(queries.secret_spans(spark, sample_folder))]
-    assert found == sorted((n, *summary(brute_force.known_secrets(t))) for n, t in texts.items())
+    secrets = {n: brute_force.known_secrets(t, whole_matches=True) for n, t in texts.items()}
+    assert found == sorted((n, *summary(known)) for n, known in secrets.items())
 
 
 def test_rule_verdicts(spark, sample_folder, texts):
