@@ -7,21 +7,18 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from schedule_audit.cluster import limit_batches
 from schedule_audit.llm.arrays import PORTION_BYTES, text_portions
 from schedule_audit.operators.joins import sparse_join
 
 # Rows that agree in both get the same results, so this identifies a document even if ids repeat.
 DOCUMENT = ("doc_id", "text_hash")
 
-# Spark's default of 64 MB is held several times over outside the heap, in the JVM and in Python.
-BATCH_BYTES = 2**23
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 _COUNTERS_PER_ROW = 2**10
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -68,12 +65,6 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
     return joined.drop("_id", "text_hash")
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have the session send Python `BATCH_BYTES` at a time, unless it has chosen a size itself."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-
-
 def map_batches(
     rows: DataFrame,
     convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from schedule_audit.cluster import stored
+from schedule_audit.cluster import limit_batches, stored
 from schedule_audit.llm.arrays import PORTION_BYTES, portions
-from schedule_audit.llm.corpus import limit_batches
 from schedule_audit.operators.joins import lookup_join, sparse_join
 
 PAIR = ("pair_id", "chosen_id", "rejected_id")

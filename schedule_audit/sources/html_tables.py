@@ -8,24 +8,24 @@ from __future__ import annotations
 
 import json
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from schedule_audit.cluster import fills_cluster
+from schedule_audit.cluster import fills_cluster, limit_batches
 from schedule_audit.functions.dates import parse_date
 from schedule_audit.functions.numbers import parse_number
 from schedule_audit.functions.text import WHITE_SPACE
 from schedule_audit.layouts import Field, Layout
 from schedule_audit.operators.cleaning import clean_identifiers
-from schedule_audit.sources import markup
+from schedule_audit.sources import irregular_markup, markup
 from schedule_audit.sources.flat_markup import flat_rows, flat_table, opens_table
+from schedule_audit.sources.irregular_markup import pieces_of, table_parts
 from schedule_audit.sources.markup import CELL_MARK, ROW_MARK
 
 # Sent along with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
+cloudpickle.register_pickle_by_value(irregular_markup)
 
 # Cell texts that stand for a missing value. "None" is a value: a building may have no cooling.
 NULL_TOKENS = ("", "N/A", "n/a", "NA", "#N/A", "NULL", "null", "NaN", "nan")
@@ -37,9 +37,6 @@ _ODD_SPACE = rf"\A(?:[ -~{CELL_MARK}]++|[^{WHITE_SPACE}])*+(?!\z)"
 
 _ROWS_PER_BLOCK = 256
 _LISTS = "array<array<string>>"
-_TABLES = pa.list_(
-    pa.struct([("table_no", pa.int32()), ("width", pa.float64()), ("rows", pa.list_(pa.string()))])
-)
 
 
 def table_cells(documents: DataFrame) -> DataFrame:
@@ -62,7 +59,8 @@ def table_outline(documents: DataFrame, table_no: int = 0) -> DataFrame:
 
     Both are null if there is no such table. A table without cells has no header and 0 rows.
     """
-    return _split(_tables(documents, table_no), "header", "titles", "title_ends").select(
+    tables = _tables(documents, table_no).where("first_row = 0")
+    return _split(tables, "header", "titles", "title_ends").select(
         *_carried(documents),
         _per_column("titles", "title_ends").alias("header"),
         F.expr("if(height > 0, height - 1, height)").alias("data_rows"),
@@ -72,7 +70,7 @@ def table_outline(documents: DataFrame, table_no: int = 0) -> DataFrame:
 def table_presence(documents: DataFrame) -> DataFrame:
     """One row per document with `has_table`. Most are read only as far as the start tag."""
     openings = F.when(opens_table(F.col("html")), "<table>").otherwise(F.col("html"))
-    tables = _tables(documents.withColumn("html", openings), 0)
+    tables = _tables(documents.withColumn("html", openings), 0).where("first_row = 0")
     return tables.select(*_carried(documents), F.isnotnull("table_no").alias("has_table"))
 
 
@@ -197,7 +195,7 @@ def _per_column(cells: str, ends: str) -> Column:
 def _rows(blocks: DataFrame) -> DataFrame:
     """Unpack blocks into `row_no`, `cells` and `ends`. An empty block gives one row of nulls."""
     rows = blocks.select("*", F.posexplode_outer("block").alias("in_block", "row"))
-    numbered = rows.withColumn("row_no", F.col("block_no") * _ROWS_PER_BLOCK + F.col("in_block"))
+    numbered = rows.withColumn("row_no", F.col("first_row") + F.col("in_block"))
     return _split(numbered, "row", "cells", "ends")
 
 
@@ -209,35 +207,36 @@ def _blocks(documents: DataFrame, table_no: int | None = None) -> DataFrame:
     """
     size = _ROWS_PER_BLOCK
     cut = F.expr(
-        f"""if(height > 0, transform(sequence(0, height - 1, {size}), first ->
-            transform(sequence(first, least(first + {size}, height) - 1), at -> rows[at])), NULL)"""
+        f"""if(height > 0, transform(sequence(0, size(rows) - 1, {size}), first -> transform(
+            sequence(first, least(first + {size}, size(rows)) - 1), at -> rows[at])), NULL)"""
+    )
+    blocks = (
+        _tables(documents, table_no)
+        .select("*", F.posexplode_outer(cut).alias("block_no", "block"))
+        .withColumn("first_row", F.col("first_row") + F.col("block_no") * size)
     )
-    tables = _tables(documents, table_no)
-    blocks = tables.select("*", F.posexplode_outer(cut).alias("block_no", "block"))
     if fills_cluster(documents):
         return blocks
-    return blocks.hint("rebalance", *_carried(documents), "block_no")
+    return blocks.hint("rebalance", *_carried(documents), "first_row")
 
 
 def _tables(documents: DataFrame, table_no: int | None) -> DataFrame:
-    """One table, or all, as `rows` with their `header`, `width` and `height`; nulls if it lacks."""
-
-    def walk(texts: pa.Array) -> pa.Array:
-        def tables_of(text: pa.Scalar) -> list[tuple]:
-            grids = enumerate(markup.read_grids(text.as_py()) if text.is_valid else ())
-            wanted = ((at, grid) for at, grid in grids if table_no in (None, at))
-            return [(at, float(g.width), g.rows if g.width else []) for at, g in wanted]
+    """One table, or all, with their `header`, `width` and `height`; nulls if it lacks.
 
-        return pa.array(map(tables_of, texts), _TABLES, size=len(texts))
-
-    is_flat = F.col("flat") != ""
-    irregular = F.arrow_udf(walk, from_arrow_type(_TABLES))(F.when(~is_flat, F.col("html")))
+    A table may come in parts, each with the `rows` from `first_row` on. Just one has that at 0.
+    """
+    limit_batches(documents.sparkSession)
+    carried, is_flat = _carried(documents), F.col("flat") != ""
+    pieces = F.posexplode_outer(F.when(~is_flat, pieces_of(F.col("html"))))
     flat_width = F.array_max(F.transform("rows", lambda row: F.size(F.split(row, CELL_MARK))))
     return (
         documents.withColumn("flat", F.explode(F.array(flat_table(F.col("html"), table_no))))
-        .select(*_carried(documents), "flat", F.inline_outer(irregular))
+        .select(*carried, "flat", pieces.alias("piece_no", "piece"))
+        .select(*carried, "flat", F.inline_outer(table_parts("piece_no", "piece", table_no)))
+        .where("first_row IS NOT NULL")
         .withColumn("table_no", F.when(is_flat, table_no or 0).otherwise(F.col("table_no")))
         .withColumn("rows", F.when(is_flat, flat_rows(F.col("flat"))).otherwise(F.col("rows")))
         .withColumn("width", F.coalesce(F.col("width").cast("bigint"), flat_width))
-        .withColumns({"header": F.get("rows", 0), "height": F.array_size("rows")})
+        .withColumn("header", F.coalesce("header", F.get("rows", 0)))
+        .withColumn("height", F.coalesce("height", F.array_size("rows")))
     )

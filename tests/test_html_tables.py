@@ -1,5 +1,7 @@
 """The markup here is made up, and much of it deliberately broken."""
 
+import tracemalloc
+
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
@@ -7,8 +9,14 @@ from pyspark.sql import functions as F
 
 from schedule_audit.cluster import small_table
 from schedule_audit.layouts import Field, Layout
+from schedule_audit.sources import irregular_markup
 from schedule_audit.sources.flat_markup import flat_table
-from schedule_audit.sources.html_tables import table_cells, table_presence, table_records
+from schedule_audit.sources.html_tables import (
+    table_cells,
+    table_outline,
+    table_presence,
+    table_records,
+)
 from tests import support
 from tests.brute_force import group, html_grids
 from tests.records import html_table
@@ -199,3 +207,38 @@ def test_documents_that_fill_the_cluster_are_not_shuffled(spark, sample_folder):
     documents = spark.read.parquet(f"{sample_folder}/export_files.parquet").select("html")
     with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         assert "Exchange" not in final_plan(table_cells(documents).where("row_no = 0"))
+
+
+@pytest.mark.parametrize("length", [1, 25])
+def test_where_a_document_is_cut_makes_no_difference(spark, monkeypatch, length):
+    cases = [case for case in CASES.values() if len(case[0] or "") < 1000]
+    texts, grids = map(list, zip(*cases))
+    documents = small_table(spark, enumerate(texts), "id int, html string")
+    layout = Layout((Field("a", "a"), Field("b", "b")))
+
+    def views():
+        records = table_records(documents, layout, keep_empty=True)
+        return tuples(table_outline(documents)), tuples(table_presence(documents)), tuples(records)
+
+    whole = views()
+    monkeypatch.setattr(irregular_markup, "PIECE_LENGTH", length)
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert read_grids(spark, texts) == grids
+        assert views() == whole
+
+
+def test_python_holds_only_a_small_share_of_a_long_irregular_document(spark):
+    row, height = f"<tr><td colspan=2>{'x' * 4000}", 10_000
+    html = F.concat(F.lit("<table>"), F.repeat(F.lit(row), "height"), F.lit("<td>last"))
+    document = spark.range(height, height + 1).selectExpr("int(id) AS height")
+    (pieces,) = document.select(irregular_markup.pieces_of(html)).first()
+    tracemalloc.start()
+    try:
+        parts = irregular_markup._parts_by_piece(pieces, None)
+        sizes = [(*part[1:3], len(part[-1])) for found in parts for part in found]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert {size[:2] for size in sizes} == {(3, height)}
+    assert sum(size[2] for size in sizes) == height
+    assert peak < len(row) * height / 4
