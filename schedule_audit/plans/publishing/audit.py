@@ -26,7 +26,7 @@ from schedule_audit.plans.publishing.publisher import Publisher
 from schedule_audit.plans.publishing.report import ERRORS, Report, SectionSizes, blocked_by_report
 from schedule_audit.plans.reconciliation.gate import BlockOn
 from schedule_audit.sinks.dated import DatedTable
-from schedule_audit.sources.landing import scan_landing_area, scan_summary_pages
+from schedule_audit.sources.landing import store_landing_area
 from schedule_audit.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -128,12 +128,7 @@ def landed_documents(
     spark: SparkSession, landing_area: str, runs: Sequence[date] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The exports and summary pages in a landing area, stored now because it keeps changing."""
-    scans = (
-        lambda: stored(scan_landing_area(spark, landing_area, "*", runs, divide=True)),
-        lambda: stored(scan_summary_pages(spark, landing_area, runs)),
-    )
-    files, pages = map_concurrently(spark, operator.call, scans).values()
-    return files, pages
+    return store_landing_area(spark, landing_area, runs)
 
 
 def _runs_to_audit(files: DataFrame, wanted: Iterable[date] | None) -> list[date]:

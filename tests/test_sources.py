@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from schedule_audit.cluster import small_table
 from schedule_audit.lines import AUTO, PROPERTY
 from schedule_audit.plans.intake.arrivals import file_inventory
+from schedule_audit.plans.publishing.audit import landed_documents
 from schedule_audit.sources.database import (
     ROSTER_QUERIES,
     embedded_database,
@@ -95,6 +96,40 @@ def test_a_large_flat_export_is_read_by_several_tasks(spark, tables_of, tmp_path
     assert_same_rows(found.drop("file_id", "unreadable"), whole.drop("file_id", "unreadable"))
 
 
+def test_many_small_downloads_share_a_few_tasks(spark, tmp_path):
+    context, downloads = spark.sparkContext, 100 * max(spark.sparkContext.defaultParallelism, 8)
+    for number in range(downloads):
+        page = tmp_path / "as_of=2024-06-30" / f"download_id={number}" / "page=current"
+        page.mkdir(parents=True)
+        (page.parent / "Buildings.xls").write_text("x" * (number % 3))
+        (page / "summary.html").write_text(f"page {number}")
+    chosen, job = spark.conf.getAll, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", job)
+    try:
+        files, pages = landed_documents(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = {s for at in status.getJobIdsForGroup(job) for s in status.getJobInfo(at).stageIds}
+    tasks = sum(stage.numCompletedTasks for stage in map(status.getStageInfo, stages) if stage)
+    assert 0 < tasks < downloads / 8
+    assert tuples(files, "download_id", "html") == [(n, "x" * (n % 3)) for n in range(downloads)]
+    assert tuples(pages, "download_id", "html") == [(n, f"page {n}") for n in range(downloads)]
+    assert spark.conf.getAll == chosen
+
+
+def test_a_large_page_stays_whole_and_a_stray_file_is_no_page(spark, tmp_path):
+    html = export(AUTO, [vehicle()] * 1500)["html"]
+    for number, name in enumerate(["summary.html", "summary.html.tmp"]):
+        page = tmp_path / "as_of=2024-06-30" / f"download_id={number}" / "page=current"
+        page.mkdir(parents=True)
+        (page / name).write_text(html)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        files, pages = landed_documents(spark, str(tmp_path))
+    assert files.collect() == []
+    assert tuples(pages, "download_id", "html") == [(0, html)]
+
+
 def test_an_empty_landing_area_holds_no_files(spark, tmp_path):
     assert scan_landing_area(spark, str(tmp_path)).collect() == []
 
